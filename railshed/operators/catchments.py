@@ -88,8 +88,9 @@ def _weigh_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _overlap_terms(edges: DataFrame, radius: float) -> DataFrame:
     """Add each edge's ``overlap`` term, in square degrees, for the circle around ``x``, ``y``.
 
-    Scaled to the unit circle, the edge is (px + t dx, py + t dy) for t from 0 to 1. It is inside
-    from ``t_in`` to ``t_out``; before and after, the rim on its side takes its place.
+    Scaled to the unit circle, the edge is (px + t dx, py + t dy) for t from 0 to 1. It is level
+    with the circle from ``t_low`` to ``t_high``, and inside it from ``t_in`` to ``t_out``. Where it
+    is level but outside, the rim on its side takes its place.
     """
 
     def half_disc_below(t: str) -> str:
@@ -103,6 +104,7 @@ def _overlap_terms(edges: DataFrame, radius: float) -> DataFrame:
         return f"sign({middle_x(start, end)}) * ({half_disc_below(end)} - {half_disc_below(start)})"
 
     inside = f"{middle_x('t_in', 't_out')} * (t_out - t_in) * dy"
+    outside = f"{along_rim('t_low', 't_in')} + {along_rim('t_out', 't_high')}"
     return edges.selectExpr(
         "*",
         f"{radius}D / metres_east AS radius_x",
@@ -114,10 +116,11 @@ def _overlap_terms(edges: DataFrame, radius: float) -> DataFrame:
         "dx * dx + dy * dy AS length2",
         "-(px * dx + py * dy) / length2 AS t_closest",
         "sqrt(greatest(length2 - pow(px * dy - py * dx, 2), 0)) / length2 AS t_chord",
-        "least(greatest(t_closest - t_chord, 0), 1) AS t_in",
-        "least(greatest(t_closest + t_chord, 0), 1) AS t_out",
-        f"({along_rim('0', 't_in')} + {inside} + {along_rim('t_out', '1')}) * radius_x * radius_y"
-        " AS overlap",
+        "greatest((-1 - py) / dy, 0) AS t_low",
+        "least((1 - py) / dy, 1) AS t_high",
+        "least(greatest(t_closest - t_chord, t_low), t_high) AS t_in",
+        "least(greatest(t_closest + t_chord, t_low), t_high) AS t_out",
+        f"({inside} + {outside}) * radius_x * radius_y AS overlap",
     )
 
 

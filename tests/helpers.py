@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railshed.schemas import TABLES
+from railshed.sources import stored
+from railshed.sources.folders import publish_note
 
 NAN = math.nan
 
@@ -97,3 +100,25 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def stop_before_commit(number):
+    """Make a job stop when it has written the files of a table's given commit, but not its note."""
+
+    def publish_unless_stopped(spark, folder, note):
+        if note["number"] == number:
+            raise InterruptedError("stopped by the test")
+        publish_note(spark, folder, note)
+
+    return mock.patch.object(stored, "publish_note", publish_unless_stopped)
+
+
+def stop_after_commit(number):
+    """Make a job stop the moment that a table's given commit has taken effect."""
+
+    def publish_and_stop(spark, folder, note):
+        publish_note(spark, folder, note)
+        if note["number"] == number:
+            raise InterruptedError("stopped by the test")
+
+    return mock.patch.object(stored, "publish_note", publish_and_stop)
