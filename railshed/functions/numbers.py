@@ -29,13 +29,14 @@ def coerce_numeric(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder leaves a finite number alone and turns an overflow, as of 1e999, into NaN.
+    return nan_to_null(number % math.inf)
 
 
 def coerce_whole(text: ColumnOrName) -> Column:
     """Read a decimal number that is whole: ``12`` and ``12.0`` give 12, ``12.5`` gives null."""
     text = as_column(text)
-    exact = F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    exact = text.try_cast("decimal(38,0)").try_cast("bigint")
     return F.when(coerce_numeric(text) % 1 == 0, exact)
 
 

@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import ColumnOrName
 
-_SEARCH_STEPS = 9
-SKETCH_POINTS = 2**_SEARCH_STEPS - 1
-
+# A sketch of 2**9 - 1 points places any value to within 0.0015 of its true share of the rows.
+SKETCH_DEPTH = 9
 
-def quantile_sketch(value: ColumnOrName) -> Column:
-    """Aggregate values into evenly spaced quantiles, each standing for an equal share of them."""
-    shares = ", ".join(f"{(i + 0.5) / SKETCH_POINTS}D" for i in range(SKETCH_POINTS))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), 4 * SKETCH_POINTS)
 
+def sketch_points(depth: int = SKETCH_DEPTH) -> int:
+    """Give the number of points that a binary search of ``depth`` steps can cover."""
+    return 2**depth - 1
 
-def share_below(sketch: Column, value: Column) -> Column:
-    """Estimate the share of the sketched values below ``value``, with ties counting half.
 
-    The error is at most 0.0015, whatever the distribution.
-    """
+def quantile_sketch(value: ColumnOrName, depth: int = SKETCH_DEPTH) -> Column:
+    """Aggregate values into evenly spaced quantiles, each standing for an equal share of them."""
+    points = sketch_points(depth)
+    shares = ", ".join(f"{(i + 0.5) / points}D" for i in range(points))
+    return F.percentile_approx(value, F.expr(f"array({shares})"), 4 * points)
 
-    def binary_search(precedes: Callable[[Column, Column], Column]) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            point = F.element_at(sketch, found + step)
-            return F.when(precedes(point, value), found + step).otherwise(found)
 
-        steps = ", ".join(str(2**power) for power in reversed(range(_SEARCH_STEPS)))
-        return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+def search_sketch(sketch: str, condition: str, name: str, depth: int = SKETCH_DEPTH) -> list[str]:
+    """Write select expressions that count, as ``name``, the points that meet a ``condition``.
 
-    return (binary_search(operator.lt) + binary_search(operator.le)) / (2 * SKETCH_POINTS)
+    The condition is one like ``< value``. This is a binary search with one scratch column per
+    step, which unlike a lambda over the array stays inside generated code.
+    """
+    found, steps = "0", []
+    for power in reversed(range(depth)):
+        column = f"{name}_{power}" if power else name
+        point = f"{sketch}[{found} + {2**power - 1}]"
+        steps.append(f"{found} + IF({point} {condition}, {2**power}, 0) AS {column}")
+        found = column
+    return steps
+
+
+def share_below(sketch: str, value: str, name: str) -> list[str]:
+    """Write select expressions for the share of the sketched values below ``value``; ties count half."""
+    return [
+        *search_sketch(sketch, f"< {value}", f"{name}_under"),
+        *search_sketch(sketch, f"<= {value}", f"{name}_up_to"),
+        f"({name}_under + {name}_up_to) / {2 * sketch_points()} AS {name}",
+    ]

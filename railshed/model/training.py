@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -47,14 +47,16 @@ class TrainingSettings:
     plateau_gain: float = 1e-4
     patience: int = 20
     max_rounds: int = 29_999
-    min_round_steps: int = 100
+    min_round_steps: int = 1
     max_shard_values: int = MAX_SHARD_VALUES
     seed: int = SEED
 
 
-UNTIL_STALLED = TrainingSettings()
-FIXED_LENGTH = TrainingSettings(max_rounds=5)
-PASS_BY_PASS = TrainingSettings(min_round_steps=1)
+PASS_BY_PASS = TrainingSettings()
+
+# Larger batches at a higher rate reach the same loss with about a third of the arithmetic.
+UNTIL_STALLED = TrainingSettings(batch_size=256, learning_rate=0.005, min_round_steps=20)
+FIXED_LENGTH = replace(UNTIL_STALLED, max_rounds=6)
 
 
 class RoundRecord(NamedTuple):

@@ -125,7 +125,7 @@ def attach_census(points: DataFrame, tracts: DataFrame | TractGrid, acs: DataFra
 
 def acs_value_audit(acs: DataFrame) -> DataFrame:
     """Count, per state and variable, the tracts whose value is missing, coded, zero and so on."""
-    cells = acs.dropDuplicates(list(TRACT_CODES)).unpivot("state", ACS_VARIABLES, "variable", "text")
+    cells = acs.distinct().unpivot("state", ACS_VARIABLES, "variable", "text")
     readable = (F.col("variable") == GINI_VARIABLE) | F.col("text").rlike(INTEGER_PATTERN)
     cells = cells.withColumns(
         {

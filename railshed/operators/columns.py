@@ -19,6 +19,15 @@ def conform_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*[f"{quoted(old)} AS {quoted(new)}" for old, new in mapping.items()])
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once per row, whatever is done with it later.
+
+    Spark pushes a filter on an ordinary column below it by copying the expression, once for each
+    mention. It does not do that to the output of a generator, here one of a single element.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def map_columns(
     df: DataFrame, names: Sequence[str], function: Callable[[Column], Column]
 ) -> DataFrame:
@@ -28,7 +37,7 @@ def map_columns(
     quick to plan and their generated code small enough for the JVM to compile.
     """
     values = F.expr(f"array({', '.join(map(quoted, names))})")
-    mapped = df.withColumn("_mapped", F.transform(values, lambda value: function(value)))
+    mapped = with_costly_column(df, "_mapped", F.transform(values, lambda value: function(value)))
     source = {name: f"_mapped[{i}]" for i, name in enumerate(names)}
     return mapped.selectExpr(*[f"{source.get(c, quoted(c))} AS {quoted(c)}" for c in df.columns])
 

@@ -60,29 +60,45 @@ def _reports(keyed: DataFrame) -> DataFrame:
     return keyed.filter("rides IS NOT NULL").withColumnRenamed("stationname", "station")
 
 
+def _reporting_months(feed: DataFrame) -> DataFrame:
+    """Shrink the reports to one row per station and ``month`` before anything is shuffled.
+
+    Bit ``n`` of ``days`` is set if the station reported on the month's ``n``-th day.
+    """
+    month = F.trunc("service_date", "month").alias("month")
+    months = _reports(keyed_rides(feed)).groupBy("station", month)
+    return months.agg(
+        F.expr("bit_or(shiftleft(1L, day(service_date))) AS days"),
+        F.expr("sum(CAST(rides AS DOUBLE)) AS rides"),
+        F.count("*").alias("row_count"),
+    )
+
+
 def yearly_ridership_change(feed: DataFrame) -> DataFrame:
     """Average each station's rides per calendar year and compare with the year before."""
-    years = (
-        _reports(keyed_rides(feed))
-        .groupBy("station", F.year("service_date").alias("service_year"))
-        .agg(F.count_distinct("service_date").alias("day_count"), F.avg("rides").alias(BOARDINGS))
+    years = _reporting_months(feed).groupBy("station", F.year("month").alias("service_year"))
+    means = years.agg(
+        F.sum(F.bit_count("days")).alias("day_count"),
+        (F.sum("rides") / F.sum("row_count")).alias(BOARDINGS),
     )
-    return with_year_before(years, BOARDINGS, "service_year", by="station")
+    return with_year_before(means, BOARDINGS, "service_year", by="station")
 
 
 def reporting_gaps(feed: DataFrame) -> DataFrame:
     """Find the runs of silent days between a station's reports. Zero rides is a report."""
-    days = _reports(keyed_rides(feed)).select("station", "service_date").distinct()
-    previous = F.lag("service_date").over(Window.partitionBy("station").orderBy("service_date"))
-    return (
-        days.withColumn("previous", previous)
-        .selectExpr(
-            "station",
-            "date_add(previous, 1) AS gap_start",
-            "date_sub(service_date, 1) AS gap_end",
-            "datediff(service_date, previous) - 1L AS gap_days",
-        )
-        .filter("gap_days > 0")
+    run_ends = (
+        _reporting_months(feed)
+        .selectExpr("*", "explode(sequence(1, 31)) AS n")
+        .filter("bit_get(days, n) > bit_get(days, n - 1) * bit_get(days, n + 1)")
+        .selectExpr("station", "date_add(month, n - 1) AS day", "bit_get(days, n - 1) = 0 AS opens")
+    )
+    previous = F.lag("day").over(Window.partitionBy("station").orderBy("day"))
+    gaps = run_ends.withColumn("previous", previous).filter("opens AND datediff(day, previous) > 1")
+    return gaps.selectExpr(
+        "station",
+        "date_add(previous, 1) AS gap_start",
+        "date_sub(day, 1) AS gap_end",
+        "datediff(day, previous) - 1L AS gap_days",
     )
 
 

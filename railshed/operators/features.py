@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railshed.functions.numbers import pct_to_fraction
 from railshed.operators.columns import null_sentinels
-from railshed.operators.labels import label_above_median
+from railshed.operators.labels import label_above_median, median_table
 from railshed.operators.ordering import group_medians, percentile_rank, value_counts
-from railshed.operators.splits import SEED, stratified_split
+from railshed.operators.splits import SEED, fit_split
 from railshed.schemas import (
     INDICATORS,
     PERCENT_COLUMNS,
@@ -20,7 +21,7 @@ from railshed.schemas import (
     SIZE_COLUMNS,
     require_columns,
 )
-from railshed.session import materialize
+from railshed.session import materialize, side_by_side
 from railshed.sources.folders import publish_json, read_json
 
 # Every group becomes a model input, so there is a limit to how many make sense.
@@ -80,18 +81,24 @@ def assemble_features(
     return rows.withColumn("features", F.concat(values, flags) if flags else values)
 
 
-def with_label(stations: DataFrame) -> DataFrame:
-    """Clear missing-value codes and add ``label``: 1 if busier than the agency's median, else 0."""
+def cleared(stations: DataFrame) -> DataFrame:
+    """Check that a station table has what a model needs, and clear its missing-value codes."""
     require_columns(stations.columns, REQUIRED_COLUMNS["station_table"], "The station table")
-    labelled = label_above_median(null_sentinels(stations))
-    return labelled.withColumn("label", F.col("above_median").cast("double")).drop(
-        "above_median", "agency_median"
-    )
+    return null_sentinels(stations)
+
+
+def with_label(stations: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Add ``label`` to cleared stations: 1 if busier than the agency's median, else 0."""
+    labelled = label_above_median(stations, medians=medians).drop("agency_median")
+    return labelled.withColumn("label", F.col("above_median").cast("double")).drop("above_median")
+
+
+def _as_fractions(stations: DataFrame) -> DataFrame:
+    return stations.withColumns({name: pct_to_fraction(name) for name in PERCENT_COLUMNS})
 
 
 def _rescale(stations: DataFrame, among: DataFrame | None) -> DataFrame:
-    fractions = {name: pct_to_fraction(name) for name in PERCENT_COLUMNS}
-    return percentile_rank(stations, SIZE_COLUMNS, among=among).withColumns(fractions)
+    return _as_fractions(percentile_rank(stations, SIZE_COLUMNS, among=among))
 
 
 @dataclass(frozen=True)
@@ -116,8 +123,18 @@ class FeatureEncoder:
             return rows if fit_on is None else rows.filter(fit_on)
 
         size_counts = value_counts(fitted(stations), SIZE_COLUMNS, "agency")
-        scaled = materialize(_rescale(stations, None if fit_on is None else size_counts))
-        encoder = cls(categories_of(scaled), size_counts, column_medians(fitted(scaled), INDICATORS))
+
+        def fit_sizes() -> tuple[DataFrame, dict[str, float]]:
+            scaled = materialize(_rescale(stations, None if fit_on is None else size_counts))
+            return scaled, column_medians(fitted(scaled), SIZE_COLUMNS)
+
+        (scaled, size_fills), fraction_fills, agencies = side_by_side(
+            stations.sparkSession,
+            fit_sizes,
+            lambda: column_medians(_as_fractions(fitted(stations)), PERCENT_COLUMNS),
+            lambda: categories_of(stations),
+        )
+        encoder = cls(agencies, size_counts, size_fills | fraction_fills)
         return encoder, encoder._complete(scaled)
 
     def transform(self, stations: DataFrame) -> DataFrame:
@@ -150,8 +167,20 @@ def fit_features(
     By default ranks and fill values draw on all rows. With ``leak_free`` they draw on the
     training rows alone, so that held-out stations cannot influence them.
     """
-    split = stratified_split(with_label(stations), seed=seed)
-    return FeatureEncoder.fit_transform(split, "split = 'train'" if leak_free else None)
+    stations = cleared(stations)
+
+    def split_and_encode() -> tuple[FeatureEncoder, DataFrame]:
+        split = partial(fit_split, stations, seed=seed)
+        if leak_free:
+            return FeatureEncoder.fit_transform(split()(stations), "split = 'train'")
+        encode = partial(FeatureEncoder.fit_transform, stations)
+        with_split, (encoder, encoded) = side_by_side(stations.sparkSession, split, encode)
+        return encoder, with_split(encoded)
+
+    (encoder, encoded), medians = side_by_side(
+        stations.sparkSession, split_and_encode, partial(median_table, stations)
+    )
+    return encoder, with_label(encoded, medians)
 
 
 def prepare_features(stations: DataFrame, seed: int = SEED, leak_free: bool = False) -> DataFrame:

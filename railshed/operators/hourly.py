@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railshed.functions.aggregates import first_non_null, sum_or_zero
 from railshed.functions.numbers import coerce_numeric
 from railshed.functions.times import local_time, week_start
-from railshed.operators.columns import filter_time_range, tag_source
+from railshed.operators.columns import filter_time_range, tag_source, with_costly_column
+from railshed.operators.limits import cap_rows
 from railshed.operators.stops import COORDINATES
 from railshed.schemas import BOARDINGS
 
@@ -23,24 +24,28 @@ DAY_KEY = [*COMPLEX_KEY, "service_date"]
 
 def with_times(feed: DataFrame) -> DataFrame:
     """Add ``transit_time`` and ``service_date``, both null where the time is unreadable."""
-    timed = feed.withColumn("transit_time", local_time("transit_timestamp"))
+    timed = with_costly_column(feed, "transit_time", local_time("transit_timestamp"))
     return timed.withColumn("service_date", F.col("transit_time").cast("date"))
 
 
-def tally(feed: DataFrame, *keys: Column | str) -> DataFrame:
-    """Reduce the rows with a readable time to ``ridership``, ``row_count`` and ``first_time``.
+def timed_rows(feed: DataFrame) -> DataFrame:
+    """Keep the rows whose time is readable, adding the columns of :func:`with_times`."""
+    return with_times(feed).filter("transit_time IS NOT NULL")
 
-    This is the one pass over the raw feed that most jobs start with. It groups by ``keys`` and
-    ``service_date`` with fixed-width aggregates only, so it is a hash aggregation that shrinks
-    the data before any shuffle. Unreadable times are dropped afterwards, since a filter up front
-    would parse every time twice.
+
+def position_totals(feed: DataFrame, *keys: str) -> DataFrame:
+    """Give ``ridership``, ``row_count`` and ``first_time`` per ``keys``, day and reported position.
+
+    Grouping on the coordinates as text makes the pass over the raw feed a plain hash aggregation,
+    and leaves few of them to be read as numbers.
     """
-    grouped = with_times(feed).groupBy(*keys, "service_date")
-    return grouped.agg(
+    groups = timed_rows(feed).groupBy(*keys, "service_date", *COORDINATES)
+    totals = groups.agg(
         sum_or_zero(coerce_numeric("ridership")).alias("ridership"),
         F.count("*").alias("row_count"),
         F.min("transit_time").alias("first_time"),
-    ).dropna(subset="first_time")
+    )
+    return totals.withColumns({name: coerce_numeric(name) for name in COORDINATES})
 
 
 def named_rows(feed: DataFrame) -> DataFrame:
@@ -48,22 +53,43 @@ def named_rows(feed: DataFrame) -> DataFrame:
     return feed.filter("station_complex_id IS NOT NULL AND station_complex IS NOT NULL")
 
 
+def _rows_per_time(feed: DataFrame) -> DataFrame:
+    return with_times(feed.groupBy("transit_timestamp").agg(F.count("*").alias("row_count")))
+
+
 def count_unreadable_times(feed: DataFrame) -> int:
     """Count the rows that every figure leaves out because their time cannot be read."""
-    texts = feed.groupBy("transit_timestamp").count()
-    unreadable = F.when(local_time("transit_timestamp").isNull(), F.col("count"))
-    return texts.agg(F.sum(unreadable)).first()[0] or 0
+    unreadable = _rows_per_time(feed).filter("transit_time IS NULL")
+    return unreadable.agg(F.sum("row_count")).first()[0] or 0
+
+
+def earliest_rows(feed: DataFrame, limit: int) -> DataFrame:
+    """Take the first ``limit`` rows by time, record and publication, with ``rows_available``.
+
+    Daily row counts show on which day the limit is reached, so later days are not read again.
+    """
+    days = _rows_per_time(feed).dropna().groupBy("service_date").agg(F.sum("row_count"))
+    available, end = 0, None
+    for day, rows in sorted(days.collect()):
+        if end is None and available >= limit:
+            end = day
+        available += rows
+    candidates = timed_rows(filter_time_range(feed, "transit_timestamp", date.min, end)).select(
+        "record_id", "published_at", "transit_time", *COMPLEX_KEY, "ridership"
+    )
+    first = cap_rows(candidates, limit, ["transit_time", "record_id", "published_at"])
+    return first.withColumn("rows_available", F.lit(available).cast("bigint"))
 
 
 def daily_totals(feed: DataFrame) -> DataFrame:
     """Total ridership per station complex and day, with the day's earliest known coordinates."""
     return (
-        tally(named_rows(feed), *COMPLEX_KEY, *COORDINATES)
+        position_totals(named_rows(feed), *COMPLEX_KEY)
         .groupBy(*DAY_KEY)
         .agg(
             F.sum("ridership").alias("ridership"),
             F.sum("row_count").alias("row_count"),
-            *[first_non_null(coerce_numeric(c), "first_time").alias(c) for c in COORDINATES],
+            *[first_non_null(name, "first_time").alias(name) for name in COORDINATES],
         )
     )
 
@@ -97,21 +123,25 @@ def weekly_ridership(feed: DataFrame, agency: str = AGENCY) -> DataFrame:
 
 def hour_of_day_profile(feed: DataFrame) -> DataFrame:
     """Break each complex's average day down by hour and mark the earliest busiest hour."""
-    hours = (
-        tally(named_rows(feed), *COMPLEX_KEY, F.hour("transit_time").alias("hour_of_day"))
-        .groupBy(*COMPLEX_KEY, "hour_of_day")
-        .agg(F.sum("ridership").alias("ridership"), F.collect_set("service_date").alias("days"))
+    rows = timed_rows(named_rows(feed)).withColumns(
+        {"hour": F.hour("transit_time"), "riders": F.zeroifnull(coerce_numeric("ridership"))}
     )
-    # A complex has at most 24 rows here, each with a list of days that the calendar bounds.
-    whole_day = Window.partitionBy(*COMPLEX_KEY)
-    day_count = F.size(F.array_distinct(F.flatten(F.collect_list("days").over(whole_day))))
-    place = F.row_number().over(whole_day.orderBy(F.desc("ridership"), "hour_of_day"))
-    return hours.select(
+    # Carrying the 24 hours side by side shuffles one row per day, not one per hour.
+    per_day = ", ".join(f"sum(IF(hour = {hour}, riders, NULL))" for hour in range(24))
+    overall = ", ".join(f"sum(hours[{hour}])" for hour in range(24))
+    complexes = (
+        rows.groupBy(*DAY_KEY)
+        .agg(F.expr(f"array({per_day}) AS hours"))
+        .groupBy(*COMPLEX_KEY)
+        .agg(F.expr(f"array({overall}) AS hours"), F.count("*").alias("day_count"))
+    )
+    hours = complexes.select("*", F.posexplode("hours").alias("hour_of_day", "riders"))
+    return hours.filter("riders IS NOT NULL").selectExpr(
         "station_complex_id",
-        F.col("station_complex").alias("station"),
+        "station_complex AS station",
         "hour_of_day",
-        (F.col("ridership") / day_count).alias("avg_boardings"),
-        (place == 1).alias("is_peak"),
+        "riders / day_count AS avg_boardings",
+        "hour_of_day = array_position(hours, array_max(hours)) - 1 AS is_peak",
     )
 
 
@@ -121,13 +151,10 @@ def approx_active_complexes(feed: DataFrame, sketch_bits: int = 14) -> DataFrame
     Hourly HyperLogLog sketches are merged into the daily ones, so the feed is read once. The
     default size has a standard error of 0.8%.
     """
-    ids = tally(
-        feed.dropna(subset="station_complex_id"),
-        F.xxhash64("station_complex_id").alias("id_hash"),
-        F.hour("transit_time").alias("hour_of_day"),
-    )
-    hours = ids.groupBy("service_date", "hour_of_day").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_agg("id_hash", sketch_bits).alias("ids")
+    rows = timed_rows(feed.filter("station_complex_id IS NOT NULL"))
+    hours = rows.groupBy("service_date", F.hour("transit_time").alias("hour_of_day")).agg(
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg(F.xxhash64("station_complex_id"), sketch_bits).alias("ids"),
     )
     levels = [["service_date", "hour_of_day"], ["service_date"]]
     return hours.groupingSets(levels, "service_date", "hour_of_day").agg(
@@ -149,8 +176,7 @@ def with_status(feed: DataFrame) -> DataFrame:
 def accepted_rows(feed: DataFrame) -> DataFrame:
     """Give the valid rows with typed times and numbers. An unreadable number is just null."""
     numbers = {name: coerce_numeric(name) for name in ("ridership", *COORDINATES)}
-    timed = with_times(named_rows(feed)).dropna(subset="transit_time")
-    return timed.withColumns(numbers).drop("transit_timestamp")
+    return timed_rows(named_rows(feed)).withColumns(numbers).drop("transit_timestamp")
 
 
 def quarantined_rows(feed: DataFrame) -> DataFrame:
@@ -177,12 +203,12 @@ def landing_ledger(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 def load_totals(load: DataFrame) -> DataFrame:
     """Reduce one load of hourly rows to daily totals that :func:`add_totals` can merge."""
-    totals = with_times(named_rows(load)).groupBy(*DAY_KEY).agg(
-        sum_or_zero(coerce_numeric("ridership")).alias("ridership"),
-        F.count("transit_time").alias("row_count"),
+    days = accepted_rows(load).groupBy(*DAY_KEY)
+    return days.agg(
+        sum_or_zero("ridership").alias("ridership"),
+        F.count("*").alias("row_count"),
         F.max("published_at").alias("last_published_at"),
     )
-    return totals.filter("row_count > 0")
 
 
 def add_totals(totals: DataFrame) -> DataFrame:

@@ -15,15 +15,26 @@ def _is_above(value: str, median: str) -> Column:
     return F.coalesce(nan_to_null(value) > F.col(median), F.lit(False))
 
 
+def median_table(rows: DataFrame, value: str = BOARDINGS, by: str = "agency") -> DataFrame:
+    """Work out each group's exact ``<by>_median``, ready to be joined to rows."""
+    medians = group_medians(rows, value, by).select(by, F.col("median").alias(f"{by}_median"))
+    return broadcast_if_small(medians)
+
+
 def group_median(rows: DataFrame, value: str = BOARDINGS, by: str = "agency") -> DataFrame:
     """Put the exact median of its group on every row, as ``<by>_median``."""
-    medians = group_medians(rows, value, by).select(by, F.col("median").alias(f"{by}_median"))
-    return rows.join(broadcast_if_small(medians), by, "left")
+    return rows.join(median_table(rows, value, by), by, "left")
+
 
+def label_above_median(
+    rows: DataFrame, value: str = BOARDINGS, by: str = "agency", medians: DataFrame | None = None
+) -> DataFrame:
+    """Add ``<by>_median`` and ``above_median``, which is false for ties and missing values.
 
-def label_above_median(rows: DataFrame, value: str = BOARDINGS, by: str = "agency") -> DataFrame:
-    """Add ``<by>_median`` and ``above_median``, which is false for ties and missing values."""
-    return group_median(rows, value, by).withColumn("above_median", _is_above(value, f"{by}_median"))
+    ``medians`` may give a :func:`median_table` that has been worked out already.
+    """
+    compared = group_median(rows, value, by) if medians is None else rows.join(medians, by, "left")
+    return compared.withColumn("above_median", _is_above(value, f"{by}_median"))
 
 
 def approx_busy_labels(

@@ -14,7 +14,7 @@ _SKETCH_ACCURACY = 1000
 
 
 def cap_rows(rows: DataFrame, limit: int, order_by: Sequence[str]) -> DataFrame:
-    """Take the first ``limit`` rows, adding ``rows_available`` to show how many were cut off.
+    """Take the first ``limit`` rows in ascending order.
 
     The leading sort column is a number or a time without nulls. Spark's own top-k sends ``limit``
     rows from every partition to one task, so rows that cannot be among the first are filtered out
@@ -22,17 +22,16 @@ def cap_rows(rows: DataFrame, limit: int, order_by: Sequence[str]) -> DataFrame:
     """
     leading = order_by[0]
     shares = [0.5**power for power in range(10, -1, -1)]
-    available, quantiles = rows.agg(
-        F.count("*"), F.percentile_approx(leading, shares, _SKETCH_ACCURACY)
-    ).first()
+    # Cut-offs travel as text, because a Python datetime would come back in the local time zone.
+    sketch = F.percentile_approx(leading, shares, _SKETCH_ACCURACY).cast("array<string>")
+    available, quantiles = rows.agg(F.count("*"), sketch).first()
     for share, cutoff in zip(shares, quantiles or []):
         if (share - 2 / _SKETCH_ACCURACY) * available > limit:
-            rows = rows.filter(F.col(leading) <= cutoff)
+            rows = rows.filter(F.col(leading) <= F.lit(cutoff).cast(rows.schema[leading].dataType))
             break
     if available > limit * _MAX_MERGED_PARTITIONS:
         rows = rows.repartition(_MAX_MERGED_PARTITIONS)
-    first = rows.orderBy(*order_by).limit(limit)
-    return first.withColumn("rows_available", F.lit(available).cast("bigint"))
+    return rows.orderBy(*order_by).limit(limit)
 
 
 def top_stations(stations: DataFrame, places: int = 10) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import Names, as_names
-from railshed.functions.sketches import SKETCH_POINTS, quantile_sketch, share_below
-from railshed.operators.ordering import cumulative_counts
+from railshed.functions.sketches import quantile_sketch, share_below
+from railshed.operators.ordering import bucketed_counts, cumulative_counts, sum_before
 
 THRESHOLD = 0.5
 
@@ -81,25 +81,36 @@ def accuracy_by_group(scored: DataFrame, by: Names = "agency") -> DataFrame:
     return accuracy(scored.filter("split = 'test'"), by)
 
 
-def _score_counts(scored: DataFrame, by: Names) -> DataFrame:
-    classes = valid_scores(scored, by).selectExpr(
+def _classes(scored: DataFrame, by: Names) -> DataFrame:
+    return valid_scores(scored, by).selectExpr(
         *as_names(by), "probability", "CAST(label AS INT) AS pos", "1 - CAST(label AS INT) AS neg"
     )
-    return cumulative_counts(classes, by, "probability", ["pos", "neg"])
 
 
 def roc_auc(scored: DataFrame, by: Names = "split") -> DataFrame:
-    """Give each group's exact ``auc``, with tied scores counting half; null if a class is absent."""
-    return _score_counts(scored, by).groupBy(*as_names(by)).agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-        F.expr("try_divide(sum(pos * (neg_below + neg / 2)), 1D * sum(pos) * sum(neg)) AS auc"),
+    """Give each group's exact ``auc``, with ties counting half; null if a class is absent.
+
+    A positive row beats the negatives below it in its own bucket, and all those of lower buckets.
+    """
+    by = as_names(by)
+    counts = bucketed_counts(_classes(scored, by), by, "probability", ["pos", "neg"])
+    buckets = counts.groupBy(*by, "_bucket").agg(
+        F.expr("sum(pos) AS pos"),
+        F.expr("sum(neg) AS neg"),
+        F.expr("sum(pos * (neg_below + neg / 2)) AS wins"),
+    )
+    groups = buckets.withColumn("neg_below", sum_before("neg", by, "_bucket")).groupBy(*by)
+    return groups.agg(
+        F.expr("sum(pos) AS positives"),
+        F.expr("sum(neg) AS negatives"),
+        F.expr("try_divide(sum(wins + 1D * pos * neg_below), 1D * sum(pos) * sum(neg)) AS auc"),
     )
 
 
 def threshold_curve(scored: DataFrame, by: Names = "split") -> DataFrame:
     """Give the ROC and precision curves: a row for each distinct probability used as the cut-off."""
-    return _score_counts(scored, by).selectExpr(
+    counts = cumulative_counts(_classes(scored, by), by, "probability", ["pos", "neg"])
+    return counts.selectExpr(
         *as_names(by),
         "probability AS threshold",
         "pos_total - pos_below - pos AS tp",
@@ -127,9 +138,12 @@ def approx_roc_auc(scored: DataFrame, by: str = "split", within: str = "agency")
             quantile_sketch(F.when(~positive, F.col("probability"))).alias("quiet"),
         )
     )
-    wins = F.aggregate("busy", F.lit(0.0), lambda won, p: won + share_below(F.col("quiet"), p))
-    auc = F.when(F.least("positives", "negatives") > 0, wins / SKETCH_POINTS)
-    return sketches.select(by, within, "positives", "negatives", auc.alias("auc"))
+    return (
+        sketches.selectExpr("*", "explode_outer(busy) AS score")
+        .selectExpr("*", *share_below("quiet", "score", "beaten"))
+        .groupBy(by, within, "positives", "negatives")
+        .agg(F.expr("IF(least(positives, negatives) > 0, avg(beaten), NULL) AS auc"))
+    )
 
 
 def calibration_bins(scored: DataFrame, by: Names = "split", bins: int = 10) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railshed.functions.aggregates import sum_or_zero
-from railshed.functions.numbers import coerce_numeric
-from railshed.operators.hourly import tally
-from railshed.operators.stops import COORDINATES
+from railshed.operators.hourly import position_totals
 from railshed.operators.tracts import locate_tract
 from railshed.schemas import BOARDINGS, INDICATORS, NO_ESTIMATE
 from railshed.session import materialize
@@ -19,8 +17,7 @@ def tract_daily_boardings(hourly_feed: DataFrame, tracts: DataFrame) -> DataFram
 
     The feed shrinks to one row per complex, position and day before any geometry is done.
     """
-    tallies = tally(hourly_feed, "station_complex_id", *COORDINATES).drop("first_time")
-    placed = materialize(tallies.withColumns({name: coerce_numeric(name) for name in COORDINATES}))
+    placed = materialize(position_totals(hourly_feed, "station_complex_id").drop("first_time"))
     return (
         locate_tract(placed, tracts)
         .groupBy("geoid", "service_date")

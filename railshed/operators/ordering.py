@@ -7,63 +7,69 @@ distinct values only, and the buckets' totals say how many rows come before it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import Names, as_names, quoted
+from railshed.functions.sketches import quantile_sketch, search_sketch, sketch_points
 from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.session import materialize
 
-MIN_BUCKETS = 64
-MAX_BUCKETS = 16_384
+MIN_BUCKET_BITS = 6
+MAX_BUCKET_BITS = 12
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Choose enough buckets for one group alone to fill every shuffle partition."""
+def bucket_bits(df: DataFrame) -> int:
+    """Choose enough buckets, as a power of two, for one group to fill every shuffle partition."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(MIN_BUCKETS, 2 * partitions), MAX_BUCKETS)
+    return min(max(MIN_BUCKET_BITS, partitions.bit_length() + 1), MAX_BUCKET_BITS)
 
 
-def _fit_buckets(rows: DataFrame, value: str) -> Bucketizer:
-    """Cut at approximate quantiles. The cuts affect the balance of the work, never a result."""
-    count = bucket_count(rows)
-    shares = ", ".join(f"{i / count}D" for i in range(1, count))
-    sketch = F.percentile_approx(F.col(value).cast("double"), F.expr(f"array({shares})"), 4 * count)
-    cuts = sorted({cut for cut in rows.agg(sketch).first()[0] or [] if math.isfinite(cut)})
-    return Bucketizer(
-        splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol=value, outputCol="_bucket"
+def _with_bucket(df: DataFrame, value: str, cut_on: DataFrame) -> DataFrame:
+    """Add a ``_bucket`` cut at approximate quantiles, which affect the balance but no result."""
+    bits = bucket_bits(df)
+    (cuts,) = cut_on.agg(quantile_sketch(F.col(value).cast("double"), bits)).first()
+    texts = ", ".join(f"'{cut}'" for cut in cuts or [0] * sketch_points(bits))
+    return (
+        df.withColumn("_cuts", F.expr(f"CAST(array({texts}) AS ARRAY<DOUBLE>)"))
+        .selectExpr("*", *search_sketch("_cuts", f"<= {value}", "_bucket", bits))
+        .selectExpr(*df.columns, "_bucket")
     )
 
 
-def _sum_before(weight: str, within: Sequence[str], order_by: str) -> Column:
-    so_far = Window.partitionBy(*within).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(weight).over(so_far) - F.col(weight)
+def sum_before(weight: str, within: Sequence[str], order_by: str) -> Column:
+    """Sum ``weight`` over the earlier rows of a partition, which has to be of bounded size."""
+    frame = f"PARTITION BY {', '.join(within)} ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
+    return F.expr(f"sum({weight}) OVER ({frame}) - {weight}")
 
 
-def cumulative_counts(rows: DataFrame, by: Names, value: str, weights: Names) -> DataFrame:
-    """Total the whole-number ``weights`` per group and distinct value, with running totals.
+def bucketed_counts(rows: DataFrame, by: Names, value: str, weights: Names) -> DataFrame:
+    """Total the whole-number ``weights`` per group and distinct value, and add its ``_bucket``.
 
-    For a weight ``w`` the result has ``w`` (at this value), ``w_below`` (at all smaller values of
-    the group) and ``w_total`` (in the group). Rows with a missing value or group are skipped.
+    Each weight ``w`` also gets ``w_below``: its total at the smaller values of the same bucket.
+    Rows with a missing value or group are skipped.
     """
     by, weights = as_names(by), as_names(weights)
     rows = rows.dropna(subset=[*by, value])
-    in_bucket = [*by, "_bucket"]
-    sums = [F.sum(w).alias(w) for w in weights]
+    counts = rows.groupBy(*by, value).agg(*[F.sum(w).alias(w) for w in weights])
+    below = {f"{w}_below": sum_before(w, [*by, "_bucket"], value) for w in weights}
+    return _with_bucket(counts, value, cut_on=rows).withColumns(below)
+
 
-    counts = _fit_buckets(rows, value).transform(rows.groupBy(*by, value).agg(*sums))
-    buckets = counts.groupBy(*in_bucket).agg(*sums)
+def cumulative_counts(rows: DataFrame, by: Names, value: str, weights: Names) -> DataFrame:
+    """Give :func:`bucketed_counts` with ``w_below`` over the whole group, and its ``w_total``."""
+    by, weights = as_names(by), as_names(weights)
+    in_bucket = [*by, "_bucket"]
+    counts = bucketed_counts(rows, by, value, weights)
+    buckets = counts.groupBy(*in_bucket).agg(*[F.sum(w).alias(w) for w in weights])
     offsets = buckets.select(
         *in_bucket,
-        *[_sum_before(w, by, "_bucket").alias(f"{w}_offset") for w in weights],
+        *[sum_before(w, by, "_bucket").alias(f"{w}_offset") for w in weights],
         *[F.sum(w).over(Window.partitionBy(*by)).alias(f"{w}_total") for w in weights],
     )
-    local = counts.withColumns({f"{w}_below": _sum_before(w, in_bucket, value) for w in weights})
-    return local.join(offsets, in_bucket).selectExpr(
+    return counts.join(offsets, in_bucket, "left").selectExpr(
         *by,
         value,
         *weights,
@@ -89,7 +95,7 @@ def values_at_ranks(
     in_bucket = [*by, "_bucket"]
     rows = rows.dropna(subset=[*by, value])
     if bucket is None:
-        rows = _fit_buckets(rows, value).transform(rows)
+        rows = _with_bucket(rows, value, cut_on=rows)
     else:
         rows = rows.withColumn("_bucket", bucket)
 
@@ -98,7 +104,7 @@ def values_at_ranks(
     wanted_buckets = (
         rows.groupBy(*in_bucket)
         .count()
-        .withColumn("_before", _sum_before("count", by, "_bucket"))
+        .withColumn("_before", sum_before("count", by, "_bucket"))
         .withColumn("group_rows", F.sum(size).over(Window.partitionBy(*by)))
         .filter(F.array_contains(F.array(*holds.values()), True))
         .drop("count")
@@ -107,7 +113,7 @@ def values_at_ranks(
         lookup(rows, broadcast_if_small(wanted_buckets), in_bucket, "inner")
         .groupBy(*in_bucket, "_before", "group_rows", value)
         .count()
-        .withColumn("_before", before + _sum_before("count", in_bucket, value))
+        .withColumn("_before", before + sum_before("count", in_bucket, value))
         .groupBy(*by, "group_rows")
         .agg(*[F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()])
     )

@@ -99,9 +99,10 @@ def approx_percentile_rank(rows: DataFrame, columns: Sequence[str], by: str = "a
     )
     sketches = broadcast_if_small(sketches, _MAX_BROADCAST_SKETCHES // len(columns))
 
-    ranks = {}
+    ranked = rows.join(sketches, by, "left")
     for name in columns:
         # Ranks count from 1, which puts a value half a row above the share below it.
-        rank = share_below(F.col(f"_{name}_sketch"), F.col(name)) + 0.5 / F.col(f"_{name}_count")
-        ranks[name] = F.when(F.isnotnull(name), F.least(rank, F.lit(1.0)))
-    return rows.join(sketches, by, "left").withColumns(ranks).select(*rows.columns)
+        rank = f"IF({name} IS NULL, NULL, least(_{name}_share + 0.5D / _{name}_count, 1))"
+        searched = ranked.selectExpr("*", *share_below(f"_{name}_sketch", name, f"_{name}_share"))
+        ranked = searched.withColumn(name, F.expr(rank)).selectExpr(*ranked.columns)
+    return ranked.selectExpr(*rows.columns)

@@ -6,38 +6,60 @@ and the next begins are looked up, so the rows themselves are neither sorted nor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import quoted
 from railshed.operators.joins import broadcast_if_small
-from railshed.operators.ordering import bucket_count, values_at_ranks
+from railshed.operators.ordering import bucket_bits, values_at_ranks
 
 SEED = 42
 SPLITS = ("train", "validation", "test")
+FRACTIONS = (0.75, 0.125)
 
 _COPIES_PER_TASK = 1 << 16
 
+Assigner = Callable[[DataFrame], DataFrame]
 
-def _with_part(rows: DataFrame, key: str, by: str, starts: Sequence[Column], seed: int) -> DataFrame:
-    """Add ``group_rows`` and ``part``: how many of ``starts`` (places from 0) the row has reached."""
+
+def _fit_parts(rows: DataFrame, key: str, by: str, starts: Sequence[Column], seed: int) -> Assigner:
+    """Prepare to add ``group_rows`` and ``part``: how many ``starts``, from 0, a row has reached."""
     draw = F.struct(F.xxhash64(F.lit(seed), key).alias("hash"), F.col(key).alias("key"))
-    drawn = rows.withColumn("_draw", draw)
     ranks = {f"_start{i}": start + 1 for i, start in enumerate(starts)}
-    bucket = F.shiftright("_draw.hash", 64 - bucket_count(rows).bit_length())
-    borders = values_at_ranks(drawn.select(by, "_draw"), by, "_draw", ranks, bucket)
-    part = sum(F.when(F.col("_draw") >= F.col(name), 1).otherwise(0) for name in ranks)
-    joined = drawn.join(broadcast_if_small(borders), by, "left")
-    return joined.withColumn("part", part).drop("_draw", *ranks)
+    bucket = F.shiftright("_draw.hash", 64 - bucket_bits(rows))
+    drawn = rows.select(by, draw.alias("_draw"))
+    borders = broadcast_if_small(values_at_ranks(drawn, by, "_draw", ranks, bucket))
+    part = sum(F.when(draw >= F.col(name), 1).otherwise(0) for name in ranks)
+    return lambda same_rows: same_rows.join(borders, by, "left").withColumn("part", part).drop(*ranks)
+
+
+def fit_split(
+    rows: DataFrame,
+    key: str = "station_id",
+    by: str = "agency",
+    fractions: tuple[float, float] = FRACTIONS,
+    seed: int = SEED,
+) -> Assigner:
+    """Work out :func:`stratified_split`, to be applied to any table that has the same keys."""
+    if min(fractions) < 0 or sum(fractions) >= 1:
+        raise ValueError(f"Fractions must not be negative and must leave test rows: {fractions}")
+    train, validation = (F.expr(f"floor(group_rows * {share}BD)") for share in fractions)
+    with_part = _fit_parts(rows, key, by, [train, train + validation], seed)
+
+    def with_split(same_rows: DataFrame) -> DataFrame:
+        named = with_part(same_rows).withColumn("split", F.lit(list(SPLITS))[F.col("part")])
+        return named.drop("part").withColumnRenamed("group_rows", f"{by}_rows")
+
+    return with_split
 
 
 def stratified_split(
     rows: DataFrame,
     key: str = "station_id",
     by: str = "agency",
-    fractions: tuple[float, float] = (0.75, 0.125),
+    fractions: tuple[float, float] = FRACTIONS,
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``<by>_rows`` and ``split``.
@@ -45,12 +67,7 @@ def stratified_split(
     The two ``fractions`` of each group, rounded down, are "train" and "validation"; the rest is
     "test". The same seed gives the same split however the rows are stored.
     """
-    if min(fractions) < 0 or sum(fractions) >= 1:
-        raise ValueError(f"Fractions must not be negative and must leave test rows: {fractions}")
-    train, validation = (F.expr(f"floor(group_rows * {share}BD)") for share in fractions)
-    parts = _with_part(rows, key, by, [train, train + validation], seed)
-    named = parts.withColumn("split", F.lit(list(SPLITS))[F.col("part")]).drop("part")
-    return named.withColumnRenamed("group_rows", f"{by}_rows")
+    return fit_split(rows, key, by, fractions, seed)(rows)
 
 
 def stratified_folds(
@@ -60,7 +77,7 @@ def stratified_folds(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
     starts = [F.expr(f"group_rows * {i} DIV {folds}") for i in range(1, folds)]
-    parts = _with_part(rows, key, by, starts, seed)
+    parts = _fit_parts(rows, key, by, starts, seed)(rows)
     return parts.withColumn("fold", F.col("part") + 1).drop("part", "group_rows")
 
 

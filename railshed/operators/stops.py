@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railshed.functions.aggregates import first_non_null
 from railshed.functions.columns import Names, as_names
 from railshed.operators.columns import nans_to_null
 from railshed.operators.joins import lookup
@@ -32,10 +31,11 @@ def first_per_station(
 ) -> DataFrame:
     """Collapse a station's rows to the first non-null value of each column, taken separately.
 
-    The result also has the station's lowest ``order_by`` value and its ``stop_count``.
+    ``order_by`` is unique. The result also has its lowest value, and the ``stop_count``.
     """
-    return stops.dropna(subset=as_names(by)).groupBy(*as_names(by)).agg(
-        *[first_non_null(name, order_by).alias(name) for name in columns],
+    stations = stops.dropna(subset=as_names(by)).groupBy(*as_names(by))
+    return stations.agg(
+        *[F.min_by(c, F.when(F.isnotnull(c), F.col(order_by))).alias(c) for c in columns],
         F.count("*").alias("stop_count"),
         F.min(order_by).alias(order_by),
     )
@@ -43,7 +43,11 @@ def first_per_station(
 
 def attach_coordinates(stations: DataFrame, stops: DataFrame) -> DataFrame:
     """Pair each station with every stop of its name; one without a stop stays, with nulls."""
-    return lookup(stops.select("station", "stop_seq", *COORDINATES), stations, "station", "right")
+    stops = stops.select("station", "stop_seq", *COORDINATES)
+    # In a single outer join, a name with very many stops could not be split between tasks.
+    unlisted = stations.join(stops.select("station").distinct(), "station", "left_anti")
+    listed = lookup(stops, stations, "station", "inner")
+    return listed.unionByName(unlisted, allowMissingColumns=True)
 
 
 def place_stations(stations: DataFrame, stops: DataFrame) -> DataFrame:

@@ -56,19 +56,23 @@ class TractGrid:
         """Build the grid from ``geoid`` and ``rings``; a ready grid is passed through."""
         if isinstance(tracts, TractGrid):
             return tracts
-        return cls.of_edges(tract_edges(tracts), cell_degrees)
+        shapes = tracts.filter("size(rings) > 0").selectExpr(
+            "geoid", f"{_EDGES} AS edges", "flatten(rings).x AS xs", "flatten(rings).y AS ys"
+        )
+        return cls._of_shapes(shapes, cell_degrees)
 
     @classmethod
     def of_edges(cls, shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> TractGrid:
         """Build the grid from ``geoid`` and ``edges``, which may carry further fields."""
-        rows = shapes.selectExpr(
-            "geoid",
-            "edges",
-            "array_min(concat(edges.x1, edges.x2)) AS min_x",
-            "array_max(concat(edges.x1, edges.x2)) AS max_x",
-            "array_min(edges.y1) AS min_y",
-            "array_max(edges.y2) AS max_y",
-        ).selectExpr("*", f"{_cells('min_y', 'max_y', cell_degrees)} AS grid_row")
+        corners = ["concat(edges.x1, edges.x2) AS xs", "concat(edges.y1, edges.y2) AS ys"]
+        return cls._of_shapes(shapes.selectExpr("*", *corners), cell_degrees)
+
+    @classmethod
+    def _of_shapes(cls, shapes: DataFrame, cell_degrees: float) -> TractGrid:
+        bounds = [f"array_{end}({axis}s) AS {end}_{axis}" for axis in "xy" for end in ("min", "max")]
+        rows = shapes.selectExpr("geoid", "edges", *bounds).selectExpr(
+            "*", f"{_cells('min_y', 'max_y', cell_degrees)} AS grid_row"
+        )
         cells = rows.drop("edges").selectExpr(
             "*", f"{_cells('min_x', 'max_x', cell_degrees)} AS grid_column"
         )

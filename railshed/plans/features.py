@@ -7,29 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from railshed.operators import features, labels, profiles, splits
 from railshed.operators.columns import null_sentinels
 from railshed.operators.ordering import percentile_rank
+from railshed.plans.inputs import station_indicators
 from railshed.schemas import BOARDINGS, INDICATORS, SIZE_COLUMNS
 from railshed.sources.tables import read_table
 
 _EXAMPLE_COLUMNS = ["station_id", "agency", "label", "split", *INDICATORS]
 
 
-def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "station_table")
-
-
 def _values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return null_sentinels(_stations(spark, data_dir).select("station_id", "agency", *columns))
+    stations = read_table(spark, data_dir, "station_table")
+    return null_sentinels(stations.select("station_id", "agency", *columns))
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear missing-value codes, label, rank, scale, encode agencies, fill gaps and split."""
-    prepared = features.prepare_features(_stations(spark, data_dir))
+    prepared = features.prepare_features(station_indicators(spark, data_dir))
     return prepared.selectExpr(*_EXAMPLE_COLUMNS, "agency_flags")
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare features from the training rows' statistics alone, so held-out rows cannot leak in."""
-    prepared = features.prepare_features(_stations(spark, data_dir), leak_free=True)
+    prepared = features.prepare_features(station_indicators(spark, data_dir), leak_free=True)
     return prepared.selectExpr(*_EXAMPLE_COLUMNS)
 
 
@@ -63,19 +61,19 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the agencies in encoding order, with their size, median boardings and class balance."""
-    return profiles.agency_summary(_stations(spark, data_dir))
+    return profiles.agency_summary(_values(spark, data_dir, BOARDINGS))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per agency how much of each model input is missing and will be filled in."""
-    return profiles.missing_value_report(_stations(spark, data_dir))
+    return profiles.missing_value_report(station_indicators(spark, data_dir))
 
 
 def indicator_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the neighbourhoods of each agency's busy and quiet stations, indicator by indicator."""
-    return profiles.indicator_contrast(_stations(spark, data_dir))
+    return profiles.indicator_contrast(station_indicators(spark, data_dir))
 
 
 def indicator_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each indicator goes with boardings within each agency."""
-    return profiles.indicator_rank_correlation(_stations(spark, data_dir))
+    return profiles.indicator_rank_correlation(station_indicators(spark, data_dir))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from railshed.operators.stops import conform_stops
 from railshed.operators.wide_months import MONTH_ATTRIBUTES, NAME_ATTRIBUTE
+from railshed.schemas import REQUIRED_COLUMNS
+from railshed.session import materialize, spread
 from railshed.sources.deliveries import Scan, inbox_files
 from railshed.sources.feature_pages import parse_feature_pages
 from railshed.sources.tables import read_table
@@ -18,6 +20,13 @@ def stop_list(spark: SparkSession, data_dir: str, feed: str | None = None) -> Da
     return stops if feed is None else stops.filter(F.col("feed") == feed)
 
 
+def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the columns of the station table that models use, for jobs that pass over them often."""
+    stations = read_table(spark, data_dir, "station_table")
+    scan = stations.selectExpr("station_id", *REQUIRED_COLUMNS["station_table"])
+    return scan if (dealt := spread(scan)) is scan else materialize(dealt)
+
+
 def delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Read the delivered files of one kind."""
     return inbox_files(read_table(spark, data_dir, "inbox_files"), kind)

@@ -15,15 +15,18 @@ from railshed.operators.columns import filter_time_range, nans_to_null
 from railshed.operators.upserts import as_delivered, as_stored, latest_delivery
 from railshed.plans.deliveries import scan_acs_replies, scan_station_csv
 from railshed.schemas import ACS_VARIABLES, STATION_TABLE
-from railshed.session import output_folder, side_by_side
+from railshed.session import materialize, output_folder, side_by_side
 from railshed.sources.stored import StoredTable
 from railshed.sources.tables import read_table
 
 
 def _loads_by_publication(feed: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a feed into the calendar weeks or years of its publication, oldest first."""
+    """Cut a feed into the calendar weeks or years of its publication, oldest first.
+
+    An empty feed makes one empty load, so that its table is still created.
+    """
     first_days = feed.select(F.trunc(F.col("published_at").cast("date"), period)).distinct()
-    starts = sorted(day for (day,) in first_days.collect())
+    starts = sorted(day for (day,) in first_days.collect()) or [date.min]
     for start, end in zip(starts, [*starts[1:], None]):
         yield f"{period}-{start}", filter_time_range(feed, "published_at", start, end)
 
@@ -36,10 +39,8 @@ def land_hourly_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     quarantine = StoredTable(spark, f"{folder}/rejected/feed_hourly")
     side_by_side(
         spark,
-        [
-            partial(accepted.write, hourly.accepted_rows(feed)),
-            partial(quarantine.write, hourly.quarantined_rows(feed)),
-        ],
+        partial(accepted.write, hourly.accepted_rows(feed)),
+        partial(quarantine.write, hourly.quarantined_rows(feed)),
     )
     return hourly.landing_ledger(accepted.read(), quarantine.read())
 
@@ -76,26 +77,30 @@ def upsert_daily_rides(spark: SparkSession, data_dir: str, output_dir: str | Non
     feed = read_table(spark, data_dir, "feed_daily")
     StoredTable(spark, f"{folder}/rejected/feed_daily").write(feed.filter(f"NOT ({daily.HAS_KEY})"))
 
-    def by_month(rides: DataFrame) -> DataFrame:
-        return daily.current_rides(rides).withColumn("month", F.trunc("service_date", "month"))
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.trunc("service_date", "month"))
 
     rides = StoredTable(spark, f"{folder}/daily_rides", partition_by="month")
     for _, load in _loads_by_publication(feed, "year"):
-        rides.merge(by_month(daily.keyed_rides(load)), by_month)
+        keyed = with_month(daily.keyed_rides(load))
+        rides.merge(keyed, lambda rows: with_month(daily.current_rides(rows)))
     return rides.read().drop("month")
 
 
 def _upsert(table: StoredTable, base: DataFrame, delivered: DataFrame, key: str, position: str) -> None:
-    latest = partial(latest_delivery, key=key, position=position)
-    table.merge(as_stored(base, delivered), latest, load_id="initial")
-    table.merge(as_delivered(delivered), latest)
+    """Start a table from ``base`` if need be, then let deliveries compete with the rows they name."""
+    if not table.exists():
+        table.write(as_stored(base, delivered))
+    delivered = materialize(as_delivered(delivered))
+    named = table.read().join(delivered.select(key).distinct(), key, "left_semi")
+    table.upsert(latest_delivery(named.unionByName(delivered), key, position), [key])
 
 
 def upsert_acs_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered census replies into the stored tract estimates."""
     folder = output_folder(spark, output_dir)
     estimates = StoredTable(spark, f"{folder}/acs_estimates")
-    base = with_geoid(read_table(spark, data_dir, "acs"))
+    base = with_geoid(read_table(spark, data_dir, "acs").distinct())
     _upsert(estimates, base, scan_acs_replies(spark, data_dir, folder), "geoid", "row_no")
     return estimates.read().selectExpr("geoid", "action", "file_id", *ACS_VARIABLES)
 

@@ -7,24 +7,19 @@ from pyspark.sql import functions as F
 
 from railshed.model import baselines, training, validation
 from railshed.model.classifier import StationClassifier, score
-from railshed.operators.census import flatten_census
-from railshed.operators.features import FeatureEncoder, prepare_features, with_label
+from railshed.operators.features import fit_features, prepare_features
 from railshed.operators.metrics import evaluation_report
 from railshed.operators.splits import with_station_id
 from railshed.plans.census import tract_profile
-from railshed.plans.stations import TABLE_FOLDER, build_station_table, located_stations
+from railshed.plans.inputs import station_indicators
+from railshed.plans.stations import TABLE_FOLDER, build_station_table, station_neighbourhoods
 from railshed.schemas import INDICATORS
 from railshed.session import materialize, output_folder
 from railshed.sources.station_table import published_table
-from railshed.sources.tables import read_table
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_features(read_table(spark, data_dir, "station_table"))
-
-
-def _unsplit(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoder, DataFrame]:
-    return FeatureEncoder.fit_transform(with_label(read_table(spark, data_dir, "station_table")))
+    return prepare_features(station_indicators(spark, data_dir))
 
 
 def _report(scored: DataFrame) -> DataFrame:
@@ -72,33 +67,35 @@ def train_minibatch_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the classifier, save it in ``<output_dir>/model``, and score every station with that."""
     folder = f"{output_folder(spark, output_dir)}/model"
-    classifier, prepared = StationClassifier.fit(read_table(spark, data_dir, "station_table"))
+    stations = station_indicators(spark, data_dir)
+    classifier, prepared = StationClassifier.fit(stations)
     classifier.save(folder)
-    scored = score(StationClassifier.load(spark, folder).network, prepared)
+    scores = StationClassifier.load(spark, folder).score(stations)
+    scored = scores.join(prepared.select("station_id", "split", "label"), "station_id")
     return scored.select("station_id", "agency", "split", "label", "probability", "prediction")
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every station with a network that never trained on it, in five folds."""
-    scored = validation.cross_validate(_unsplit(spark, data_dir)[1])
+    scored = validation.cross_validate(_prepared(spark, data_dir))
     return scored.select("station_id", "agency", "fold", "label", "probability", "prediction")
 
 
 def leave_agency_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each agency's stations with a model that has seen only the other agencies."""
-    scored = validation.leave_agency_out(_unsplit(spark, data_dir)[1])
+    scored = validation.leave_agency_out(_prepared(spark, data_dir))
     return scored.select("station_id", "agency", "label", "probability", "prediction")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 19 indicators by how much test AUC the classifier loses when each is shuffled."""
-    classifier, prepared = StationClassifier.fit(read_table(spark, data_dir, "station_table"))
+    classifier, prepared = StationClassifier.fit(station_indicators(spark, data_dir))
     return validation.permutation_importance(classifier.network, prepared.filter("split = 'test'"))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by what factor each indicator and agency moves the odds of a busy station."""
-    encoder, prepared = _unsplit(spark, data_dir)
+    encoder, prepared = fit_features(station_indicators(spark, data_dir))
     flags = [f"agency_{agency}" for agency in encoder.agencies]
     return baselines.odds_ratios(prepared, [*INDICATORS, *flags])
 
@@ -116,7 +113,7 @@ def boardings_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unserved_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every tract without a station for how likely a station there would be busy."""
-    stations = materialize(flatten_census(located_stations(spark, data_dir)))
+    stations = materialize(station_neighbourhoods(spark, data_dir))
     served = stations.select("geoid").distinct()
     sites = tract_profile(spark, data_dir).join(served, "geoid", "left_anti")
     return baselines.score_sites(stations, sites).select("geoid", "probability", "prediction")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railshed.operators import daily, hourly, monthly, ready, seasonal, wide_months
 from railshed.operators.columns import union_feeds
-from railshed.operators.labels import label_above_median
+from railshed.operators.labels import label_above_median, median_table
 from railshed.operators.limits import top_stations
 from railshed.operators.ordering import percentile_rank
 from railshed.plans.inputs import stop_list, wide_month_features
@@ -87,7 +87,7 @@ def combined_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
             return None
         return _FEED_JOBS[table](spark, data_dir)
 
-    stations = union_feeds(side_by_side(spark, [partial(reduce_feed, name) for name in _FEED_JOBS]))
+    stations = union_feeds(side_by_side(spark, *[partial(reduce_feed, name) for name in _FEED_JOBS]))
     if "dataset" not in stations.columns:
         stations = stations.withColumn("dataset", F.lit(None).cast("string"))
     # Every later step reads the stations more than once, which must not rescan the raw feeds.
@@ -97,8 +97,11 @@ def combined_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 def busy_station_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which complexes of the hourly feed are busier than the median one, and where each ranks."""
     stations = materialize(hourly.hourly_ridership(read_table(spark, data_dir, "feed_hourly")))
-    ranked = percentile_rank(stations.withColumn("percentile_rank", F.col(BOARDINGS)), ["percentile_rank"])
-    return label_above_median(ranked).select(
+    to_rank = stations.withColumn("percentile_rank", F.col(BOARDINGS))
+    ranked, medians = side_by_side(
+        spark, partial(percentile_rank, to_rank, ["percentile_rank"]), partial(median_table, stations)
+    )
+    return label_above_median(ranked, medians=medians).select(
         "station_complex_id", "station", BOARDINGS, "agency_median", "above_median", "percentile_rank"
     )
 

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railshed.operators import census, neighbourhoods
+from railshed.operators.tract_grid import TractGrid
 from railshed.plans.ridership import STATION_COLUMNS, combined_ridership
-from railshed.session import output_folder
+from railshed.session import output_folder, side_by_side
 from railshed.sources import station_table
 from railshed.sources.tables import read_table
 
 TABLE_FOLDER = "station_table"
 
 
-def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every agency's stations their tract's ``geoid`` and its ``census_data`` record."""
-    records = census.census_records(read_table(spark, data_dir, "acs"))
-    boundaries = read_table(spark, data_dir, "tracts")
-    return census.attach_records(combined_ridership(spark, data_dir), boundaries, records)
+def _with_census_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    stations, grid, records = side_by_side(
+        spark,
+        lambda: combined_ridership(spark, data_dir),
+        lambda: TractGrid.of(read_table(spark, data_dir, "tracts")),
+        lambda: census.census_records(read_table(spark, data_dir, "acs")),
+    )
+    return census.attach_records(stations, grid, records)
 
 
 def _publish(stations: DataFrame, output_dir: str | None) -> DataFrame:
@@ -27,9 +31,14 @@ def _publish(stations: DataFrame, output_dir: str | None) -> DataFrame:
     return station_table.read_station_table(spark, path)
 
 
+def station_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every agency's stations their tract's ``geoid`` and all 22 of its indicators."""
+    return census.flatten_census(_with_census_records(spark, data_dir))
+
+
 def build_station_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the station table from the raw feeds, publish it as CSV and return what was written."""
-    stations = census.flatten_census(located_stations(spark, data_dir))
+    stations = station_neighbourhoods(spark, data_dir)
     return _publish(stations.select(*STATION_COLUMNS, *census.STATION_CENSUS_COLUMNS), output_dir)
 
 
@@ -40,7 +49,7 @@ def write_station_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def census_gap_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, per agency, why stations lack census values: no position, tract or estimate."""
-    return neighbourhoods.census_gap_reasons(located_stations(spark, data_dir))
+    return neighbourhoods.census_gap_reasons(_with_census_records(spark, data_dir))
 
 
 def tract_boardings_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ from railshed.schemas import INDICATORS, NO_ESTIMATE, REAL, STATION_TABLE, TEXT
 
 LOCATED_STATIONS = located(COMBINED_RIDERSHIP)
 
+STATION_NEIGHBOURHOODS = f"""
+    SELECT * FROM ({LOCATED_STATIONS}) LEFT JOIN ({TRACT_PROFILE}) USING (geoid)
+"""
+
 BUILT_STATION_TABLE = f"""
-    SELECT * EXCLUDE (geoid, percent_below_poverty)
-    FROM ({LOCATED_STATIONS}) LEFT JOIN ({TRACT_PROFILE}) USING (geoid)
+    SELECT * EXCLUDE (geoid, percent_below_poverty) FROM ({STATION_NEIGHBOURHOODS})
 """
 
 STATIONS_WITHOUT_NAN = f"""

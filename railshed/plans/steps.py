@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railshed.operators import (
-    census,
     columns,
     daily,
     features,
@@ -17,7 +16,7 @@ from railshed.operators import (
     stops,
 )
 from railshed.operators.wide_months import NAME_ATTRIBUTE
-from railshed.plans.inputs import stop_list, wide_month_features
+from railshed.plans.inputs import station_indicators, stop_list, wide_month_features
 from railshed.schemas import BOARDINGS, INDICATORS
 from railshed.sources.tables import read_table
 
@@ -112,15 +111,14 @@ def agency_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's indicators in their own units, with medians in the gaps."""
-    stations = cleared_stations(spark, data_dir).select("station_id", *INDICATORS)
-    return features.impute_median(stations, INDICATORS)
+    stations = columns.null_sentinels(station_indicators(spark, data_dir))
+    return features.impute_median(stations.select("station_id", *INDICATORS), INDICATORS)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's label and feature vector exactly as the classifier gets them."""
-    labelled = features.with_label(read_table(spark, data_dir, "station_table"))
-    _, encoded = features.FeatureEncoder.fit_transform(labelled)
-    return encoded.select("station_id", "label", "features")
+    prepared = features.prepare_features(station_indicators(spark, data_dir))
+    return prepared.select("station_id", "label", "features")
 
 
 def split_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from railshed.functions.documents import csv_fields, csv_header, csv_records
 from railshed.functions.numbers import coerce_numeric, coerce_whole
-from railshed.operators.columns import map_columns
+from railshed.operators.columns import map_columns, with_costly_column
 from railshed.schemas import (
     REAL,
     REQUIRED_COLUMNS,
@@ -52,7 +52,7 @@ def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()
     reason = F.when(F.isnull("header"), "empty file").when(
         F.size(missing) > 0, F.concat(F.lit("missing column "), F.array_join(missing, ", "))
     )
-    checked = files.withColumn("header", csv_header("body")).withColumn("reason", reason)
+    checked = with_costly_column(files, "header", csv_header("body")).withColumn("reason", reason)
 
     tables = checked.filter("reason IS NULL").select(
         "file_id",
@@ -62,7 +62,7 @@ def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()
     data_records = F.slice("records", 2, F.size("records"))
     rows = (
         numbered_items(tables, data_records, "record_no", keep=["file_id", "positions"])
-        .withColumn("fields", csv_fields("item"))
+        .transform(with_costly_column, "fields", csv_fields("item"))
         .selectExpr("file_id", "record_no", *pick_fields("fields", "positions", schema.names))
     )
     for kind in dict.fromkeys(field.dataType for field in schema):

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railshed.schemas import REQUIRED_COLUMNS, TABLES, require_columns
+from railshed.session import spread
 from railshed.sources.folders import list_names
 
+# Tables in which a row takes much work: a document, a boundary, or dozens of numbers as text.
+_HEAVY_TABLES = ("feature_pages", "inbox_files", "tracts", "acs")
+
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Give the place of a table in the input folder."""
@@ -24,4 +28,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if name in REQUIRED_COLUMNS:
         require_columns(spark.read.parquet(path).columns, REQUIRED_COLUMNS[name], path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    table = spark.read.schema(TABLES[name]).parquet(path)
+    return spread(table) if name in _HEAVY_TABLES else table

@@ -162,7 +162,13 @@ def test_a_stop_list_without_coordinates_fails_the_job(spark, tmp_path):
 def test_the_cap_takes_exactly_the_first_rows(spark, limit):
     rows = [(0 if i % 3 == 0 else i * 7919 % 500, i % 1500) for i in range(3000)]
     capped = limits.cap_rows(frame(spark, "a int, b int", rows), limit, ["a", "b"])
-    assert_rows(capped, [(*row, 3000) for row in sorted(rows)[:limit]])
+    assert_rows(capped, sorted(rows)[:limit])
+
+
+@pytest.mark.parametrize("limit", [1, 100, 1500])
+def test_a_small_extract_is_the_start_of_a_large_one(spark, small_dir, limit):
+    _, rows = run_sql(small_dir, history_sql.CAP_HOURLY_ROWS)
+    assert_rows(history.cap_hourly_rows(spark, small_dir, limit), rows[:limit])
 
 
 def test_estimated_complex_counts_are_close(spark, data_dir):

@@ -55,6 +55,7 @@ JOB_SQL = {
     census.attach_census: census_sql.ATTACH_CENSUS,
     census.nearest_tract_fallback: census_sql.NEAREST_TRACT_FALLBACK,
     census.tract_daily_boardings: census_sql.TRACT_DAILY_BOARDINGS,
+    stations.station_neighbourhoods: stations_sql.STATION_NEIGHBOURHOODS,
     stations.build_station_table: stations_sql.BUILT_STATION_TABLE,
     stations.write_station_table: stations_sql.PUBLISHED_STATION_TABLE,
     stations.census_gap_reasons: stations_sql.CENSUS_GAP_REASONS,

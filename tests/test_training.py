@@ -12,7 +12,7 @@ from railshed.model.network import Network, cross_entropy
 from railshed.operators.metrics import log_loss, roc_auc
 from tests.helpers import assert_rows, frame
 
-QUICK = training.TrainingSettings(max_rounds=4, max_shard_values=3000)
+QUICK = training.TrainingSettings(max_rounds=4, min_round_steps=100, max_shard_values=3000)
 
 
 def auc(scored, by="split"):
