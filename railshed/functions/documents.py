@@ -36,7 +36,7 @@ def quote_json_numbers(body: ColumnOrName, except_keys: Sequence[str] = ()) -> C
 
 
 def parse_whole_json(body: ColumnOrName, schema: DataType) -> Column:
-    """Parse exactly one complete JSON value; give null if it is cut off, invalid or followed by more.
+    """Parse exactly one complete JSON value; null if it is cut off, invalid or followed by more.
 
     Plain ``from_json`` would return what precedes the damage. A field of an unexpected type is
     null and leaves the rest of the document readable.

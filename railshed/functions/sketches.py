@@ -39,7 +39,7 @@ def search_sketch(sketch: str, condition: str, name: str, depth: int = SKETCH_DE
 
 
 def share_below(sketch: str, value: str, name: str) -> list[str]:
-    """Write select expressions for the share of the sketched values below ``value``; ties count half."""
+    """Write select expressions for the sketched share below ``value``, with ties counting half."""
     return [
         *search_sketch(sketch, f"< {value}", f"{name}_under"),
         *search_sketch(sketch, f"<= {value}", f"{name}_up_to"),

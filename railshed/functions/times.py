@@ -12,7 +12,7 @@ LOCAL_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
 
 
 def local_time(text: ColumnOrName) -> Column:
-    """Read ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction; other or impossible times are null."""
+    """Read ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction; any other text gives null."""
     text = as_column(text)
     return F.when(text.rlike(LOCAL_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 

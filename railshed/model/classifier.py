@@ -42,7 +42,8 @@ class StationClassifier:
     ) -> tuple[StationClassifier, DataFrame]:
         """Prepare a station table and train on its "train" split; also return the prepared rows."""
         encoder, prepared = fit_features(stations, settings.seed)
-        return cls(encoder, train_classifier(prepared.filter("split = 'train'"), settings)), prepared
+        network = train_classifier(prepared.filter("split = 'train'"), settings)
+        return cls(encoder, network), prepared
 
     def score(self, stations: DataFrame) -> DataFrame:
         """Score raw station rows. Ranks and fill values refer to the table it was trained on."""
@@ -63,4 +64,5 @@ class StationClassifier:
         note = latest_note(spark, folder)
         if not note:
             raise FileNotFoundError(f"No finished model in {folder}")
-        return cls(FeatureEncoder.load(spark, f"{folder}/{note['encoder']}"), Network(**note["network"]))
+        encoder = FeatureEncoder.load(spark, f"{folder}/{note['encoder']}")
+        return cls(encoder, Network(**note["network"]))

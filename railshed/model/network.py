@@ -46,7 +46,7 @@ class Network:
 
     @classmethod
     def initial(cls, widths: Sequence[int], random: np.random.Generator) -> Network:
-        """Draw starting weights for ``widths``: the number of inputs, then of each layer's units."""
+        """Draw starting weights for ``widths``: the number of inputs, then of units per layer."""
         network = cls(widths)
         for weights, scale, _, _, variance in network._layers:
             weights[:] = random.uniform(-1, 1, weights.shape) / np.sqrt(len(weights))
@@ -65,7 +65,7 @@ class Network:
         return layers
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        """Score rows. Unlike a BLAS product, ``einsum`` rounds a row the same wherever it stands."""
+        """Score rows. Unlike BLAS, ``einsum`` gives a row the same last digits in any batch."""
         values = features
         for weights, scale, shift, mean, variance in self._layers[:-1]:
             centred = np.einsum("ri,iu->ru", values, weights) - mean

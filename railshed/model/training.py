@@ -132,8 +132,9 @@ class Training:
 
         if len(self.history) < done.round_no - 1:
             loss = validation_sum / validation_rows if validation_rows else None
-            self.history.append(RoundRecord(done.round_no - 1, train_sum / train_rows, loss, done.rate))
-            log.info("%s", self.history[-1])
+            record = RoundRecord(done.round_no - 1, train_sum / train_rows, loss, done.rate)
+            self.history.append(record)
+            log.info("%s", record)
             if loss is None or loss < self.best_loss:
                 self.best, self.best_round, self.best_loss = done.network, len(self.history), loss
             if loss is not None and self._has_stalled(loss):
@@ -170,7 +171,8 @@ def train_networks(
     example = examples.select(F.size("features").alias("inputs")).first()
     if example is None:
         raise ValueError("There are no rows to train on")
-    start = Network.initial((example.inputs, *settings.hidden), np.random.default_rng(settings.seed))
+    widths = (example.inputs, *settings.hidden)
+    start = Network.initial(widths, np.random.default_rng(settings.seed))
     trainings = [
         Training(_Assignment(settings, *plan, start, round_no=1, rate=settings.learning_rate))
         for plan in plans
@@ -189,7 +191,9 @@ def train_classifier(train: DataFrame, settings: TrainingSettings = FIXED_LENGTH
     return training.best
 
 
-def train_early_stopping(prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED) -> Training:
+def train_early_stopping(
+    prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED
+) -> Training:
     """Train on the "train" split until the loss on "validation" stops falling.
 
     Validation rows only steer the rate, the stop and the choice of network. Test rows are not read.

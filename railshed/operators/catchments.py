@@ -69,7 +69,8 @@ def weighted_boundary(edges: np.ndarray) -> np.ndarray:
         return np.empty((0, 5))
     ends = np.append(np.flatnonzero((np.diff(edge) != 0) | (np.diff(side) != 0)), len(edge) - 1)
     starts = np.append(0, ends[:-1] + 1)
-    return np.column_stack([x_low[starts], low[starts], x_high[ends], high[ends], side[starts] / area])
+    weights = side[starts] / area
+    return np.column_stack([x_low[starts], low[starts], x_high[ends], high[ends], weights])
 
 
 def _weigh_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,8 @@ def _weigh_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splits = np.cumsum(tracts.value_lengths().to_numpy())[:-1]
         boundaries = [weighted_boundary(tract) for tract in np.split(edges, splits)]
         offsets = pa.array(np.cumsum([0, *map(len, boundaries)]), pa.int32())
-        weighted = pa.StructArray.from_arrays(list(np.concatenate(boundaries).T), _WEIGHTED_EDGE.names)
+        fields = list(np.concatenate(boundaries).T)
+        weighted = pa.StructArray.from_arrays(fields, _WEIGHTED_EDGE.names)
         yield pa.record_batch(
             {"geoid": batch["geoid"], "edges": pa.ListArray.from_arrays(offsets, weighted)}
         )

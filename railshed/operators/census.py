@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railshed.functions.columns import quoted
 from railshed.functions.numbers import (
     INTEGER_PATTERN,
     coerce_numeric,
@@ -108,10 +109,12 @@ def flatten_census(df: DataFrame, column: str = "census_data") -> DataFrame:
     return df.select("*", f"{column}.*").drop(column)
 
 
-def attach_records(points: DataFrame, tracts: DataFrame | TractGrid, records: DataFrame) -> DataFrame:
+def attach_records(
+    points: DataFrame, tracts: DataFrame | TractGrid, records: DataFrame
+) -> DataFrame:
     """Add each point's ``geoid`` and that tract's entry in :func:`census_records`, if any."""
     return lookup(locate_tract(points, tracts), records, "geoid").select(
-        *points.columns, "geoid", "census_data"
+        *map(quoted, points.columns), "geoid", "census_data"
     )
 
 

@@ -91,7 +91,7 @@ def _points(stops: DataFrame, key: str, metres: float) -> DataFrame:
 
 
 def _box_at(depth: int) -> Column:
-    """Name the box around a point: its cell at depth 0, and a quarter as wide at each further one."""
+    """Name the box around a point: its cell at depth 0, a quarter as wide at each next one."""
     return F.expr(f"struct({', '.join(f'floor({c} * {4**depth}D) AS {c}' for c in _AXES)})")
 
 
@@ -107,7 +107,7 @@ def _boxes(points: DataFrame, depth: int) -> DataFrame:
 
 
 def _neighbours(cells: DataFrame) -> DataFrame:
-    """Pair the cells ``a`` and ``b`` whose bounds come within reach, meeting in fixed-size blocks."""
+    """Pair the cells ``a`` and ``b`` whose bounds come within reach, by blocks of cells."""
     blocks = [f"block_{c}" for c in _AXES]
     homes = cells.selectExpr(
         "struct(*) AS a", *[f"floor({c} / {_BLOCK_CELLS}) AS block_{c}" for c in _AXES]

@@ -103,13 +103,14 @@ def reporting_gaps(feed: DataFrame) -> DataFrame:
 
 
 def daily_ride_outliers(feed: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Flag days over ``factor`` times above or below the station's median for that weekday and year."""
+    """Flag days off by over ``factor`` from the station's median for that weekday and year."""
     alike = Window.partitionBy("station", F.year("service_date"), F.weekday("service_date"))
     rides, typical = F.col("rides").cast("double"), F.col("typical_rides")
     direction = F.when(rides > factor * typical, "high").when(rides * factor < typical, "low")
     return (
         _reports(current_rides(keyed_rides(feed)))
-        .select("station", "service_date", "rides", F.median("rides").over(alike).alias("typical_rides"))
+        .select("station", "service_date", "rides")
+        .withColumn("typical_rides", F.median("rides").over(alike))
         .withColumn("direction", direction)
         .filter("typical_rides > 0 AND direction IS NOT NULL")
     )

@@ -62,7 +62,8 @@ def _join_runs(steps: DataFrame, offsets_per_block: int) -> DataFrame:
     blocks = steps.withColumn("block", F.expr(f"start DIV {offsets_per_block}"))
     in_order = Window.partitionBy("layer_id", "block").orderBy("start")
     breaks = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
-    runs = blocks.withColumn("breaks", breaks).withColumn("run", F.count_if("breaks").over(in_order))
+    run = F.count_if("breaks").over(in_order)
+    runs = blocks.withColumn("breaks", breaks).withColumn("run", run)
     rest_of_run = Window.partitionBy("layer_id", "block", "run").orderBy(F.desc("start"))
     return runs.select(
         "layer_id",
@@ -81,5 +82,8 @@ def _follow(hops: DataFrame) -> DataFrame:
         if extended.filter("start = 0 AND more IS NOT NULL").isEmpty():
             return hops
         hops = extended.selectExpr(
-            "layer_id", "start", "coalesce(next_end, end) AS end", "pages + coalesce(more, 0) AS pages"
+            "layer_id",
+            "start",
+            "coalesce(next_end, end) AS end",
+            "pages + coalesce(more, 0) AS pages",
         )

@@ -45,8 +45,9 @@ def top_stations(stations: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.max(BOARDINGS).alias(BOARDINGS))
     )
     totals = named.groupBy("agency").agg(F.sum(BOARDINGS).alias("agency_total"))
-    # Spark applies a limit on row_number before the shuffle too, so a large agency stays spread out.
+    # Spark also applies a limit on row_number before the shuffle, so no task gets a whole agency.
     busiest_first = Window.partitionBy("agency").orderBy(F.desc(BOARDINGS), "station")
-    top = named.withColumn("place", F.row_number().over(busiest_first)).filter(F.col("place") <= places)
+    ranked = named.withColumn("place", F.row_number().over(busiest_first))
+    top = ranked.filter(F.col("place") <= places)
     share = F.try_divide(BOARDINGS, "agency_total").alias("agency_share")
     return top.join(totals, "agency").select("agency", "place", "station", BOARDINGS, share)

@@ -108,7 +108,7 @@ def roc_auc(scored: DataFrame, by: Names = "split") -> DataFrame:
 
 
 def threshold_curve(scored: DataFrame, by: Names = "split") -> DataFrame:
-    """Give the ROC and precision curves: a row for each distinct probability used as the cut-off."""
+    """Give the ROC and precision curves: a row for each distinct probability as the cut-off."""
     counts = cumulative_counts(_classes(scored, by), by, "probability", ["pos", "neg"])
     return counts.selectExpr(
         *as_names(by),

@@ -26,7 +26,8 @@ def monthly_sums(feed: DataFrame) -> DataFrame:
 
 def mean_of_monthly_sums(feed: DataFrame) -> DataFrame:
     """Average each mode and station over the months present, without weighting them."""
-    return monthly_sums(feed).groupBy("mode", "station").agg(F.avg("avg_boardings").alias(BOARDINGS))
+    stations = monthly_sums(feed).groupBy("mode", "station")
+    return stations.agg(F.avg("avg_boardings").alias(BOARDINGS))
 
 
 def monthly_ridership(

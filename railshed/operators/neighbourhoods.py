@@ -29,7 +29,9 @@ def tract_daily_boardings(hourly_feed: DataFrame, tracts: DataFrame) -> DataFram
     )
 
 
-def boardings_per_resident(stations: DataFrame, tracts: DataFrame, population: DataFrame) -> DataFrame:
+def boardings_per_resident(
+    stations: DataFrame, tracts: DataFrame, population: DataFrame
+) -> DataFrame:
     """Relate boardings to population for every tract, with or without stations.
 
     Within a tract, rows of the same agency and name are one station with their largest average.
@@ -64,6 +66,7 @@ def census_gap_reasons(stations: DataFrame) -> DataFrame:
         .when(F.expr(all_usable), "complete")
         .otherwise("missing_value")
     )
-    counts = stations.groupBy("agency", reason.alias("reason")).agg(F.count("*").alias("station_rows"))
+    reasons = stations.groupBy("agency", reason.alias("reason"))
+    counts = reasons.agg(F.count("*").alias("station_rows"))
     agency_rows = F.sum("station_rows").over(Window.partitionBy("agency"))
     return counts.withColumn("agency_share", F.col("station_rows") / agency_rows)

@@ -46,7 +46,7 @@ def sum_before(weight: str, within: Sequence[str], order_by: str) -> Column:
 
 
 def bucketed_counts(rows: DataFrame, by: Names, value: str, weights: Names) -> DataFrame:
-    """Total the whole-number ``weights`` per group and distinct value, and add its ``_bucket``.
+    """Total the ``weights`` per group and distinct value, and add its ``_bucket``.
 
     Each weight ``w`` also gets ``w_below``: its total at the smaller values of the same bucket.
     Rows with a missing value or group are skipped.
@@ -132,7 +132,7 @@ def group_medians(rows: DataFrame, value: str, by: Names) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Names) -> DataFrame:
-    """Describe the columns' distributions as the count ``n`` per group, ``column`` and ``value``."""
+    """Describe the columns' distributions: a count ``n`` per group, ``column`` and ``value``."""
     cells = _cells(rows, columns, as_names(by)).dropna()
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
 

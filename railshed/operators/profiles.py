@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from railshed.functions.sketches import quantile_sketch, share_below
 from railshed.operators.columns import nans_to_null, null_sentinels
 from railshed.operators.features import categories_of
-from railshed.operators.joins import broadcast_if_small
+from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.operators.labels import label_above_median
-from railshed.operators.ordering import group_medians, percentile_rank
+from railshed.operators.ordering import cumulative_counts, group_medians
 from railshed.schemas import BOARDINGS, INDICATORS, NO_ESTIMATE
+from railshed.session import materialize
 
 # Each sketched column adds about 4 kB to a group's row.
 _MAX_BROADCAST_SKETCHES = 5000
@@ -24,7 +25,7 @@ def _indicator_values(stations: DataFrame, *keep: str) -> DataFrame:
 
 
 def agency_summary(stations: DataFrame) -> DataFrame:
-    """List the agencies with their place among the model's flags, size, median and class balance."""
+    """List the agencies with their place among the flags, size, median and class balance."""
     boardings = null_sentinels(stations.select("agency", BOARDINGS))
     agencies = F.lit(categories_of(stations)).cast("array<string>")
     summary = label_above_median(boardings).groupBy("agency").agg(
@@ -50,7 +51,8 @@ def missing_value_report(stations: DataFrame) -> DataFrame:
         F.count_if(F.isnull("value")).alias("null_count"),
         F.count_if(F.col("value") == NO_ESTIMATE).alias("no_estimate_count"),
     )
-    return counts.join(group_medians(null_sentinels(values), "value", keys), keys, "left").selectExpr(
+    medians = group_medians(null_sentinels(values), "value", keys)
+    return counts.join(medians, keys, "left").selectExpr(
         *counts.columns,
         "(null_count + no_estimate_count) / station_rows AS missing_share",
         "median AS median_value",
@@ -67,31 +69,52 @@ def indicator_contrast(stations: DataFrame) -> DataFrame:
         F.expr("max(median) FILTER (WHERE above_median) AS busy_median"),
         F.expr("max(median) FILTER (WHERE NOT above_median) AS quiet_median"),
     )
-    return _every_indicator(stations).join(classes, keys, "left").fillna(0, ["busy_count", "quiet_count"])
+    contrast = _every_indicator(stations).join(classes, keys, "left")
+    return contrast.fillna(0, ["busy_count", "quiet_count"])
+
+
+def _centred_rank(weight: str) -> str:
+    """Write the SQL for a value's mean rank less that of its group, from cumulative counts."""
+    return f"({weight}_below + ({weight} - {weight}_total) / 2)"
 
 
 def indicator_rank_correlation(stations: DataFrame) -> DataFrame:
     """Give Spearman's correlation of each indicator with boardings, within each agency.
 
     Ranks are taken among the rows that have both values. It is null if either is constant.
+    Boardings are ordered only once, with a separate running count for each indicator.
     """
     keys = ["agency", "indicator"]
-    pairs = _indicator_values(null_sentinels(stations), BOARDINGS).dropna()
-    ranks = percentile_rank(pairs.selectExpr(*keys, "value AS a", f"{BOARDINGS} AS b"), ["a", "b"], keys)
-    pearson = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
-    varies = "min(a) < max(a) AND min(b) < max(b)"
-    correlations = ranks.groupBy(*keys).agg(
-        F.count("*").alias("pair_count"),
-        F.expr(f"CASE WHEN {varies} THEN round({pearson}, 6) END AS correlation"),
+    measured = null_sentinels(stations).dropna(subset=BOARDINGS)
+    has = {name: f"has_{name}" for name in INDICATORS}
+    flags = measured.selectExpr("*", *[f"INT({c} IS NOT NULL) AS {has[c]}" for c in has])
+    boarding_ranks = cumulative_counts(flags, "agency", BOARDINGS, has.values()).selectExpr(
+        "agency", BOARDINGS, *[f"{_centred_rank(has[c])} AS rank_for_{c}" for c in has]
+    )
+    cells = ", ".join(f"'{name}', DOUBLE({name}), rank_for_{name}" for name in has)
+    pairs = (
+        materialize(lookup(measured, boarding_ranks, ["agency", BOARDINGS]))
+        .selectExpr("agency", f"stack({len(has)}, {cells}) AS (indicator, value, b)")
+        .selectExpr("*", "1 AS n", "b * b AS bb")
+    )
+    a = _centred_rank("n")
+    pearson = f"try_divide(sum({a} * b), sqrt(sum({a} * {a} * n) * sum(bb)))"
+    correlations = (
+        cumulative_counts(pairs, keys, "value", ["n", "b", "bb"])
+        .groupBy(*keys)
+        .agg(F.expr("sum(n) AS pair_count"), F.expr(f"round({pearson}, 6) AS correlation"))
     )
     return _every_indicator(stations).join(correlations, keys, "left").fillna(0, "pair_count")
 
 
 def _every_indicator(stations: DataFrame) -> DataFrame:
-    return stations.select("agency").distinct().withColumn("indicator", F.explode(F.lit(INDICATORS)))
+    agencies = stations.select("agency").distinct()
+    return agencies.withColumn("indicator", F.explode(F.lit(INDICATORS)))
 
 
-def approx_percentile_rank(rows: DataFrame, columns: Sequence[str], by: str = "agency") -> DataFrame:
+def approx_percentile_rank(
+    rows: DataFrame, columns: Sequence[str], by: str = "agency"
+) -> DataFrame:
     """Estimate each column's percentile rank in its group to within 0.002, in two plain scans."""
     sketches = rows.groupBy(by).agg(
         *[quantile_sketch(name).alias(f"_{name}_sketch") for name in columns],

@@ -10,6 +10,8 @@ AGENCY = "Seattle Link"
 DATASET = "daily_ridership"
 
 
-def precomputed_ridership(feed: DataFrame, agency: str = AGENCY, dataset: str = DATASET) -> DataFrame:
+def precomputed_ridership(
+    feed: DataFrame, agency: str = AGENCY, dataset: str = DATASET
+) -> DataFrame:
     """Pass every row and column through, with null for NaN and empty text, and tag the source."""
     return tag_source(nans_to_null(feed).replace("", None), agency, dataset)

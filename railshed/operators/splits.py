@@ -25,14 +25,18 @@ Assigner = Callable[[DataFrame], DataFrame]
 
 
 def _fit_parts(rows: DataFrame, key: str, by: str, starts: Sequence[Column], seed: int) -> Assigner:
-    """Prepare to add ``group_rows`` and ``part``: how many ``starts``, from 0, a row has reached."""
+    """Prepare to add ``group_rows`` and ``part``: how many of ``starts`` a row has reached."""
     draw = F.struct(F.xxhash64(F.lit(seed), key).alias("hash"), F.col(key).alias("key"))
     ranks = {f"_start{i}": start + 1 for i, start in enumerate(starts)}
     bucket = F.shiftright("_draw.hash", 64 - bucket_bits(rows))
     drawn = rows.select(by, draw.alias("_draw"))
     borders = broadcast_if_small(values_at_ranks(drawn, by, "_draw", ranks, bucket))
     part = sum(F.when(draw >= F.col(name), 1).otherwise(0) for name in ranks)
-    return lambda same_rows: same_rows.join(borders, by, "left").withColumn("part", part).drop(*ranks)
+
+    def with_part(same_rows: DataFrame) -> DataFrame:
+        return same_rows.join(borders, by, "left").withColumn("part", part).drop(*ranks)
+
+    return with_part
 
 
 def fit_split(

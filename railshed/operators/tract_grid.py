@@ -69,7 +69,7 @@ class TractGrid:
 
     @classmethod
     def _of_shapes(cls, shapes: DataFrame, cell_degrees: float) -> TractGrid:
-        bounds = [f"array_{end}({axis}s) AS {end}_{axis}" for axis in "xy" for end in ("min", "max")]
+        bounds = [f"array_{end}({c}s) AS {end}_{c}" for c in "xy" for end in ("min", "max")]
         rows = shapes.selectExpr("geoid", "edges", *bounds).selectExpr(
             "*", f"{_cells('min_y', 'max_y', cell_degrees)} AS grid_row"
         )

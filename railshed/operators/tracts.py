@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railshed.functions.columns import quoted
 from railshed.operators.joins import lookup
 from railshed.operators.stops import COORDINATES
 from railshed.operators.tract_grid import TractGrid
@@ -46,11 +47,11 @@ def attach_by_position(points: DataFrame, results: DataFrame) -> DataFrame:
     """Join results that were worked out for :func:`distinct_positions` back to every row."""
     added = [name for name in results.columns if name not in ("x", "y")]
     table = results.withColumnsRenamed({"x": "longitude", "y": "latitude"})
-    return lookup(points, table, COORDINATES).select(*points.columns, *added)
+    return lookup(points, table, COORDINATES).select(*map(quoted, points.columns), *added)
 
 
 def search_radius(grid: TractGrid, positions: DataFrame, metres: float) -> DataFrame:
-    """Find the tract bands around positions, adding ``metres_east``: a degree of longitude there."""
+    """Find the tract bands around positions, adding ``metres_east`` per degree of longitude."""
     scaled = positions.withColumn("metres_east", F.cos(F.radians("y")) * METRES_PER_DEGREE)
     return grid.search(scaled, f"{metres}D / metres_east", f"{metres / METRES_PER_DEGREE}D")
 
@@ -62,7 +63,8 @@ def locate_tract(points: DataFrame, tracts: DataFrame | TractGrid) -> DataFrame:
     lies in one tract only. Of overlapping tracts the smallest geoid wins; with none it is null.
     """
     containing = TractGrid.of(tracts).search(distinct_positions(points)).filter(_CONTAINS)
-    return attach_by_position(points, containing.groupBy("x", "y").agg(F.min("geoid").alias("geoid")))
+    smallest = containing.groupBy("x", "y").agg(F.min("geoid").alias("geoid"))
+    return attach_by_position(points, smallest)
 
 
 def nearest_tract(

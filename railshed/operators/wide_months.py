@@ -18,7 +18,7 @@ _MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 
 def fiscal_year_attributes(prefix: str, first_month: date) -> dict[str, date]:
-    """Map the names of twelve monthly attributes, like ``<prefix>Jul_2018``, to their first days."""
+    """Map twelve monthly attributes' names, like ``<prefix>Jul_2018``, to their first days."""
     attributes = {}
     for step in range(12):
         years, month = divmod(first_month.month - 1 + step, 12)

@@ -41,7 +41,7 @@ def nearest_tract_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catchment_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the residents within 800 m of each station, over all tracts that the circle meets."""
+    """Estimate the residents within 800 m of each station, over all tracts the circle meets."""
     stations = first_stop_coordinates(spark, data_dir)
     boundaries = read_table(spark, data_dir, "tracts")
     population = census.tract_population(read_table(spark, data_dir, "acs"))

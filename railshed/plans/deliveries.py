@@ -1,4 +1,4 @@
-"""Reading delivered files and saved replies. What cannot be read goes to ``<output_dir>/rejected``."""
+"""Reading delivered files and saved replies. Rejections go to ``<output_dir>/rejected``."""
 
 from __future__ import annotations
 
@@ -35,22 +35,30 @@ def _scan(spark: SparkSession, data_dir: str, kind: str, output_dir: str | None)
     return scan.set_aside(f"{output_folder(spark, output_dir)}/rejected/{kind}")
 
 
-def scan_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_json_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the delivered hourly exports into one row per record, with six text fields."""
     return _scan(spark, data_dir, "hourly_json", output_dir)
 
 
-def scan_acs_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_acs_replies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the delivered census replies into one row per tract, with 48 named variables."""
     return _scan(spark, data_dir, "acs_json", output_dir)
 
 
-def scan_stops_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_stops_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the delivered stop lists, whatever their layout, keeping each file's order."""
     return _scan(spark, data_dir, "stops_csv", output_dir)
 
 
-def scan_station_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_station_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the delivered station tables into typed rows, finding columns by name."""
     return _scan(spark, data_dir, "station_csv", output_dir)
 
@@ -70,7 +78,9 @@ def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.groupBy("kind", "file_id", "reason").agg(F.count("*").alias("rejections"))
 
 
-def scan_feature_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_feature_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flatten every readable map page into its features, with their months as delivered."""
     fields = [ID_ATTRIBUTE, NAME_ATTRIBUTE, *MONTH_ATTRIBUTES]
     scan = parse_feature_pages(read_table(spark, data_dir, "feature_pages"), fields)

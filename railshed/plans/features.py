@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from railshed.operators import features, labels, profiles, splits
 from railshed.operators.columns import null_sentinels
 from railshed.operators.ordering import percentile_rank
-from railshed.plans.inputs import station_indicators
+from railshed.plans.inputs import identified_stations, station_indicators
 from railshed.schemas import BOARDINGS, INDICATORS, SIZE_COLUMNS
-from railshed.sources.tables import read_table
 
 _EXAMPLE_COLUMNS = ["station_id", "agency", "label", "split", *INDICATORS]
 
 
 def _values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    stations = read_table(spark, data_dir, "station_table")
+    stations = identified_stations(spark, data_dir)
     return null_sentinels(stations.select("station_id", "agency", *columns))
 
 
@@ -26,7 +25,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare features from the training rows' statistics alone, so held-out rows cannot leak in."""
+    """Prepare features from training rows' statistics alone, so held-out rows cannot leak in."""
     prepared = features.prepare_features(station_indicators(spark, data_dir), leak_free=True)
     return prepared.selectExpr(*_EXAMPLE_COLUMNS)
 
@@ -70,7 +69,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the neighbourhoods of each agency's busy and quiet stations, indicator by indicator."""
+    """Compare each indicator between an agency's busy and its quiet stations."""
     return profiles.indicator_contrast(station_indicators(spark, data_dir))
 
 

@@ -5,26 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railshed.operators.splits import with_station_id
 from railshed.operators.stops import conform_stops
 from railshed.operators.wide_months import MONTH_ATTRIBUTES, NAME_ATTRIBUTE
 from railshed.schemas import REQUIRED_COLUMNS
 from railshed.session import materialize, spread
 from railshed.sources.deliveries import Scan, inbox_files
 from railshed.sources.feature_pages import parse_feature_pages
-from railshed.sources.tables import read_table
+from railshed.sources.tables import read_table, table_format
 
 
 def stop_list(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
-    """Read the stops of one feed, or of all; fail if names or coordinates are not among the columns."""
+    """Read the stops of one feed, or of all; fail if names or coordinates are not columns."""
     stops = conform_stops(read_table(spark, data_dir, "stops"))
     return stops if feed is None else stops.filter(F.col("feed") == feed)
 
 
-def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the columns of the station table that models use, for jobs that pass over them often."""
+def identified_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the station table. One that comes as CSV without complete ids is given new ones."""
     stations = read_table(spark, data_dir, "station_table")
+    is_csv = table_format(spark, data_dir, "station_table") == "csv"
+    if is_csv and not stations.filter("station_id IS NULL").isEmpty():
+        return materialize(with_station_id(stations.drop("station_id")))
+    return stations
+
+
+def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the station table's model columns, for jobs that pass over them many times."""
+    stations = identified_stations(spark, data_dir)
     scan = stations.selectExpr("station_id", *REQUIRED_COLUMNS["station_table"])
-    return scan if (dealt := spread(scan)) is scan else materialize(dealt)
+    dealt = spread(scan)
+    return scan if dealt is scan else materialize(dealt)
 
 
 def delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

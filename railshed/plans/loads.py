@@ -31,8 +31,10 @@ def _loads_by_publication(feed: DataFrame, period: str) -> Iterator[tuple[str, D
         yield f"{period}-{start}", filter_time_range(feed, "published_at", start, end)
 
 
-def land_hourly_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the hourly feed typed and by day, quarantine its bad rows, and account for every row."""
+def land_hourly_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the hourly feed typed and by day, quarantine bad rows, and account for every row."""
     folder = output_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "feed_hourly")
     accepted = StoredTable(spark, f"{folder}/hourly", partition_by="service_date")
@@ -45,7 +47,9 @@ def land_hourly_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     return hourly.landing_ledger(accepted.read(), quarantine.read())
 
 
-def merge_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_daily_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add each week's load of hourly rows, late ones included, to the stored daily totals.
 
     A week that the table already holds is skipped, so run this once a week is fully published.
@@ -71,8 +75,10 @@ def weekly_ridership_backfill(
     return weeks.read()
 
 
-def upsert_daily_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one current figure per station and day, loading the feed a year of publication at a time."""
+def upsert_daily_rides(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep one current figure per station and day, in one load per year of publication."""
     folder = output_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "feed_daily")
     StoredTable(spark, f"{folder}/rejected/feed_daily").write(feed.filter(f"NOT ({daily.HAS_KEY})"))
@@ -87,8 +93,10 @@ def upsert_daily_rides(spark: SparkSession, data_dir: str, output_dir: str | Non
     return rides.read().drop("month")
 
 
-def _upsert(table: StoredTable, base: DataFrame, delivered: DataFrame, key: str, position: str) -> None:
-    """Start a table from ``base`` if need be, then let deliveries compete with the rows they name."""
+def _upsert(
+    table: StoredTable, base: DataFrame, delivered: DataFrame, key: str, position: str
+) -> None:
+    """Start a new table from ``base``; then let deliveries compete with the rows they name."""
     if not table.exists():
         table.write(as_stored(base, delivered))
     delivered = materialize(as_delivered(delivered))
@@ -96,7 +104,9 @@ def _upsert(table: StoredTable, base: DataFrame, delivered: DataFrame, key: str,
     table.upsert(latest_delivery(named.unionByName(delivered), key, position), [key])
 
 
-def upsert_acs_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_acs_estimates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the delivered census replies into the stored tract estimates."""
     folder = output_folder(spark, output_dir)
     estimates = StoredTable(spark, f"{folder}/acs_estimates")
@@ -105,7 +115,9 @@ def upsert_acs_estimates(spark: SparkSession, data_dir: str, output_dir: str | N
     return estimates.read().selectExpr("geoid", "action", "file_id", *ACS_VARIABLES)
 
 
-def upsert_station_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_station_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the delivered station files into the stored station table."""
     folder = output_folder(spark, output_dir)
     stations = StoredTable(spark, f"{folder}/stations")

@@ -59,13 +59,13 @@ def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_minibatch_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with a validation check after every single pass; return the losses and learning rates."""
+    """Train on batches of 64, validating after each pass; return the losses and learning rates."""
     result = training.train_early_stopping(_prepared(spark, data_dir), training.PASS_BY_PASS)
     return result.history_table(spark).withColumnRenamed("round_no", "epoch")
 
 
 def score_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the classifier, save it in ``<output_dir>/model``, and score every station with that."""
+    """Train the classifier, save it in ``<output_dir>/model``, and score with what was saved."""
     folder = f"{output_folder(spark, output_dir)}/model"
     stations = station_indicators(spark, data_dir)
     classifier, prepared = StationClassifier.fit(stations)
@@ -101,7 +101,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perceptron_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the classifier's report for a plain MLlib perceptron of the same size, for comparison."""
+    """Give the classifier's report for an MLlib perceptron of the same size, for comparison."""
     return _report(baselines.perceptron_scores(_prepared(spark, data_dir)))
 
 

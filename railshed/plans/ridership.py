@@ -14,10 +14,9 @@ from railshed.operators.labels import label_above_median, median_table
 from railshed.operators.limits import top_stations
 from railshed.operators.ordering import percentile_rank
 from railshed.plans.inputs import stop_list, wide_month_features
-from railshed.schemas import BOARDINGS, FEED_READY, REQUIRED_COLUMNS
+from railshed.schemas import BOARDINGS
 from railshed.session import materialize, side_by_side
-from railshed.sources.csv_files import scan_csv
-from railshed.sources.tables import has_table, read_table, table_path
+from railshed.sources.tables import read_table, table_format
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ def service_day_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the light rail and streetcar stations' monthly figures, once for each of their stops."""
+    """Average the light rail and streetcar stations' monthly figures, once per stop."""
     feed = read_table(spark, data_dir, "feed_monthly")
     return monthly.monthly_ridership(feed, stop_list(spark, data_dir, "monthly"))
 
@@ -59,13 +58,8 @@ def wide_month_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precomputed_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag an agency's own station averages, from ``feed_ready.csv`` if it is delivered as CSV."""
-    if has_table(spark, data_dir, "feed_ready", "csv"):
-        path = table_path(data_dir, "feed_ready", "csv")
-        feed = scan_csv(spark, path, FEED_READY, REQUIRED_COLUMNS["feed_ready"])
-    else:
-        feed = read_table(spark, data_dir, "feed_ready")
-    return ready.precomputed_ridership(feed)
+    """Read an agency's own station averages, usually sent as CSV, and tag their source."""
+    return ready.precomputed_ridership(read_table(spark, data_dir, "feed_ready"))
 
 
 _FEED_JOBS = {
@@ -82,12 +76,13 @@ def combined_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all six agencies' stations in one table. An absent feed is logged and skipped."""
 
     def reduce_feed(table: str) -> DataFrame | None:
-        if not any(has_table(spark, data_dir, table, kind) for kind in ("parquet", "csv")):
+        if table_format(spark, data_dir, table) is None:
             log.warning("%s is unavailable in %s and is skipped", table, data_dir)
             return None
         return _FEED_JOBS[table](spark, data_dir)
 
-    stations = union_feeds(side_by_side(spark, *[partial(reduce_feed, name) for name in _FEED_JOBS]))
+    feeds = side_by_side(spark, *[partial(reduce_feed, name) for name in _FEED_JOBS])
+    stations = union_feeds(feeds)
     if "dataset" not in stations.columns:
         stations = stations.withColumn("dataset", F.lit(None).cast("string"))
     # Every later step reads the stations more than once, which must not rescan the raw feeds.
@@ -95,14 +90,16 @@ def combined_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busy_station_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which complexes of the hourly feed are busier than the median one, and where each ranks."""
+    """Say which complexes of the hourly feed are busier than the median, and where each ranks."""
     stations = materialize(hourly.hourly_ridership(read_table(spark, data_dir, "feed_hourly")))
-    to_rank = stations.withColumn("percentile_rank", F.col(BOARDINGS))
+    rank = "percentile_rank"
     ranked, medians = side_by_side(
-        spark, partial(percentile_rank, to_rank, ["percentile_rank"]), partial(median_table, stations)
+        spark,
+        partial(percentile_rank, stations.withColumn(rank, F.col(BOARDINGS)), [rank]),
+        partial(median_table, stations),
     )
     return label_above_median(ranked, medians=medians).select(
-        "station_complex_id", "station", BOARDINGS, "agency_median", "above_median", "percentile_rank"
+        "station_complex_id", "station", BOARDINGS, "agency_median", "above_median", rank
     )
 
 

@@ -36,13 +36,17 @@ def station_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.flatten_census(_with_census_records(spark, data_dir))
 
 
-def build_station_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_station_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the station table from the raw feeds, publish it as CSV and return what was written."""
     stations = station_neighbourhoods(spark, data_dir)
     return _publish(stations.select(*STATION_COLUMNS, *census.STATION_CENSUS_COLUMNS), output_dir)
 
 
-def write_station_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_station_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish an existing station table as CSV, and return the rows read back from those files."""
     return _publish(read_table(spark, data_dir, "station_table"), output_dir)
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from railshed.functions.documents import csv_fields, csv_header, csv_records
 from railshed.functions.numbers import coerce_numeric, coerce_whole
 from railshed.operators.columns import map_columns, with_costly_column
+from railshed.operators.stops import conform_stops
 from railshed.schemas import (
     REAL,
     REQUIRED_COLUMNS,
@@ -96,7 +97,7 @@ def parse_stop_lists(files: DataFrame) -> Scan:
     """Read stop lists into ``file_id``, ``record_no``, ``station``, ``latitude``, ``longitude``."""
     schema = struct_of(station=TEXT, stop_lat=REAL, stop_lon=REAL)
     rows, rejected = parse_csv(files, schema, REQUIRED_COLUMNS["stops"])
-    return Scan(rows.withColumnsRenamed({"stop_lat": "latitude", "stop_lon": "longitude"}), rejected)
+    return Scan(conform_stops(rows), rejected)
 
 
 def scan_stops(spark: SparkSession, folder: str) -> Scan:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """List the names directly inside a folder, sorted; none if the folder is absent."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the names directly inside a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -53,4 +54,4 @@ def publish_note(spark: SparkSession, folder: str, note: dict) -> None:
 def latest_note(spark: SparkSession, folder: str) -> dict:
     """Read the note with the highest number, or an empty one if the folder has none."""
     names = [name for name in list_names(spark, folder) if name.endswith(".json")]
-    return read_json(spark, f"{folder}/{names[-1]}") if names else {}
+    return read_json(spark, f"{folder}/{max(names)}") if names else {}

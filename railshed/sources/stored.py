@@ -19,9 +19,9 @@ from railshed.sources.folders import latest_note, list_names, publish_note
 class StoredTable:
     """A folder of ordinary Spark output, with a note of which files are current.
 
-    Every write goes to a new ``table_version=...`` subfolder and takes effect only when a numbered JSON
-    note in ``_commits`` names it. A job that stops half way therefore leaves the previous table
-    intact, and nothing is ever deleted. The note also lists the loads applied so far.
+    Every write goes to a new ``table_version=...`` subfolder and takes effect only when a
+    numbered JSON note in ``_commits`` names it. A job that stops half way therefore leaves the
+    previous table intact, and nothing is ever deleted. The note also lists the loads applied.
 
     With ``partition_by``, single partitions can be replaced. That column is never null and has few
     values, such as days, weeks or region codes. A table has one writer at a time.
@@ -74,18 +74,20 @@ class StoredTable:
     def write(
         self, rows: DataFrame, load_id: str | None = None, replacing: Collection | None = None
     ) -> None:
-        """Make ``rows`` the whole table, or only its partitions with the values in ``replacing``."""
+        """Make ``rows`` the whole table, or only the partitions listed in ``replacing``."""
         number = self._commit["number"] + 1
         version = f"table_version={number:08d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{version}"
         if self.partition_by:
             # Rebalancing gives each partition few files, yet splits one that is very large.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.options(**self.options).save(target, self.file_format, partitionBy=self.partition_by)
+        writer = rows.write.options(**self.options)
+        writer.save(target, self.file_format, partitionBy=self.partition_by)
 
         written = [version]
         if self.partition_by:
-            written = [f"{version}/{name}" for name in list_names(self.spark, target) if "=" in name]
+            entries = sorted(list_names(self.spark, target))
+            written = [f"{version}/{entry}" for entry in entries if "=" in entry]
         replaced = set(self._folders_of(replacing))
         commit = {
             "number": number,

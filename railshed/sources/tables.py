@@ -1,4 +1,7 @@
-"""The input folder: one Parquet file or directory per table, named ``<table>.parquet``."""
+"""The input folder: one file or directory per table, named ``<table>.parquet``.
+
+A table of modest size may be delivered as ``<table>.csv`` instead.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railshed.schemas import REQUIRED_COLUMNS, TABLES, require_columns
 from railshed.session import spread
+from railshed.sources.csv_files import scan_csv
 from railshed.sources.folders import list_names
 
 # Tables in which a row takes much work: a document, a boundary, or dozens of numbers as text.
@@ -17,16 +21,23 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.{file_format}"
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> bool:
-    """Say whether any data file of a table has been delivered."""
-    entries = list_names(spark, table_path(data_dir, name, file_format))
-    return any(not entry.startswith(("_", ".")) for entry in entries)
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Say whether a table has been delivered as "parquet" or as "csv", or not at all."""
+    for file_format in ("parquet", "csv"):
+        entries = list_names(spark, table_path(data_dir, name, file_format))
+        if any(not entry.startswith(("_", ".")) for entry in entries):
+            return file_format
+    return None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; fail if the files lack a required column."""
+    required = REQUIRED_COLUMNS.get(name, [])
+    if table_format(spark, data_dir, name) == "csv":
+        return scan_csv(spark, table_path(data_dir, name, "csv"), TABLES[name], required)
+
     path = table_path(data_dir, name)
-    if name in REQUIRED_COLUMNS:
-        require_columns(spark.read.parquet(path).columns, REQUIRED_COLUMNS[name], path)
+    if required:
+        require_columns(spark.read.parquet(path).columns, required, path)
     table = spark.read.schema(TABLES[name]).parquet(path)
     return spread(table) if name in _HEAVY_TABLES else table

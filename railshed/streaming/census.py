@@ -16,7 +16,7 @@ from railshed.streaming.runner import start_into_table
 def start_stop_census(
     stops: DataFrame, tracts: DataFrame, acs: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each stop with its ``geoid`` and indicators. Tracts are prepared once, at the start."""
+    """Append each stop with its ``geoid`` and indicators. Tracts are prepared only once."""
     grid = TractGrid.of(tracts).materialized()
     records = materialize(census_records(acs))
 

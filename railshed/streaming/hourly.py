@@ -15,7 +15,9 @@ from railshed.sources.stored import StoredTable
 from railshed.streaming.runner import start, start_into_table
 
 
-def start_daily_totals(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_daily_totals(
+    feed: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Maintain ridership and row counts per station complex and day.
 
     A late row may change any day of history. The totals therefore live in the stored table, not
@@ -56,7 +58,9 @@ def start_hourly_ridership(
     return start_into_table(stations, upsert_changed, output_dir, every, output_mode="update")
 
 
-def start_drop_repeats(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_drop_repeats(
+    feed: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append each published version of a record to ``<output_dir>/records`` once, however late."""
     distinct = feed.dropDuplicates(["record_id", "published_at"])
     writer = distinct.writeStream.format("parquet").option("path", f"{output_dir}/records")

@@ -21,7 +21,9 @@ def read_stream(
     return reader.parquet(str(folder))
 
 
-def result_table(spark: SparkSession, output_dir: str, partition_by: str | None = None) -> StoredTable:
+def result_table(
+    spark: SparkSession, output_dir: str, partition_by: str | None = None
+) -> StoredTable:
     """Open the table that a streaming job maintains in ``output_dir``."""
     return StoredTable(spark, f"{output_dir}/table", partition_by)
 
@@ -29,7 +31,7 @@ def result_table(spark: SparkSession, output_dir: str, partition_by: str | None
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Run a batch at intervals such as "5 minutes"; with ``every`` unset, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def start_into_table(

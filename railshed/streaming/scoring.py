@@ -24,7 +24,9 @@ def start_station_scoring(
     return start_into_table(stations, append_scores, output_dir, every)
 
 
-def start_score_metrics(scored: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_score_metrics(
+    scored: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Maintain accuracy, F1 and loss per agency and split, over every row seen so far."""
     report = classification_metrics(scored, ["agency", "split"])
     return start_into_table(report, StoredTable.write, output_dir, every, output_mode="complete")

@@ -13,7 +13,15 @@ from collections import Counter
 import pytest
 
 from railshed.plans import deliveries, loads
-from railshed.schemas import FEATURE_PAGES, FEED_READY, STATION_TABLE, TEXT, WHOLE, MissingColumnsError, struct_of
+from railshed.schemas import (
+    FEATURE_PAGES,
+    FEED_READY,
+    STATION_TABLE,
+    TEXT,
+    WHOLE,
+    MissingColumnsError,
+    struct_of,
+)
 from railshed.sources import acs_replies, csv_files, feature_pages, json_records, text_files
 from railshed.sources.stored import StoredTable
 from tests.helpers import assert_rows, frame, table_rows
@@ -28,7 +36,7 @@ def rejected_ids(scan):
 
 
 def read_csv(body):
-    text = io.StringIO((body or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((body or "").removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(text) if record] or [[]]
     return header, [dict(zip(header, record)) for record in records]
 
@@ -132,7 +140,7 @@ def test_csv_agrees_with_pythons_reader_on_random_files(spark):
         ending = chance.choice(["\n", "\r\n"])
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(text, lineterminator=ending, quoting=quoting)
-        text.write(chance.choice(["", "﻿"]) + ending * chance.randrange(2))
+        text.write(chance.choice(["", "\ufeff"]) + ending * chance.randrange(2))
         writer.writerow(chance.sample("abcd", chance.randint(1, 4)))
         for _ in range(chance.randrange(6)):
             widths = [chance.randrange(5) for _ in range(chance.randrange(6))]
@@ -157,8 +165,8 @@ def test_a_stop_list_without_a_required_column_is_named(spark):
 
 
 def test_lines_end_only_at_lf_crlf_and_cr(spark):
-    lines = text_files.parse_text_lines(files(spark, "a\r\n\r b\x0b \n", "\n", "", None, "z"))
-    assert_rows(lines, [(0, 1, "a"), (0, 2, ""), (0, 3, " b\x0b "), (1, 1, ""), (4, 1, "z")])
+    lines = text_files.parse_text_lines(files(spark, "a\r\n\r b\x0b\u2028\n", "\n", "", None, "z"))
+    assert_rows(lines, [(0, 1, "a"), (0, 2, ""), (0, 3, " b\x0b\u2028"), (1, 1, ""), (4, 1, "z")])
 
 
 def test_every_kind_of_file_can_come_in_a_folder(spark, tmp_path):
@@ -183,7 +191,7 @@ def test_every_kind_of_file_can_come_in_a_folder(spark, tmp_path):
     assert_rows(stations.rows.select("station_id", "agency"), [("1", "X")])
     assert_rows(stations.rejected.drop("file_id"), [(2, "no station_id")])
 
-    header = "﻿station,stop_lat,stop_lon\n"
+    header = "\ufeffstation,stop_lat,stop_lon\n"
     stops = csv_files.scan_stops(spark, folder("stops", b=header + "A,3,3", a=header + "A,,1\nA,2,2"))
     assert [row.longitude for row in stops.rows.orderBy("stop_seq").collect()] == [1, 2, 3]
 

@@ -113,3 +113,10 @@ def test_approximate_labels_of_the_station_table_are_balanced(spark, data_dir):
 def test_every_station_has_exactly_its_own_flag(spark, small_dir):
     for row in steps.agency_flag_columns(spark, small_dir).collect():
         assert row[f"agency_{row.agency}"] == sum(row[2:]) == 1
+
+
+def test_a_station_table_from_pandas_without_ids_can_be_prepared(spark, small_dir, tmp_path):
+    table = pd.DataFrame(table_rows(small_dir, "station_table")).drop(columns="station_id")
+    table.to_csv(tmp_path / "station_table.csv", index=False)
+    prepared = jobs.prepare_features(spark, str(tmp_path)).drop("station_id", "split")
+    assert_rows(prepared, [row[1:] for row in run_sql(small_dir, features_sql.UNSPLIT_FEATURES)[1]])

@@ -133,7 +133,7 @@ def test_merging_the_same_station_files_again_changes_nothing(spark, tmp_path):
 def test_any_text_and_every_digit_survive_the_published_csv(spark, tmp_path):
     chance = random.Random(11)
     # Made-up names, chosen to trip up a CSV writer.
-    names = ["NA", "null", " ", '"', '""', "\\", "#note", "a\r\nb", "\r", "﻿a", "", None, "x" * 5000]
+    names = ["NA", "null", " ", '"', '""', "\\", "#note", "a\r\nb", "\r", "\ufeffa", "", None, "x" * 5000]
     names += ["".join(chance.choices('a ,"\\\r\n\té#', k=chance.randint(1, 6))) for _ in range(600)]
     numbers = [0.1 + 0.2, 1e-320, sys.float_info.max, float(NO_ESTIMATE), NAN, None]
     rows = [(name, chance.choice(numbers), 2**63 - 1 - i, name) for i, name in enumerate(names)]
