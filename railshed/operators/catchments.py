@@ -103,7 +103,8 @@ def _overlap_terms(edges: DataFrame, radius: float) -> DataFrame:
         return f"(px + ({start} + {end}) / 2 * dx)"
 
     def along_rim(start: str, end: str) -> str:
-        return f"sign({middle_x(start, end)}) * ({half_disc_below(end)} - {half_disc_below(start)})"
+        area = f"{half_disc_below(end)} - {half_disc_below(start)}"
+        return f"IF({start} < {end}, sign({middle_x(start, end)}) * ({area}), 0)"
 
     inside = f"{middle_x('t_in', 't_out')} * (t_out - t_in) * dy"
     outside = f"{along_rim('t_low', 't_in')} + {along_rim('t_out', 't_high')}"
@@ -138,13 +139,7 @@ def catchment_population(
     grid = TractGrid.of_edges(materialize(tract_edges(tracts).mapInArrow(_weigh_edges, schema)))
 
     points = points.filter(ON_THE_MAP)
-    reach = f"{radius / METRES_PER_DEGREE}D"
-    first_shared_row = grid.row_of(f"greatest(y1, y - {reach})")
-    edges = (
-        search_radius(grid, distinct_positions(points), radius)
-        .selectExpr("x", "y", "metres_east", "geoid", "grid_row", "inline(edges)")
-        .filter(f"y1 < y + {reach} AND y2 > y - {reach} AND grid_row = {first_shared_row}")
-    )
+    edges = search_radius(grid, distinct_positions(points), radius)
     residents = (
         _overlap_terms(edges, radius)
         .groupBy("x", "y", "geoid")

@@ -1,7 +1,6 @@
 """A grid over tract boundaries that turns spatial searches into equi-joins.
 
-Throughout, ``x`` is longitude and ``y`` latitude. An edge is a struct ``(x1, y1, x2, y2)`` that
-starts at its lower end, so two tracts compute exactly the same numbers for a shared border.
+Throughout, ``x`` is longitude and ``y`` latitude, and an edge is a struct ``(x1, y1, x2, y2)``.
 """
 
 from __future__ import annotations
@@ -14,100 +13,108 @@ from pyspark.sql import functions as F
 from railshed.session import materialize
 
 CELL_DEGREES = 1 / 32
+RUN_EDGES = 64
 
 _EDGES = """
-    flatten(transform(filter(rings, ring -> size(ring) > 1), ring ->
-        transform(slice(ring, 2, size(ring)), (b, i) -> IF(
-            ring[i].y <= b.y,
-            named_struct('x1', ring[i].x, 'y1', ring[i].y, 'x2', b.x, 'y2', b.y),
-            named_struct('x1', b.x, 'y1', b.y, 'x2', ring[i].x, 'y2', ring[i].y)))))
+    CAST(flatten(transform(filter(rings, ring -> size(ring) > 1), ring -> arrays_zip(
+        slice(ring.x, 1, size(ring) - 1), slice(ring.y, 1, size(ring) - 1),
+        slice(ring.x, 2, size(ring) - 1), slice(ring.y, 2, size(ring) - 1))))
+    AS ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE>>)
 """
 
+_OTHER_END = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
+
 
 def tract_edges(tracts: DataFrame) -> DataFrame:
     """Replace the closed ``rings`` of each tract that has any by one array of ``edges``."""
     return tracts.filter("size(rings) > 0").select("geoid", F.expr(_EDGES).alias("edges"))
 
 
+def _bounds(axis: str) -> list[str]:
+    """Write the SQL for the range of ``edges`` along an axis.
+
+    It is never null, or else the join would add a null check that builds all edges over again.
+    """
+    values = f"concat(edges.{axis}1, edges.{axis}2)"
+    return [f"coalesce(array_{end}({values}), 0) AS {end}_{axis}" for end in ("min", "max")]
+
+
 def _cell(coordinate: str, cell_degrees: float) -> str:
     """Write the SQL for a cell number. Anything off the map falls into the outermost cells."""
     return f"CAST(floor(least(greatest({coordinate}, -181D), 181D) / {cell_degrees}D) AS INT)"
 
 
-def _cells(low: str, high: str, cell_degrees: float) -> str:
-    return f"explode(sequence({_cell(low, cell_degrees)}, {_cell(high, cell_degrees)}))"
+def _in_cells(boxes: DataFrame, x: tuple[str, str], y: tuple[str, str], size: float) -> DataFrame:
+    """Repeat each row for every ``grid_row`` and ``grid_column`` that its two ranges touch."""
+    for name, (low, high) in {"grid_row": y, "grid_column": x}.items():
+        cells = f"sequence({_cell(low, size)}, {_cell(high, size)})"
+        boxes = boxes.selectExpr("*", f"explode({cells}) AS {name}")
+    return boxes
 
 
 @dataclass(frozen=True)
 class TractGrid:
     """Tracts cut up for joining, in two tables.
 
-    ``cells`` has a narrow row for each grid cell that a tract's bounding box touches; its size
-    follows the area covered. ``bands`` has, for each grid row of a tract, just the edges that
-    reach into it, so a point never meets the whole of a long boundary.
+    ``runs`` holds every boundary once, in short runs of edges. A joined row thus takes little work
+    however detailed its tract is, and adaptive execution, which goes by bytes, can tell which part
+    of a join to split. ``cells`` has a narrow row for each grid cell that is level with a run and
+    within the width of its tract.
     """
 
     cells: DataFrame
-    bands: DataFrame
+    runs: DataFrame
     cell_degrees: float
 
     @classmethod
-    def of(cls, tracts: DataFrame | TractGrid, cell_degrees: float = CELL_DEGREES) -> TractGrid:
+    def of(cls, tracts: DataFrame | TractGrid) -> TractGrid:
         """Build the grid from ``geoid`` and ``rings``; a ready grid is passed through."""
-        if isinstance(tracts, TractGrid):
-            return tracts
-        shapes = tracts.filter("size(rings) > 0").selectExpr(
-            "geoid", f"{_EDGES} AS edges", "flatten(rings).x AS xs", "flatten(rings).y AS ys"
-        )
-        return cls._of_shapes(shapes, cell_degrees)
+        return tracts if isinstance(tracts, TractGrid) else cls.of_edges(tract_edges(tracts))
 
     @classmethod
-    def of_edges(cls, shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> TractGrid:
+    def of_edges(
+        cls, shapes: DataFrame, cell_degrees: float = CELL_DEGREES, run_edges: int = RUN_EDGES
+    ) -> TractGrid:
         """Build the grid from ``geoid`` and ``edges``, which may carry further fields."""
-        corners = ["concat(edges.x1, edges.x2) AS xs", "concat(edges.y1, edges.y2) AS ys"]
-        return cls._of_shapes(shapes.selectExpr("*", *corners), cell_degrees)
-
-    @classmethod
-    def _of_shapes(cls, shapes: DataFrame, cell_degrees: float) -> TractGrid:
-        bounds = [f"array_{end}({c}s) AS {end}_{c}" for c in "xy" for end in ("min", "max")]
-        rows = shapes.selectExpr("geoid", "edges", *bounds).selectExpr(
-            "*", f"{_cells('min_y', 'max_y', cell_degrees)} AS grid_row"
-        )
-        cells = rows.drop("edges").selectExpr(
-            "*", f"{_cells('min_x', 'max_x', cell_degrees)} AS grid_column"
+        runs = (
+            shapes.selectExpr("*", *_bounds("x"))
+            .selectExpr("*", f"explode(sequence(0, (size(edges) - 1) DIV {run_edges})) AS run")
+            .withColumn("edges", F.expr(f"slice(edges, 1 + run * {run_edges}, {run_edges})"))
         )
-        in_row = f"grid_row BETWEEN {_cell('e.y1', cell_degrees)} AND {_cell('e.y2', cell_degrees)}"
-        bands = rows.selectExpr("geoid", "grid_row", f"filter(edges, e -> {in_row}) AS edges")
-        return cls(cells, bands, cell_degrees)
+        boxes = runs.selectExpr("*", *_bounds("y")).drop("edges")
+        cells = _in_cells(boxes, ("min_x", "max_x"), ("min_y", "max_y"), cell_degrees)
+        return cls(cells, runs.select("geoid", "run", "edges"), cell_degrees)
 
     def materialized(self) -> TractGrid:
         """Compute the grid once, for use by many batches."""
-        return replace(self, cells=materialize(self.cells), bands=materialize(self.bands))
-
-    def row_of(self, y: str) -> str:
-        """Write the SQL for the grid row of a latitude."""
-        return _cell(y, self.cell_degrees)
+        return replace(self, cells=materialize(self.cells), runs=materialize(self.runs))
 
     def search(self, points: DataFrame, reach_x: str = "0", reach_y: str = "0") -> DataFrame:
-        """Pair points ``x``, ``y`` with the tracts whose bounding box comes within their reach.
+        """Pair points ``x``, ``y`` with the edges, level with them, of the tracts within their reach.
 
-        The reaches are SQL expressions in degrees. There is one row per point, tract and grid row
-        within reach, which adds ``geoid``, ``grid_row`` and that band's ``edges``.
+        The reaches are SQL expressions in degrees. Each pair is one row, which adds ``geoid`` and
+        the edge's fields. Edges start at their lower end, so that two tracts compute exactly the
+        same numbers for a shared border.
         """
         size = self.cell_degrees
         west, east = f"x - {reach_x}", f"x + {reach_x}"
         south, north = f"y - {reach_y}", f"y + {reach_y}"
-        probes = points.selectExpr("*", f"{_cells(south, north, size)} AS grid_row").selectExpr(
-            "*", f"{_cells(west, east, size)} AS grid_column"
-        )
         overlap = f"{west} <= max_x AND {east} >= min_x AND {south} <= max_y AND {north} >= min_y"
-        first_shared_cell = f"grid_column = {_cell(f'greatest({west}, min_x)', size)}"
+        first_shared_cell = (
+            f"grid_column = {_cell(f'greatest({west}, min_x)', size)}"
+            f" AND grid_row = {_cell(f'greatest({south}, min_y)', size)}"
+        )
+        upwards = {end: F.expr(f"IF(y1 <= y2, {end}, {other})") for end, other in _OTHER_END.items()}
 
-        # Spark would judge both tables by the size of the files they were exploded from, and so
-        # might broadcast far more than it thinks. A crowded cell is split by adaptive execution.
+        # Without the hints, Spark would judge both tables by the size of the files they were
+        # exploded from, and so might broadcast far more than it thinks.
         return (
-            probes.join(self.cells.hint("merge"), ["grid_row", "grid_column"])
+            _in_cells(points, (west, east), (south, north), size)
+            .join(self.cells.hint("merge"), ["grid_row", "grid_column"])
             .filter(f"{overlap} AND {first_shared_cell}")
-            .select(*points.columns, "geoid", "grid_row")
-            .join(self.bands.hint("merge"), ["geoid", "grid_row"])
+            .select(*points.columns, "geoid", "run")
+            .join(self.runs.hint("merge"), ["geoid", "run"])
+            .select(*points.columns, "geoid", F.inline_outer("edges"))
+            .withColumns(upwards)
+            .filter(f"y1 <= {north} AND y2 >= {south}")
         )

@@ -17,25 +17,18 @@ ON_THE_MAP = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 # Distances that differ by less than this, in metres, count as equal.
 DISTANCE_TOLERANCE = 0.001
 
-# A ray going east from the point crosses the boundary an odd number of times.
-_CONTAINS = """
-    size(filter(edges, e ->
-        e.y1 <= y AND y < e.y2 AND x < e.x1 + (y - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1))) % 2 = 1
-"""
-
-# In metres from the point, an edge starts at (px, py) and runs along (dx, dy).
-_DISTANCE = f"""
-    array_min(transform(
-        transform(edges, e -> named_struct(
-            'px', (e.x1 - x) * metres_east, 'py', (e.y1 - y) * {METRES_PER_DEGREE}D,
-            'dx', (e.x2 - e.x1) * metres_east, 'dy', (e.y2 - e.y1) * {METRES_PER_DEGREE}D)),
-        s -> CASE
-            WHEN s.px * s.dx + s.py * s.dy >= 0 THEN hypot(s.px, s.py)
-            WHEN (s.px + s.dx) * s.dx + (s.py + s.dy) * s.dy <= 0
-                THEN hypot(s.px + s.dx, s.py + s.dy)
-            ELSE abs(s.px * s.dy - s.py * s.dx) / hypot(s.dx, s.dy)
-        END))
-"""
+# Whether a ray going east from the point crosses the edge. An odd number of crossings is inside.
+_CROSSES = "y < y2 AND x < x1 + try_divide((y - y1) * (x2 - x1), y2 - y1)"
+
+# In metres from the point, the edge is (px + t dx, py + t dy) for t from 0 to 1.
+_DISTANCE = [
+    "(x1 - x) * metres_east AS px",
+    "(x2 - x1) * metres_east AS dx",
+    f"(y1 - y) * {METRES_PER_DEGREE}D AS py",
+    f"(y2 - y1) * {METRES_PER_DEGREE}D AS dy",
+    "least(greatest(try_divide(-(px * dx + py * dy), dx * dx + dy * dy), 0), 1) AS t_closest",
+    "hypot(px + t_closest * dx, py + t_closest * dy) AS distance",
+]
 
 
 def distinct_positions(points: DataFrame) -> DataFrame:
@@ -51,7 +44,7 @@ def attach_by_position(points: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def search_radius(grid: TractGrid, positions: DataFrame, metres: float) -> DataFrame:
-    """Find the tract bands around positions, adding ``metres_east`` per degree of longitude."""
+    """Find the tract edges around positions, adding ``metres_east`` per degree of longitude."""
     scaled = positions.withColumn("metres_east", F.cos(F.radians("y")) * METRES_PER_DEGREE)
     return grid.search(scaled, f"{metres}D / metres_east", f"{metres / METRES_PER_DEGREE}D")
 
@@ -62,8 +55,9 @@ def locate_tract(points: DataFrame, tracts: DataFrame | TractGrid) -> DataFrame:
     Holes lie outside a tract, ring direction does not matter, and a point on a shared border
     lies in one tract only. Of overlapping tracts the smallest geoid wins; with none it is null.
     """
-    containing = TractGrid.of(tracts).search(distinct_positions(points)).filter(_CONTAINS)
-    smallest = containing.groupBy("x", "y").agg(F.min("geoid").alias("geoid"))
+    crossings = TractGrid.of(tracts).search(distinct_positions(points)).filter(_CROSSES)
+    parities = crossings.groupBy("x", "y", "geoid").agg(F.expr("bit_xor(1) = 1 AS inside"))
+    smallest = parities.filter("inside").groupBy("x", "y").agg(F.min("geoid").alias("geoid"))
     return attach_by_position(points, smallest)
 
 
@@ -76,7 +70,8 @@ def nearest_tract(
     """
     positions = distinct_positions(points.filter(ON_THE_MAP))
     nearby = search_radius(TractGrid.of(tracts), positions, max_metres + DISTANCE_TOLERANCE)
-    distances = nearby.groupBy("x", "y", "geoid").agg(F.min(F.expr(_DISTANCE)).alias("distance"))
+    measured = nearby.selectExpr("*", *_DISTANCE)
+    distances = measured.groupBy("x", "y", "geoid").agg(F.min("distance").alias("distance"))
     shortest = F.col("shortest")
     closest = (
         distances.withColumn("shortest", F.min("distance").over(Window.partitionBy("x", "y")))

@@ -102,7 +102,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perceptron_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the classifier's report for an MLlib perceptron of the same size, for comparison."""
-    return _report(baselines.perceptron_scores(_prepared(spark, data_dir)))
+    return _report(baselines.perceptron_scores(_prepared(spark, data_dir), max_iter=40))
 
 
 def boardings_regression(spark: SparkSession, data_dir: str) -> DataFrame:

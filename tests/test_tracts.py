@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from railshed.operators.catchments import catchment_population
-from railshed.operators.tract_grid import TractGrid
+from railshed.operators.tract_grid import TractGrid, tract_edges
 from railshed.operators.tracts import locate_tract, nearest_tract_fallback
 from railshed.plans import census, census_sql, stops_sql
 from railshed.schemas import TRACTS
@@ -41,8 +41,8 @@ def test_holes_borders_and_missing_coordinates(spark):
     assert_rows(located.select("id", "geoid"), enumerate(expected.values()))
 
 
-@pytest.mark.parametrize("cell_degrees", [0.013, 0.25])
-def test_the_grid_finds_what_trying_every_tract_finds(spark, cell_degrees):
+@pytest.mark.parametrize(("cell_degrees", "run_edges"), [(0.013, 64), (0.25, 2)])
+def test_the_grid_finds_what_trying_every_tract_finds(spark, cell_degrees, run_edges):
     chance = random.Random(2)
     shapes = geometry.random_tracts(chance, 40, -0.2, -0.2, 0.3)
     places = [(chance.uniform(-0.2, 0.3), chance.uniform(-0.2, 0.3)) for _ in range(400)]
@@ -51,7 +51,7 @@ def test_the_grid_finds_what_trying_every_tract_finds(spark, cell_degrees):
         min((shape["geoid"] for shape in shapes if geometry.contains(shape, x, y)), default=None)
         for x, y in places
     ]
-    grid = TractGrid.of(frame(spark, TRACTS, shapes), cell_degrees)
+    grid = TractGrid.of_edges(tract_edges(frame(spark, TRACTS, shapes)), cell_degrees, run_edges)
     assert_rows(locate_tract(points(spark, places), grid).select("id", "geoid"), enumerate(expected))
 
 
@@ -89,6 +89,16 @@ def test_a_catchment_inside_a_tract_is_its_share_of_the_area(spark):
     assert_rows(counted.select("id", "residents"), [(0, whole_circle), (1, whole_circle / 2), (2, 0.0)])
 
 
+def test_a_boundary_of_many_runs_is_measured_as_a_whole(spark):
+    angles = np.linspace(0, 2 * np.pi, 5000, endpoint=False)
+    disc = frame(spark, TRACTS, [tract("1", np.c_[np.cos(angles), np.sin(angles)] * 1600 / METRES)])
+    places = points(spark, [(metres / METRES, 0.0) for metres in (0, -700, 2500)])
+    population = frame(spark, "geoid string, population bigint", [("1", 1000)])
+    counted = catchment_population(locate_tract(places, disc), disc, population)
+    assert_rows(counted.select("geoid", "residents"), [("1", 250.0)] * 2 + [(None, 0.0)], 1e-6)
+    assert_rows(nearest_tract_fallback(places, disc).select("id", "distance_m"), [(2, 900.0)])
+
+
 def scanned_residents(shapes, population, x, y):
     total = 0.0
     for shape in shapes:
