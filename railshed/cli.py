@@ -67,6 +67,7 @@ _OPTIONS = {
     "output_dir": {"required": True, "help": "folder for what the job stores"},
     "model_dir": {"required": True, "help": "folder of a saved model"},
     "week": {"type": date.fromisoformat, "help": "redo only the week of this date"},
+    "period": {"type": date.fromisoformat, "nargs": 2, "help": "first day, and day after the last"},
     "limit": {"type": int, "help": "most rows to return"},
     "resume": {"action": "store_true", "help": "reuse a station table that is already finished"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import ColumnOrName, as_column
+from railshed.session import materialize
 
 MIN_SHARD_ROWS = 2048
 MAX_SHARD_VALUES = 8_000_000
@@ -19,6 +20,7 @@ MAX_SHARD_VALUES = 8_000_000
 # With more shards than this, their results are first added up in this many tasks.
 MAX_FETCHED_RESULTS = 64
 
+_SHARD_SCHEMA = "shard int, rows bigint, matrix binary"
 _RESULT_SCHEMA = "shard int, result binary"
 
 
@@ -67,7 +69,10 @@ def _add_results(results: pa.Table) -> pa.Table:
 
 
 class Shards:
-    """Examples with ``features`` and ``label``, kept on the executors for a ``with`` block."""
+    """Examples with ``features`` and ``label``, cached on the executors for a ``with`` block.
+
+    The shards of a lost executor are read again from the shared folder.
+    """
 
     def __init__(
         self,
@@ -79,7 +84,7 @@ class Shards:
     ) -> None:
         rows = examples.select(key, "features", "label", as_column(part).alias("part"))
         dealt = deal(rows, key, seed, max_values).withColumn("shard", F.spark_partition_id())
-        self._packed = dealt.drop(key).mapInArrow(_pack, "shard int, rows bigint, matrix binary")
+        self._packed = materialize(dealt.drop(key).mapInArrow(_pack, _SHARD_SCHEMA))
 
     def __enter__(self) -> Shards:
         self._count = self._packed.persist().count()

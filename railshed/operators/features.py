@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from railshed.functions.numbers import pct_to_fraction
 from railshed.operators.columns import null_sentinels
 from railshed.operators.labels import label_above_median, median_table
-from railshed.operators.ordering import group_medians, percentile_rank, value_counts
+from railshed.operators.ordering import (
+    apply_ranks,
+    group_medians,
+    percentile_rank,
+    rank_table,
+    value_counts,
+)
 from railshed.operators.splits import SEED, fit_split
 from railshed.schemas import (
     INDICATORS,
@@ -58,10 +64,14 @@ def one_hot(
     )
 
 
+def _fill_values(medians: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    return dict.fromkeys(columns, 0.0) | dict(medians.select("column", "median").collect())
+
+
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Fetch each column's exact median, or 0 for a column without any value."""
-    medians = group_medians(rows.unpivot([], list(columns), "column", "value"), "value", "column")
-    return dict.fromkeys(columns, 0.0) | dict(medians.select("column", "median").collect())
+    cells = rows.unpivot([], list(columns), "column", "value")
+    return _fill_values(group_medians(cells, "value", "column"), columns)
 
 
 def impute_median(
@@ -97,8 +107,18 @@ def _as_fractions(stations: DataFrame) -> DataFrame:
     return stations.withColumns({name: pct_to_fraction(name) for name in PERCENT_COLUMNS})
 
 
-def _rescale(stations: DataFrame, among: DataFrame | None) -> DataFrame:
-    return _as_fractions(percentile_rank(stations, SIZE_COLUMNS, among=among))
+def _rank_sizes(
+    stations: DataFrame, among: DataFrame | None
+) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """Rank the size columns; give the rows, the counts ranked against, and the median ranks."""
+    ranks = rank_table(stations, SIZE_COLUMNS, among=among)
+    counts = ranks.filter("n > 0")
+    ranked, fills = side_by_side(
+        stations.sparkSession,
+        lambda: materialize(apply_ranks(stations, ranks, SIZE_COLUMNS)),
+        lambda: _fill_values(group_medians(counts, "percentile", "column", "n"), SIZE_COLUMNS),
+    )
+    return ranked, counts.drop("percentile"), fills
 
 
 @dataclass(frozen=True)
@@ -118,29 +138,23 @@ class FeatureEncoder:
         Size columns become ranks within the agency and percentages become fractions. Gaps are
         then filled with each feature's median. Missing-value codes must be cleared already.
         """
-
-        def fitted(rows: DataFrame) -> DataFrame:
-            return rows if fit_on is None else rows.filter(fit_on)
-
-        size_counts = value_counts(fitted(stations), SIZE_COLUMNS, "agency")
-
-        def fit_sizes() -> tuple[DataFrame, dict[str, float]]:
-            scaled = materialize(_rescale(stations, None if fit_on is None else size_counts))
-            return scaled, column_medians(fitted(scaled), SIZE_COLUMNS)
-
-        (scaled, size_fills), fraction_fills, agencies = side_by_side(
+        fractions = _as_fractions(stations)
+        fitted = fractions if fit_on is None else fractions.filter(fit_on)
+        among = None if fit_on is None else value_counts(fitted, SIZE_COLUMNS)
+        (ranked, size_counts, size_fills), fraction_fills, agencies = side_by_side(
             stations.sparkSession,
-            fit_sizes,
-            lambda: column_medians(_as_fractions(fitted(stations)), PERCENT_COLUMNS),
-            lambda: categories_of(stations),
+            partial(_rank_sizes, fractions, among),
+            partial(column_medians, fitted, PERCENT_COLUMNS),
+            partial(categories_of, stations),
         )
         encoder = cls(agencies, size_counts, size_fills | fraction_fills)
-        return encoder, encoder._complete(scaled)
+        return encoder, encoder._complete(ranked)
 
     def transform(self, stations: DataFrame) -> DataFrame:
         """Encode other stations exactly as the fitted ones were, each regardless of the rest."""
         require_columns(stations.columns, ["agency", *INDICATORS], "The station table")
-        return self._complete(_rescale(null_sentinels(stations), self.size_counts))
+        fractions = _as_fractions(null_sentinels(stations))
+        return self._complete(percentile_rank(fractions, SIZE_COLUMNS, among=self.size_counts))
 
     def _complete(self, scaled: DataFrame) -> DataFrame:
         flags = category_flags("agency", self.agencies)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.aggregates import first_non_null, sum_or_zero
 from railshed.functions.numbers import coerce_numeric
-from railshed.functions.times import local_time, week_start
+from railshed.functions.times import local_time, service_date, week_start
 from railshed.operators.columns import filter_time_range, tag_source, with_costly_column
 from railshed.operators.limits import cap_rows
 from railshed.operators.stops import COORDINATES
@@ -186,12 +186,10 @@ def quarantined_rows(feed: DataFrame) -> DataFrame:
 
 def landing_ledger(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Account for every landed row by status and service day."""
-    columns = ["status", "service_date", "ridership"]
-    good = accepted.withColumn("status", F.lit("accepted"))
-    bad = with_times(quarantined).withColumn("ridership", coerce_numeric("ridership"))
+    good = accepted.select(F.lit("accepted").alias("status"), "service_date", "ridership")
+    bad = quarantined.select("status", service_date("transit_timestamp"), coerce_numeric("ridership"))
     return (
-        good.select(*columns)
-        .union(bad.select(*columns))
+        good.union(bad)
         .groupBy("status", "service_date")
         .agg(
             F.count("*").alias("row_count"),

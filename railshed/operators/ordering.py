@@ -3,6 +3,9 @@
 A window or ``median`` per group would pass the largest group through a single task. Here values
 are first cut into ordered buckets of similar size. Sorting happens inside a bucket, among
 distinct values only, and the buckets' totals say how many rows come before it.
+
+These operators start Spark jobs and read their input more than once. Materialize an input that is
+costly, or whose values could differ between reads, as floating-point sums can.
 """
 
 from __future__ import annotations
@@ -84,12 +87,14 @@ def values_at_ranks(
     value: str,
     ranks: Mapping[str, Column],
     bucket: Column | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Pick each group's values at given places in ascending order, without sorting the group.
 
     ``ranks`` maps result names to places from 1, as expressions of ``group_rows``, which is also
     returned. A place outside the group gives null. Only the buckets that hold a wanted place are
-    shuffled. ``bucket`` may give an order-preserving bucket number if one is known beforehand.
+    shuffled. ``bucket`` may give an order-preserving bucket number if one is known beforehand,
+    and ``weight`` the number of rows that each row stands for.
     """
     by = as_names(by)
     in_bucket = [*by, "_bucket"]
@@ -99,11 +104,12 @@ def values_at_ranks(
     else:
         rows = rows.withColumn("_bucket", bucket)
 
+    counted = (F.sum(weight) if weight else F.count("*")).alias("count")
     before, size = F.col("_before"), F.col("count")
     holds = {name: (before < rank) & (rank <= before + size) for name, rank in ranks.items()}
     wanted_buckets = (
         rows.groupBy(*in_bucket)
-        .count()
+        .agg(counted)
         .withColumn("_before", sum_before("count", by, "_bucket"))
         .withColumn("group_rows", F.sum(size).over(Window.partitionBy(*by)))
         .filter(F.array_contains(F.array(*holds.values()), True))
@@ -112,41 +118,30 @@ def values_at_ranks(
     return (
         lookup(rows, broadcast_if_small(wanted_buckets), in_bucket, "inner")
         .groupBy(*in_bucket, "_before", "group_rows", value)
-        .count()
+        .agg(counted)
         .withColumn("_before", before + sum_before("count", in_bucket, value))
         .groupBy(*by, "group_rows")
         .agg(*[F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()])
     )
 
 
-def group_medians(rows: DataFrame, value: str, by: Names) -> DataFrame:
+def group_medians(rows: DataFrame, value: str, by: Names, weight: str | None = None) -> DataFrame:
     """Give each group's exact ``median``, averaging the middle two, and its ``value_count``.
 
     Null and NaN are skipped, and a group without any value has no row.
     """
     middle = {"lower": F.expr("(group_rows + 1) DIV 2"), "upper": F.expr("group_rows DIV 2 + 1")}
-    numbers = rows.select(*as_names(by), F.col(value).cast("double").alias(value))
-    return values_at_ranks(numbers, by, value, middle).selectExpr(
+    numbers = rows.withColumn(value, F.col(value).cast("double"))
+    return values_at_ranks(numbers, by, value, middle, weight=weight).selectExpr(
         *as_names(by), "(lower + upper) / 2 AS median", "group_rows AS value_count"
     )
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], by: Names) -> DataFrame:
-    """Describe the columns' distributions: a count ``n`` per group, ``column`` and ``value``."""
-    cells = _cells(rows, columns, as_names(by)).dropna()
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
-
-
-def _cells(rows: DataFrame, columns: Sequence[str], by: list[str]) -> DataFrame:
-    return rows.unpivot(by, list(columns), "column", "value")
-
-
-def percentile_rank(
+def rank_table(
     rows: DataFrame, columns: Sequence[str], by: Names = "agency", among: DataFrame | None = None
 ) -> DataFrame:
-    """Replace each column by its ascending rank in the group over the group's number of values.
+    """Work out the ``percentile`` and the count ``n`` of each group, ``column`` and ``value``.
 
-    Ranks count from 1, tied values share their mean rank, and missing values stay null.
     ``among`` gives the :func:`value_counts` of other rows to rank against, such as the training
     rows. A value not seen there falls half way between its neighbours, and at most at 1.
     """
@@ -154,13 +149,38 @@ def percentile_rank(
     cells = _cells(rows, columns, by).withColumn("n", F.lit(1 if among is None else 0))
     if among is not None:
         cells = cells.unionByName(among)
-    rank = "CASE WHEN n_total > 0 THEN least((n_below + (n + 1) / 2) / n_total, 1D) END AS _rank"
+    percentile = "IF(n_total > 0, least((n_below + (n + 1) / 2) / n_total, 1D), NULL) AS percentile"
     counts = cumulative_counts(cells, [*by, "column"], "value", "n")
-    ranks = materialize(counts.selectExpr(*by, "column", "value", rank))
+    return materialize(counts.selectExpr(*by, "column", "value", "n", percentile))
 
-    ranked = rows
+
+def apply_ranks(
+    rows: DataFrame, ranks: DataFrame, columns: Sequence[str], by: Names = "agency"
+) -> DataFrame:
+    """Replace each column by its ``percentile`` in a :func:`rank_table` of these rows."""
+    by, ranked = as_names(by), rows
     for name in columns:
-        value = F.col("value").cast(rows.schema[name].dataType).alias(name)
-        table = ranks.filter(F.col("column") == name).select(*by, value, "_rank")
+        value = f"CAST(value AS {dict(rows.dtypes)[name]}) AS {name}"
+        table = ranks.filter(F.col("column") == name).selectExpr(*by, value, "percentile AS _rank")
         ranked = lookup(ranked, table, [*by, name]).drop(name).withColumnRenamed("_rank", name)
     return ranked.selectExpr(*map(quoted, rows.columns))
+
+
+def percentile_rank(
+    rows: DataFrame, columns: Sequence[str], by: Names = "agency", among: DataFrame | None = None
+) -> DataFrame:
+    """Replace each column by its ascending rank in the group over the group's number of values.
+
+    Ranks count from 1, tied values share their mean rank, and missing values stay null.
+    """
+    return apply_ranks(rows, rank_table(rows, columns, by, among), columns, by)
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str], by: Names = "agency") -> DataFrame:
+    """Describe the columns' distributions: a count ``n`` per group, ``column`` and ``value``."""
+    cells = _cells(rows, columns, as_names(by)).dropna()
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+
+
+def _cells(rows: DataFrame, columns: Sequence[str], by: list[str]) -> DataFrame:
+    return rows.unpivot(by, list(columns), "column", "value")

@@ -10,7 +10,7 @@ from railshed.operators.stops import conform_stops
 from railshed.operators.wide_months import MONTH_ATTRIBUTES, NAME_ATTRIBUTE
 from railshed.schemas import REQUIRED_COLUMNS
 from railshed.session import materialize, spread
-from railshed.sources.deliveries import Scan, inbox_files
+from railshed.sources.deliveries import Scan, folder_files, inbox_files
 from railshed.sources.feature_pages import parse_feature_pages
 from railshed.sources.tables import read_table, table_format
 
@@ -34,12 +34,14 @@ def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the station table's model columns, for jobs that pass over them many times."""
     stations = identified_stations(spark, data_dir)
     scan = stations.selectExpr("station_id", *REQUIRED_COLUMNS["station_table"])
-    dealt = spread(scan)
+    dealt = spread(scan, min_task_rows=20_000)
     return scan if dealt is scan else materialize(dealt)
 
 
 def delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Read the delivered files of one kind."""
+    """Read the delivered files of one kind: from the inbox table, or else ``inbox/<kind>``."""
+    if table_format(spark, data_dir, "inbox_files") is None:
+        return folder_files(spark, f"{data_dir}/inbox/{kind}")
     return inbox_files(read_table(spark, data_dir, "inbox_files"), kind)
 
 

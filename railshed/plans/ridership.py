@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +36,22 @@ def monthly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_ridership(feed, stop_list(spark, data_dir, "monthly"))
 
 
-def hourly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_ridership(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = hourly.SAMPLE_WEEK
+) -> DataFrame:
     """Average one week of hourly entries per station complex and day, logging unreadable times."""
     feed = read_table(spark, data_dir, "feed_hourly")
     if unreadable := hourly.count_unreadable_times(feed):
         log.warning("%d hourly rows have an unreadable time and are left out", unreadable)
-    return hourly.hourly_ridership(feed)
+    return hourly.hourly_ridership(feed, *period)
 
 
-def daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ridership(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = daily.SAMPLE_YEAR
+) -> DataFrame:
     """Average a year of daily rides for the stations that can be placed on the map."""
     feed = read_table(spark, data_dir, "feed_daily")
-    return daily.daily_ridership(feed, stop_list(spark, data_dir, "daily"))
+    return daily.daily_ridership(feed, stop_list(spark, data_dir, "daily"), *period)
 
 
 def wide_month_ridership(spark: SparkSession, data_dir: str) -> DataFrame:

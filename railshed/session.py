@@ -73,14 +73,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, min_task_rows: int | None = None) -> DataFrame:
     """Deal a small scan out to all cores, ahead of work that costs far more than reading.
 
-    Such a scan is often a single Parquet row group, and so a single task. One that already has
-    more splits than there are cores is left as it is.
+    Such a scan is often a single Parquet row group, and so a single task. It is left as it is if
+    it has more splits than there are cores, or too few rows for two tasks of ``min_task_rows``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    tasks = min(cores, scan.count() // min_task_rows) if min_task_rows else cores
+    return scan.repartition(tasks) if tasks > 1 else scan
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

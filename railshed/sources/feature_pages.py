@@ -51,24 +51,28 @@ def parse_feature_pages(pages: DataFrame, fields: Sequence[str], latest_only: bo
     return Scan(features, pages.filter(page_features().isNull()).select("page_id", reason))
 
 
-def scan_feature_pages(
-    spark: SparkSession,
-    folder: str,
-    fields: Sequence[str],
-    where: Column | str | None = None,
-    latest_only: bool = False,
-) -> Scan:
-    """Apply :func:`parse_feature_pages` to a folder, keeping the features that meet ``where``.
+def folder_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of saved pages as the pages table, with paths for ids and no ``total_count``.
 
     Layer and offset are taken from names like ``stations-2000.json``. A file named in any other
     way is a layer of its own.
     """
     offset = F.regexp_extract("file_id", _PAGE_NAME, 2).try_cast("bigint")
-    pages = folder_files(spark, folder).select(
+    return folder_files(spark, folder).select(
         F.col("file_id").alias("page_id"),
         F.regexp_replace("file_id", _PAGE_NAME, "$1").alias("layer_id"),
         F.coalesce(offset, F.lit(0)).alias("result_offset"),
         "body",
     )
-    scan = parse_feature_pages(pages, fields, latest_only)
+
+
+def scan_feature_pages(
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[str],
+    where: Column | str | None = None,
+    latest_only: bool = False,
+) -> Scan:
+    """Apply :func:`parse_feature_pages` to a folder, keeping the features that meet ``where``."""
+    scan = parse_feature_pages(folder_pages(spark, folder), fields, latest_only)
     return scan if where is None else scan._replace(rows=scan.rows.filter(where))

@@ -1,6 +1,7 @@
 """The input folder: one file or directory per table, named ``<table>.parquet``.
 
-A table of modest size may be delivered as ``<table>.csv`` instead.
+A table of modest size may be delivered as ``<table>.csv`` instead, and the map pages as a
+folder ``feature_pages.json`` of the saved replies.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railshed.schemas import REQUIRED_COLUMNS, TABLES, require_columns
 from railshed.session import spread
 from railshed.sources.csv_files import scan_csv
+from railshed.sources.feature_pages import folder_pages
 from railshed.sources.folders import list_names
 
 # Tables in which a row takes much work: a document, a boundary, or dozens of numbers as text.
@@ -22,8 +24,8 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
 
 
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Say whether a table has been delivered as "parquet" or as "csv", or not at all."""
-    for file_format in ("parquet", "csv"):
+    """Say in which format a table has been delivered; None if it has not been."""
+    for file_format in ("parquet", "json" if name == "feature_pages" else "csv"):
         entries = list_names(spark, table_path(data_dir, name, file_format))
         if any(not entry.startswith(("_", ".")) for entry in entries):
             return file_format
@@ -33,10 +35,13 @@ def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; fail if the files lack a required column."""
     required = REQUIRED_COLUMNS.get(name, [])
-    if table_format(spark, data_dir, name) == "csv":
-        return scan_csv(spark, table_path(data_dir, name, "csv"), TABLES[name], required)
+    file_format = table_format(spark, data_dir, name) or "parquet"
+    path = table_path(data_dir, name, file_format)
+    if file_format == "csv":
+        return scan_csv(spark, path, TABLES[name], required)
+    if file_format == "json":
+        return folder_pages(spark, path)
 
-    path = table_path(data_dir, name)
     if required:
         require_columns(spark.read.parquet(path).columns, required, path)
     table = spark.read.schema(TABLES[name]).parquet(path)

@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from railshed.plans import deliveries, loads
+from railshed.plans import deliveries, loads, ridership
 from railshed.schemas import (
     FEATURE_PAGES,
     FEED_READY,
@@ -203,6 +203,28 @@ def test_every_kind_of_file_can_come_in_a_folder(spark, tmp_path):
     assert_rows(scan.rows.select("feature_no", "n"), [(21, "d")])
 
 
+def test_jobs_give_the_same_rows_from_folders_as_from_tables(spark, small_dir, tmp_path):
+    def save(name, body):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes((body or "").encode())
+
+    for file in table_rows(small_dir, "inbox_files"):
+        save("inbox/{kind}/{file_id}".format(**file), file["body"])
+    for page in table_rows(small_dir, "feature_pages"):
+        save("feature_pages.json/{layer_id}-{result_offset}_{page_id:06}.json".format(**page), page["body"])
+
+    for job in (
+        deliveries.scan_json_records,
+        deliveries.scan_acs_replies,
+        deliveries.scan_stops_files,
+        deliveries.scan_station_csv,
+        deliveries.quarterly_export_lines,
+        ridership.wide_month_ridership,
+    ):
+        from_table = job(spark, small_dir).drop("file_id").collect()
+        assert_rows(job(spark, str(tmp_path)).drop("file_id"), from_table)
+
+
 def test_a_csv_feed_is_read_by_name_and_keeps_further_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("longitude,station,latitude,line\n1.5, A ,NaN,Red\n")
     (tmp_path / "b.csv").write_text("latitude,longitude\n2,3\n")

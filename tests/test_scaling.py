@@ -113,6 +113,15 @@ def test_filters_do_not_make_spark_parse_a_document_twice(spark, small_dir):
             assert final_plan(job(spark, small_dir)).count("from_json(") == 1
 
 
+def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(0, 1000, 1, splits) for splits in (1, cores + 1))
+    assert session.spread(narrow).rdd.getNumPartitions() == cores
+    assert session.spread(narrow, min_task_rows=500).rdd.getNumPartitions() == min(cores, 2)
+    assert session.spread(narrow, min_task_rows=501) is narrow
+    assert session.spread(wide) is wide
+
+
 def stand_in_session(master, setting=None):
     context = mock.Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_SETTING: setting})
