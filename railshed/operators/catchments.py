@@ -40,9 +40,11 @@ def weighted_boundary(edges: np.ndarray) -> np.ndarray:
 
     Rings say nothing about which side is inside, and may touch or cross. The tract is therefore
     sliced at the height of every vertex and crossing; within a slice, edges alternate from west
-    to east. An edge that changes sides comes back in pieces. A tract without area gives no rows.
+    to east. Edges come back pointing north, and in pieces if they change sides. A tract without
+    area gives no rows.
     """
-    x1, y1, x2, y2 = edges[edges[:, 1] < edges[:, 3]].T
+    both_ways = np.concatenate([edges, edges[:, [2, 3, 0, 1]]])
+    x1, y1, x2, y2 = both_ways[both_ways[:, 1] < both_ways[:, 3]].T
     slope = (x2 - x1) / (y2 - y1)
     heights, crossings = np.empty(0), np.concatenate([y1, y2])
     while len(more := np.union1d(heights, crossings)) > len(heights):

@@ -97,6 +97,19 @@ def cleared(stations: DataFrame) -> DataFrame:
     return null_sentinels(stations)
 
 
+def clamp_percentages(stations: DataFrame) -> DataFrame:
+    """Clear missing-value codes and hold the percentages between 0 and 100.
+
+    One faulty census count can give a percentage in the millions, which would swamp a model's fit.
+    """
+    require_columns(stations.columns, PERCENT_COLUMNS, "The station table")
+    clamped = {
+        name: F.expr(f"CASE WHEN {name} < 0 THEN 0 WHEN {name} > 100 THEN 100 ELSE {name} END")
+        for name in PERCENT_COLUMNS
+    }
+    return null_sentinels(stations).withColumns(clamped)
+
+
 def with_label(stations: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Add ``label`` to cleared stations: 1 if busier than the agency's median, else 0."""
     labelled = label_above_median(stations, medians=medians).drop("agency_median")

@@ -23,6 +23,9 @@ from railshed.session import materialize
 MIN_BUCKET_BITS = 6
 MAX_BUCKET_BITS = 12
 
+# Each partition makes a quantile sketch, and a single task has to merge them all.
+_MAX_MERGED_SKETCHES = 2048
+
 
 def bucket_bits(df: DataFrame) -> int:
     """Choose enough buckets, as a power of two, for one group to fill every shuffle partition."""
@@ -33,12 +36,13 @@ def bucket_bits(df: DataFrame) -> int:
 def _with_bucket(df: DataFrame, value: str, cut_on: DataFrame) -> DataFrame:
     """Add a ``_bucket`` cut at approximate quantiles, which affect the balance but no result."""
     bits = bucket_bits(df)
-    (cuts,) = cut_on.agg(quantile_sketch(F.col(value).cast("double"), bits)).first()
+    sketch = quantile_sketch(F.col(value).cast("double"), bits)
+    (cuts,) = cut_on.coalesce(_MAX_MERGED_SKETCHES).agg(sketch).first()
     texts = ", ".join(f"'{cut}'" for cut in cuts or [0] * sketch_points(bits))
     return (
         df.withColumn("_cuts", F.expr(f"CAST(array({texts}) AS ARRAY<DOUBLE>)"))
         .selectExpr("*", *search_sketch("_cuts", f"<= {value}", "_bucket", bits))
-        .selectExpr(*df.columns, "_bucket")
+        .selectExpr(*map(quoted, df.columns), "_bucket")
     )
 
 

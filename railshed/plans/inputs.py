@@ -22,10 +22,9 @@ def stop_list(spark: SparkSession, data_dir: str, feed: str | None = None) -> Da
 
 
 def identified_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the station table. One that comes as CSV without complete ids is given new ones."""
+    """Read the station table. If its rows do not all have an id, they are given new ones."""
     stations = read_table(spark, data_dir, "station_table")
-    is_csv = table_format(spark, data_dir, "station_table") == "csv"
-    if is_csv and not stations.filter("station_id IS NULL").isEmpty():
+    if not stations.filter("station_id IS NULL").isEmpty():
         return materialize(with_station_id(stations.drop("station_id")))
     return stations
 

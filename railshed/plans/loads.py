@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +15,31 @@ from railshed.operators.census import with_geoid
 from railshed.operators.columns import filter_time_range, nans_to_null
 from railshed.operators.upserts import as_delivered, as_stored, latest_delivery
 from railshed.plans.deliveries import scan_acs_replies, scan_station_csv
-from railshed.schemas import ACS_VARIABLES, STATION_TABLE
+from railshed.schemas import ACS_VARIABLES, LOCAL_TIME, STATION_TABLE
 from railshed.session import materialize, output_folder, side_by_side
 from railshed.sources.stored import StoredTable
 from railshed.sources.tables import read_table
 
 
-def _loads_by_publication(feed: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a feed into the calendar weeks or years of its publication, oldest first.
+def _loads_by_publication(
+    feed: DataFrame, period: str, after: str = ""
+) -> Iterator[tuple[str, DataFrame]]:
+    """Cut what was published ``after`` a time into calendar weeks or years, oldest first.
 
-    An empty feed makes one empty load, so that its table is still created.
+    Each load comes with its last publication time, as text. If there is nothing new, one empty
+    load is given, so that a table is created all the same.
     """
-    first_days = feed.select(F.trunc(F.col("published_at").cast("date"), period)).distinct()
-    starts = sorted(day for (day,) in first_days.collect()) or [date.min]
-    for start, end in zip(starts, [*starts[1:], None]):
-        yield f"{period}-{start}", filter_time_range(feed, "published_at", start, end)
+    published = F.col("published_at")
+
+    def since(time: str) -> DataFrame:
+        return feed.filter(published > F.lit(time).cast(LOCAL_TIME)) if time else feed
+
+    periods = since(after).groupBy(F.trunc(published.cast("date"), period))
+    ends = sorted(end for _, end in periods.agg(F.max(published).cast("string")).collect())
+    if not ends:
+        yield after, feed.limit(0)
+    for start, end in pairwise([after, *ends]):
+        yield end, since(start).filter(published <= F.lit(end).cast(LOCAL_TIME))
 
 
 def land_hourly_feed(
@@ -52,10 +63,13 @@ def merge_daily_totals(
 ) -> DataFrame:
     """Add each week's load of hourly rows, late ones included, to the stored daily totals.
 
-    A week that the table already holds is skipped, so run this once a week is fully published.
+    The table records up to which publication time it is loaded. A later run goes on from there,
+    also in the middle of a week.
     """
     totals = StoredTable(spark, f"{output_folder(spark, output_dir)}/daily_totals", "service_date")
-    for load_id, load in _loads_by_publication(read_table(spark, data_dir, "feed_hourly"), "week"):
+    feed = read_table(spark, data_dir, "feed_hourly")
+    loaded_until = max(totals.applied_loads(), default="")
+    for load_id, load in _loads_by_publication(feed, "week", loaded_until):
         totals.merge(hourly.load_totals(load), hourly.add_totals, load_id)
     return totals.read()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railshed.model import baselines, training, validation
 from railshed.model.classifier import StationClassifier, score
-from railshed.operators.features import fit_features, prepare_features
+from railshed.operators.features import clamp_percentages, fit_features, prepare_features
 from railshed.operators.metrics import evaluation_report
 from railshed.operators.splits import with_station_id
 from railshed.plans.census import tract_profile
@@ -19,7 +19,7 @@ from railshed.sources.station_table import published_table
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_features(station_indicators(spark, data_dir))
+    return prepare_features(clamp_percentages(station_indicators(spark, data_dir)))
 
 
 def _report(scored: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def feeds_to_model_report(
         stations = published.read()
     else:
         stations = build_station_table(spark, data_dir, folder)
-    return _train_and_report(prepare_features(materialize(with_station_id(stations))))
+    examples = materialize(clamp_percentages(with_station_id(stations)))
+    return _train_and_report(prepare_features(examples))
 
 
 def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:

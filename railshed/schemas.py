@@ -174,11 +174,13 @@ TABLES = {
     "inbox_files": INBOX_FILES,
 }
 
-# A declared schema reads an absent column as null. For these that would pass unnoticed as
-# "no stop matched" or "everything imputed", so their absence is an error.
-REQUIRED_COLUMNS = {
+# A declared schema reads an absent column as null, which would pass unnoticed as "no riders" or
+# "no stop matched". So a table has to have all its columns, or at least those listed here.
+REQUIRED_COLUMNS = {name: schema.names for name, schema in TABLES.items()} | {
+    "feed_hourly": [name for name in FEED_HOURLY.names if name != "fare_class"],
+    "feed_monthly": ["stopname", "mode", "month_", "year_", "avgboardings"],
+    "feed_service_day": ["stop_name", "day_type_id", "number_service_days", "total_ons"],
     "feed_ready": ["latitude", "longitude"],
-    "stops": ["station", "stop_lat", "stop_lon"],
     "station_table": ["agency", BOARDINGS, *INDICATORS],
 }
 

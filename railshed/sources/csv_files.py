@@ -17,15 +17,7 @@ from railshed.functions.documents import csv_fields, csv_header, csv_records
 from railshed.functions.numbers import coerce_numeric, coerce_whole
 from railshed.operators.columns import map_columns, with_costly_column
 from railshed.operators.stops import conform_stops
-from railshed.schemas import (
-    REAL,
-    REQUIRED_COLUMNS,
-    STATION_TABLE,
-    TEXT,
-    WHOLE,
-    require_columns,
-    struct_of,
-)
+from railshed.schemas import REAL, STATION_TABLE, TEXT, WHOLE, require_columns, struct_of
 from railshed.sources.deliveries import (
     Scan,
     folder_files,
@@ -96,7 +88,7 @@ def scan_csv(
 def parse_stop_lists(files: DataFrame) -> Scan:
     """Read stop lists into ``file_id``, ``record_no``, ``station``, ``latitude``, ``longitude``."""
     schema = struct_of(station=TEXT, stop_lat=REAL, stop_lon=REAL)
-    rows, rejected = parse_csv(files, schema, REQUIRED_COLUMNS["stops"])
+    rows, rejected = parse_csv(files, schema, required=schema.names)
     return Scan(conform_stops(rows), rejected)
 
 

@@ -34,7 +34,7 @@ def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; fail if the files lack a required column."""
-    required = REQUIRED_COLUMNS.get(name, [])
+    required = REQUIRED_COLUMNS[name]
     file_format = table_format(spark, data_dir, name) or "parquet"
     path = table_path(data_dir, name, file_format)
     if file_format == "csv":
@@ -42,7 +42,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if file_format == "json":
         return folder_pages(spark, path)
 
-    if required:
-        require_columns(spark.read.parquet(path).columns, required, path)
+    require_columns(spark.read.parquet(path).columns, required, path)
     table = spark.read.schema(TABLES[name]).parquet(path)
     return spread(table) if name in _HEAVY_TABLES else table

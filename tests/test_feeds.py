@@ -158,6 +158,13 @@ def test_a_stop_list_without_coordinates_fails_the_job(spark, tmp_path):
         ridership.combined_ridership(spark, folder)
 
 
+def test_a_feed_without_its_counts_fails_instead_of_giving_zeros(spark, tmp_path):
+    feed = frame(spark, schemas.FEED_HOURLY, [entry("1", "07T08", "4")])
+    feed.drop("ridership", "fare_class").write.parquet(f"{tmp_path}/feed_hourly.parquet")
+    with pytest.raises(schemas.MissingColumnsError, match="columns: ridership$"):
+        history.daily_totals(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("limit", [1, 7, 300, 2000, 9000])
 def test_the_cap_takes_exactly_the_first_rows(spark, limit):
     rows = [(0 if i % 3 == 0 else i * 7919 % 500, i % 1500) for i in range(3000)]

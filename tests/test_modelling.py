@@ -9,7 +9,7 @@ import pytest
 from railshed.model.network import sigmoid
 from railshed.plans import census_sql, features_sql, modelling, stations_sql, steps_sql
 from railshed.schemas import INDICATORS
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, run_sql, table_rows, write_tables
 
 
 def sql_frame(data_dir, sql):
@@ -77,6 +77,14 @@ def test_the_saved_classifier_scores_held_out_stations_well(spark, data_dir):
     assert (scores.probability.groupby(vectors.map(tuple)).nunique() == 1).all()
 
 
+def test_a_few_absurd_percentages_do_not_spoil_the_classifier(spark, medium_dir, tmp_path):
+    stations = table_rows(medium_dir, "station_table")
+    for station in stations[::100]:
+        station["pct_married"] = -2.2e7
+    scores = modelling.score_stations(spark, write_tables(tmp_path, station_table=stations)).toPandas()
+    assert auc(scores[scores.split == "test"]) >= 0.8
+
+
 def test_every_fold_is_scored_well(spark, data_dir):
     scores = checked_scores(modelling.cross_validate_classifier(spark, data_dir), data_dir)
     assert [auc(fold) >= 0.75 for _, fold in scores.groupby("fold")] == [True] * 5

@@ -80,6 +80,13 @@ def test_merging_resumes_after_a_stop_without_doubling_a_load(spark, tmp_path):
         )
 
 
+def test_a_run_in_the_middle_of_a_week_loses_nothing_of_that_week(spark, tmp_path):
+    rows = [entry(1, "5", 2), entry(1, "7", 8), entry(1, "100", 10)]
+    for published, expected in [(0, []), (2, [(12.0,)]), (3, [(112.0,)])]:
+        folder = write_tables(tmp_path / str(published), feed_hourly=rows[:published])
+        assert_rows(loads.merge_daily_totals(spark, folder, tmp_path).select("ridership"), expected)
+
+
 def test_redoing_one_week_leaves_the_others(spark, tmp_path):
     def backfill(rows, week):
         folder = write_tables(tmp_path / str(week), feed_hourly=rows)
