@@ -53,8 +53,10 @@ def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()
         csv_records("body").alias("records"),
     )
     data_records = F.slice("records", 2, F.size("records"))
+    # Reading fields costs far more than a shuffle, so one large file's records are shared out.
     rows = (
         numbered_items(tables, data_records, "record_no", keep=["file_id", "positions"])
+        .hint("rebalance")
         .transform(with_costly_column, "fields", csv_fields("item"))
         .selectExpr("file_id", "record_no", *pick_fields("fields", "positions", schema.names))
     )

@@ -15,6 +15,7 @@ from railshed.operators.stops import attach_coordinates
 from railshed.operators.tracts import locate_tract
 from railshed.plans import census, deliveries, evaluation, features, history, ridership
 from railshed.schemas import TRACTS
+from railshed.sources.csv_files import parse_stop_lists
 from tests.geometry import square, tract
 from tests.helpers import assert_rows, final_plan, frame, settings
 
@@ -74,6 +75,15 @@ def test_two_huge_crowds_are_clustered_without_comparing_all_their_stops(spark):
     assert_rows(clusters, [(0, 60_000), (1, 60_000)])
 
 
+def test_the_records_of_one_large_file_are_shared_between_tasks(spark):
+    records = "".join(f"stop {n},{n / 7},{n / 13}\n" for n in range(400_000))
+    files = frame(spark, "file_id bigint, body string", [(1, "station,stop_lat,stop_lon\n" + records)])
+    per_task = parse_stop_lists(files).rows.groupBy(F.spark_partition_id()).agg(F.count("latitude"))
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 400_000
+    assert max(counts) <= 2 * 400_000 / min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_the_week_and_the_columns_needed_reach_the_scan(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(ridership.hourly_ridership(spark, small_dir))

@@ -41,6 +41,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(kept).name for kept in before & set(table.current_folders())] == ["day=01"]
 
 
+def test_a_table_without_partitions_can_be_merged_upserted_and_appended_to(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.upsert(counts(spark, ("a", 1), ("b", 2)), ["day"])
+    table.merge(counts(spark, ("a", 10)), add_up)
+    table.upsert(counts(spark, ("b", 3)), ["day"])
+    table.append(counts(spark, ("b", 4)))
+    assert_rows(table.read(), [("a", 11), ("b", 3), ("b", 4)])
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     failing = spark.range(0, 8, 1, 4).selectExpr("IF(id = 7, raise_error('disk lost'), id) AS id")

@@ -78,6 +78,16 @@ def test_shards_hold_every_row_once_also_when_results_are_added_in_stages(plante
     np.testing.assert_allclose(total, expected)
 
 
+def test_shards_that_drop_out_of_the_cache_come_back_unchanged(spark, planted):
+    def first_rows(shard):
+        return shard.features[0] * (1 + shard.number)
+
+    with shards.Shards(planted, F.lit(0), "station_id", seed=0, max_values=3000) as dealt:
+        cached = dealt.total(first_rows)
+        spark.catalog.clearCache()
+        assert (dealt.total(first_rows) == cached).all()
+
+
 def test_early_stopping_hands_back_the_best_network(planted):
     settings = replace(QUICK, max_rounds=200, patience=4, plateau_patience=1, learning_rate=0.01)
     result = training.train_early_stopping(planted, settings)
