@@ -32,16 +32,23 @@ def search_sketch(sketch: str, condition: str, name: str, depth: int = SKETCH_DE
     found, steps = "0", []
     for power in reversed(range(depth)):
         column = f"{name}_{power}" if power else name
-        point = f"{sketch}[{found} + {2**power - 1}]"
-        steps.append(f"{found} + IF({point} {condition}, {2**power}, 0) AS {column}")
+        point = f"get({sketch}, {found} | {2**power - 1})"
+        steps.append(f"{found} | IF({point} {condition}, {2**power}, 0) AS {column}")
         found = column
     return steps
 
 
 def share_below(sketch: str, value: str, name: str) -> list[str]:
-    """Write select expressions for the sketched share below ``value``, with ties counting half."""
+    """Write select expressions for the sketched share below ``value``, with ties counting half.
+
+    The end of a tie is searched by a lambda. That also ends the span of generated code, which for
+    several columns in a row would grow too large for the JVM to compile.
+    """
+    under = f"{name}_under"
+    steps = ", ".join(str(2**power) for power in reversed(range(SKETCH_DEPTH)))
+    advance = f"(_at, _by) -> _at + IF(get({sketch}, _at + _by - 1) <= {value}, _by, 0)"
+    up_to = f"IF(get({sketch}, {under}) = {value}, aggregate(array({steps}), 0, {advance}), {under})"
     return [
-        *search_sketch(sketch, f"< {value}", f"{name}_under"),
-        *search_sketch(sketch, f"<= {value}", f"{name}_up_to"),
-        f"({name}_under + {name}_up_to) / {2 * sketch_points()} AS {name}",
+        *search_sketch(sketch, f"< {value}", under),
+        f"({under} + {up_to}) / {2 * sketch_points()} AS {name}",
     ]

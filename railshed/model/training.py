@@ -54,8 +54,10 @@ class TrainingSettings:
 
 PASS_BY_PASS = TrainingSettings()
 
-# Larger batches at a higher rate reach the same loss with about a third of the arithmetic.
-UNTIL_STALLED = TrainingSettings(batch_size=256, learning_rate=0.005, min_round_steps=20)
+# Larger batches, and a higher rate that is cut sooner, reach much the same loss in far fewer passes.
+UNTIL_STALLED = TrainingSettings(
+    batch_size=256, learning_rate=0.005, plateau_patience=3, plateau_gain=0.005, min_round_steps=20
+)
 FIXED_LENGTH = replace(UNTIL_STALLED, max_rounds=6)
 
 

@@ -122,10 +122,11 @@ def approx_percentile_rank(
     )
     sketches = broadcast_if_small(sketches, _MAX_BROADCAST_SKETCHES // len(columns))
 
-    ranked = rows.join(sketches, by, "left")
+    ranked = rows
     for name in columns:
+        own = sketches.selectExpr(by, f"_{name}_sketch AS _sketch", f"_{name}_count AS _count")
+        searched = ranked.join(own, by, "left").selectExpr("*", *share_below("_sketch", name, "_share"))
         # Ranks count from 1, which puts a value half a row above the share below it.
-        rank = f"IF({name} IS NULL, NULL, least(_{name}_share + 0.5D / _{name}_count, 1))"
-        searched = ranked.selectExpr("*", *share_below(f"_{name}_sketch", name, f"_{name}_share"))
-        ranked = searched.withColumn(name, F.expr(rank)).selectExpr(*ranked.columns)
-    return ranked.selectExpr(*rows.columns)
+        rank = F.expr(f"IF({name} IS NULL, NULL, least(_share + 0.5D / _count, 1))")
+        ranked = searched.withColumn(name, rank).selectExpr(*rows.columns)
+    return ranked
