@@ -7,14 +7,54 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railshed.llm.decontamination import flag_contaminated
 from railshed.llm.jaccard import jaccard_join
 from railshed.llm.language_model import backoff_scores
 from railshed.llm.packing import pack_pieces
-from railshed.llm.tables import read_corpus_table
+from railshed.llm.page_archive import archive_index, archive_pages
+from railshed.llm.quality import fit_quality_model, score_quality
+from railshed.llm.search import nearest_neighbours, usable_vectors
+from railshed.llm.sharding import balanced_shards
+from railshed.llm.site_templates import extract_main_text
+from railshed.llm.tables import held_out, read_corpus_table, training_labels
 from railshed.llm.tokens import cut_pieces
+from railshed.llm.toxicity import fit_toxicity_model, score_toxicity
+from railshed.session import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+SHARDS = 8
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+STEPS_PER_UNIT = 64
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, having learned from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity and locate its offending sentences, from labels not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "offending")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every twentieth embedding the 20 others with the highest inner product, in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(STEPS_PER_UNIT * x.cast("double")))
+    vectors = usable_vectors(read_corpus_table(spark, data_dir, "embeddings")).withColumn("embedding", steps)
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, even with other numbers or names."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -32,6 +72,39 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to eight shards of near equal bytes, keeping equal texts together."""
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    sized = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
+    )
+    return balanced_shards(sized, F.col("size"), F.col("text_hash"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its site's template."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC, with revisits for repeated payloads, and list what reads back."""
+    folder = f"{output_folder(spark, output_dir)}/pages_warc"
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    return archive_index(spark, folder)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of all the other documents."""
     return backoff_scores(read_corpus_table(spark, data_dir, "documents"))
