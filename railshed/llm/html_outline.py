@@ -16,7 +16,7 @@ BLOCK_TAGS = PROSE_TAGS | frozenset(
     """address article aside center details dialog div dl fieldset figure footer form header hgroup
     main menu nav ol section summary table tbody tfoot thead ul""".split()
 )
-EMPTY_TAGS = frozenset("html head body area base col embed img input link meta source track wbr".split())
+EMPTY_TAGS = frozenset("html head body area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag closes without an end tag.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -103,9 +103,8 @@ class Outline:
 
     def _tag(self, tag: str, attributes: str) -> None:
         name = tag.removeprefix("/")
-        if name in BLOCK_TAGS or name in ("br", "hr"):
-            if self.blocks[-1]:
-                self.blocks.append([])
+        if self.blocks[-1] and (name in BLOCK_TAGS or name in ("br", "hr")):
+            self.blocks.append([])
         if tag != name:
             self._close(name)
         elif name in BLOCK_TAGS:
@@ -113,7 +112,7 @@ class Outline:
             while self._current.tag in IMPLIED_ENDS.get(name, ()):
                 self._close_current()
             self._start(name, attributes)
-        elif name not in EMPTY_TAGS and name not in ("br", "hr") and not attributes.endswith("/"):
+        elif name == "a" or not (name in EMPTY_TAGS or attributes.endswith("/")):
             self._start(name, attributes)
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -126,6 +125,7 @@ class Outline:
         if not (tag in BLOCK_TAGS or tag == "a" or furniture or self._open[tag]):
             return
 
+        # Whatever wraps the main content is no furniture, however it is named.
         if zone == MAIN or (tag == "h1" and parent.zone == ARTICLE):
             wrapper = parent
             while wrapper:

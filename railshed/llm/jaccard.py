@@ -161,5 +161,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     groups = jaccard_join(docs, shingle_words, percent)
     surplus = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    kept = docs.alias("doc").join(surplus.alias("surplus"), F.expr("doc.doc_id = surplus.doc_id"), "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
