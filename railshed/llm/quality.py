@@ -145,7 +145,7 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.1
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.2
 ) -> QualityModel:
     """Fit on every document (``doc_id``, ``text``) whose ``label`` is 1 for good or 0 for poor.
 
