@@ -78,4 +78,5 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
 
     responses = pages("response", "payload", F.length("payload"), F.sha2("payload", 256))
     stated_size = F.regexp_extract("http_head", r"Content-Length: (\d+)", 1)
-    return responses.unionByName(pages("revisit", "http_head", stated_size, F.substring_index("payload_digest", ":", -1)))
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return responses.unionByName(pages("revisit", "http_head", stated_size, stated_digest))

@@ -139,7 +139,8 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     known = labels.select("doc_id", F.col("label").try_cast("int")).where("label IN (0, 1)").distinct()
     labelled = docs.select("doc_id", one_and_statistics("text").alias("row")).join(known, "doc_id")
     moments = np.zeros((2, width, width))
-    for cell, value in labelled.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value").collect():
+    cells = labelled.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
+    for cell, value in cells.collect():
         moments.flat[cell] = value
     return moments
 

@@ -25,7 +25,8 @@ def test_each_stage_removes_what_it_should_from_what_the_last_one_kept(spark, me
     assert ids(docs) > ids(good) > ids(inoffensive) > ids(distinct) > ids(unseen) == ids(packed)
 
     def share_kept(quality, toxic):
-        labelled = {r["doc_id"] for r in table_rows(medium_dir, "labels") if (r["quality"], r["toxic"]) == (quality, toxic)}
+        labels = table_rows(medium_dir, "labels")
+        labelled = {row["doc_id"] for row in labels if (row["quality"], row["toxic"]) == (quality, toxic)}
         return len(labelled & ids(inoffensive)) / len(labelled)
 
     assert share_kept(1, 0) > 0.98 and share_kept(0, 0) < 0.05 and share_kept(1, 1) < 0.2

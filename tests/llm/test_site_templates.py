@@ -57,14 +57,15 @@ def test_recurrence_alone_removes_a_hosts_template_and_only_there(spark):
 
     pages = [(f"{'https://me@A' if n % 2 else 'http://a'}.example:80/{n}", page(n)) for n in range(6)]
     pages += [("https://b.example/1", page(6)), (None, page(7)), ("no address", page(8))]
-    expected = [f"Story {n} in full" for n in range(6)] + [f"Welcome to us Story {n} in full Call us" for n in (6, 7, 8)]
+    expected = [f"Story {n} in full" for n in range(6)]
+    expected += [f"Welcome to us Story {n} in full Call us" for n in (6, 7, 8)]
     assert texts_of(spark, pages, use_markup=False) == expected
 
 
 def test_copies_versions_and_shared_sentences_of_articles_stay(spark):
     sites = {
         "copies": [["The very same long story", f"Seen {n}"] for n in range(8)],
-        "versions": [[f"The longest of all, number {n}", "First common part here", "Second common part"] for n in range(8)],
+        "versions": [[f"The longest of all, number {n}", "First common part", "Second common part"] for n in range(8)],
         "shared": [[f"A story of its own, number {n}", *["Common line"] * (n % 2)] for n in range(12)],
     }
     pages = [(f"//{host}.example", "<article><p>" + "<p>".join(parts)) for host in sites for parts in sites[host]]

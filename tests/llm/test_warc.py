@@ -60,7 +60,8 @@ def test_a_cut_off_archive_is_an_error(kind, with_content):
 
 
 def test_headers_may_be_folded_repeated_and_in_any_case():
-    header = b"WARC/1.0\nwarc-type:  request\nNote: a\n\tb\nNote: c\ncontent-type: application/http\nCONTENT-LENGTH: 12\n\n"
+    header = b"WARC/1.0\nwarc-type:  request\nNote: a\n\tb\nNote: c\n"
+    header += b"content-type: application/http\nCONTENT-LENGTH: 12\n\n"
     (record,) = read(header + b"GET /\r\n\r\nabc\n\n")
     assert (record["record_type"], record["headers"]) == ("request", {"Note": "a b, c"})
     assert (record["http_head"], record["payload"], record["date"]) == ("GET /", b"abc", None)
@@ -117,9 +118,9 @@ def test_odd_pages_are_archived_and_revisits_name_their_response(spark, tmp_path
     rows += [(4, "u", small), (5, "u", small), (6, "u", None), (7, "u", ""), (8, "u", "\r\n\r\n" * 10**6)]
     archive_pages(with_clashing_columns(frame(spark, PAGES, rows)), tmp_path)
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    kinds = [("revisit", 2)] + [("response", None)] * (len(rows) - 1)
     expected = [
-        (page_id, len(data), hashlib.sha256(data).hexdigest(), *(("revisit", 2) if page_id == 3 else ("response", None)))
-        for page_id, data in payloads
+        (page_id, len(data), hashlib.sha256(data).hexdigest(), *kind) for (page_id, data), kind in zip(payloads, kinds)
     ]
     assert_rows(archive_index(spark, tmp_path), expected)
     stored = {r["headers"].get("Page-ID"): r for path in tmp_path.glob("*.gz") for r in read(path.read_bytes())}
