@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from railshed.model.network import Network, sigmoid
 from railshed.model.shards import as_matrix
-from railshed.model.training import FIXED_LENGTH, TrainingSettings, train_classifier
-from railshed.operators.features import FeatureEncoder, clamp_percentages, fit_features
+from railshed.model.training import UNTIL_STALLED, TrainingSettings, train_classifier
+from railshed.operators.features import FeatureEncoder, fit_features
 from railshed.operators.metrics import THRESHOLD, predict
 from railshed.schemas import REAL
 from railshed.sources.folders import latest_note, publish_note
@@ -38,16 +38,16 @@ class StationClassifier:
 
     @classmethod
     def fit(
-        cls, stations: DataFrame, settings: TrainingSettings = FIXED_LENGTH
+        cls, stations: DataFrame, settings: TrainingSettings = UNTIL_STALLED
     ) -> tuple[StationClassifier, DataFrame]:
         """Prepare a station table and train on its "train" split; also return the prepared rows."""
-        encoder, prepared = fit_features(clamp_percentages(stations), settings.seed)
-        network = train_classifier(prepared.filter("split = 'train'"), settings)
+        encoder, prepared = fit_features(stations, settings.seed)
+        network = train_classifier(prepared, settings)
         return cls(encoder, network), prepared
 
     def score(self, stations: DataFrame) -> DataFrame:
         """Score raw station rows. Ranks and fill values refer to the table it was trained on."""
-        return score(self.network, self.encoder.transform(clamp_percentages(stations)))
+        return score(self.network, self.encoder.transform(stations))
 
     def save(self, folder: str) -> None:
         """Save as the folder's newest model. It counts only once all of it has been written."""

@@ -1,7 +1,8 @@
 """The arithmetic that one task does on its shard: a small dense network and its Adam step.
 
-Each hidden layer is linear, batch-normalised, rectified and, in training, thinned by dropout. A
-last linear layer gives the logit of label 1.
+Inputs saturate smoothly, far outside their usual range of 0 to 1, so that one absurd value cannot
+swamp the statistics of its batch. Each hidden layer is linear, batch-normalised, rectified and, in
+training, thinned by dropout. A last linear layer gives the logit of label 1.
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ NORM_MOMENTUM = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
+INPUT_LIMIT = 4.0
+
+
+def _saturate(features: np.ndarray) -> np.ndarray:
+    return INPUT_LIMIT * np.tanh(features / INPUT_LIMIT)
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Turn logits into probabilities, without overflow."""
@@ -66,7 +73,7 @@ class Network:
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """Score rows. Unlike BLAS, ``einsum`` gives a row the same last digits in any batch."""
-        values = features
+        values = _saturate(features)
         for weights, scale, shift, mean, variance in self._layers[:-1]:
             centred = np.einsum("ri,iu->ru", values, weights) - mean
             values = np.maximum(centred * (scale / np.sqrt(variance + NORM_EPSILON)) + shift, 0)
@@ -77,7 +84,7 @@ class Network:
         self, features: np.ndarray, labels: np.ndarray, dropout: float, random: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """Give a batch's logits and its mean loss's gradient, updating the running statistics."""
-        rows, values, trail = len(labels), features, []
+        rows, values, trail = len(labels), _saturate(features), []
         for weights, scale, shift, running_mean, running_variance in self._layers[:-1]:
             sums = values @ weights
             mean = sums.sum(axis=0) / rows

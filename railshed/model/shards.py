@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from railshed.functions.columns import ColumnOrName, as_column
 from railshed.session import materialize
 
+# The number of shards follows from the data alone, so that a seed gives the same model on any cluster.
+USUAL_SHARDS = 8
 MIN_SHARD_ROWS = 2048
 MAX_SHARD_VALUES = 8_000_000
 
@@ -38,8 +40,7 @@ def deal(examples: DataFrame, key: str, seed: int, max_values: int = MAX_SHARD_V
     sample of all agencies, and a lost one is rebuilt exactly as it was.
     """
     rows, values = examples.agg(F.count("*"), F.sum(F.size("features"))).first()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(cores, rows // MIN_SHARD_ROWS), math.ceil((values or 0) / max_values))
+    count = max(1, min(USUAL_SHARDS, rows // MIN_SHARD_ROWS), math.ceil((values or 0) / max_values))
     draw = F.xxhash64(F.lit("shard"), F.lit(seed), key)
     return examples.repartition(count, draw).sortWithinPartitions(draw, key)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -32,33 +32,34 @@ log = logging.getLogger(__name__)
 class TrainingSettings:
     """How the network is shaped and trained.
 
-    A round repeats its pass over a small shard until it has taken ``min_round_steps`` steps, so
-    that starting a job does not cost more than the work in it. The learning rate is multiplied by
-    ``plateau_factor`` after more than ``plateau_patience`` rounds without a relative gain of
-    ``plateau_gain``; training ends after ``patience`` rounds without any gain.
+    The learning rate is multiplied by ``plateau_factor``, down to ``min_learning_rate``, after more
+    than ``plateau_patience`` rounds without a relative gain of ``plateau_gain`` in the training loss,
+    or with ``plateau_on_validation`` in the validation loss. Training ends after ``patience`` rounds
+    without any gain in the validation loss. Where there are no validation rows, it ends when that many
+    rounds have not lowered the training loss by ``converged_gain``.
     """
 
     hidden: tuple[int, ...] = (32, 16)
     dropout: float = 0.1
-    batch_size: int = 64
-    learning_rate: float = 0.001
+    batch_size: int = 256
+    passes_per_round: int = 2
+    learning_rate: float = 0.005
+    min_learning_rate: float = 1e-5
     plateau_factor: float = 0.1
     plateau_patience: int = 10
     plateau_gain: float = 1e-4
+    plateau_on_validation: bool = False
     patience: int = 20
+    converged_gain: float = 1e-3
     max_rounds: int = 29_999
-    min_round_steps: int = 1
     max_shard_values: int = MAX_SHARD_VALUES
     seed: int = SEED
 
 
-PASS_BY_PASS = TrainingSettings()
-
-# Larger batches, and a higher rate that is cut sooner, reach much the same loss in far fewer passes.
-UNTIL_STALLED = TrainingSettings(
-    batch_size=256, learning_rate=0.005, plateau_patience=3, plateau_gain=0.005, min_round_steps=20
+UNTIL_STALLED = TrainingSettings()
+PASS_BY_PASS = TrainingSettings(
+    batch_size=64, passes_per_round=1, learning_rate=0.001, plateau_on_validation=True
 )
-FIXED_LENGTH = replace(UNTIL_STALLED, max_rounds=6)
 
 
 class RoundRecord(NamedTuple):
@@ -90,9 +91,8 @@ class _Assignment(NamedTuple):
 
         # A last batch of one row cannot be normalised, so that row joins the batch before it.
         cuts = range(settings.batch_size, len(train) - 1, settings.batch_size)
-        passes = math.ceil(settings.min_round_steps / (len(cuts) + 1)) if len(train) else 0
         random = np.random.default_rng([settings.seed, self.round_no, shard.number])
-        for _ in range(passes):
+        for _ in range(settings.passes_per_round if len(train) else 0):
             for batch in np.split(random.permutation(train), cuts):
                 features, labels = shard.features[batch], shard.labels[batch]
                 _, gradient = network.gradient(features, labels, settings.dropout, random)
@@ -105,10 +105,12 @@ def _run_all(assignments: Sequence[_Assignment], shard: Shard) -> np.ndarray:
 
 
 class Training:
-    """One model's progress. ``best`` is the network to use; without validation, the latest one."""
+    """One model's progress. ``best`` is the network to use."""
 
-    def __init__(self, first: _Assignment) -> None:
+    def __init__(self, first: _Assignment, must_validate: bool) -> None:
         self.settings = first.settings
+        self._must_validate = must_validate
+        self._last_rate = first.rate
         self.next = first
         self.best = first.network
         self.best_round = 0
@@ -127,24 +129,27 @@ class Training:
         """Take in a job's sums: the losses of the previous round, and the new round's weights."""
         done = self.next
         train_rows, train_sum, validation_rows, validation_sum = sums[:4].tolist()
-        if not train_rows or (done.validation_parts and not validation_rows):
+        if not train_rows or (self._must_validate and not validation_rows):
             raise ValueError("There are no rows to train on, or none to validate on")
         if not np.isfinite(sums).all():
             raise ValueError("The loss is not finite; check the features for infinite values")
 
-        if len(self.history) < done.round_no - 1:
-            loss = validation_sum / validation_rows if validation_rows else None
-            record = RoundRecord(done.round_no - 1, train_sum / train_rows, loss, done.rate)
-            self.history.append(record)
-            log.info("%s", record)
-            if loss is None or loss < self.best_loss:
+        settings, rate = self.settings, done.rate
+        if done.round_no > 1:
+            train_loss = train_sum / train_rows
+            validation_loss = validation_sum / validation_rows if validation_rows else None
+            self.history.append(RoundRecord(done.round_no - 1, train_loss, validation_loss, self._last_rate))
+            log.info("%s", self.history[-1])
+
+            loss, gain = (validation_loss, 0) if validation_rows else (train_loss, settings.converged_gain)
+            if loss < self.best_loss - gain:
                 self.best, self.best_round, self.best_loss = done.network, len(self.history), loss
-            if loss is not None and self._has_stalled(loss):
-                # The new round ran before this was known, so it is run again at the lower rate.
-                self.next = done._replace(rate=done.rate * self.settings.plateau_factor)
-                return
+            if self._has_stalled(loss if settings.plateau_on_validation else train_loss):
+                # The new round ran before this was known. It is kept, and the cut holds from the next.
+                rate = max(rate * settings.plateau_factor, min(rate, settings.min_learning_rate))
+        self._last_rate = done.rate
         averaged = Network(done.network.widths, sums[4:] / train_rows)
-        self.next = done._replace(network=averaged, round_no=done.round_no + 1)
+        self.next = done._replace(network=averaged, round_no=done.round_no + 1, rate=rate)
 
     def _has_stalled(self, loss: float) -> bool:
         if loss < self._plateau_loss * (1 - self.settings.plateau_gain):
@@ -168,6 +173,7 @@ def train_networks(
     plans: Sequence[tuple[Sequence[int], Sequence[int]]],
     settings: TrainingSettings,
     key: str = "station_id",
+    must_validate: bool = False,
 ) -> list[Training]:
     """Train one network per plan: the ``part`` numbers to train on, and those to validate on."""
     example = examples.select(F.size("features").alias("inputs")).first()
@@ -176,7 +182,7 @@ def train_networks(
     widths = (example.inputs, *settings.hidden)
     start = Network.initial(widths, np.random.default_rng(settings.seed))
     trainings = [
-        Training(_Assignment(settings, *plan, start, round_no=1, rate=settings.learning_rate))
+        Training(_Assignment(settings, *plan, start, round_no=1, rate=settings.learning_rate), must_validate)
         for plan in plans
     ]
     with Shards(examples, part, key, settings.seed, settings.max_shard_values) as shards:
@@ -187,20 +193,20 @@ def train_networks(
     return trainings
 
 
-def train_classifier(train: DataFrame, settings: TrainingSettings = FIXED_LENGTH) -> Network:
-    """Train on all the given rows for ``settings.max_rounds`` rounds."""
-    (training,) = train_networks(train, F.lit(0), [([0], [])], settings)
-    return training.best
-
-
 def train_early_stopping(
-    prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED
+    prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED, must_validate: bool = True
 ) -> Training:
     """Train on the "train" split until the loss on "validation" stops falling.
 
-    Validation rows only steer the rate, the stop and the choice of network. Test rows are not read.
+    Unless the settings say otherwise, validation rows decide only when to stop and which network to
+    keep. Test rows are not read.
     """
     examples = prepared.filter("split IN ('train', 'validation')")
     is_validation = (F.col("split") == "validation").cast("int")
-    (training,) = train_networks(examples, is_validation, [([0], [1])], settings)
+    (training,) = train_networks(examples, is_validation, [([0], [1])], settings, must_validate=must_validate)
     return training
+
+
+def train_classifier(prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED) -> Network:
+    """Give the network that :func:`train_early_stopping` keeps, or without validation rows a converged one."""
+    return train_early_stopping(prepared, settings, must_validate=False).best

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from railshed.model.network import Network, sigmoid
 from railshed.model.shards import as_matrix, deal
-from railshed.model.training import FIXED_LENGTH, TrainingSettings, train_networks
-from railshed.operators.features import categories_of
+from railshed.model.training import UNTIL_STALLED, TrainingSettings, train_networks
+from railshed.operators.joins import broadcast_if_small
 from railshed.operators.metrics import predict, roc_auc
 from railshed.operators.splits import SEED, stratified_folds
 from railshed.schemas import INDICATORS, REAL
@@ -21,18 +21,25 @@ from railshed.session import materialize
 # Added to every feature's variance, so that a constant feature gets no weight.
 _RIDGE = 1e-6
 
+# In cross-validation, one row in so many tells the networks of the other folds when to stop.
+_WATCH_EVERY = 8
+
 
 def cross_validate(
-    prepared: DataFrame, folds: int = 5, settings: TrainingSettings = FIXED_LENGTH
+    prepared: DataFrame, folds: int = 5, settings: TrainingSettings = UNTIL_STALLED
 ) -> DataFrame:
     """Add ``fold``, and the ``probability`` and ``prediction`` of a network trained on the others.
 
     All folds' networks train side by side, so the data is passed over no more often than for one.
+    Each is stopped by a slice of its own training folds, never by the fold that it scores.
     """
     examples = stratified_folds(prepared, folds=folds, seed=settings.seed)
     numbers = range(1, folds + 1)
-    plans = [([other for other in numbers if other != fold], []) for fold in numbers]
-    networks = [training.best for training in train_networks(examples, "fold", plans, settings)]
+    watches = F.xxhash64(F.lit("watch"), F.lit(settings.seed), "station_id") % _WATCH_EVERY == 0
+    part = F.when(watches, -F.col("fold")).otherwise(F.col("fold"))
+    others = [[other for other in numbers if other != fold] for fold in numbers]
+    plans = [(parts, [-other for other in parts]) for parts in others]
+    networks = [training.best for training in train_networks(examples, part, plans, settings)]
 
     @F.arrow_udf(REAL)
     def held_out_probability(features: pa.Array, fold: pa.Array) -> pa.Array:
@@ -62,24 +69,30 @@ def leave_agency_out(prepared: DataFrame, columns: Sequence[str] = INDICATORS) -
     """Add the ``probability`` and ``prediction`` of a model fitted on all other agencies' rows.
 
     The model is a linear discriminant, which needs only sums of products. One aggregation thus
-    fits every agency's model. Both results are null where the other agencies lack a class.
+    fits every agency's model: its sums are those of all rows less its own. Both results are null
+    where the other agencies lack a class.
     """
     terms = ["1D", *columns]
-    agencies = categories_of(prepared)
     inputs = F.expr(f"array({', '.join(terms)})")
-    products = (
+    products = materialize(
         prepared.select("agency", "label", *columns, F.posexplode(inputs).alias("term", "value"))
         .groupBy("agency", "label", "term")
-        .agg(F.expr(f"array({', '.join(f'sum(value * {term})' for term in terms)})"))
+        .agg(F.expr(f"array({', '.join(f'sum(value * {term})' for term in terms)}) AS sums"))
     )
-    position = {agency: i for i, agency in enumerate(agencies)}
-    moments = np.zeros((len(agencies) + 2, 2, len(terms), len(terms)))
-    for agency, label, term, sums in products.collect():
-        moments[position[agency] + 1, int(label), term] = sums
-    others = moments.cumsum(axis=0)[:-2] + moments[::-1].cumsum(axis=0)[::-1][2:]
-
-    models = pa.table({"agency": agencies, "weights": [_discriminant(sums) for sums in others]})
-    weights = prepared.sparkSession.createDataFrame(models, "agency string, weights array<double>")
+    shape = (2, len(terms), len(terms))
+    overall = np.zeros(shape)
+    totals = products.groupBy("label", "term").agg(*[F.expr(f"sum(sums[{i}])") for i in range(len(terms))])
+    for label, term, *sums in totals.collect():
+        overall[int(label), term] = sums
+
+    def fit_without(agency: pa.Table) -> pa.Table:
+        own = np.zeros(shape)
+        own[agency["label"].to_numpy().astype(int), agency["term"].to_numpy()] = as_matrix(agency["sums"])
+        model = pa.array([_discriminant(overall - own)], pa.list_(pa.float64()))
+        return pa.table({"agency": agency["agency"][:1], "weights": model})
+
+    models = products.groupBy("agency").applyInArrow(fit_without, "agency string, weights array<double>")
+    weights = broadcast_if_small(models)
     logit = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(terms))
     return (
         prepared.join(weights, "agency", "left")

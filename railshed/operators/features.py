@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,9 +31,6 @@ from railshed.schemas import (
 from railshed.session import materialize, side_by_side
 from railshed.sources.folders import publish_json, read_json
 
-# Every group becomes a model input, so there is a limit to how many make sense.
-MAX_CATEGORIES = 4000
-
 
 def distinct_groups(rows: DataFrame, column: str = "agency") -> DataFrame:
     """List a column's distinct non-null values in code point order."""
@@ -40,16 +38,13 @@ def distinct_groups(rows: DataFrame, column: str = "agency") -> DataFrame:
 
 
 def categories_of(rows: DataFrame, column: str = "agency") -> list[str]:
-    """Fetch :func:`distinct_groups`; fail if there are too many to encode."""
-    values = distinct_groups(rows, column).take(MAX_CATEGORIES + 1)
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has over {MAX_CATEGORIES} values, too many to encode as flags")
-    return [value for (value,) in values]
+    """Fetch :func:`distinct_groups`. The list is as long as one encoded row is wide."""
+    return [value for (value,) in distinct_groups(rows, column).collect()]
 
 
 def category_flags(column: str, categories: Sequence[str]) -> Column:
     """Build an array with 1 for the row's own category and 0 for each other."""
-    known = F.lit(list(categories)).cast("array<string>")
+    known = F.from_json(F.lit(json.dumps(list(categories))), "array<string>")
     return F.transform(known, lambda category: category.eqNullSafe(F.col(column)).cast("double"))
 
 
@@ -144,7 +139,7 @@ class FeatureEncoder:
 
     @classmethod
     def fit_transform(
-        cls, stations: DataFrame, fit_on: Column | str | None = None
+        cls, stations: DataFrame, fit_on: Column | str | None = None, flags: bool = True
     ) -> tuple[FeatureEncoder, DataFrame]:
         """Learn from all rows, or from those that meet ``fit_on``, and encode all rows.
 
@@ -158,7 +153,7 @@ class FeatureEncoder:
             stations.sparkSession,
             partial(_rank_sizes, fractions, among),
             partial(column_medians, fitted, PERCENT_COLUMNS),
-            partial(categories_of, stations),
+            partial(categories_of, stations) if flags else list,
         )
         encoder = cls(agencies, size_counts, size_fills | fraction_fills)
         return encoder, encoder._complete(ranked)
@@ -187,20 +182,21 @@ class FeatureEncoder:
 
 
 def fit_features(
-    stations: DataFrame, seed: int = SEED, leak_free: bool = False
+    stations: DataFrame, seed: int = SEED, leak_free: bool = False, flags: bool = True
 ) -> tuple[FeatureEncoder, DataFrame]:
     """Label, split and encode the station table; return the encoder along with the rows.
 
     By default ranks and fill values draw on all rows. With ``leak_free`` they draw on the
-    training rows alone, so that held-out stations cannot influence them.
+    training rows alone, so that held-out stations cannot influence them. Without ``flags`` the list of
+    agencies is never fetched, and ``agency_flags`` is empty.
     """
     stations = cleared(stations)
 
     def split_and_encode() -> tuple[FeatureEncoder, DataFrame]:
         split = partial(fit_split, stations, seed=seed)
         if leak_free:
-            return FeatureEncoder.fit_transform(split()(stations), "split = 'train'")
-        encode = partial(FeatureEncoder.fit_transform, stations)
+            return FeatureEncoder.fit_transform(split()(stations), "split = 'train'", flags)
+        encode = partial(FeatureEncoder.fit_transform, stations, flags=flags)
         with_split, (encoder, encoded) = side_by_side(stations.sparkSession, split, encode)
         return encoder, with_split(encoded)
 
@@ -210,6 +206,8 @@ def fit_features(
     return encoder, with_label(encoded, medians)
 
 
-def prepare_features(stations: DataFrame, seed: int = SEED, leak_free: bool = False) -> DataFrame:
+def prepare_features(
+    stations: DataFrame, seed: int = SEED, leak_free: bool = False, flags: bool = True
+) -> DataFrame:
     """Add ``label``, ``split``, ``agency_flags`` and ``features``, as in :func:`fit_features`."""
-    return fit_features(stations, seed, leak_free)[1]
+    return fit_features(stations, seed, leak_free, flags)[1]

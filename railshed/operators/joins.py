@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railshed.functions.columns import Names, as_names
+from railshed.functions.columns import Names, as_names, quoted
 from railshed.session import materialize
 
 MAX_BROADCAST_ROWS = 50_000
@@ -16,20 +16,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
     table that was just grouped by the key does not. Joining on the key's hash as well makes it so.
+    Rows with a null key can match nothing, so they stay spread over the tasks.
     """
     keys = as_names(keys)
     key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    known = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    spread_hash = F.when(known, key_hash).otherwise(F.spark_partition_id()) if how == "left" else key_hash
+    left, right = rows.withColumn("_key_hash", spread_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Fix the rows of a per-group summary, and mark it for broadcast if there are few enough.
 
-    Joining it back then needs no shuffle of the large side. With more than ``max_rows`` groups it
-    goes to the shared folder instead and is joined by shuffling.
+    Joining it back then needs no shuffle of the large side. With more than ``max_rows`` groups it is
+    joined by shuffling. Either way it is computed once, into the shared folder.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    stored = materialize(summary)
+    return F.broadcast(stored) if stored.offset(max_rows).isEmpty() else stored

@@ -11,6 +11,7 @@ costly, or whose values could differ between reads, as floating-point sums can.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,12 +162,22 @@ def rank_table(
 def apply_ranks(
     rows: DataFrame, ranks: DataFrame, columns: Sequence[str], by: Names = "agency"
 ) -> DataFrame:
-    """Replace each column by its ``percentile`` in a :func:`rank_table` of these rows."""
-    by, ranked = as_names(by), rows
-    for name in columns:
-        value = f"CAST(value AS {dict(rows.dtypes)[name]}) AS {name}"
-        table = ranks.filter(F.col("column") == name).selectExpr(*by, value, "percentile AS _rank")
-        ranked = lookup(ranked, table, [*by, name]).drop(name).withColumnRenamed("_rank", name)
+    """Replace each column by its ``percentile`` in a :func:`rank_table` of these rows.
+
+    The rows are shuffled at most once: several columns are looked up as narrow cells and regrouped.
+    """
+    by = as_names(by)
+    if len(columns) == 1:
+        (name,) = columns
+        table = ranks.selectExpr(*by, f"CAST(value AS {dict(rows.dtypes)[name]}) AS {name}", "percentile")
+        ranked = lookup(rows, table, [*by, name]).withColumn(name, F.col("percentile"))
+    else:
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        cells = _cells(numbered, columns, ["_row", *by]).dropna().join(ranks, [*by, "column", "value"])
+        per_row = cells.groupBy("_row").agg(
+            *[F.expr(f"max(IF(column = '{name}', percentile, NULL)) AS {name}") for name in columns]
+        )
+        ranked = numbered.drop(*columns).join(per_row, "_row", "left")
     return ranked.selectExpr(*map(quoted, rows.columns))
 
 
@@ -186,5 +197,33 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Names = "agency")
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
 
 
+class Distribution:
+    """:func:`value_counts` prepared once, so that ranking a small batch against them costs little."""
+
+    def __init__(self, counts: DataFrame, by: Names = "agency") -> None:
+        self._by = as_names(by)
+        self._bucket_key = [*self._by, "column", "_bucket"]
+        self._counts = materialize(_with_bucket(counts, "value", cut_on=counts))
+        extents = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("n")
+        self._buckets = materialize(self._counts.groupBy(*self._bucket_key).agg(*extents))
+
+    def around(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Give fewer counts that rank ``rows`` alike: a bucket that holds none of their values is one row."""
+        cells = _cells(rows, columns, self._by).join(self._buckets, [*self._by, "column"])
+        hit = broadcast_if_small(cells.filter("value BETWEEN low AND high").select(self._bucket_key).distinct())
+        others = self._buckets.join(hit, self._bucket_key, "left_anti").withColumnRenamed("low", "value")
+        detailed = self._counts.join(hit, self._bucket_key, "left_semi")
+        return detailed.unionByName(others.drop("high")).drop("_bucket")
+
+
+def with_index(rows: DataFrame, order_by: str, name: str) -> DataFrame:
+    """Number all rows from 0 by a unique column, sorting only within ranges of it."""
+    ranged = materialize(rows.repartitionByRange(order_by).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(order_by)) - 1
+    return ranged.withColumn(name, F.lit(starts)[F.col("_range")].cast("long") + within).drop("_range")
+
+
 def _cells(rows: DataFrame, columns: Sequence[str], by: list[str]) -> DataFrame:
     return rows.unpivot(by, list(columns), "column", "value")

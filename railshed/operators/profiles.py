@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from railshed.functions.sketches import quantile_sketch, share_below
 from railshed.operators.columns import nans_to_null, null_sentinels
-from railshed.operators.features import categories_of
 from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.operators.labels import label_above_median
-from railshed.operators.ordering import cumulative_counts, group_medians
+from railshed.operators.ordering import cumulative_counts, group_medians, with_index
 from railshed.schemas import BOARDINGS, INDICATORS, NO_ESTIMATE
 from railshed.session import materialize
 
@@ -27,16 +26,15 @@ def _indicator_values(stations: DataFrame, *keep: str) -> DataFrame:
 def agency_summary(stations: DataFrame) -> DataFrame:
     """List the agencies with their place among the flags, size, median and class balance."""
     boardings = null_sentinels(stations.select("agency", BOARDINGS))
-    agencies = F.lit(categories_of(stations)).cast("array<string>")
     summary = label_above_median(boardings).groupBy("agency").agg(
         F.count("*").alias("station_rows"),
         F.count(BOARDINGS).alias("measured_rows"),
         F.max("agency_median").alias("median_boardings"),
         F.count_if("above_median").alias("busy_rows"),
     )
-    return summary.select(
+    return with_index(summary.dropna(subset="agency"), "agency", "agency_index").select(
         "agency",
-        (F.array_position(agencies, F.col("agency")) - 1).cast("int").alias("agency_index"),
+        F.col("agency_index").cast("int"),
         F.concat(F.lit("agency_"), "agency").alias("flag_column"),
         *summary.columns[1:],
     )

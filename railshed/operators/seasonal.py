@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.aggregates import sum_or_zero
 from railshed.operators.columns import tag_source
-from railshed.operators.joins import lookup
+from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.operators.stops import place_stations
 from railshed.schemas import BOARDINGS
 
@@ -45,6 +45,6 @@ def service_day_ridership(feed: DataFrame, stops: DataFrame, agency: str = AGENC
 
 def day_type_ridership(feed: DataFrame) -> DataFrame:
     """Give each station's average boardings separately for each type of day."""
-    totals = lookup(station_totals(feed, "day_type_id"), service_days(feed), "day_type_id")
+    totals = lookup(station_totals(feed, "day_type_id"), broadcast_if_small(service_days(feed)), "day_type_id")
     average = F.try_divide("total_ons", "service_days").alias(BOARDINGS)
     return totals.select("station", "day_type_id", "total_ons", "service_days", average)

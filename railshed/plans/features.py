@@ -26,7 +26,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare features from training rows' statistics alone, so held-out rows cannot leak in."""
-    prepared = features.prepare_features(station_indicators(spark, data_dir), leak_free=True)
+    prepared = features.prepare_features(station_indicators(spark, data_dir), leak_free=True, flags=False)
     return prepared.selectExpr(*_EXAMPLE_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railshed.model import baselines, training, validation
 from railshed.model.classifier import StationClassifier, score
-from railshed.operators.features import clamp_percentages, fit_features, prepare_features
+from railshed.operators.features import fit_features, prepare_features
 from railshed.operators.metrics import evaluation_report
 from railshed.operators.splits import with_station_id
 from railshed.plans.census import tract_profile
@@ -15,11 +15,11 @@ from railshed.plans.inputs import station_indicators
 from railshed.plans.stations import TABLE_FOLDER, build_station_table, station_neighbourhoods
 from railshed.schemas import INDICATORS
 from railshed.session import materialize, output_folder
-from railshed.sources.station_table import published_table
+from railshed.sources.station_table import is_published, read_station_table
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_features(clamp_percentages(station_indicators(spark, data_dir)))
+def _prepared(spark: SparkSession, data_dir: str, flags: bool = True) -> DataFrame:
+    return prepare_features(station_indicators(spark, data_dir), flags=flags)
 
 
 def _report(scored: DataFrame) -> DataFrame:
@@ -43,12 +43,11 @@ def feeds_to_model_report(
     With ``resume``, a station table that an earlier run finished is used instead of a new one.
     """
     folder = output_folder(spark, output_dir)
-    published = published_table(spark, f"{folder}/{TABLE_FOLDER}")
-    if resume and published.exists():
-        stations = published.read()
+    if resume and is_published(spark, f"{folder}/{TABLE_FOLDER}"):
+        stations = read_station_table(spark, f"{folder}/{TABLE_FOLDER}")
     else:
         stations = build_station_table(spark, data_dir, folder)
-    examples = materialize(clamp_percentages(with_station_id(stations)))
+    examples = materialize(with_station_id(stations))
     return _train_and_report(prepare_features(examples))
 
 
@@ -84,7 +83,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_agency_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each agency's stations with a model that has seen only the other agencies."""
-    scored = validation.leave_agency_out(_prepared(spark, data_dir))
+    scored = validation.leave_agency_out(_prepared(spark, data_dir, flags=False))
     return scored.select("station_id", "agency", "label", "probability", "prediction")
 
 
@@ -103,7 +102,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perceptron_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the classifier's report for an MLlib perceptron of the same size, for comparison."""
-    return _report(baselines.perceptron_scores(_prepared(spark, data_dir), max_iter=40))
+    return _report(baselines.perceptron_scores(_prepared(spark, data_dir)))
 
 
 def boardings_regression(spark: SparkSession, data_dir: str) -> DataFrame:

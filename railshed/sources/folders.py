@@ -23,6 +23,15 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, which is created if absent. No file is ever replaced."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON file."""
     file_system, location = _locate(spark, path)

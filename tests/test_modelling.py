@@ -1,13 +1,15 @@
 """The modelling jobs on the station tables, judged on rows that they did not train on."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from railshed.model import training
 from railshed.model.network import sigmoid
-from railshed.plans import census_sql, features_sql, modelling, stations_sql, steps_sql
+from railshed.plans import census_sql, features, features_sql, modelling, stations_sql, steps_sql
 from railshed.schemas import INDICATORS
 from tests.helpers import assert_rows, run_sql, table_rows, write_tables
 
@@ -85,6 +87,31 @@ def test_a_few_absurd_percentages_do_not_spoil_the_classifier(spark, medium_dir,
     assert auc(scores[scores.split == "test"]) >= 0.8
 
 
+@pytest.mark.parametrize("job", [modelling.train_and_evaluate, modelling.score_stations])
+def test_a_percentage_of_150_reaches_the_model_unclamped(spark, small_dir, tmp_path, job):
+    stations = [station | {"pct_married": 150.0} for station in table_rows(small_dir, "station_table")]
+    with mock.patch.object(training, "train_networks", side_effect=InterruptedError) as train:
+        with pytest.raises(InterruptedError):
+            job(spark, write_tables(tmp_path, station_table=stations))
+    examples = train.call_args.args[0].collect()
+    assert {row.features[INDICATORS.index("pct_married")] for row in examples} == {1.5}
+
+
+def test_jobs_run_on_five_thousand_agencies(spark, tmp_path):
+    stations = [
+        {"station_id": str(n), "agency": f"{n // 2:04d}", "avg_boardings_per_day": float(n % 2), "population": n % 2}
+        for n in range(10_000)
+    ]
+    folder = write_tables(tmp_path, station_table=stations)
+    with mock.patch("railshed.operators.features.categories_of", side_effect=AssertionError("fetched all agencies")):
+        summary = features.agency_summary(spark, folder).select("agency", "agency_index", "busy_rows")
+        assert_rows(summary, [(f"{n:04d}", n, 1) for n in range(5000)])
+        assert features.leak_free_features(spark, folder).count() == 10_000
+        assert modelling.leave_agency_out(spark, folder).filter("prediction = label").count() == 10_000
+    last = features.prepare_features(spark, folder).filter("station_id = '9999'").first()
+    assert last.agency_flags == [0] * 4999 + [1]
+
+
 def test_every_fold_is_scored_well(spark, data_dir):
     scores = checked_scores(modelling.cross_validate_classifier(spark, data_dir), data_dir)
     assert [auc(fold) >= 0.75 for _, fold in scores.groupby("fold")] == [True] * 5

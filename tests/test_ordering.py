@@ -63,6 +63,16 @@ def test_unseen_values_rank_between_their_neighbours(spark):
     assert_rows(ranked.drop("agency"), [(1, 0.125), (2, 0.625), (3, 0.875), (4, 1.0), (5, None)])
 
 
+def test_a_small_batch_is_ranked_alike_against_a_fraction_of_the_counts(spark, awkward):
+    counts = ordering.value_counts(as_frame(spark, awkward), ["value"])
+    batch = pd.concat([awkward[::1500], awkward[7::1500].assign(value=lambda rows: rows.value * 1.01)])
+    rows = as_frame(spark, batch)
+    few = ordering.Distribution(counts).around(rows, ["value"])
+    assert few.count() < counts.count() / 4
+    first, second = (ordering.percentile_rank(rows, ["value"], among=among) for among in (few, counts))
+    assert_rows(first, second.collect(), tolerance=0)
+
+
 def test_approximate_ranks_are_close_and_keep_the_order(spark, awkward):
     known = awkward.dropna()
     estimates = approx_percentile_rank(as_frame(spark, known), ["value"]).select("id", "value")

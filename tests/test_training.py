@@ -1,6 +1,7 @@
 """The network's arithmetic, and its distributed training on a planted signal."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,9 @@ from railshed.model.network import Network, cross_entropy
 from railshed.operators.metrics import log_loss, roc_auc
 from tests.helpers import assert_rows, frame
 
-QUICK = training.TrainingSettings(max_rounds=4, min_round_steps=100, max_shard_values=3000)
+QUICK = training.TrainingSettings(
+    max_rounds=4, batch_size=64, passes_per_round=13, learning_rate=0.001, max_shard_values=3000
+)
 
 
 def auc(scored, by="split"):
@@ -88,8 +91,10 @@ def test_shards_that_drop_out_of_the_cache_come_back_unchanged(spark, planted):
         assert (dealt.total(first_rows) == cached).all()
 
 
-def test_early_stopping_hands_back_the_best_network(planted):
-    settings = replace(QUICK, max_rounds=200, patience=4, plateau_patience=1, learning_rate=0.01)
+@pytest.mark.parametrize("steering", ["train_loss", "validation_loss"])
+def test_early_stopping_hands_back_the_best_network(planted, steering):
+    settings = replace(QUICK, max_rounds=200, patience=4, plateau_patience=0, learning_rate=0.01)
+    settings = replace(settings, plateau_on_validation=steering == "validation_loss", min_learning_rate=0.0005)
     result = training.train_early_stopping(planted, settings)
     losses = [record.validation_loss for record in result.history]
     assert [record.round_no for record in result.history] == list(range(1, len(losses) + 1))
@@ -101,13 +106,13 @@ def test_early_stopping_hands_back_the_best_network(planted):
     assert measured["train"] == pytest.approx(result.history[result.best_round - 1].train_loss)
     assert auc(scored)["test"] > 0.98
 
-    rate, lowest, stalled = 0.01, np.inf, 0
+    rates, lowest = [0.01, 0.01], np.inf
     for record in result.history:
-        assert record.learning_rate == pytest.approx(rate)
-        gained = record.validation_loss < lowest * (1 - 1e-4)
-        lowest, stalled = (record.validation_loss, 0) if gained else (lowest, stalled + 1)
-        rate, stalled = (rate / 10, 0) if stalled > 1 else (rate, stalled)
-    assert rate < 0.01
+        gained = getattr(record, steering) < lowest * (1 - 1e-4)
+        lowest = getattr(record, steering) if gained else lowest
+        rates.append(rates[-1] if gained else max(rates[-1] / 10, 0.0005))
+    assert [record.learning_rate for record in result.history] == pytest.approx(rates[:-2])
+    assert result.history[-1].learning_rate < 0.01
 
 
 def test_neither_test_rows_nor_partitioning_change_the_network(planted):
@@ -116,12 +121,27 @@ def test_neither_test_rows_nor_partitioning_change_the_network(planted):
     assert (first.state == second.state).all()
 
 
-def test_validation_labels_do_not_change_the_weights(planted):
+def test_validation_labels_do_not_change_the_weights_even_past_a_rate_cut(planted):
+    settings = replace(training.UNTIL_STALLED, patience=90, max_rounds=90)
     altered = flip_labels(planted, F.col("split") == "validation")
-    first, second = (training.train_early_stopping(rows, QUICK).history for rows in (planted, altered))
+    first, second = (training.train_early_stopping(rows, settings).history for rows in (planted, altered))
+    assert first[-1].learning_rate < settings.learning_rate
     assert [record.train_loss for record in first] == [record.train_loss for record in second]
 
 
+def test_without_validation_rows_training_ends_by_converging(planted):
+    (result,) = training.train_networks(planted, F.lit(0), [([0], [])], replace(QUICK, max_rounds=200, patience=2))
+    assert len(result.history) == result.best_round + 2 < 200
+    assert min(record.train_loss for record in result.history) > result.best_loss - QUICK.converged_gain
+
+
+def test_the_number_of_shards_ignores_the_number_of_cores(spark):
+    rows = spark.range(10_000).selectExpr("id", "array(1D) AS features")
+    for cores in (1, 1000):
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            assert shards.deal(rows, "id", seed=0).rdd.getNumPartitions() == 4
+
+
 @pytest.mark.parametrize("only", ["train", "validation", "test"])
 def test_training_fails_without_train_or_validation_rows(planted, only):
     with pytest.raises(ValueError, match="no rows"):
