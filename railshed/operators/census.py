@@ -70,6 +70,11 @@ def with_geoid(acs: DataFrame) -> DataFrame:
     return acs if "geoid" in acs.columns else acs.withColumn("geoid", F.concat(*TRACT_CODES))
 
 
+def state_of(geoid: str) -> Column:
+    """Give the state code that a tract's ``geoid`` begins with, or "none" where there is no tract."""
+    return F.coalesce(F.substring(geoid, 1, TRACT_CODES["state"]), F.lit("none"))
+
+
 def _indicator(name: str) -> Column:
     if name in PLAIN_INDICATORS:
         return F.col(PLAIN_INDICATORS[name])
@@ -126,6 +131,22 @@ def attach_census(points: DataFrame, tracts: DataFrame | TractGrid, acs: DataFra
     return flatten_census(attach_records(points, tracts, census_records(acs)))
 
 
+def revise_census(stations: DataFrame, replies: DataFrame) -> DataFrame:
+    """Replace the census columns of stations by those of the latest reply for their ``geoid``.
+
+    Stations remember that reply's ``file_id`` and ``row_no``, so an older one never undoes a newer one.
+    """
+    source = ["file_id", "row_no"]
+    stations = stations.unionByName(replies.select(source).limit(0), allowMissingColumns=True)
+    latest = replies.groupBy("geoid").agg(F.max(F.struct(*source)).alias("source")).select("geoid", "source.*")
+    revised = [*STATION_CENSUS_COLUMNS, *source]
+    profiles = tract_profile(replies.join(latest, ["geoid", *source], "left_semi")).join(latest, "geoid")
+    joined = lookup(stations, profiles.select("geoid", F.struct(*revised).alias("reply")), "geoid")
+    is_newer = F.expr("reply IS NOT NULL AND (reply.file_id, reply.row_no) >= (file_id, row_no)")
+    values = {name: F.when(is_newer, F.col("reply")[name]).otherwise(F.col(name)) for name in revised}
+    return joined.withColumns(values).select(stations.columns)
+
+
 def acs_value_audit(acs: DataFrame) -> DataFrame:
     """Count, per state and variable, the tracts whose value is missing, coded, zero and so on."""
     cells = acs.distinct().unpivot("state", ACS_VARIABLES, "variable", "text")

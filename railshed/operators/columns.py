@@ -78,6 +78,11 @@ def nans_to_null(df: DataFrame) -> DataFrame:
     return df.replace(math.nan, None, floating) if floating else df
 
 
+def empty_to_null(df: DataFrame, column: str) -> DataFrame:
+    """Turn empty text into null in one column, as publishing it in CSV does."""
+    return df.withColumn(column, F.nullif(F.col(column), F.lit("")))
+
+
 def null_sentinels(df: DataFrame, codes: Sequence[int] = (NO_ESTIMATE,)) -> DataFrame:
     """Turn NaN and the "no value" ``codes`` into null in every numeric column."""
     return nans_to_null(df).replace(list(codes), None)

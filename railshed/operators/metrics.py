@@ -107,6 +107,47 @@ def roc_auc(scored: DataFrame, by: Names = "split") -> DataFrame:
     )
 
 
+def confidence_intervals(
+    scored: DataFrame, by: str = "split", within: str = "agency", z: float = 1.96
+) -> DataFrame:
+    """Put intervals on accuracy and AUC per group and subgroup, and per group with ``within`` null.
+
+    That of accuracy is Wilson's. That of AUC is DeLong's, from the spread of each row's share of wins
+    over the other class; it is null if a class has under two rows. The default ``z`` gives 95%.
+    """
+    scopes = F.explode(F.array_compact(F.array(F.lit("all"), F.concat(F.lit("="), within))))
+    rows = _classes(scored.withColumn("scope", scopes), [by, "scope"])
+    shares = cumulative_counts(rows, [by, "scope"], "probability", ["pos", "neg"]).selectExpr(
+        "*",
+        "try_divide(neg_below + neg / 2, neg_total) AS pos_share",
+        "try_divide(pos_total - pos_below - pos / 2, pos_total) AS neg_share",
+    )
+
+    def squared_error(side: str) -> str:
+        mean, mean_square = (f"try_divide(sum({side} * pow({side}_share, {p})), sum({side}))" for p in (1, 2))
+        return f"IF(sum({side}) > 1, greatest({mean_square} - pow({mean}, 2), 0) / (sum({side}) - 1), NULL)"
+
+    groups = shares.groupBy(by, "scope").agg(
+        F.expr("sum(pos + neg) AS n"),
+        F.expr(f"sum(IF(probability > {THRESHOLD}, pos, neg)) / sum(pos + neg) AS accuracy"),
+        F.expr("try_divide(sum(pos * pos_share), sum(pos)) AS auc"),
+        F.expr(f"{z}D * sqrt({squared_error('pos')} + {squared_error('neg')}) AS margin"),
+    )
+    centre = f"(n * accuracy + {z * z / 2}D) / (n + {z * z}D)"
+    half_width = f"{z}D * sqrt(n * accuracy * (1 - accuracy) + {z * z / 4}D) / (n + {z * z}D)"
+    return groups.selectExpr(
+        by,
+        f"IF(scope = 'all', NULL, substring(scope, 2)) AS {within}",
+        "n",
+        "accuracy",
+        f"IF(accuracy = 0, 0, {centre} - {half_width}) AS accuracy_low",
+        f"IF(accuracy = 1, 1, {centre} + {half_width}) AS accuracy_high",
+        "auc",
+        "IF(auc - margin < 0, 0, auc - margin) AS auc_low",
+        "IF(auc + margin > 1, 1, auc + margin) AS auc_high",
+    )
+
+
 def threshold_curve(scored: DataFrame, by: Names = "split") -> DataFrame:
     """Give the ROC and precision curves: a row for each distinct probability as the cut-off."""
     counts = cumulative_counts(_classes(scored, by), by, "probability", ["pos", "neg"])

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railshed.operators.joins import broadcast_if_small
 from railshed.session import materialize
 
 CELL_DEGREES = 1 / 32
@@ -89,6 +90,14 @@ class TractGrid:
         """Compute the grid once, for use by many batches."""
         return replace(self, cells=materialize(self.cells), runs=materialize(self.runs))
 
+    def around(self, points: DataFrame) -> TractGrid:
+        """Narrow the grid to what can contain the points ``x``, ``y``, so that few points shuffle little."""
+        cell = ["grid_row", "grid_column"]
+        occupied = _in_cells(points, ("x", "x"), ("y", "y"), self.cell_degrees).select(cell).distinct()
+        cells = self.cells.join(broadcast_if_small(occupied), cell, "left_semi")
+        used = broadcast_if_small(cells.select("geoid", "run").distinct())
+        return replace(self, cells=cells, runs=self.runs.join(used, ["geoid", "run"], "left_semi"))
+
     def search(self, points: DataFrame, reach_x: str = "0", reach_y: str = "0") -> DataFrame:
         """Pair points ``x``, ``y`` with the edges, level with them, of the tracts within their reach.
 

@@ -45,7 +45,10 @@ def attach_by_position(points: DataFrame, results: DataFrame) -> DataFrame:
 
 def search_radius(grid: TractGrid, positions: DataFrame, metres: float) -> DataFrame:
     """Find the tract edges around positions, adding ``metres_east`` per degree of longitude."""
-    scaled = positions.withColumn("metres_east", F.cos(F.radians("y")) * METRES_PER_DEGREE)
+    # Near a pole a few metres span every longitude, so positions beyond all tracts are not searched.
+    highest = grid.cells.agg(F.max(F.greatest(F.abs("min_y"), F.abs("max_y")))).scalar()
+    in_reach = positions.filter(F.abs("y") <= highest + metres / METRES_PER_DEGREE)
+    scaled = in_reach.withColumn("metres_east", F.cos(F.radians("y")) * METRES_PER_DEGREE)
     return grid.search(scaled, f"{metres}D / metres_east", f"{metres / METRES_PER_DEGREE}D")
 
 

@@ -10,6 +10,7 @@ from railshed.operators.columns import tag_source, union_feeds
 from railshed.operators.downloads import resume_points
 from railshed.operators.wide_months import ID_ATTRIBUTE, MONTH_ATTRIBUTES, NAME_ATTRIBUTE
 from railshed.plans.inputs import delivered
+from railshed.schemas import require_columns
 from railshed.session import output_folder
 from railshed.sources.acs_replies import parse_acs_replies
 from railshed.sources.csv_files import parse_station_files, parse_stop_lists
@@ -97,6 +98,10 @@ def scan_feature_pages(
 
 
 def download_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each paged download is complete, and give the offset at which to go on if not."""
+    """Check that each paged download is complete, and give the offset at which to go on if not.
+
+    This needs the size that each layer announced, which a plain folder of pages does not hold.
+    """
     pages = read_table(spark, data_dir, "feature_pages")
+    require_columns(pages.columns, ["total_count"], "A folder of saved pages")
     return resume_points(pages.withColumn("feature_count", F.array_size(page_features())))

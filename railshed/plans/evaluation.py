@@ -28,6 +28,11 @@ def accuracy_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy_by_group(read_table(spark, data_dir, "scored"))
 
 
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put 95% intervals on accuracy and AUC, to tell real differences between agencies from noise."""
+    return metrics.confidence_intervals(read_table(spark, data_dir, "scored"))
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each split's full ROC and precision curves, for choosing a cut-off."""
     return metrics.threshold_curve(read_table(spark, data_dir, "scored"))

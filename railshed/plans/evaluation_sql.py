@@ -65,3 +65,26 @@ CALIBRATION_BINS = f"""
            avg(abs(probability - label)) AS mean_abs_error, avg(pow(probability - label, 2)) AS brier
     FROM ({VALID_SCORES}) GROUP BY ALL
 """
+
+CONFIDENCE_INTERVALS = f"""
+    WITH scoped AS (SELECT split, unnest([agency, NULL]) AS agency, label, probability FROM ({VALID_SCORES})),
+    shares AS (
+        SELECT *, (rank() OVER everyone + count(*) OVER everyone - rank() OVER class - count(*) OVER class) / 2
+                  / nullif(count(*) OVER (PARTITION BY split, agency)
+                           - count(*) OVER (PARTITION BY split, agency, label), 0) AS beaten
+        FROM scoped
+        WINDOW everyone AS (PARTITION BY split, agency ORDER BY probability),
+               class AS (PARTITION BY split, agency, label ORDER BY probability)),
+    groups AS (
+        SELECT split, agency, count(*) AS n, avg(CAST((probability > 0.5) = (label = 1) AS INT)) AS p,
+               avg(beaten) FILTER (label = 1) AS auc, 1.96::DOUBLE AS z,
+               sqrt(var_samp(beaten) FILTER (label = 1) / sum(label)
+                    + var_samp(beaten) FILTER (label = 0) / sum(1 - label)) AS error
+        FROM shares GROUP BY split, agency)
+    SELECT split, agency, n, p AS accuracy,
+           (p + z * z / 2 / n - z * sqrt(p * (1 - p) / n + z * z / 4 / n / n)) / (1 + z * z / n) AS accuracy_low,
+           (p + z * z / 2 / n + z * sqrt(p * (1 - p) / n + z * z / 4 / n / n)) / (1 + z * z / n) AS accuracy_high,
+           auc, if(auc < z * error, 0, auc - z * error) AS auc_low,
+           if(auc + z * error > 1, 1, auc + z * error) AS auc_high
+    FROM groups
+"""

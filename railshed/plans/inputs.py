@@ -8,25 +8,35 @@ from pyspark.sql import functions as F
 from railshed.operators.splits import with_station_id
 from railshed.operators.stops import conform_stops
 from railshed.operators.wide_months import MONTH_ATTRIBUTES, NAME_ATTRIBUTE
-from railshed.schemas import REQUIRED_COLUMNS
+from railshed.schemas import REQUIRED_COLUMNS, MissingColumnsError
 from railshed.session import materialize, spread
+from railshed.sources.csv_files import scan_stops
 from railshed.sources.deliveries import Scan, folder_files, inbox_files
 from railshed.sources.feature_pages import parse_feature_pages
 from railshed.sources.tables import read_table, table_format
 
 
 def stop_list(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
-    """Read the stops of one feed, or of all; fail if names or coordinates are not columns."""
+    """Read the stops of one feed, or of all; fail if names or coordinates are not columns.
+
+    Without a ``stops`` table, a feed's stops are the plain list ``stops/<feed>.csv``, in its own order.
+    """
+    if feed is not None and table_format(spark, data_dir, "stops") is None:
+        stops, rejected = scan_stops(spark, f"{data_dir}/stops/{feed}.csv")
+        if unusable := rejected.first():
+            raise MissingColumnsError(f"{unusable.file_id}: {unusable.reason}")
+        return stops
     stops = conform_stops(read_table(spark, data_dir, "stops"))
     return stops if feed is None else stops.filter(F.col("feed") == feed)
 
 
 def identified_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the station table. If its rows do not all have an id, they are given new ones."""
+    """Read the station table. Rows without an id are given one; all other ids stay."""
     stations = read_table(spark, data_dir, "station_table")
-    if not stations.filter("station_id IS NULL").isEmpty():
-        return materialize(with_station_id(stations.drop("station_id")))
-    return stations
+    unnamed = stations.filter("station_id IS NULL").drop("station_id")
+    if unnamed.isEmpty():
+        return stations
+    return stations.filter("station_id IS NOT NULL").unionByName(materialize(with_station_id(unnamed)))
 
 
 def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

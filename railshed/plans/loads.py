@@ -5,41 +5,42 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railshed.operators import daily, hourly
-from railshed.operators.census import with_geoid
-from railshed.operators.columns import filter_time_range, nans_to_null
+from railshed.operators.census import revise_census, state_of, with_geoid
+from railshed.operators.columns import empty_to_null, filter_time_range, nans_to_null
 from railshed.operators.upserts import as_delivered, as_stored, latest_delivery
 from railshed.plans.deliveries import scan_acs_replies, scan_station_csv
+from railshed.plans.stations import STATION_TABLE_COLUMNS, station_neighbourhoods
 from railshed.schemas import ACS_VARIABLES, LOCAL_TIME, STATION_TABLE
-from railshed.session import materialize, output_folder, side_by_side
-from railshed.sources.stored import StoredTable
+from railshed.session import output_folder, side_by_side
+from railshed.sources.stored import StoredTable, key_bucket
 from railshed.sources.tables import read_table
 
 
-def _loads_by_publication(
-    feed: DataFrame, period: str, after: str = ""
-) -> Iterator[tuple[str, DataFrame]]:
-    """Cut what was published ``after`` a time into calendar weeks or years, oldest first.
+def _loads_by_publication(feed: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
+    """Cut a feed into the calendar weeks or years of its publication, oldest first.
 
-    Each load comes with its last publication time, as text. If there is nothing new, one empty
-    load is given, so that a table is created all the same.
+    Each load comes with an id, ``<first day>@<row count and checksum>``, that changes whenever its rows
+    do. An empty feed gives one empty load, so that a table is created all the same.
     """
     published = F.col("published_at")
+    version = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("*"))))
+    periods = feed.groupBy(_first_day(period)).agg(
+        version, F.min(published).cast("string"), F.max(published).cast("string")
+    )
+    found = sorted(periods.collect())
+    if not found:
+        yield "empty", feed.limit(0)
+    for first_day, version, *times in found:
+        yield f"{first_day}@{version}", feed.filter(published.between(*[F.lit(t).cast(LOCAL_TIME) for t in times]))
 
-    def since(time: str) -> DataFrame:
-        return feed.filter(published > F.lit(time).cast(LOCAL_TIME)) if time else feed
 
-    periods = since(after).groupBy(F.trunc(published.cast("date"), period))
-    ends = sorted(end for _, end in periods.agg(F.max(published).cast("string")).collect())
-    if not ends:
-        yield after, feed.limit(0)
-    for start, end in pairwise([after, *ends]):
-        yield end, since(start).filter(published <= F.lit(end).cast(LOCAL_TIME))
+def _first_day(period: str) -> Column:
+    return F.trunc(F.col("published_at").cast("date"), period).cast("string")
 
 
 def land_hourly_feed(
@@ -47,7 +48,7 @@ def land_hourly_feed(
 ) -> DataFrame:
     """Store the hourly feed typed and by day, quarantine bad rows, and account for every row."""
     folder = output_folder(spark, output_dir)
-    feed = read_table(spark, data_dir, "feed_hourly")
+    feed = read_table(spark, data_dir, "feed_hourly", also_requires=["record_id", "published_at"])
     accepted = StoredTable(spark, f"{folder}/hourly", partition_by="service_date")
     quarantine = StoredTable(spark, f"{folder}/rejected/feed_hourly")
     side_by_side(
@@ -63,14 +64,19 @@ def merge_daily_totals(
 ) -> DataFrame:
     """Add each week's load of hourly rows, late ones included, to the stored daily totals.
 
-    The table records up to which publication time it is loaded. A later run goes on from there,
-    also in the middle of a week.
+    The table records which loads it holds, and a later run skips those. If a load has changed since, as
+    in the middle of its week, the days that it touches are worked out afresh from the feed.
     """
     totals = StoredTable(spark, f"{output_folder(spark, output_dir)}/daily_totals", "service_date")
-    feed = read_table(spark, data_dir, "feed_hourly")
-    loaded_until = max(totals.applied_loads(), default="")
-    for load_id, load in _loads_by_publication(feed, "week", loaded_until):
-        totals.merge(hourly.load_totals(load), hourly.add_totals, load_id)
+    feed = read_table(spark, data_dir, "feed_hourly", also_requires=["published_at"])
+    for load_id, load in _loads_by_publication(feed, "week"):
+        weeks = [applied.partition("@")[0] for applied in totals.applied_loads()]
+        if load_id.partition("@")[0] not in weeks:
+            totals.merge(hourly.load_totals(load), hourly.add_totals, load_id)
+        elif load_id not in totals.applied_loads():
+            days = [day for (day,) in hourly.accepted_rows(load).select("service_date").distinct().collect()]
+            afresh = hourly.load_totals(feed.filter(_first_day("week").isin(weeks)))
+            totals.write(afresh.filter(F.col("service_date").isin(days)), load_id, replacing=days)
     return totals.read()
 
 
@@ -94,28 +100,34 @@ def upsert_daily_rides(
 ) -> DataFrame:
     """Keep one current figure per station and day, in one load per year of publication."""
     folder = output_folder(spark, output_dir)
-    feed = read_table(spark, data_dir, "feed_daily")
-    StoredTable(spark, f"{folder}/rejected/feed_daily").write(feed.filter(f"NOT ({daily.HAS_KEY})"))
+    feed = read_table(spark, data_dir, "feed_daily", also_requires=["published_at"])
+    rides = StoredTable(spark, f"{folder}/daily_rides", partition_by="month")
+    new_loads = [load for load in _loads_by_publication(feed, "year") if load[0] not in rides.applied_loads()]
+    if new_loads:
+        StoredTable(spark, f"{folder}/rejected/feed_daily").write(feed.filter(f"NOT ({daily.HAS_KEY})"))
 
     def with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("month", F.trunc("service_date", "month"))
 
-    rides = StoredTable(spark, f"{folder}/daily_rides", partition_by="month")
-    for _, load in _loads_by_publication(feed, "year"):
+    for load_id, load in new_loads:
         keyed = with_month(daily.keyed_rides(load))
-        rides.merge(keyed, lambda rows: with_month(daily.current_rides(rows)))
+        rides.merge(keyed, lambda rows: with_month(daily.current_rides(rows)), load_id)
     return rides.read().drop("month")
 
 
-def _upsert(
-    table: StoredTable, base: DataFrame, delivered: DataFrame, key: str, position: str
-) -> None:
-    """Start a new table from ``base``; then let deliveries compete with the rows they name."""
+def _upsert(path: str, base: DataFrame, delivered: DataFrame, key: str, position: str, part: Column) -> DataFrame:
+    """Start a new table from ``base``; then let deliveries compete with the rows of the ``part`` they name."""
+    table = StoredTable(base.sparkSession, path, partition_by="part")
     if not table.exists():
-        table.write(as_stored(base, delivered))
-    delivered = materialize(as_delivered(delivered))
-    named = table.read().join(delivered.select(key).distinct(), key, "left_semi")
-    table.upsert(latest_delivery(named.unionByName(delivered), key, position), [key])
+        table.write(as_stored(base, delivered).withColumn("part", part))
+
+    def replace_named(stored: DataFrame, new: DataFrame) -> DataFrame:
+        keys = new.select(key).distinct()
+        winners = latest_delivery(stored.join(keys, key, "left_semi").unionByName(new), key, position)
+        return winners.unionByName(stored.join(keys, key, "left_anti"))
+
+    table.update(as_delivered(delivered).withColumn("part", part), replace_named)
+    return table.read()
 
 
 def upsert_acs_estimates(
@@ -123,10 +135,10 @@ def upsert_acs_estimates(
 ) -> DataFrame:
     """Merge the delivered census replies into the stored tract estimates."""
     folder = output_folder(spark, output_dir)
-    estimates = StoredTable(spark, f"{folder}/acs_estimates")
     base = with_geoid(read_table(spark, data_dir, "acs").distinct())
-    _upsert(estimates, base, scan_acs_replies(spark, data_dir, folder), "geoid", "row_no")
-    return estimates.read().selectExpr("geoid", "action", "file_id", *ACS_VARIABLES)
+    replies = scan_acs_replies(spark, data_dir, folder)
+    estimates = _upsert(f"{folder}/acs_estimates", base, replies, "geoid", "row_no", state_of("geoid"))
+    return estimates.selectExpr("geoid", "action", "file_id", *ACS_VARIABLES)
 
 
 def upsert_station_table(
@@ -134,7 +146,24 @@ def upsert_station_table(
 ) -> DataFrame:
     """Merge the delivered station files into the stored station table."""
     folder = output_folder(spark, output_dir)
-    stations = StoredTable(spark, f"{folder}/stations")
     base = nans_to_null(read_table(spark, data_dir, "station_table"))
-    _upsert(stations, base, scan_station_csv(spark, data_dir, folder), "station_id", "record_no")
-    return stations.read().selectExpr(*STATION_TABLE.names, "action", "file_id")
+    files = scan_station_csv(spark, data_dir, folder)
+    stations = _upsert(f"{folder}/stations", base, files, "station_id", "record_no", key_bucket("station_id"))
+    return stations.selectExpr(*STATION_TABLE.names, "action", "file_id")
+
+
+def refresh_station_census(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry delivered census replies through to the stored station table, without rebuilding it.
+
+    Only the first run reads feeds, stops and boundaries, to store the stations with their tracts. Later
+    runs need the replies alone, and rewrite only the states that those name.
+    """
+    folder = output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/station_census", partition_by="state")
+    if not table.exists():
+        built = station_neighbourhoods(spark, data_dir).select(*STATION_TABLE_COLUMNS, "geoid")
+        table.write(empty_to_null(built, "station").withColumn("state", state_of("geoid")))
+    table.update(scan_acs_replies(spark, data_dir, folder).withColumn("state", state_of("geoid")), revise_census)
+    return table.read().select(*STATION_TABLE_COLUMNS, "geoid", "file_id")

@@ -1,8 +1,10 @@
 """What the stored tables hold after all loads, stated in DuckDB SQL."""
 
+from railshed.plans.census_sql import TRACT_PROFILE
 from railshed.plans.deliveries_sql import ACS_REPLY_ROWS
 from railshed.plans.inputs_sql import HOURLY_ROWS, USABLE_HOURLY_ROWS
 from railshed.plans.ridership_sql import EARLIEST_POSITION
+from railshed.plans.stations_sql import LOCATED_STATIONS
 
 LANDING_LEDGER = f"""
     SELECT CASE WHEN transit_time IS NULL THEN 'bad_time'
@@ -40,3 +42,13 @@ MERGED_ACS_ESTIMATES = f"""
     UNION ALL BY NAME
     SELECT 'kept' AS action, * FROM stored ANTI JOIN winners USING (geoid)
 """
+
+REFRESHED_STATION_CENSUS = f"""
+    WITH merged AS MATERIALIZED ({MERGED_ACS_ESTIMATES})
+    SELECT s.* EXCLUDE (geoid) REPLACE (nullif(station, '') AS station),
+           p.* EXCLUDE (geoid, percent_below_poverty), s.geoid, file_id
+    FROM ({LOCATED_STATIONS}) s
+    LEFT JOIN (WITH acs AS (SELECT geoid AS state, '' AS county, '' AS tract, * EXCLUDE (geoid) FROM merged)
+               {TRACT_PROFILE}) p ON p.geoid = s.geoid
+    LEFT JOIN merged ON merged.geoid = s.geoid
+"""

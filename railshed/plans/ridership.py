@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railshed.operators import daily, hourly, monthly, ready, seasonal, wide_months
-from railshed.operators.columns import union_feeds
+from railshed.operators.columns import tag_source, union_feeds
 from railshed.operators.labels import label_above_median, median_table
 from railshed.operators.limits import top_stations
 from railshed.operators.ordering import percentile_rank
+from railshed.plans.deliveries import scan_json_records
 from railshed.plans.inputs import stop_list, wide_month_features
 from railshed.schemas import BOARDINGS
 from railshed.session import materialize, side_by_side
@@ -24,6 +25,11 @@ log = logging.getLogger(__name__)
 STATION_COLUMNS = ["station", BOARDINGS, "latitude", "longitude", "agency", "dataset"]
 
 
+def _report_unreadable_times(feed: DataFrame) -> None:
+    if unreadable := hourly.count_unreadable_times(feed):
+        log.warning("%d hourly rows have an unreadable time and are left out", unreadable)
+
+
 def service_day_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce a season's boardings to each station's average per service day, with coordinates."""
     feed = read_table(spark, data_dir, "feed_service_day")
@@ -41,8 +47,7 @@ def hourly_ridership(
 ) -> DataFrame:
     """Average one week of hourly entries per station complex and day, logging unreadable times."""
     feed = read_table(spark, data_dir, "feed_hourly")
-    if unreadable := hourly.count_unreadable_times(feed):
-        log.warning("%d hourly rows have an unreadable time and are left out", unreadable)
+    _report_unreadable_times(feed)
     return hourly.hourly_ridership(feed, *period)
 
 
@@ -56,10 +61,8 @@ def daily_ridership(
 
 def wide_month_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the twelve monthly attributes of each saved map feature, logging unreadable pages."""
-    features, rejected = wide_month_features(read_table(spark, data_dir, "feature_pages"))
-    if unreadable := rejected.count():
-        log.warning("%d saved map pages are unreadable and are left out", unreadable)
-    return wide_months.wide_month_ridership(features)
+    features = wide_month_features(read_table(spark, data_dir, "feature_pages"))
+    return wide_months.wide_month_ridership(features.reported("saved map pages"))
 
 
 def precomputed_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +70,37 @@ def precomputed_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return ready.precomputed_ridership(read_table(spark, data_dir, "feed_ready"))
 
 
+def saved_replies_to_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the station averages of the three agencies whose feeds are placed by a stop list.
+
+    Their deliveries can be used as they arrive: map pages in ``feed_service_day.json/`` and
+    ``feed_monthly.json/``, exports in ``feed_daily.json/``, and lists in ``stops/<feed>.csv``.
+    """
+    jobs = (service_day_ridership, monthly_ridership, daily_ridership)
+    feeds = side_by_side(spark, *[partial(job, spark, data_dir) for job in jobs])
+    return union_feeds(feeds).select("station", BOARDINGS, "latitude", "longitude", "agency", "mode")
+
+
+def hourly_exports_to_ridership(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Average the delivered hourly exports per station complex, over all the days that they hold."""
+    records = scan_json_records(spark, data_dir, output_dir)
+    _report_unreadable_times(records)
+    stations = hourly.mean_of_daily_totals(hourly.daily_totals(records))
+    return tag_source(stations, hourly.AGENCY).select(*stations.columns[:-1], "agency", "day_count")
+
+
+def _sample_week_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly.hourly_ridership(read_table(spark, data_dir, "feed_hourly"))
+
+
 _FEED_JOBS = {
     "feed_ready": precomputed_ridership,
     "feature_pages": wide_month_ridership,
     "feed_service_day": service_day_ridership,
     "feed_monthly": monthly_ridership,
-    "feed_hourly": hourly_ridership,
+    "feed_hourly": _sample_week_ridership,
     "feed_daily": daily_ridership,
 }
 
@@ -96,7 +124,7 @@ def combined_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busy_station_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which complexes of the hourly feed are busier than the median, and where each ranks."""
-    stations = materialize(hourly.hourly_ridership(read_table(spark, data_dir, "feed_hourly")))
+    stations = materialize(_sample_week_ridership(spark, data_dir))
     rank = "percentile_rank"
     ranked, medians = side_by_side(
         spark,

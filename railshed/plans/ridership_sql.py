@@ -1,6 +1,7 @@
 """The results of the ridership jobs, stated in DuckDB SQL."""
 
 from railshed.operators.wide_months import NAME_ATTRIBUTE
+from railshed.plans.deliveries_sql import HOURLY_EXPORT_RECORDS
 from railshed.plans.inputs_sql import (
     PAGE_FEATURES,
     STOP_LIST,
@@ -63,6 +64,15 @@ HOURLY_RIDERSHIP = f"""
     GROUP BY station_complex_id, station_complex
 """
 
+HOURLY_EXPORT_RIDERSHIP = f"""
+    WITH feed_hourly AS (
+        SELECT *, NULL AS record_id, NULL AS fare_class, NULL AS published_at FROM ({HOURLY_EXPORT_RECORDS}))
+    SELECT station_complex_id, station_complex AS station,
+           coalesce(sum(ridership), 0) / count(DISTINCT service_date) AS avg_boardings_per_day,
+           {EARLIEST_POSITION}, 'NYC Subway' AS agency, count(DISTINCT service_date) AS day_count
+    FROM ({USABLE_HOURLY_ROWS}) GROUP BY station_complex_id, station_complex
+"""
+
 DAILY_RIDERSHIP = f"""
     SELECT station, avg(rides) AS avg_boardings_per_day, latitude, longitude,
            'Chicago CTA' AS agency

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railshed.operators import census, neighbourhoods
+from railshed.operators import access, census, neighbourhoods
+from railshed.operators.columns import empty_to_null
 from railshed.operators.tract_grid import TractGrid
 from railshed.plans.ridership import STATION_COLUMNS, combined_ridership
 from railshed.session import output_folder, side_by_side
@@ -12,6 +13,7 @@ from railshed.sources import station_table
 from railshed.sources.tables import read_table
 
 TABLE_FOLDER = "station_table"
+STATION_TABLE_COLUMNS = [*STATION_COLUMNS, *census.STATION_CENSUS_COLUMNS]
 
 
 def _with_census_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def build_station_table(
 ) -> DataFrame:
     """Build the station table from the raw feeds, publish it as CSV and return what was written."""
     stations = station_neighbourhoods(spark, data_dir)
-    return _publish(stations.select(*STATION_COLUMNS, *census.STATION_CENSUS_COLUMNS), output_dir)
+    return _publish(stations.select(*STATION_TABLE_COLUMNS), output_dir)
 
 
 def write_station_table(
@@ -60,5 +62,11 @@ def tract_boardings_per_resident(spark: SparkSession, data_dir: str) -> DataFram
     """Relate all agencies' boardings to the population of every tract, served or not."""
     population = census.tract_population(read_table(spark, data_dir, "acs"))
     boundaries = read_table(spark, data_dir, "tracts")
-    stations = combined_ridership(spark, data_dir)
+    stations = empty_to_null(combined_ridership(spark, data_dir), "station")
     return neighbourhoods.boardings_per_resident(stations, boundaries, population)
+
+
+def nearest_station_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every tract its nearest station, to show where people, with or without a car, live far from rail."""
+    stations = empty_to_null(combined_ridership(spark, data_dir), "station")
+    return access.station_access(read_table(spark, data_dir, "tracts"), stations, read_table(spark, data_dir, "acs"))

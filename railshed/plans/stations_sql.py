@@ -12,7 +12,8 @@ STATION_NEIGHBOURHOODS = f"""
 """
 
 BUILT_STATION_TABLE = f"""
-    SELECT * EXCLUDE (geoid, percent_below_poverty) FROM ({STATION_NEIGHBOURHOODS})
+    SELECT * EXCLUDE (geoid, percent_below_poverty) REPLACE (nullif(station, '') AS station)
+    FROM ({STATION_NEIGHBOURHOODS})
 """
 
 STATIONS_WITHOUT_NAN = f"""
@@ -45,7 +46,7 @@ CENSUS_GAP_REASONS = f"""
 TRACT_BOARDINGS_PER_RESIDENT = f"""
     WITH served AS (
         SELECT geoid, count(*) AS stations, sum(boardings) AS boardings
-        FROM (SELECT geoid, agency, station, max(avg_boardings_per_day) AS boardings
+        FROM (SELECT geoid, agency, nullif(station, ''), max(avg_boardings_per_day) AS boardings
               FROM ({LOCATED_STATIONS}) GROUP BY ALL)
         GROUP BY geoid)
     SELECT geoid, coalesce(stations, 0) AS station_count,
@@ -54,3 +55,23 @@ TRACT_BOARDINGS_PER_RESIDENT = f"""
     FROM tracts LEFT JOIN served USING (geoid)
     LEFT JOIN (SELECT * FROM ({TRACT_PROFILE}) WHERE population >= 0) USING (geoid)
 """
+
+NEAREST_STATION_ACCESS = f"""
+    WITH centres AS (
+        SELECT geoid, radians(min(v.y) + max(v.y)) / 2 AS y, radians(min(v.x) + max(v.x)) / 2 AS x
+        FROM (SELECT geoid, unnest(flatten(rings)) AS v FROM tracts) GROUP BY geoid),
+    distances AS (
+        SELECT geoid, agency, nullif(station, '') AS station,
+               2 * 6371000 * asin(least(1, sqrt(pow(sin((radians(latitude) - y) / 2), 2)
+                   + cos(y) * cos(radians(latitude)) * pow(sin((radians(longitude) - x) / 2), 2)))) AS metres
+        FROM centres, ({COMBINED_RIDERSHIP})
+        WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+    nearest AS (
+        SELECT geoid, agency, station, if(shortest < 0.001, 0, shortest) AS distance_m
+        FROM (SELECT *, min(metres) OVER (PARTITION BY geoid) AS shortest FROM distances)
+        WHERE metres <= shortest + 0.001
+        QUALIFY row_number() OVER (PARTITION BY geoid ORDER BY agency, station NULLS LAST) = 1)
+    SELECT geoid, agency, station, distance_m, if(population >= 0, population, NULL) AS population,
+           if(pct_no_vehicle_available >= 0, pct_no_vehicle_available, NULL) AS pct_no_vehicle_available
+    FROM tracts LEFT JOIN nearest USING (geoid) LEFT JOIN ({TRACT_PROFILE}) USING (geoid)
+"""

@@ -177,7 +177,8 @@ TABLES = {
 # A declared schema reads an absent column as null, which would pass unnoticed as "no riders" or
 # "no stop matched". So a table has to have all its columns, or at least those listed here.
 REQUIRED_COLUMNS = {name: schema.names for name, schema in TABLES.items()} | {
-    "feed_hourly": [name for name in FEED_HOURLY.names if name != "fare_class"],
+    "feed_hourly": [n for n in FEED_HOURLY.names if n not in ("record_id", "fare_class", "published_at")],
+    "feed_daily": ["stationname", "date", "rides"],
     "feed_monthly": ["stopname", "mode", "month_", "year_", "avgboardings"],
     "feed_service_day": ["stop_name", "day_type_id", "number_service_days", "total_ons"],
     "feed_ready": ["latitude", "longitude"],

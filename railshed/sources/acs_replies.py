@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.documents import JSON_STRING
 from railshed.schemas import ACS_VARIABLES, TRACT_CODES
+from railshed.session import materialize
 from railshed.sources.deliveries import (
     Scan,
     folder_files,
@@ -39,8 +40,10 @@ def parse_acs_replies(files: DataFrame) -> Scan:
     """
     names = [*TRACT_CODES, *ACS_VARIABLES]
     header = F.transform(F.get("table", 0), lambda name: F.lower(name))
+    unreadable = unreadable_reason("a complete JSON array of string arrays").alias("reason")
+    parsed = materialize(files.select("file_id", _reply_table().alias("table"), unreadable))
     tables = (
-        files.select("file_id", _reply_table().alias("table"))
+        parsed.drop("reason")
         .withColumn("header", header)
         .withColumns({"positions": header_positions("header", names), "width": F.size("header")})
     )
@@ -61,9 +64,7 @@ def parse_acs_replies(files: DataFrame) -> Scan:
 
     accepted = rows.filter("reason IS NULL").withColumn("geoid", F.concat(*TRACT_CODES))
     bad_rows = rows.filter("reason IS NOT NULL").select("file_id", "row_no", "reason")
-    bad_files = files.filter(_reply_table().isNull()).select(
-        "file_id", unreadable_reason("a complete JSON array of string arrays").alias("reason")
-    )
+    bad_files = parsed.filter(F.isnull("table")).select("file_id", "reason")
     return Scan(
         rows=accepted.selectExpr("file_id", "row_no", "geoid", *ACS_VARIABLES),
         rejected=bad_rows.unionByName(bad_files, allowMissingColumns=True),

@@ -1,39 +1,35 @@
 """CSV files whose columns are found by name, in each file's own header.
 
-Spark's CSV reader binds a whole folder to one column order. Agencies' files differ in layout,
-so these are split into records and fields with column expressions instead.
+Spark's CSV reader binds a scan to one column order, so a table's files are read in one scan per
+header. Deliveries that sit in a column, or whose records must be numbered, are split into records and
+fields with column expressions instead.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from operator import methodcaller
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from railshed.functions.columns import quoted
 from railshed.functions.documents import csv_fields, csv_header, csv_records
-from railshed.functions.numbers import coerce_numeric, coerce_whole
-from railshed.operators.columns import map_columns, with_costly_column
+from railshed.operators.columns import with_costly_column
 from railshed.operators.stops import conform_stops
-from railshed.schemas import REAL, STATION_TABLE, TEXT, WHOLE, require_columns, struct_of
+from railshed.schemas import REAL, STATION_TABLE, TEXT, require_columns, struct_of
+from railshed.session import materialize
 from railshed.sources.deliveries import (
     Scan,
     folder_files,
     header_positions,
     numbered_items,
     pick_fields,
+    typed,
 )
 
-MAX_LAYOUTS = 1000
-
-_READERS = {
-    TEXT: lambda text: F.nullif(text, F.lit("")),
-    REAL: coerce_numeric,
-    WHOLE: coerce_whole,
-}
-
 
 def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()) -> Scan:
     """Give every record a row: ``file_id``, ``record_no`` from 1, and the columns of ``schema``.
@@ -60,31 +56,49 @@ def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()
         .transform(with_costly_column, "fields", csv_fields("item"))
         .selectExpr("file_id", "record_no", *pick_fields("fields", "positions", schema.names))
     )
-    for kind in dict.fromkeys(field.dataType for field in schema):
-        names = [field.name for field in schema if field.dataType == kind]
-        rows = map_columns(rows, names, _READERS.get(kind, methodcaller("try_cast", kind)))
-    return Scan(rows, checked.filter("reason IS NOT NULL").select("file_id", "reason"))
+    return Scan(typed(rows, schema), checked.filter("reason IS NOT NULL").select("file_id", "reason"))
+
+
+def _layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """Group a folder's files by their header, looking only at the first split of each."""
+    lines = spark.read.text(str(folder), recursiveFileLookup=True).filter("_metadata.file_block_start = 0")
+    numbered = lines.filter(~F.col("value").isin("", "\N{BOM}")).select(
+        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no")
+    )
+    firsts = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("line"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, header in sorted(firsts.select("file_path", csv_header("line")).collect()):
+        layouts.setdefault(tuple(header), []).append(unquote(path))
+    return layouts
 
 
 def scan_csv(
-    spark: SparkSession, folder: str, schema: StructType, required: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    required: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a folder of CSV files as ``schema``, passing any further columns through as text.
 
-    Fails, naming the file, if one of them lacks a ``required`` column.
+    Fails, naming the file, if one of them lacks a ``required`` column. Files are streamed; if no field
+    holds a line break, ``multi_line=False`` also lets Spark split a large one between tasks.
     """
-    files = folder_files(spark, folder)
-    headers = files.groupBy(csv_header("body").alias("header")).agg(F.min("file_id").alias("path"))
-    layouts = headers.dropna().orderBy("path").take(MAX_LAYOUTS + 1)
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"Over {MAX_LAYOUTS} layouts in {folder}; do its files have headers?")
-
-    columns = {field.name: field for field in schema}
-    for header, path in layouts:
-        require_columns(header, list(required), path)
-        for name in filter(None, header):
-            columns.setdefault(name, StructField(name, TEXT))
-    return parse_csv(files, StructType(list(columns.values()))).rows.drop("file_id", "record_no")
+    layouts = _layouts(spark, folder)
+    names = list(dict.fromkeys([*schema.names, *[name for header in layouts for name in header if name]]))
+    rows = spark.createDataFrame([], struct_of(**dict.fromkeys(names, TEXT))).limit(0)
+    for header, paths in layouts.items():
+        require_columns(list(header), list(required), paths[0])
+        fields = spark.read.csv(
+            [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths],
+            ", ".join(f"field_{i} string" for i in range(len(header))),
+            header=True,
+            escape='"',
+            multiLine=multi_line,
+        )
+        sources = [f"field_{header.index(name)}" if name in header else "STRING(NULL)" for name in names]
+        rows = rows.union(fields.selectExpr(*[f"{s} AS {quoted(name)}" for s, name in zip(sources, names)]))
+    return typed(rows, schema)
 
 
 def parse_stop_lists(files: DataFrame) -> Scan:
@@ -102,7 +116,8 @@ def scan_stops(spark: SparkSession, folder: str) -> Scan:
 
 def parse_station_files(files: DataFrame) -> Scan:
     """Read delivered station tables into typed rows, rejecting records without id or agency."""
-    records, bad_files = parse_csv(files, STATION_TABLE)
+    parsed, bad_files = parse_csv(files, STATION_TABLE)
+    records = materialize(parsed)
     reason = F.when(F.isnull("station_id"), "no station_id").when(F.isnull("agency"), "no agency")
     bad_records = records.select("file_id", "record_no", reason.alias("reason")).dropna()
     return Scan(

@@ -1,20 +1,29 @@
 """Delivered files as rows of ``file_id`` and ``body``, from the inbox table or from a folder.
 
 Every parser in this package takes such rows, so both ways of delivery share one code path and
-files are parsed in parallel.
+files are parsed in parallel. A parser stores what it has parsed, so that its rows and its rejections
+come from a single parse.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from operator import methodcaller
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railshed.functions.columns import quoted
+from railshed.functions.numbers import coerce_numeric, coerce_whole
+from railshed.operators.columns import map_columns
+from railshed.schemas import REAL, TEXT, WHOLE
 from railshed.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 class Scan(NamedTuple):
     """What a parser could read, and what it set aside, with a ``reason`` for each."""
@@ -27,6 +36,25 @@ class Scan(NamedTuple):
         StoredTable(self.rows.sparkSession, path).write(self.rejected)
         return self.rows
 
+    def reported(self, what: str) -> DataFrame:
+        """Log how many of ``what`` were rejected, and go on with the rows."""
+        if unreadable := self.rejected.count():
+            log.warning("%d %s are unreadable and are left out", unreadable, what)
+        return self.rows
+
+
+def typed(rows: DataFrame, schema: StructType, keep_empty: bool = False) -> DataFrame:
+    """Read text columns as the types in ``schema``. What is unreadable is null, and so is empty text."""
+    readers = {
+        TEXT: lambda text: text if keep_empty else F.nullif(text, F.lit("")),
+        REAL: coerce_numeric,
+        WHOLE: coerce_whole,
+    }
+    for kind in dict.fromkeys(field.dataType for field in schema):
+        names = [field.name for field in schema if field.dataType == kind]
+        rows = map_columns(rows, names, readers.get(kind, methodcaller("try_cast", kind)))
+    return rows
+
 
 def inbox_files(inbox: DataFrame, kind: str) -> DataFrame:
     """Take the files of one kind from the inbox table."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from railshed.functions.documents import parse_whole_json, quote_json_numbers, without_gaps
 from railshed.schemas import REAL, TEXT, struct_of
+from railshed.session import materialize
 from railshed.sources.deliveries import Scan, folder_files, numbered_items, unreadable_reason
 
 # A saved page is named <layer>-<offset>.json, and a retry of it <layer>-<offset>_<anything>.json.
@@ -33,7 +34,9 @@ def parse_feature_pages(pages: DataFrame, fields: Sequence[str], latest_only: bo
     With ``latest_only``, a page that was saved several times counts in its last readable copy.
     """
     keep = ["page_id", "layer_id", "result_offset"]
-    parsed = pages.select(*keep, page_features(fields).alias("features"))
+    reason = unreadable_reason("a complete JSON object with a features array").alias("reason")
+    stored = materialize(pages.select(*keep, page_features(fields).alias("features"), reason))
+    parsed = stored.drop("reason")
     if latest_only:
         copies = Window.partitionBy("layer_id", "result_offset")
         place = F.row_number().over(copies.orderBy(F.isnull("features"), F.desc("page_id")))
@@ -47,8 +50,7 @@ def parse_feature_pages(pages: DataFrame, fields: Sequence[str], latest_only: bo
         "item.geometry.y AS latitude",
         "item.geometry.x AS longitude",
     )
-    reason = unreadable_reason("a complete JSON object with a features array").alias("reason")
-    return Scan(features, pages.filter(page_features().isNull()).select("page_id", reason))
+    return Scan(features, stored.filter("features IS NULL").select("page_id", "reason"))
 
 
 def folder_pages(spark: SparkSession, folder: str) -> DataFrame:

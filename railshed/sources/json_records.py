@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from railshed.functions.documents import parse_whole_json, quote_json_numbers, without_gaps
 from railshed.schemas import TEXT, struct_of
+from railshed.session import materialize
 from railshed.sources.deliveries import Scan, folder_files, numbered_items, unreadable_reason
 
 # The fields of an hourly export that the ridership figures need.
@@ -31,9 +32,10 @@ def parse_json_records(files: DataFrame, fields: Sequence[str] = HOURLY_FIELDS)
     schema = ArrayType(struct_of(**dict.fromkeys(fields, TEXT)))
     records = without_gaps(parse_whole_json(quote_json_numbers("body"), schema))
     reason = unreadable_reason("a complete JSON array of objects")
+    parsed = materialize(files.select("file_id", records.alias("records"), reason.alias("reason")))
     return Scan(
-        rows=numbered_items(files, records, "record_no").select("file_id", "record_no", "item.*"),
-        rejected=files.filter(records.isNull()).select("file_id", reason.alias("reason")),
+        rows=numbered_items(parsed, parsed["records"], "record_no").select("file_id", "record_no", "item.*"),
+        rejected=parsed.filter("records IS NULL").select("file_id", "reason"),
     )
 
 

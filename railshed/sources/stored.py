@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Mapping
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +15,21 @@ from railshed.functions.columns import quoted
 from railshed.session import materialize
 from railshed.sources.folders import latest_note, list_names, publish_note
 
+KEY_BUCKETS = 32
+
+
+def key_bucket(*keys: str, buckets: int = KEY_BUCKETS) -> Column:
+    """Give a partition column for a table that is updated by key and has no natural one."""
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
 
 class StoredTable:
     """A folder of ordinary Spark output, with a note of which files are current.
 
     Every write goes to a new ``table_version=...`` subfolder and takes effect only when a
     numbered JSON note in ``_commits`` names it. A job that stops half way therefore leaves the
-    previous table intact, and nothing is ever deleted. The note also lists the loads applied.
+    previous table intact, and nothing is ever deleted. The note also lists the loads applied. Of ids
+    like ``<name>@<version>`` it keeps the latest version only, so the list does not grow with every batch.
 
     With ``partition_by``, single partitions can be replaced. That column is never null and has few
     values, such as days, weeks or region codes. A table has one writer at a time.
@@ -89,10 +97,11 @@ class StoredTable:
             entries = sorted(list_names(self.spark, target))
             written = [f"{version}/{entry}" for entry in entries if "=" in entry]
         replaced = set(self._folders_of(replacing))
+        loads = self._commit["loads"] + ([] if load_id is None else [load_id])
         commit = {
             "number": number,
             "folders": [f for f in self._commit["folders"] if f not in replaced] + written,
-            "loads": self._commit["loads"] + ([] if load_id is None else [load_id]),
+            "loads": list({load.partition("@")[0]: load for load in loads}.values()),
             "schema": rows.schema.jsonValue(),
         }
         publish_note(self.spark, f"{self.path}/_commits", commit)
@@ -104,31 +113,32 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: list[str], load_id: str | None = None) -> None:
         """Insert ``rows``, in place of any stored rows with the same non-null ``keys``."""
-        if self.exists():
-            rows = materialize(rows)
-            rows = rows.unionByName(self.read().join(rows, keys, "left_anti"))
-        self.write(rows, load_id)
+        self.update(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), load_id)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str | None = None
     ) -> None:
-        """Update and insert ``rows``, reading and rewriting only the partitions they touch.
+        """Update and insert ``rows``. ``combine`` reduces stored and new rows to one row per key."""
+        self.update(rows, lambda stored, new: combine(stored.unionByName(new)), load_id)
 
-        ``combine`` reduces the stored and the new rows together to one row per key. A load whose
-        id is already recorded is skipped, which makes a retry harmless.
+    def update(
+        self, rows: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` touch by ``apply(stored, rows)``, reading no others.
+
+        A load whose id is already recorded is skipped, which makes a retry harmless.
         """
-        if load_id is not None and load_id in self._commit["loads"]:
+        if load_id in self._commit["loads"]:
             return
         if not self.exists():
-            self.write(combine(rows), load_id)
-        elif not self.partition_by:
-            self.write(combine(self.read().unionByName(rows)), load_id)
-        else:
-            rows = materialize(rows)
+            self.write(apply(rows.limit(0), rows), load_id)
+            return
+        rows, touched = materialize(rows), None
+        if self.partition_by:
             partitions = rows.select(F.col(self.partition_by).cast("string")).distinct()
             touched = [value for (value,) in partitions.collect()]
-            stored = self._read([f"{self.path}/{folder}" for folder in self._folders_of(touched)])
-            self.write(combine(stored.unionByName(rows)), load_id, replacing=touched)
+        stored = self._read([f"{self.path}/{folder}" for folder in self._folders_of(touched)])
+        self.write(apply(stored, rows), load_id, replacing=touched)
 
     def _folders_of(self, values: Collection | None) -> list[str]:
         if values is None:

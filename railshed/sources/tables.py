@@ -1,22 +1,35 @@
 """The input folder: one file or directory per table, named ``<table>.parquet``.
 
-A table of modest size may be delivered as ``<table>.csv`` instead, and the map pages as a
-folder ``feature_pages.json`` of the saved replies.
+A table may be delivered as ``<table>.csv`` instead, and a feed as a folder ``<table>.json`` of the
+replies that were saved from its agency's map service or open-data portal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railshed.schemas import REQUIRED_COLUMNS, TABLES, require_columns
 from railshed.session import spread
 from railshed.sources.csv_files import scan_csv
-from railshed.sources.feature_pages import folder_pages
+from railshed.sources.deliveries import typed
+from railshed.sources.feature_pages import folder_pages, scan_feature_pages
 from railshed.sources.folders import list_names
+from railshed.sources.json_records import scan_json_records
 
 # Tables in which a row takes much work: a document, a boundary, or dozens of numbers as text.
 _HEAVY_TABLES = ("feature_pages", "inbox_files", "tracts", "acs")
 
+# How the saved replies of each feed are read.
+_REPLY_READERS = {
+    "feed_service_day": partial(scan_feature_pages, latest_only=True),
+    "feed_monthly": partial(scan_feature_pages, latest_only=True),
+    "feed_hourly": scan_json_records,
+    "feed_daily": scan_json_records,
+}
+
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Give the place of a table in the input folder."""
@@ -25,20 +38,31 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
 
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Say in which format a table has been delivered; None if it has not been."""
-    for file_format in ("parquet", "json" if name == "feature_pages" else "csv"):
+    as_replies = ["json"] if name == "feature_pages" or name in _REPLY_READERS else []
+    for file_format in ("parquet", "csv", *as_replies):
         entries = list_names(spark, table_path(data_dir, name, file_format))
         if any(not entry.startswith(("_", ".")) for entry in entries):
             return file_format
     return None
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema; fail if the files lack a required column."""
-    required = REQUIRED_COLUMNS[name]
+def _read_replies(spark: SparkSession, path: str, name: str, also_requires: Sequence[str]) -> DataFrame:
+    fields = _REPLY_READERS[name](spark, path, TABLES[name].names).reported(f"saved replies in {path}")
+    # JSON has no header, so a field is known to be absent only if no record has it.
+    present = [field for field in also_requires if fields.isEmpty() or not fields.dropna(subset=field).isEmpty()]
+    require_columns(present, list(also_requires), path)
+    return typed(fields.select(TABLES[name].names), TABLES[name], keep_empty=True)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, also_requires: Sequence[str] = ()) -> DataFrame:
+    """Read a table with its declared schema; fail if it lacks a column that all jobs need, or this one."""
+    required = [*REQUIRED_COLUMNS[name], *also_requires]
     file_format = table_format(spark, data_dir, name) or "parquet"
     path = table_path(data_dir, name, file_format)
     if file_format == "csv":
         return scan_csv(spark, path, TABLES[name], required)
+    if file_format == "json" and name in _REPLY_READERS:
+        return _read_replies(spark, path, name, also_requires)
     if file_format == "json":
         return folder_pages(spark, path)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railshed.operators.census import attach_records, census_records, flatten_census
+from railshed.operators.joins import broadcast_if_small
 from railshed.operators.stops import conform_stops
 from railshed.operators.tract_grid import TractGrid
+from railshed.operators.tracts import distinct_positions
 from railshed.session import materialize
 from railshed.sources.stored import StoredTable
 from railshed.streaming.runner import start_into_table
@@ -16,11 +18,16 @@ from railshed.streaming.runner import start_into_table
 def start_stop_census(
     stops: DataFrame, tracts: DataFrame, acs: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each stop with its ``geoid`` and indicators. Tracts are prepared only once."""
+    """Append each stop with its ``geoid`` and indicators.
+
+    Tracts are prepared only once, and a batch shuffles only those around its own stops.
+    """
     grid = TractGrid.of(tracts).materialized()
     records = materialize(census_records(acs))
 
     def append_enriched(table: StoredTable, batch: DataFrame, load_id: str) -> None:
-        table.append(flatten_census(attach_records(batch, grid, records)), load_id)
+        nearby = grid.around(distinct_positions(batch))
+        needed = records.join(broadcast_if_small(nearby.cells.select("geoid").distinct()), "geoid", "left_semi")
+        table.append(flatten_census(attach_records(batch, nearby, needed)), load_id)
 
     return start_into_table(conform_stops(stops), append_enriched, output_dir, every)

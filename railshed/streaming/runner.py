@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railshed.schemas import TABLES
+from railshed.session import STATE_SETTINGS, settings_unless_set
 from railshed.sources.stored import StoredTable
 
 
@@ -28,10 +29,14 @@ def result_table(
     return StoredTable(spark, f"{output_dir}/table", partition_by)
 
 
-def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    """Run a batch at intervals such as "5 minutes"; with ``every`` unset, catch up and stop."""
+def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
+    """Run a batch at intervals such as "5 minutes"; with ``every`` unset, catch up and stop.
+
+    State is kept in RocksDB, unless the session names another store.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+    with settings_unless_set(spark, STATE_SETTINGS):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def start_into_table(
@@ -50,11 +55,12 @@ def start_into_table(
     table = result_table(stream.sparkSession, output_dir, partition_by)
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch-{batch_id}"
+        load_id = f"batch@{batch_id}"
         if load_id in table.applied_loads():
             # A stateful query saves its state only as its batch is read.
             batch.write.format("noop").mode("append").save()
         else:
             apply_batch(table, batch, load_id)
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(once), output_dir, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(once)
+    return start(stream.sparkSession, writer, output_dir, every)

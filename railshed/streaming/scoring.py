@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railshed.model.classifier import StationClassifier
 from railshed.operators.metrics import classification_metrics
+from railshed.operators.ordering import Distribution
+from railshed.schemas import SIZE_COLUMNS
 from railshed.sources.stored import StoredTable
 from railshed.streaming.runner import start_into_table
 
@@ -16,10 +20,12 @@ def start_station_scoring(
 ) -> StreamingQuery:
     """Append each station's probability and prediction under the model saved in ``model_dir``."""
     classifier = StationClassifier.load(stations.sparkSession, model_dir)
+    sizes = Distribution(classifier.encoder.size_counts)
 
     def append_scores(table: StoredTable, batch: DataFrame, load_id: str) -> None:
-        scores = classifier.score(batch).select("station_id", "agency", "probability", "prediction")
-        table.append(scores, load_id)
+        encoder = replace(classifier.encoder, size_counts=sizes.around(batch, SIZE_COLUMNS))
+        scores = replace(classifier, encoder=encoder).score(batch)
+        table.append(scores.select("station_id", "agency", "probability", "prediction"), load_id)
 
     return start_into_table(stations, append_scores, output_dir, every)
 

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 
 
 def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.is_dir():
         pytest.skip("the tables with extra nulls and repeats are not installed")

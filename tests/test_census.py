@@ -15,13 +15,45 @@ def estimates(number, **overrides):
     return codes | values | {"b23025_002e": "200"} | overrides
 
 
-def test_each_share_adds_up_its_own_lines(spark):
-    (profile,) = census.tract_profile(frame(spark, ACS, [estimates(1)] * 2)).collect()
-    expected = dict.fromkeys(census.SHARE_INDICATORS, 5) | dict.fromkeys(census.PLAIN_INDICATORS, 200)
-    expected |= {"percent_under_5": 10, "pct_over_85": 10, "pct_married": 10, "geoid": "01002000001"}
-    expected |= {"pct_bachelors_or_higher": 20, "pct_multi_unit_housing": 30}
-    expected |= {"pct_with_health_insurance": 80, "pct_with_internet": 95}
-    assert profile.asDict() == pytest.approx(expected)
+def test_each_indicator_takes_its_own_lines(spark):
+    # Every variable gets a value of its own, a square so that different sets of lines have different sums.
+    values = {name: (place + 10) ** 2 for place, name in enumerate(sorted(ACS_VARIABLES))}
+
+    def lines(table, *numbers):
+        return sum(values[f"b{table}_{number:03d}e"] for number in numbers)
+
+    def share(table, *numbers, total=1):
+        return 100 * lines(table, *numbers) / lines(table, total)
+
+    row = estimates(1, **{name: str(value) for name, value in values.items()})
+    (profile,) = census.tract_profile(frame(spark, ACS, [row] * 2)).collect()
+    assert profile.asDict() == pytest.approx(
+        {
+            "geoid": "01002000001",
+            "population": lines("01003", 1),
+            "percent_under_5": 100 * lines("01001", 3, 27) / lines("01003", 1),
+            "pct_over_85": 100 * lines("01001", 25, 49) / lines("01003", 1),
+            "pct_foreign_born": share("05002", 13),
+            "pct_no_vehicle_available": share("08201", 2),
+            "pct_commute_by_transit": share("08301", 10),
+            "pct_work_from_home": share("08301", 21),
+            "pct_married": share("12001", 4, 13),
+            "pct_bachelors_or_higher": share("15003", 22, 23, 24, 25),
+            "percent_below_poverty": share("17001", 2),
+            "median_income": lines("19013", 1),
+            "median_household_income": lines("19013", 1),
+            "gini_index": lines("19083", 1),
+            "per_capita_income": lines("19301", 1),
+            "pct_labor_force_unemployed": share("23025", 5, total=2),
+            "pct_renter_occupied": share("25003", 3),
+            "pct_multi_unit_housing": share("25024", *range(4, 10)),
+            "median_rent": lines("25064", 1),
+            "median_home_value": lines("25077", 1),
+            "pct_with_health_insurance": 100 - share("27010", 17, 33, 50, 66),
+            "pct_with_computer": share("28001", 2),
+            "pct_with_internet": 100 - share("28002", 13),
+        }
+    )
 
 
 def test_a_bad_value_spoils_only_its_own_indicators(spark):

@@ -220,17 +220,40 @@ def test_jobs_give_the_same_rows_from_folders_as_from_tables(spark, small_dir, t
         deliveries.scan_station_csv,
         deliveries.quarterly_export_lines,
         ridership.wide_month_ridership,
+        ridership.hourly_exports_to_ridership,
     ):
         from_table = job(spark, small_dir).drop("file_id").collect()
         assert_rows(job(spark, str(tmp_path)).drop("file_id"), from_table)
+    with pytest.raises(MissingColumnsError, match="total_count"):
+        deliveries.download_resume_points(spark, str(tmp_path))
+
+
+def test_a_feed_job_takes_saved_exports_and_a_plain_stop_list(spark, tmp_path, caplog):
+    records = [{"stationname": "A", "date": "2024-03-01T00:00:00.000", "rides": rides} for rides in ("4", 8, "n/a")]
+    for name, body in {
+        "feed_daily.json/whole.json": json.dumps(records),
+        "feed_daily.json/cut.json": json.dumps(records)[:-3],
+        "stops/daily.csv": "station,stop_lat,stop_lon\nA,,2\nA,3,4\n",
+    }.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    assert_rows(ridership.daily_ridership(spark, str(tmp_path)).drop("agency"), [("A", 6.0, 3.0, 2.0)])
+    assert "1 saved replies" in caplog.text
+    with pytest.raises(MissingColumnsError, match="published_at"):
+        loads.upsert_daily_rides(spark, str(tmp_path))
+
+    (tmp_path / "stops/daily.csv").write_text("station,stop_lat\nA,1\n")
+    with pytest.raises(MissingColumnsError, match="stop_lon"):
+        ridership.daily_ridership(spark, str(tmp_path))
 
 
 def test_a_csv_feed_is_read_by_name_and_keeps_further_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("longitude,station,latitude,line\n1.5, A ,NaN,Red\n")
-    (tmp_path / "b.csv").write_text("latitude,longitude\n2,3\n")
+    (tmp_path / "b [1].csv").write_bytes('\ufeff"latitude",longitude\r\n\r\n2,3\r\n'.encode())
+    (tmp_path / "d.csv").write_text('longitude,station,latitude,line\n,"a ""b"",\n\\"\n')
     feed = csv_files.scan_csv(spark, tmp_path, FEED_READY, ["latitude", "longitude"])
     assert feed.columns == [*FEED_READY.names, "line"]
-    assert_rows(feed, [(" A ", None, None, 1.5, "Red"), (None, None, 2.0, 3.0, None)])
+    assert_rows(feed, [(" A ", None, None, 1.5, "Red"), (None, None, 2.0, 3.0, None), ('a "b",\n\\', *[None] * 4)])
 
     (tmp_path / "c.csv").write_text("station,latitude\n")
     with pytest.raises(MissingColumnsError, match="c.csv lacks required columns: longitude"):

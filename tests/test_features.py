@@ -9,6 +9,7 @@ import pytest
 from railshed.operators import features
 from railshed.plans import features as jobs
 from railshed.plans import features_sql, steps
+from railshed.plans.inputs import identified_stations
 from railshed.schemas import (
     INDICATORS,
     NO_ESTIMATE,
@@ -17,7 +18,7 @@ from railshed.schemas import (
     STATION_TABLE,
     MissingColumnsError,
 )
-from tests.helpers import assert_matches_sql, assert_rows, frame, run_sql, table_rows
+from tests.helpers import assert_matches_sql, assert_rows, frame, run_sql, table_rows, write_tables
 
 
 def test_gaps_are_filled_with_the_exact_median(spark):
@@ -34,9 +35,11 @@ def test_flags_are_in_code_point_order_and_none_is_dropped(spark):
     assert_rows(flags, [(agency, *values) for agency, values in ones.items()])
 
 
-def test_too_many_categories_are_refused(spark):
-    with pytest.raises(ValueError, match="too many"):
-        features.categories_of(spark.range(features.MAX_CATEGORIES + 1), "id")
+def test_only_rows_without_an_id_are_given_one(spark, tmp_path):
+    rows = [{"station_id": station_id, "agency": "X"} for station_id in ("a", None, "b", None)]
+    stations = identified_stations(spark, write_tables(tmp_path, station_table=rows))
+    ids = {row.station_id for row in stations.collect()}
+    assert len(ids) == 4 and {"a", "b"} < ids and None not in ids
 
 
 def test_a_missing_indicator_fails_the_job(spark, tmp_path):

@@ -34,6 +34,7 @@ JOB_SQL = {
     ridership.daily_ridership: ridership_sql.DAILY_RIDERSHIP,
     ridership.wide_month_ridership: ridership_sql.WIDE_MONTH_RIDERSHIP,
     ridership.precomputed_ridership: ridership_sql.PRECOMPUTED_RIDERSHIP,
+    ridership.hourly_exports_to_ridership: ridership_sql.HOURLY_EXPORT_RIDERSHIP,
     ridership.combined_ridership: ridership_sql.COMBINED_RIDERSHIP,
     ridership.busy_station_ranks: ridership_sql.BUSY_STATION_RANKS,
     ridership.top_stations_per_agency: ridership_sql.TOP_STATIONS_PER_AGENCY,
@@ -58,6 +59,7 @@ JOB_SQL = {
     stations.station_neighbourhoods: stations_sql.STATION_NEIGHBOURHOODS,
     stations.build_station_table: stations_sql.BUILT_STATION_TABLE,
     stations.write_station_table: stations_sql.PUBLISHED_STATION_TABLE,
+    stations.nearest_station_access: stations_sql.NEAREST_STATION_ACCESS,
     stations.census_gap_reasons: stations_sql.CENSUS_GAP_REASONS,
     stations.tract_boardings_per_resident: stations_sql.TRACT_BOARDINGS_PER_RESIDENT,
     deliveries.scan_feature_pages: deliveries_sql.SAVED_PAGE_FEATURES,
@@ -69,6 +71,7 @@ JOB_SQL = {
     loads.merge_daily_totals: loads_sql.MERGED_DAILY_TOTALS,
     loads.weekly_ridership_backfill: loads_sql.WEEKLY_RIDERSHIP,
     loads.upsert_daily_rides: inputs_sql.CURRENT_DAILY_RIDES,
+    loads.refresh_station_census: loads_sql.REFRESHED_STATION_CENSUS,
     loads.upsert_acs_estimates: loads_sql.MERGED_ACS_ESTIMATES,
     features.label_above_median: features_sql.LABEL_ABOVE_MEDIAN,
     features.percentile_ranks: features_sql.PERCENTILE_RANKS,
@@ -79,6 +82,7 @@ JOB_SQL = {
     evaluation.split_metrics: evaluation_sql.SPLIT_METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
     evaluation.accuracy_by_agency: evaluation_sql.ACCURACY_BY_AGENCY,
+    evaluation.metric_confidence_intervals: evaluation_sql.CONFIDENCE_INTERVALS,
     evaluation.threshold_curve: evaluation_sql.THRESHOLD_CURVE,
     evaluation.calibration_bins: evaluation_sql.CALIBRATION_BINS,
     steps.feature_positions: steps_sql.FEATURE_POSITIONS,

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from railshed import session
 from railshed.operators.clusters import stop_clusters
 from railshed.operators.joins import broadcast_if_small, lookup
-from railshed.operators.ordering import bucketed_counts
+from railshed.operators.ordering import bucketed_counts, percentile_rank
 from railshed.operators.stops import attach_coordinates
-from railshed.operators.tracts import locate_tract
+from railshed.operators.tract_grid import TractGrid
+from railshed.operators.tracts import locate_tract, search_radius
 from railshed.plans import census, deliveries, evaluation, features, history, ridership
 from railshed.schemas import TRACTS
 from railshed.sources.csv_files import parse_stop_lists
+from railshed.sources.feature_pages import parse_feature_pages
+from railshed.sources.json_records import parse_json_records
+from railshed.sources.tables import read_table
 from tests.geometry import square, tract
 from tests.helpers import assert_rows, final_plan, frame, settings
 
@@ -49,6 +53,30 @@ def test_joins_split_a_hot_key_between_tasks(spark, crowded_stops):
         assert "skew=true" in final_plan(locate_tract(crowded_stops, tracts))
 
 
+def test_null_keys_stay_spread_without_adaptive_execution(spark):
+    rows = spark.range(0, 40_000, 1, 40).selectExpr("IF(id % 2 = 0, NULL, id) AS key")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, spark.range(100).selectExpr("id AS key", "id AS value"), "key")
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 10_000
+
+
+def test_ranking_several_columns_shuffles_the_wide_rows_once(spark):
+    rows = spark.range(1000).selectExpr("'a' AS agency", "id % 7 AS a", "id % 11 AS b", "id AS c", "-id AS wide")
+    with settings(spark, AS_IF_LARGE):
+        plan = percentile_rank(rows, list("abc"))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    assert len(re.findall(r"Exchange\nInput.*wide#", plan)) == 1
+
+
+def test_a_stop_at_the_pole_is_not_spread_over_every_longitude(spark):
+    grid = TractGrid.of(frame(spark, TRACTS, [tract("1", square(0, 0, 1))]))
+    with mock.patch.object(TractGrid, "search") as search:
+        search_radius(grid, frame(spark, "x double, y double", [(0.0, 90.0), (0.5, 1.001)]), 1000)
+    assert_rows(search.call_args.args[0].select("y"), [(1.001,)])
+
+
 def test_one_large_group_with_close_values_fills_many_small_buckets(spark):
     rows = spark.range(50_000).selectExpr("'a' AS agency", "1 + id * 1e-14 AS value", "1 AS n")
     sizes = bucketed_counts(rows, "agency", "value", "n").groupBy("_bucket").count()
@@ -117,10 +145,19 @@ def test_no_cross_join_and_no_python_in_the_plan(spark, small_dir, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow", plan)
 
 
-def test_filters_do_not_make_spark_parse_a_document_twice(spark, small_dir):
+def test_rows_and_rejections_come_from_a_single_parse(spark, small_dir):
+    plans = []
+
+    def store_and_record(df):
+        plans.append(final_plan(df))
+        return session.materialize(df)
+
+    pages, files = (read_table(spark, small_dir, name) for name in ("feature_pages", "inbox_files"))
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
-        for job in (ridership.wide_month_ridership, deliveries.scan_json_records):
-            assert final_plan(job(spark, small_dir)).count("from_json(") == 1
+        for parse, documents in [(parse_feature_pages, pages), (parse_json_records, files)]:
+            with mock.patch(f"{parse.__module__}.materialize", store_and_record):
+                results = [final_plan(result) for result in parse(documents, ["name"])]
+            assert "".join([plans.pop(), *results]).count("from_json(") == 1
 
 
 def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark):

@@ -1,16 +1,20 @@
 """Stored tables and the jobs that maintain them: reruns, late rows and stops half way."""
 
 import csv
+import json
 import random
 import sys
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from railshed.plans import loads, stations
 from railshed.schemas import NO_ESTIMATE
+from railshed.sources import station_table
+from railshed.sources.folders import move_into
 from railshed.sources.station_table import read_station_table, write_station_table
 from railshed.sources.stored import StoredTable
 from tests.helpers import NAN, assert_rows, frame, stop_before_commit, write_tables
@@ -96,6 +100,22 @@ def test_a_run_in_the_middle_of_a_week_loses_nothing_of_that_week(spark, tmp_pat
         assert_rows(loads.merge_daily_totals(spark, folder, tmp_path).select("ridership"), expected)
 
 
+def test_rows_of_one_publication_time_seen_over_two_runs_all_count(spark, tmp_path):
+    rows = [entry(1, "5", 2), entry(1, "100", 9), entry(8, "1", 9), entry(1, "7", 2), entry(1, "1000", 16)]
+    for seen, expected in [(3, [(105.0,), (1.0,)]), (5, [(1112.0,), (1.0,)])]:
+        folder = write_tables(tmp_path / str(seen), feed_hourly=rows[:seen])
+        assert_rows(loads.merge_daily_totals(spark, folder, tmp_path).select("ridership"), expected)
+    assert len(list(tmp_path.glob("daily_totals/*/service_date=2024-10-08"))) == 1
+
+
+@pytest.mark.parametrize("job", [loads.merge_daily_totals, loads.upsert_daily_rides])
+def test_a_rerun_without_new_rows_writes_nothing(spark, small_dir, tmp_path, job):
+    job(spark, small_dir, tmp_path)
+    files = set(tmp_path.rglob("*"))
+    job(spark, small_dir, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_redoing_one_week_leaves_the_others(spark, tmp_path):
     def backfill(rows, week):
         folder = write_tables(tmp_path / str(week), feed_hourly=rows)
@@ -146,6 +166,46 @@ def test_merging_the_same_station_files_again_changes_nothing(spark, tmp_path):
         )
 
 
+def test_a_delivery_of_one_station_leaves_the_files_of_other_partitions(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "in",
+        station_table=[{"station_id": str(n), "agency": "X"} for n in range(200)],
+        inbox_files=[(1, "station_csv", "station_id,agency\n7,Y")],
+    )
+    assert loads.upsert_station_table(spark, folder, tmp_path).count() == 200
+    first_write = ["=00000001-" in kept for kept in StoredTable(spark, tmp_path / "stations").current_folders()]
+    assert first_write.count(False) == 1 and first_write.count(True) > 20
+
+
+def test_census_values_are_refreshed_from_replies_alone_and_an_older_reply_undoes_nothing(spark, small_dir, tmp_path):
+    before = loads.refresh_station_census(spark, small_dir, tmp_path).collect()
+    geoid = min(row.geoid for row in before if row.geoid)
+    header = ["state", "county", "tract", "B01003_001E"]
+    for file_id, population in [(10**9, "7"), (10**9 - 1, "8")]:
+        reply = json.dumps([header, [geoid[:2], geoid[2:5], geoid[5:], population], ["99", "999", "999999", "1"]])
+        replies_only = write_tables(tmp_path / population, inbox_files=[(file_id, "acs_json", reply)])
+        after = loads.refresh_station_census(spark, replies_only, tmp_path)
+    named = F.col("geoid").eqNullSafe(geoid)
+    assert_rows(after.filter(~named), [row for row in before if row.geoid != geoid])
+    revised = after.filter(named).select("station", "population", "median_rent", "file_id")
+    assert_rows(revised, [(row.station, 7, None, 10**9) for row in before if row.geoid == geoid])
+
+
+def test_any_reader_sees_each_row_once_and_a_half_written_table_is_refused(spark, tmp_path):
+    def move_all_but_the_last(spark, path, folder):
+        if path.endswith("_SUCCESS") and folder == tmp_path:
+            raise InterruptedError("stopped by the test")
+        move_into(spark, path, folder)
+
+    write_station_table(spark.range(200), tmp_path)
+    with mock.patch.object(station_table, "move_into", move_all_but_the_last), pytest.raises(InterruptedError):
+        write_station_table(spark.range(200), tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_station_table(spark, tmp_path)
+    write_station_table(spark.range(200), tmp_path)
+    assert_rows(spark.read.csv(str(tmp_path), header=True), [(str(n),) for n in range(200)])
+
+
 def test_any_text_and_every_digit_survive_the_published_csv(spark, tmp_path):
     chance = random.Random(11)
     # Made-up names, chosen to trip up a CSV writer.
@@ -156,12 +216,12 @@ def test_any_text_and_every_digit_survive_the_published_csv(spark, tmp_path):
     table = frame(spark, "station string, latitude double, population bigint, agency string", rows)
 
     write_station_table(table.limit(3), tmp_path / "new/folder")
-    files = write_station_table(table, tmp_path / "new/folder")
+    write_station_table(table, tmp_path / "new/folder")
     expected = [[None if value == "" or value != value else value for value in row] for row in rows]
     assert_rows(read_station_table(spark, tmp_path / "new/folder"), expected, tolerance=0)
 
     seen_by_others = []
-    for path in Path(files).glob("*.csv"):
+    for path in (tmp_path / "new/folder").glob("*.csv"):
         with open(path, newline="", encoding="utf-8") as file:
             seen_by_others += [record["station"] for record in csv.DictReader(file)]
     assert sorted(seen_by_others) == sorted(name or "" for name in names)

@@ -73,6 +73,9 @@ def test_a_late_earlier_row_moves_a_station_and_a_split_day_counts_once(spark, t
         feed.result().select("station_complex_id", "avg_boardings_per_day", "latitude", "day_count"),
         [("1", 15.0, 42.0, 2), ("2", 3.0, None, 1)],
     )
+    table = result_table(spark, feed.out)
+    assert sorted("=00000001-" in folder for folder in table.current_folders()) == [False, True]
+    assert table.applied_loads() == ["batch@2"]
 
 
 def test_repeats_are_dropped_across_restarts_but_revisions_pass(spark, tmp_path):
@@ -81,6 +84,7 @@ def test_repeats_are_dropped_across_restarts_but_revisions_pass(spark, tmp_path)
     feed.deliver([first, first], [revision])
     feed.deliver([first, twin, revision])
     assert_rows(spark.read.parquet(f"{feed.out}/records"), [first, revision, twin])
+    assert "RocksDBStateStoreProvider" in (feed.out / "checkpoint/offsets/0").read_text()
 
 
 def test_metrics_are_over_all_rows_and_not_means_of_batches(spark, tmp_path):
