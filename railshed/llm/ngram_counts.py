@@ -33,8 +33,9 @@ from railshed.llm.dataflow import store
 from railshed.llm.words import Words, ngram_hashes, text_slices
 
 _BLOCKS = "doc_ids binary, lengths binary, n_words long, vocabulary binary, codes binary"
-_RUNS = "sender long, partition long, keys binary, counts binary"
-_TOTALS = "sender long, partition long, totals binary"
+_TOTALS = "sender long, partition long, small_counts binary, large_counts binary"
+_RUNS = f"{_TOTALS}, keys binary"
+_LARGE = 255
 _MIN_PARTITION_BITS = 4
 
 
@@ -135,6 +136,21 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     return named.mapInArrow(pack, _BLOCKS)
 
 
+def _pack_counts(counts: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+    """Give most counts a single byte. The few that need more are listed apart."""
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small_counts": to_binary(np.minimum(counts, _LARGE).astype(np.uint8), cuts),
+        "large_counts": to_binary(counts[large], np.searchsorted(large, cuts)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small_counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 def _runs(sender: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
     """Cut ascending keys and their counts into one row for each value of the leading ``bits``."""
     partitions = (keys >> (64 - bits)).astype(np.int64)
@@ -144,8 +160,8 @@ def _runs(sender: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Ta
         {
             "sender": np.full(len(firsts), sender, np.int64),
             "partition": partitions[firsts],
+            **_pack_counts(counts, cuts),
             "keys": to_binary(keys, cuts),
-            "counts": to_binary(counts, cuts),
         }
     )
 
@@ -153,7 +169,7 @@ def _runs(sender: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Ta
 def _count_table(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Add runs up: the distinct keys, their counts, and where among them each key of the runs is."""
     keys, _ = from_binary(runs["keys"], np.uint64)
-    counts, _ = from_binary(runs["counts"], np.int64)
+    counts = _unpack_counts(runs)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     new_key = changes(keys)
@@ -164,11 +180,11 @@ def _count_table(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _answer(runs: pa.Table, totals: np.ndarray) -> pa.Table:
     _, cuts = from_binary(runs["keys"], np.uint64)
-    return runs.select(["sender", "partition"]).append_column("totals", to_binary(totals, cuts))
+    return pa.table({"sender": runs["sender"], "partition": runs["partition"], **_pack_counts(totals, cuts)})
 
 
 def _in_key_order(answers: pa.Table) -> np.ndarray:
-    return from_binary(answers.sort_by("partition")["totals"], np.int64)[0]
+    return _unpack_counts(answers.sort_by("partition"))
 
 
 def _join_totals(runs: DataFrame, bits: int, table_bits: int, fan_out_bits: int) -> DataFrame:
