@@ -82,6 +82,7 @@ class Outline:
         self.elements = [Element("", None, PAGE)]
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self._current, self._open = self.elements[0], Counter()
+        self._has_headline = False
 
         first_text, *rest = _MARKUP.split((html or "").removeprefix("\N{BOM}"))
         self._text(first_text)
@@ -126,7 +127,8 @@ class Outline:
             return
 
         # Whatever wraps the main content is no furniture, however it is named.
-        if zone == MAIN or (tag == "h1" and parent.zone == ARTICLE):
+        if zone == MAIN or (tag == "h1" and parent.zone == ARTICLE and not self._has_headline):
+            self._has_headline = tag == "h1"
             wrapper = parent
             while wrapper:
                 wrapper.furniture &= wrapper.tag in ("nav", "aside", "footer")
