@@ -76,7 +76,7 @@ _OPTIONS = {
 
 def _add_job(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     purpose = inspect.getdoc(job)
-    command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+    command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
     for option in inspect.signature(job).parameters:
         if option in _OPTIONS:
             flag = "--" + option.replace("_", "-")

@@ -142,8 +142,11 @@ def test_absent_feeds_and_unreadable_input_are_reported(spark, tmp_path, caplog)
         stations = ridership.combined_ridership(spark, folder)
     assert_rows(stations, [("X", 4.0, None, None, "NYC Subway", None)])
     assert "feed_daily is unavailable" in caplog.text
-    assert "1 hourly rows have an unreadable time" in caplog.text
     assert "1 saved map pages are unreadable" in caplog.text
+    # Counting unreadable times scans all history, which only the hourly feed's own job pays for.
+    assert "unreadable time" not in caplog.text
+    ridership.hourly_ridership(spark, folder)
+    assert "1 hourly rows have an unreadable time" in caplog.text
 
 
 def test_without_any_feed_the_job_fails(spark, tmp_path):
