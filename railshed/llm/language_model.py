@@ -17,7 +17,7 @@ _SCORES = "doc_id long, n_words long, n_unknown long, n_backoffs long, log10_sco
 
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
     layout: Layout = Layout(),
@@ -29,7 +29,7 @@ def backoff_scores(
     multiplied by ``backoff``. With no context left it is the word's share of all words; an unknown
     word backs off once more and then counts as seen once.
 
-    Counts come from all of ``reference``. Without one they come from all *other* rows of ``docs``, so
+    Counts come from all of ``training``. Without one they come from all *other* rows of ``docs``, so
     that no document vouches for itself. Copies and repeated rows do vouch for each other, so remove
     them first. Nothing is pruned.
 
@@ -39,8 +39,8 @@ def backoff_scores(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
-    corpus = CountedCorpus(docs, reference, layout)
-    corpus_words, own_weight = corpus.counted_words, int(reference is None)
+    corpus = CountedCorpus(docs, training, layout)
+    corpus_words, own_weight = corpus.counted_words, int(training is None)
 
     def sum_scores(block: Block, tallies: Iterator[Tally]) -> pa.Table:
         documents = owners_of(block.lengths)

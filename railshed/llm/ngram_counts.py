@@ -215,19 +215,19 @@ def _join_totals(runs: DataFrame, bits: int, table_bits: int, fan_out_bits: int)
 
 
 class CountedCorpus:
-    """Documents whose n-grams are counted in a ``reference`` corpus, or by default among themselves.
+    """Documents whose n-grams are counted in a ``training`` corpus, or by default among themselves.
 
     Both have ``doc_id`` and ``text``. Words are runs of anything but ASCII white space, with A to Z
     lower-cased. A null text has no words, and rows without an id take no part.
     """
 
-    def __init__(self, docs: DataFrame, reference: DataFrame | None = None, layout: Layout = Layout()):
+    def __init__(self, docs: DataFrame, training: DataFrame | None = None, layout: Layout = Layout()):
         def blocks_of(texts: DataFrame, asks: bool, counts: bool) -> DataFrame:
             return _blocks(texts, layout.block_words).withColumns({"asks": F.lit(asks), "counts": F.lit(counts)})
 
-        blocks = blocks_of(docs, asks=True, counts=reference is None)
-        if reference is not None:
-            blocks = blocks.unionByName(blocks_of(reference, asks=False, counts=True))
+        blocks = blocks_of(docs, asks=True, counts=training is None)
+        if training is not None:
+            blocks = blocks.unionByName(blocks_of(training, asks=False, counts=True))
         self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
         words = dict(self._blocks.groupBy("counts").sum("n_words").collect())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from railshed.llm.arrays import changes, mix, offsets_of, owners_of
 from railshed.llm.words import Words, byte_class, text_slices
 
-_VERDICT = "score double, offending array<struct<start long, end long, score double>>"
+_ASSESSMENT = "score double, offending array<struct<start long, end long, score double>>"
 
 _NOT_WORD = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _WORD_BYTES = byte_class(_NOT_WORD, negate=True)
@@ -91,7 +91,7 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
-    def judge(self, texts: pa.Array, threshold: float) -> pa.StructArray:
+    def assess(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         """Score texts, and list the offending sentences of those that reach ``threshold``."""
         sentences = Sentences.of(texts)
         found_in, places = sentences.find(self.cues)
@@ -110,14 +110,14 @@ class ToxicityModel:
         per_text = pa.ListArray.from_arrays(offsets_of(np.bincount(owners[offends], minlength=len(texts))), spans)
         return pa.StructArray.from_arrays([scores, per_text], ["score", "offending"])
 
-    def verdict(self, text: Column, threshold: float = 0.5) -> Column:
-        """Give a text's ``score`` and ``offending`` sentences. A null text is judged as an empty one."""
+    def assessment(self, text: Column, threshold: float = 0.5) -> Column:
+        """Give a text's ``score`` and ``offending`` sentences. A null text is scored as an empty one."""
 
-        @F.arrow_udf(_VERDICT)
-        def toxicity_verdict(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.judge(texts[rows], threshold) for rows in text_slices(texts)])
+        @F.arrow_udf(_ASSESSMENT)
+        def toxicity_assessment(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self.assess(texts[rows], threshold) for rows in text_slices(texts)])
 
-        return toxicity_verdict(F.make_valid_utf8(text))
+        return toxicity_assessment(F.make_valid_utf8(text))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
@@ -236,13 +236,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     ``offending`` lists for a toxic text the sentences that reach the threshold themselves, or else its
     worst: ``text[start:end]`` and their score. Columns of those three names are replaced.
     """
-    judged = docs.withColumn("offending", model.verdict(F.col("text"), threshold))
+    assessed = docs.withColumn("offending", model.assessment(F.col("text"), threshold))
     score = F.col("offending.score")
-    return judged.withColumns(
+    return assessed.withColumns(
         {"score": score, "predicted": (score >= threshold).cast("int"), "offending": F.col("offending.offending")}
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Keep the rows that score below ``threshold``, with their columns unchanged."""
-    return docs.where(model.verdict(F.col("text"), threshold)["score"] < threshold)
+    return docs.where(model.assessment(F.col("text"), threshold)["score"] < threshold)

@@ -85,7 +85,7 @@ def test_document_labels_teach_which_sentence_offends(spark, insult_model):
 
 def test_sentences_combine_by_noisy_or(insult_model):
     weak = toxicity.ToxicityModel(insult_model.cues, np.full(len(insult_model.cues), 5.5), leak=-30.0)
-    once, twice = weak.judge(pa.array(["An oaf.", "An oaf. Fine. An oaf."]), 0.5).to_pylist()
+    once, twice = weak.assess(pa.array(["An oaf.", "An oaf. Fine. An oaf."]), 0.5).to_pylist()
     assert once == {"score": pytest.approx(1 / (1 + np.exp(0.5))), "offending": []}
     assert twice["score"] == pytest.approx(1 - (1 - once["score"]) ** 2)
     assert [span["start"] for span in twice["offending"]] == [0, 14]
@@ -93,7 +93,7 @@ def test_sentences_combine_by_noisy_or(insult_model):
 
 def test_length_neither_hides_an_insult_nor_makes_one(insult_model):
     long = prose(random.Random(3), 30_000)
-    clean, toxic = insult_model.judge(pa.array([long, long + " Oaf."]), 0.5).to_pylist()
+    clean, toxic = insult_model.assess(pa.array([long, long + " Oaf."]), 0.5).to_pylist()
     assert clean["score"] < 0.1 and toxic["score"] > 0.5
     assert toxic["offending"][0]["start"] == len(long) + 1
 
