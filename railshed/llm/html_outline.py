@@ -37,6 +37,7 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 HEADER_WORDS = frozenset(["header", "masthead"])
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 PAGE, MAIN, ARTICLE = range(3)
 
@@ -120,7 +121,8 @@ class Outline:
         parent = self._current
         words, hidden = _marks(attributes) if attributes else (set(), False)
         zone = ARTICLE if tag == "article" else MAIN if tag == "main" or "main" in words else PAGE
-        page_header = parent.zone != ARTICLE and (tag == "header" or bool(words & HEADER_WORDS))
+        is_header = tag == "header" or bool(words & HEADER_WORDS)
+        page_header = is_header and parent.zone == PAGE and not words & ARTICLE_WORDS
         furniture = zone != MAIN and (hidden or page_header or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS))
         # Plain formatting is left out of the tree, so that its often misplaced end tags do no harm.
         if not (tag in BLOCK_TAGS or tag == "a" or furniture or self._open[tag]):

@@ -28,6 +28,7 @@ PAGES = "page_id long, url string, html string"
         ('<article>a</article><section class="comments"><article>b</article></section>', "a"),
         ('<article>a <span class="ad">b<span>c</span>d</span>e</article><article>f</article>', "a e f"),
         ('<article><h1>a</h1></article><div class="related"><article><h1>b</h1></article></div>', "a"),
+        ('<div id="header">a</div><div class="post-header"><h1>b</h1></div><p>c</p>', "b c"),
         ('<form><div class="sidebar-layout"><nav>a</nav><main>b</main></div></form>', "b"),
         ('<div class="post has-sidebar tag-social download">a</div>', "a"),
         ('<div><a href="/">Home</a> <a href=/b/>News</a></div><p>See <a href="/c">this</a> now.</p>', "See this now."),
