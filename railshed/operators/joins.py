@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def has_at_most(stored: DataFrame, max_rows: int) -> bool:
+    """Check the size of a table without counting all of a large one."""
+    return stored.offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Fix the rows of a per-group summary, and mark it for broadcast if there are few enough.
 
@@ -33,4 +38,4 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     joined by shuffling. Either way it is computed once, into the shared folder.
     """
     stored = materialize(summary)
-    return F.broadcast(stored) if stored.offset(max_rows).isEmpty() else stored
+    return F.broadcast(stored) if has_at_most(stored, max_rows) else stored

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import Names, as_names, quoted
 from railshed.functions.sketches import quantile_sketch, search_sketch, sketch_points
-from railshed.operators.joins import broadcast_if_small, lookup
+from railshed.operators.joins import broadcast_if_small, has_at_most, lookup
 from railshed.session import materialize
 
 MIN_BUCKET_BITS = 6
 MAX_BUCKET_BITS = 12
+MAX_BROADCAST_RANKS = 200_000
 
 # Each partition makes a quantile sketch, and a single task has to merge them all.
 _MAX_MERGED_SKETCHES = 2048
@@ -164,13 +165,17 @@ def apply_ranks(
 ) -> DataFrame:
     """Replace each column by its ``percentile`` in a :func:`rank_table` of these rows.
 
-    The rows are shuffled at most once: several columns are looked up as narrow cells and regrouped.
+    The rows are shuffled at most once. A small table is broadcast; in a large one, several columns
+    are looked up as narrow cells and regrouped.
     """
-    by = as_names(by)
-    if len(columns) == 1:
-        (name,) = columns
-        table = ranks.selectExpr(*by, f"CAST(value AS {dict(rows.dtypes)[name]}) AS {name}", "percentile")
-        ranked = lookup(rows, table, [*by, name]).withColumn(name, F.col("percentile"))
+    by, is_small = as_names(by), has_at_most(ranks, MAX_BROADCAST_RANKS)
+    if is_small or len(columns) == 1:
+        ranked = rows
+        for name in columns:
+            value = f"CAST(value AS {dict(rows.dtypes)[name]}) AS {name}"
+            table = ranks.filter(F.col("column") == name).selectExpr(*by, value, "percentile AS _rank")
+            ranked = lookup(ranked, F.broadcast(table) if is_small else table, [*by, name])
+            ranked = ranked.drop(name).withColumnRenamed("_rank", name)
     else:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         cells = _cells(numbered, columns, ["_row", *by]).dropna().join(ranks, [*by, "column", "value"])

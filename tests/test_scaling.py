@@ -61,13 +61,16 @@ def test_null_keys_stay_spread_without_adaptive_execution(spark):
     assert sum(per_task) == 40_000 and max(per_task) < 10_000
 
 
-def test_ranking_several_columns_shuffles_the_wide_rows_once(spark):
-    rows = spark.range(1000).selectExpr("'a' AS agency", "id % 7 AS a", "id % 11 AS b", "id AS c", "-id AS wide")
-    with settings(spark, AS_IF_LARGE):
-        plan = percentile_rank(rows, list("abc"))._jdf.queryExecution().explainString(
-            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-        )
-    assert len(re.findall(r"Exchange\nInput.*wide#", plan)) == 1
+def test_ranking_several_columns_shuffles_the_wide_rows_at_most_once(spark):
+    rows = spark.range(1000).selectExpr("'a' AS agency", "nullif(id % 7, 0) AS a", "id / 3 AS b", "-id AS wide")
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    expected = percentile_rank(rows, ["a", "b"]).collect()
+    for limit, shuffles in [(10_000, 0), (10, 1)]:
+        with settings(spark, AS_IF_LARGE), mock.patch("railshed.operators.ordering.MAX_BROADCAST_RANKS", limit):
+            ranked = percentile_rank(rows, ["a", "b"])
+            plan = ranked._jdf.queryExecution().explainString(formatted)
+            assert_rows(ranked, expected, tolerance=0)
+        assert len(re.findall(r"\) Exchange\nInput.*wide#", plan)) == shuffles
 
 
 def test_a_stop_at_the_pole_is_not_spread_over_every_longitude(spark):
