@@ -3,7 +3,7 @@
 As a query this is ``ngrams JOIN (SELECT ngram, count(*) FROM ngrams GROUP BY ngram)``. With one row
 per n-gram its shuffles would be many times the corpus, so rows here hold packed runs of n-grams:
 
-1. Documents are stored once, as blocks of about a million hashed words.
+1. Documents are stored once, as blocks of about half a million hashed words.
 2. Each block explodes its n-grams, counts them, and sends the distinct ones to their hash partitions.
    However frequent an n-gram is, it leaves a block only once.
 3. Each partition adds up its part of the count table and joins it to the runs that it received.
@@ -43,7 +43,7 @@ _MIN_PARTITION_BITS = 4
 class Layout:
     """Task sizes, which never change a result: words in a block, and log2 of the runs that it sends."""
 
-    block_words: int = 1_000_000
+    block_words: int = 500_000
     fan_out_bits: int = 10
 
 
