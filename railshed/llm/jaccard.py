@@ -5,6 +5,7 @@ pair. Bounds that follow from the set sizes discard most of that product before
 
 * A column with one entry adds to no pair, and a row with too few other columns cannot be linked.
 * Rows that are alike and linked with each other, such as copies, are multiplied as one.
+* Rows close enough to one centre form a clique. Their links are certain, and are counted, not multiplied.
 * Two linked rows share one of their rarest columns. So a row meets only the blocks that hold such a
   column in a row of fitting size, and a passage common to many documents brings none of them together.
 
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railshed.llm.arrays import offsets_of
+from railshed.llm.cliques import clique_links, find_cliques
 from railshed.llm.components import connected_components
 from railshed.llm.dataflow import salted_lookup, store
 from railshed.llm.ngram_counts import Block, CountedCorpus, Layout, Ngrams, Tally
 from railshed.llm.tile_product import TILE_LINKS, link_tile
 
 _BLOCK_ENTRIES = 500_000
+_NO_CLIQUE = -1
 
 
 def _incidence(docs: DataFrame, shingle_words: int, percent: int, layout: Layout) -> DataFrame:
@@ -77,34 +80,45 @@ def _matrix_rows(incidence: DataFrame, percent: int) -> DataFrame:
     return rows.withColumns({"row": F.monotonically_increasing_id(), "n_rare": n_rare})
 
 
-def _row_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Deal rows to blocks of bounded size. A min-hash puts similar rows together, which saves tiles."""
-    anchored = rows.select(
+def _row_blocks(rows: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """Deal rows to blocks of bounded size.
+
+    A clique has blocks of its own. Among other rows a min-hash puts similar ones together, which saves tiles.
+    """
+    min_hash = F.array_min(F.slice("columns", "n_rare", F.size("columns")))
+    anchored = rows.join(cliques.select("row", "clique"), "row", "left").select(
         "row",
         "size",
         F.size("columns").alias("n_shared"),
         F.slice("columns", 1, "n_rare").alias("rare"),
-        F.array_min(F.slice("columns", "n_rare", F.size("columns"))).alias("anchor"),
+        F.coalesce("clique", min_hash).alias("anchor"),
+        F.coalesce("clique", F.lit(_NO_CLIQUE)).alias("clique"),
     )
     needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shared") / _BLOCK_ENTRIES))
     dealt = salted_lookup(anchored, anchored.groupBy("anchor").agg(needed.alias("blocks")), "anchor", "row")
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("row"), "blocks"))
-    return dealt.select("row", "size", "n_shared", "rare", block.alias("block"))
+    return dealt.select("row", "size", "n_shared", "rare", "clique", block.alias("block"))
 
 
 def _tiles_of_rows(blocked: DataFrame, percent: int) -> DataFrame:
-    """List for each row the tiles, as pairs of blocks, in which it may have a link."""
+    """List for each row the tiles, as pairs of blocks, in which it may have a link outside its clique."""
     # If a column is the first that two rows share, the columns from there on bound their overlap,
     # and that bounds the size of the partner.
     largest_partner = F.expr(f"({100 + percent}L * (n_shared - place)) DIV {percent} - size")
     entries = blocked.select("*", F.posexplode("rare").alias("place", "column")).select(
-        "column", "row", "block", "size", largest_partner.alias("reach")
+        "column", "row", "block", "clique", "size", largest_partner.alias("reach")
     )
-    holders = entries.groupBy("column", F.col("block").alias("other")).agg(
+    holders = entries.groupBy("column", F.col("block").alias("other"), F.col("clique").alias("other_clique")).agg(
         F.count("*").alias("holders"), F.min("size").alias("other_size"), F.max("reach").alias("other_reach")
     )
-    # Counting a hot column's holders per block leaves this join free for Spark to split.
-    meetings = entries.join(holders, "column").where(
+    # A column's entries are salted by block, and its holders are offered to each salt that has any.
+    salts = F.lit(int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    askers = holders.groupBy("column", F.col("other_clique").alias("clique")).agg(
+        F.collect_set(F.pmod("other", salts)).alias("salt")
+    )
+    offers = holders.join(askers, "column").where(f"clique = {_NO_CLIQUE} OR clique != other_clique")
+    salted = entries.withColumn("salt", F.pmod("block", salts))
+    meetings = salted.join(offers.withColumn("salt", F.explode("salt")), ["column", "clique", "salt"]).where(
         "(other != block OR holders > 1) AND other_size <= reach AND size <= other_reach"
     )
     return meetings.selectExpr(
@@ -128,18 +142,21 @@ def jaccard_join(
     (the smallest id that links lead to, its own included) and ``n_links``. A repeated row is a copy
     like any other. Other input columns are ignored.
 
-    Copies cost no more than one document. A group of m *different* near copies costs m * m overlaps,
-    as exact link counts must, but in tiles of about ``block_rows`` a side and without a row per pair.
+    Copies cost no more than one document, and light edits of one text cost time in proportion to their
+    number. Each version that strays further is compared with its whole group, in tiles of about
+    ``block_rows`` a side and without a row per pair.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     incidence = store(_incidence(docs, shingle_words, percent, layout))
     rows = store(_matrix_rows(incidence, percent))
-    tiles = _tiles_of_rows(store(_row_blocks(rows, block_rows)), percent)
+    cliques = find_cliques(rows, percent, min_rows=block_rows)
+    tiles = _tiles_of_rows(store(_row_blocks(rows, cliques, block_rows)), percent)
     links = store(
         tiles.join(rows.select("row", "leader", "members", "size", "columns"), "row")
         .groupBy("left_block", "right_block")
         .applyInArrow(lambda tile: link_tile(tile, percent), TILE_LINKS)
+        .unionByName(clique_links(cliques))
     )
 
     roots = connected_components(links.select("leader", "reaches")).withColumnRenamed("node", "leader")

@@ -5,11 +5,11 @@ import random
 import pyarrow as pa
 import pytest
 
-from railshed.llm import jobs, jobs_sql
+from railshed.llm import jaccard, jobs, jobs_sql
 from railshed.llm.components import connected_components
 from railshed.llm.jaccard import drop_near_duplicates, jaccard_join
 from railshed.llm.ngram_counts import Layout
-from railshed.llm.tile_product import overlaps
+from railshed.llm.tile_product import link_tile, overlaps
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import DOCS, assert_matches_corpus_sql, documents, odd_rows, with_clashing_columns, words
 
@@ -58,6 +58,34 @@ def test_every_link_is_found_whatever_the_task_sizes(spark, width, percent, opti
     assert_rows(jaccard_join(documents(spark, texts), width, percent, **options), all_pairs(texts, width, percent))
 
 
+def versions(chance, text, count, edits):
+    """Versions of a text that each have some words replaced."""
+    places = [chance.sample(range(len(text)), edits) for _ in range(count)]
+    return [" ".join(words(chance, 1)[0] if i in at else word for i, word in enumerate(text)) for at in places]
+
+
+def test_links_within_between_and_around_cliques_count_once(spark):
+    chance, text = random.Random(6), [f"w{i}" for i in range(160)]
+    cousin = [f"c{i}" for i in range(14)] + text[14:]
+    texts = versions(chance, text, 60, 2) + versions(chance, cousin, 50, 1) + versions(chance, text, 25, 3)
+    texts += versions(chance, text, 15, 5) + versions(chance, text[::-1], 40, 2) + texts[:9]
+    chance.shuffle(texts)
+    assert_rows(jaccard_join(documents(spark, texts), block_rows=16), all_pairs(texts, 5, 75))
+
+
+def test_light_edits_of_one_text_are_linked_without_comparing_them(spark, monkeypatch):
+    tile_rows = spark.sparkContext.accumulator(0)
+
+    def counting(tile, percent):
+        tile_rows.add(len(tile))
+        return link_tile(tile, percent)
+
+    monkeypatch.setattr(jaccard, "link_tile", counting)
+    texts = versions(random.Random(7), [f"w{i}" for i in range(200)], 3000, 2)
+    assert_rows(jaccard_join(documents(spark, texts)), [(doc_id, 196, 0, 2999) for doc_id in range(3000)])
+    assert tile_rows.value == 0
+
+
 def test_exactly_three_quarters_is_a_link(spark):
     texts = ["a b c d e f g", "A\tb\nc d e f g h", "p q r s t u", "p q r s t u v"]
     assert_rows(jaccard_join(documents(spark, texts)), [(0, 3, 0, 1), (1, 4, 0, 1), (2, 2, 2, 0), (3, 3, 3, 0)])
