@@ -18,9 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railshed.llm.warc_records import FIELDS, WarcError, format_record, read_records
+from railshed.llm.warc_splits import SPLIT_BYTES, Stretch, plan_stretches, write_splits
 
 COLUMNS = {
     "file": "string",
+    "offset": "long",
     **dict.fromkeys(FIELDS, "string"),
     "content_length": "long",
     "headers": "map<string, string>",
@@ -68,10 +70,10 @@ def _holds(condition: datasource.Filter, record: dict) -> bool | None:
 
 
 @dataclass
-class ArchiveFiles(datasource.InputPartition):
-    """The whole files that one task reads."""
+class ArchivePartition(datasource.InputPartition):
+    """The files, or parts of files, that one task reads."""
 
-    paths: list[str]
+    stretches: list[Stretch]
 
 
 class WarcReader(datasource.DataSourceReader):
@@ -89,42 +91,29 @@ class WarcReader(datasource.DataSourceReader):
         self._conditions = [condition for condition in filters if self._pushdown and _is_about_header(condition)]
         return [condition for condition in filters if condition not in self._conditions]
 
-    def partitions(self) -> list[ArchiveFiles]:
-        """Bundle small files. None is split, since a payload can look just like the start of a record."""
-        files, path = _locate(self._path)
-        found = [files.get_file_info(path)]
-        if not found[0].is_file:
-            listed = files.get_file_info(fs.FileSelector(path, recursive=True))
-            found = [entry for entry in listed if entry.is_file and entry.path.endswith((".warc", ".warc.gz"))]
-
-        bundles, size = [ArchiveFiles([])], 0
-        for entry in sorted(found, key=lambda entry: (-entry.size, entry.path)):
-            if size and size + entry.size > self._partition_bytes:
-                bundles.append(ArchiveFiles([]))
-                size = 0
-            bundles[-1].paths.append(entry.path)
-            size += entry.size
-        return bundles
-
-    def _records(self, paths: list[str]) -> Iterator[dict]:
+    def partitions(self) -> list[ArchivePartition]:
+        """Bundle small files, and cut large ones where their records are known to start."""
+        return [ArchivePartition(task) for task in plan_stretches(*_locate(self._path), self._partition_bytes)]
+
+    def _records(self, stretches: list[Stretch]) -> Iterator[dict]:
         files, _ = _locate(self._path)
         with_content = not {"http_head", "payload"}.isdisjoint(self._schema.names)
 
         def wanted(record: dict) -> bool:
             return all(_holds(condition, record) for condition in self._conditions)
 
-        for path in paths:
+        for path, start, end in stretches:
             try:
                 with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
-                    for record in read_records(file, wanted, with_content):
+                    for record in read_records(file, wanted, with_content, start, end):
                         yield record | {"file": path}
             except (WarcError, zlib.error) as error:
                 raise WarcError(f"{path}: {error}") from error
 
-    def read(self, partition: ArchiveFiles) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchivePartition) -> Iterator[pa.RecordBatch]:
         """Stream a partition's records in batches of a few megabytes."""
         records, size = [], 0
-        for record in self._records(partition.paths):
+        for record in self._records(partition.stretches):
             records.append(record)
             size += _HEADER_BYTES + len(record.get("payload", b""))
             if size >= _BATCH_BYTES:
@@ -160,6 +149,8 @@ def read_warc(
     The parts of ``where`` that compare header columns are decided in the reader, which skips the
     payloads of other records. It skips all payloads unless ``columns`` has ``http_head`` or ``payload``.
     An absent field is null, an empty folder has no rows, and a damaged file is an error that names it.
+
+    Several tasks share a large file if :func:`write_warc` wrote it or :func:`make_splittable` has seen it.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
@@ -173,11 +164,32 @@ def read_warc(
     return records.where(where).where(F.spark_partition_id() >= 0)
 
 
-def write_warc(records: DataFrame, path: str, compress: bool = True, max_file_bytes: int = 1 << 30) -> None:
+def make_splittable(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> None:
+    """Scan the headers of archives from elsewhere once, and note a record's start every ``split_bytes``.
+
+    The archives themselves are not changed. One that is a single gzip member cannot be cut, and stays whole.
+    """
+    files, _ = _locate(str(path))
+
+    def note(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in archives:
+            for file, offsets in zip(batch["file"].to_pylist(), batch["offsets"].to_pylist()):
+                write_splits(files, file, offsets, files.get_file_info(file).size)
+            yield batch
+
+    starts = read_warc(spark, path, columns=["file", "offset"]).where(F.col("offset") >= split_bytes)
+    spaced = starts.groupBy("file", F.floor(F.col("offset") / split_bytes)).agg(F.min("offset").alias("offset"))
+    per_file = spaced.groupBy("file").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    per_file.mapInArrow(note, per_file.schema).write.format("noop").mode("append").save()
+
+
+def write_warc(
+    records: DataFrame, path: str, compress: bool = True, max_file_bytes: int = 1 << 30, split_bytes: int = SPLIT_BYTES
+) -> None:
     """Add one record per row, from whichever of the reader's columns it has, to the archives in a folder.
 
     Tasks write under names that readers ignore. Only the files of successful attempts are then renamed,
-    so a lost or repeated task adds no record twice.
+    so a lost or repeated task adds no record twice. Readers can cut the files about every ``split_bytes``.
     """
     files, folder = _locate(str(path))
     files.create_dir(folder)
@@ -189,9 +201,13 @@ def write_warc(records: DataFrame, path: str, compress: bool = True, max_file_by
         for first in formatted:
             stem = f"{folder}/{uuid.uuid4().hex}"
             with files.open_output_stream(f"{stem}.open", buffer_size=_BUFFER_BYTES) as file:
-                size = file.write(first)
+                starts, size = [0], file.write(first)
                 while size < max_file_bytes and (record := next(formatted, None)):
+                    if size - starts[-1] >= split_bytes:
+                        starts.append(size)
                     size += file.write(record)
+            if len(starts) > 1:
+                write_splits(files, stem + suffix, starts, size)
             yield pa.record_batch({"stem": [stem]})
 
     known = records.select([name for name in records.columns if name in COLUMNS])

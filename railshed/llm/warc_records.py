@@ -38,14 +38,15 @@ class WarcError(ValueError):
 
 
 class _Input:
-    """The uncompressed bytes of an archive, inflated no further than they are asked for."""
+    """The uncompressed bytes of a stretch of an archive, inflated no further than they are asked for."""
 
-    def __init__(self, file: BinaryIO):
-        self._file, self._size = file, file.seek(0, 2)
+    def __init__(self, file: BinaryIO, start: int, end: int | None):
+        self._file, self._end = file, file.seek(0, 2) if end is None else end
         file.seek(0)
         self._gzip = file.read(2) == _GZIP_MAGIC
-        file.seek(0)
-        self._inflater, self._member_end, self._member_left = None, 0, -1
+        file.seek(start)
+        self._inflater, self._member_start, self._member_end = None, start, start
+        self._member_read, self._member_length = 0, -1
         self._pending = b""
 
     def _start_member(self) -> None:
@@ -53,18 +54,19 @@ class _Input:
         self._file.seek(start)
         magic, field, stored, length = struct.unpack(_SIZED_HEADER, header.ljust(_SIZED_HEADER_BYTES))
         sized = (magic, field) == (_WITH_EXTRA, _SIZE_FIELD)
-        self._member_end, self._member_left = start + stored, length if sized else -1
+        self._member_start, self._member_end = start, start + stored
+        self._member_read, self._member_length = 0, length if sized else -1
         self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
 
     def _more(self, at_most: int) -> bytes:
         if not self._gzip:
-            return self._file.read(at_most)
-        while self._inflater or self._file.tell() < self._size:
+            return self._file.read(min(at_most, self._end - self._file.tell()))
+        while self._inflater or self._file.tell() < self._end:
             if not self._inflater:
                 self._start_member()
             compressed = self._inflater.unconsumed_tail or self._file.read(_READ_BYTES)
             data = self._inflater.decompress(compressed, at_most)
-            self._member_left -= len(data)
+            self._member_read += len(data)
             if self._inflater.eof:
                 self._file.seek(-len(self._inflater.unused_data), 1)
                 self._inflater = None
@@ -74,8 +76,13 @@ class _Input:
                 return data
         return b""
 
-    def header(self) -> bytes | None:
-        """Read the next record's header lines; None at the end of the archive."""
+    def _offset_of(self, latest: bytes) -> int | None:
+        if not self._gzip:
+            return self._file.tell() - len(latest)
+        return self._member_start if self._member_read == len(latest) else None
+
+    def header(self) -> tuple[bytes, int | None] | None:
+        """Read the next record's header lines, and give its offset too; None after the last record."""
         while not (end := _BLANK_LINE.search(pending := self._pending.lstrip(b"\r\n"))):
             more = self._more(max(_HEADER_STEP, len(pending)))
             if not more and not pending:
@@ -84,7 +91,7 @@ class _Input:
                 raise WarcError("a record's header does not end")
             self._pending = pending + more
         self._pending = pending[end.end() :]
-        return pending[: end.start()]
+        return pending[: end.start()], self._offset_of(pending)
 
     def chunks(self, length: int) -> Iterator[bytes]:
         """Read exactly ``length`` bytes, a bounded piece at a time."""
@@ -99,10 +106,10 @@ class _Input:
     def skip(self, length: int) -> None:
         """Pass over a record's block, by seeking if the archive is plain or its member states its size."""
         unread = length - len(self._pending)
-        ends_member = self._inflater and self._member_left == unread + len(b"\r\n\r\n")
+        ends_member = self._inflater and self._member_length - self._member_read == unread + len(b"\r\n\r\n")
         if unread > 0 and (ends_member or not self._gzip):
             end = self._member_end if self._gzip else self._file.tell() + unread
-            if end > self._size:
+            if end > self._end:
                 raise WarcError("the archive is cut off")
             self._file.seek(end)
             self._inflater, self._pending = None, b""
@@ -125,22 +132,27 @@ def _parse_header(header: bytes) -> dict:
     return record | {"content_length": int(record["content_length"]), "headers": others}
 
 
-def read_records(file: BinaryIO, wanted: Callable[[dict], bool], with_content: bool) -> Iterator[dict]:
+def read_records(
+    file: BinaryIO, wanted: Callable[[dict], bool], with_content: bool, start: int = 0, end: int | None = None
+) -> Iterator[dict]:
     """Yield the records whose header is ``wanted``. No other record's block is decoded.
 
     A record has the ``FIELDS``, and its other fields as ``headers``. ``with_content`` adds ``http_head``
     (None unless the block is an HTTP message) and the ``payload`` after it, as it was transferred.
+
+    Its ``offset`` in the file is None if it begins inside a gzip member. Any other may serve as the
+    ``start`` or ``end`` of a later read.
     """
-    source = _Input(file)
-    while (header := source.header()) is not None:
-        record = _parse_header(header)
+    source = _Input(file, start, end)
+    for header, offset in iter(source.header, None):
+        record = _parse_header(header) | {"offset": offset}
         is_wanted = wanted(record)
         if is_wanted and with_content:
             block = b"".join(source.chunks(record["content_length"]))
             is_http = (record["content_type"] or "").lower().startswith("application/http")
-            end = _BLANK_LINE.search(block) if is_http else None
-            record["http_head"] = block[: end.start()].decode("latin-1") if end else None
-            record["payload"] = block[end.end() :] if end else block
+            gap = _BLANK_LINE.search(block) if is_http else None
+            record["http_head"] = block[: gap.start()].decode("latin-1") if gap else None
+            record["payload"] = block[gap.end() :] if gap else block
         else:
             source.skip(record["content_length"])
         if is_wanted:

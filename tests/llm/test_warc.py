@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from railshed.llm import jobs, jobs_sql
 from railshed.llm.page_archive import archive_index, archive_pages
-from railshed.llm.warc import WarcReader, read_warc, write_warc
+from railshed.llm.warc import WarcReader, make_splittable, read_warc, write_warc
 from railshed.llm.warc_records import WarcError, format_record, read_records
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, settings
 from tests.llm.corpora import assert_matches_corpus_sql, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -30,8 +30,8 @@ ARCHIVES = {
 }
 
 
-def read(archive, wanted=lambda record: True, with_content=True):
-    return list(read_records(io.BytesIO(archive), wanted, with_content))
+def read(archive, wanted=lambda record: True, with_content=True, **stretch):
+    return list(read_records(io.BytesIO(archive), wanted, with_content, **stretch))
 
 
 def reader_of(path, **options):
@@ -87,7 +87,46 @@ def test_small_files_share_a_partition_and_unfinished_ones_are_ignored(tmp_path)
     for name, size in {"a.warc": 150, "b.warc.gz": 60, "c.warc": 30, "d.warc": 20, "e.open": 1}.items():
         (tmp_path / name).write_bytes(bytes(size))
     partitions = reader_of(tmp_path, partition_bytes="100").partitions()
-    assert [[path.rpartition("/")[2][0] for path in part.paths] for part in partitions] == [["a"], ["b", "c"], ["d"]]
+    names = [[stretch.path.rpartition("/")[2][0] for stretch in part.stretches] for part in partitions]
+    assert names == [["a"], ["b", "c"], ["d"]]
+
+
+@pytest.mark.parametrize("kind", ARCHIVES)
+@pytest.mark.parametrize("with_content", [True, False])
+def test_reading_may_start_and_end_at_any_offset(kind, with_content):
+    whole = read(ARCHIVES[kind], with_content=with_content)
+    offsets = [record["offset"] for record in whole if record["offset"] is not None]
+    assert len(offsets) == (1 if kind == "one member" else len(RECORDS))
+    for number, offset in enumerate(offsets):
+        assert read(ARCHIVES[kind], with_content=with_content, end=offset) == whole[:number]
+        assert read(ARCHIVES[kind], with_content=with_content, start=offset) == whole[number:]
+
+
+def ids_by_task(path):
+    reader = reader_of(path, partition_bytes="1")
+    return sorted([i for batch in reader.read(part) for i in batch[0].to_pylist()] for part in reader.partitions())
+
+
+@pytest.mark.parametrize("kind", ARCHIVES)
+def test_an_archive_from_elsewhere_is_cut_once_it_has_been_scanned(spark, tmp_path, kind):
+    ids, archive = [record["record_id"] for record in RECORDS], tmp_path / "a.warc"
+    archive.write_bytes(ARCHIVES[kind])
+    assert ids_by_task(tmp_path) == [ids]
+    make_splittable(spark, tmp_path, split_bytes=10)
+    assert ids_by_task(tmp_path) == ([ids] if kind == "one member" else [[i] for i in ids])
+    archive.write_bytes(ARCHIVES[kind] * 2)
+    assert ids_by_task(tmp_path) == [ids * 2]
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_tasks_share_a_written_file_even_if_its_payloads_are_archives(spark, tmp_path, compress):
+    rows = [(str(number), ARCHIVES["sized members"] + PLAIN[1]) for number in range(8)]
+    records = frame(spark, "record_id string, payload binary", rows).coalesce(1)
+    write_warc(records, tmp_path, compress, split_bytes=100_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500000"}):
+        read_back = read_warc(spark, tmp_path, columns=records.columns)
+    assert read_back.rdd.getNumPartitions() == 4
+    assert_rows(read_back, rows)
 
 
 def test_spark_never_decodes_an_unwanted_payload_and_queries_stay_apart(spark, tmp_path):
