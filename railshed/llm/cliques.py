@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railshed.llm.dataflow import salted_lookup, store
+from railshed.operators.joins import broadcast_if_small
 
 _MARKS = 8
 
@@ -42,7 +43,8 @@ def find_cliques(rows: DataFrame, percent: int, min_rows: int) -> DataFrame:
         return rows.select("row", "leader", "members", F.col("row").alias("clique")).limit(0)
 
     marked = salted_lookup(marks, crowded, "mark", "row").dropna(subset="family")
-    relatives = store(rows.join(marked.groupBy("row").agg(F.min("family").alias("family")), "row"))
+    families = marked.groupBy("row").agg(F.min("family").alias("family"))
+    relatives = store(rows.join(broadcast_if_small(families), "row"))
     held = F.size(F.array_intersect("columns", "centre")).cast("long")
     is_close = (100 + percent) * (2 * held - F.size("centre")) >= 2 * percent * F.col("size")
     close = salted_lookup(relatives, store(_centres(relatives)), "family", "row").where(is_close)

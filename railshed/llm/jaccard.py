@@ -85,14 +85,15 @@ def _row_blocks(rows: DataFrame, cliques: DataFrame, block_rows: int) -> DataFra
 
     A clique has blocks of its own. Among other rows a min-hash puts similar ones together, which saves tiles.
     """
-    min_hash = F.array_min(F.slice("columns", "n_rare", F.size("columns")))
-    anchored = rows.join(cliques.select("row", "clique"), "row", "left").select(
+    narrow = rows.select(
         "row",
         "size",
         F.size("columns").alias("n_shared"),
         F.slice("columns", 1, "n_rare").alias("rare"),
-        F.coalesce("clique", min_hash).alias("anchor"),
-        F.coalesce("clique", F.lit(_NO_CLIQUE)).alias("clique"),
+        F.array_min(F.slice("columns", "n_rare", F.size("columns"))).alias("anchor"),
+    )
+    anchored = narrow.join(cliques.select("row", "clique"), "row", "left").withColumns(
+        {"anchor": F.coalesce("clique", "anchor"), "clique": F.coalesce("clique", F.lit(_NO_CLIQUE))}
     )
     needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shared") / _BLOCK_ENTRIES))
     dealt = salted_lookup(anchored, anchored.groupBy("anchor").agg(needed.alias("blocks")), "anchor", "row")
