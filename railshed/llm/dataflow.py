@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railshed.session import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIN_RUNS = 256
 _RUN_ROWS = 1_000_000
 
@@ -26,6 +27,15 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def use_small_batches(spark: SparkSession, batch_bytes: int = 2 << 20) -> None:
+    """From now on send rows to Python in batches of about ``batch_bytes``, unless the session names a size.
+
+    A batch is held several times over outside the heap, and with whole texts Spark's default is large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, batch_bytes)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join ``rows`` to ``table``, dealing the rows of each key out by their ``spread_by`` value.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from array import array
 from collections.abc import Iterator
 from itertools import batched, chain
@@ -87,6 +89,13 @@ class Encoder:
         return all_ids, np.diff(offsets_of(entries["length"])[offsets_of(words.per_text(words.starts))])
 
 
+def _release_freed_memory() -> None:
+    """Give back what Arrow and the C library still hold from earlier work in this Python worker."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut what exceeds ``capacity`` into full pieces.
 
@@ -102,6 +111,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
         state = worker_state.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
+            _release_freed_memory()
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 ids, counts = state["encoder"].encode(batch["text"][rows])

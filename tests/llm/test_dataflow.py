@@ -1,8 +1,9 @@
 """Joins and numbering when one key holds half of the rows."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from railshed.llm.dataflow import number_rows, salted_lookup, store
+from railshed.llm.dataflow import number_rows, salted_lookup, store, use_small_batches
 from tests.helpers import assert_rows, settings
 
 NO_HELP_FROM_SPARK = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -33,6 +34,19 @@ def test_numbering_is_gapless_repeatable_and_spread(spark):
     assert_rows(number_rows(skewed(spark).repartition(5), "key", ["id"], "number", 20_000), numbered.collect())
 
 
+def test_texts_reach_python_in_small_batches_unless_the_session_names_a_size(spark):
+    def largest_batch(session):
+        use_small_batches(session)
+        texts = session.range(0, 200, 1, 1).selectExpr("repeat('x', 100000) AS text")
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n long")
+        return sizes.agg(F.max("n")).first()[0]
+
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert largest_batch(chosen) == 200
+    assert largest_batch(spark.newSession()) < 25
+
+
 def test_storing_uses_a_reliable_checkpoint_and_leaves_the_settings_alone(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     stored = store(skewed(spark).groupBy("key").count())
