@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -127,21 +127,15 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         rows = np.insert(text_statistics(texts), 0, 1, axis=1)
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, rows.ravel())
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            rows = batch["row"].flatten().to_numpy().reshape(-1, width)
-            for label in (0, 1):
-                members = rows[batch["label"].to_numpy() == label]
-                sums[label] += members.T @ members
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
     known = labels.select("doc_id", F.col("label").try_cast("int")).where("label IN (0, 1)").distinct()
     labelled = docs.select("doc_id", one_and_statistics("text").alias("row")).join(known, "doc_id")
+    # Spark does the sums: a second Python step in this stage would double every executor's workers.
+    cells = list(combinations_with_replacement(range(width), 2))
+    totals = labelled.groupBy("label").agg(*[F.sum(F.col("row")[i] * F.col("row")[j]) for i, j in cells])
     moments = np.zeros((2, width, width))
-    cells = labelled.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
-    for cell, value in cells.collect():
-        moments.flat[cell] = value
+    for label, *sums in totals.collect():
+        for (i, j), value in zip(cells, sums):
+            moments[label, i, j] = moments[label, j, i] = value
     return moments
 
 
