@@ -51,6 +51,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Class names like these describe a layout or a topic, not what the element is.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Eight digits already lie beyond Unicode, and ``unescape`` raises an error on thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -62,6 +64,7 @@ class Element:
     zone: int
     in_link: bool = False
     furniture: bool = False
+    wraps_main: bool = False
     key: int | None = None
     content: list[str] = field(default_factory=list)
 
@@ -98,7 +101,7 @@ class Outline:
             self._close_current()
 
     def _text(self, text: str) -> None:
-        text = unescape(text)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
         self.blocks[-1].append((self._current, text))
         if trimmed := text.strip():
             self._current.content.append(trimmed)
@@ -132,7 +135,8 @@ class Outline:
         if zone == MAIN or (tag == "h1" and parent.zone == ARTICLE and not self._has_headline):
             self._has_headline = tag == "h1"
             wrapper = parent
-            while wrapper:
+            while wrapper and not wrapper.wraps_main:
+                wrapper.wraps_main = True
                 wrapper.furniture &= wrapper.tag in ("nav", "aside", "footer")
                 wrapper = wrapper.parent
         self._current = Element(tag, parent, max(zone, parent.zone), parent.in_link or tag == "a", furniture)

@@ -39,6 +39,15 @@ def test_one_page_by_its_markup(page, text):
     assert main_text(page, ()) == text
 
 
+def test_character_references_of_any_length_are_decoded():
+    page = f"a&#{'1' * 5000};b &#{'0' * 5000}233; &#{'0' * 5000};"
+    assert main_text(page, ()) == "a\N{REPLACEMENT CHARACTER}b é \N{REPLACEMENT CHARACTER}"
+
+
+def test_a_page_may_leave_very_many_elements_open():
+    assert main_text('<div class="sidebar-layout"><main>' * 50_000 + "kept", ()) == "kept"
+
+
 def test_blocks_can_be_kept_apart():
     assert main_text("<h1>a</h1> <p>b\nc</p><p> </p><p>d</p>", (), separator="\n") == "a\nb c\nd"
 
