@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import Names, as_names, quoted
 from railshed.session import materialize
 
 MAX_BROADCAST_ROWS = 50_000
+HEAVY_ENTRIES = 5_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left", only: Column | bool = True) -> DataFrame:
     """Join each row to its entry in ``table``. The key columns must have the same types in both.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
     table that was just grouped by the key does not. Joining on the key's hash as well makes it so.
-    Rows with a null key can match nothing, so they stay spread over the tasks.
+    In a left join, rows that have a null key or fail ``only`` match nothing and stay spread over the tasks.
     """
     keys = as_names(keys)
     key_hash = F.xxhash64(*keys)
     known = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    spread_hash = F.when(known, key_hash).otherwise(F.spark_partition_id()) if how == "left" else key_hash
+    spread_hash = F.when(known & only, key_hash).otherwise(F.spark_partition_id()) if how == "left" else key_hash
     left, right = rows.withColumn("_key_hash", spread_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def weighted_lookup(rows: DataFrame, table: DataFrame, keys: Names, value: str, weight: str) -> DataFrame:
+    """Add each row's ``value`` from a stored ``table`` whose ``weight`` says how many rows want an entry.
+
+    The ``HEAVY_ENTRIES`` heaviest entries are broadcast, and their rows stay spread over the tasks. Any
+    other key has less than one part in that many of the weight, so none of them can swamp a task.
+    """
+    keys = as_names(keys)
+    heaviest = table.orderBy(F.desc(weight), *keys).limit(HEAVY_ENTRIES)
+    answered = rows.join(F.broadcast(heaviest.select(*keys, F.struct(value).alias("_heavy"))), keys, "left")
+    joined = lookup(answered, table.select(*keys, value), keys, only=F.col("_heavy").isNull())
+    return joined.withColumn(value, F.coalesce(F.col("_heavy")[value], value)).drop("_heavy")
+
+
 def has_at_most(stored: DataFrame, max_rows: int) -> bool:
     """Check the size of a table without counting all of a large one."""
     return stored.offset(max_rows).isEmpty()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import Names, as_names, quoted
 from railshed.functions.sketches import quantile_sketch, search_sketch, sketch_points
-from railshed.operators.joins import broadcast_if_small, has_at_most, lookup
+from railshed.operators.joins import broadcast_if_small, has_at_most, lookup, weighted_lookup
 from railshed.session import materialize
 
 MIN_BUCKET_BITS = 6
@@ -166,20 +166,24 @@ def apply_ranks(
     """Replace each column by its ``percentile`` in a :func:`rank_table` of these rows.
 
     The rows are shuffled at most once. A small table is broadcast; in a large one, several columns
-    are looked up as narrow cells and regrouped.
+    are looked up as narrow cells and regrouped, and the most often tied values are answered by broadcast.
     """
     by, is_small = as_names(by), has_at_most(ranks, MAX_BROADCAST_RANKS)
     if is_small or len(columns) == 1:
         ranked = rows
         for name in columns:
             value = f"CAST(value AS {dict(rows.dtypes)[name]}) AS {name}"
-            table = ranks.filter(F.col("column") == name).selectExpr(*by, value, "percentile AS _rank")
-            ranked = lookup(ranked, F.broadcast(table) if is_small else table, [*by, name])
+            table = ranks.filter(F.col("column") == name).selectExpr(*by, value, "percentile AS _rank", "n AS _ties")
+            if is_small:
+                ranked = lookup(ranked, F.broadcast(table.drop("_ties")), [*by, name])
+            else:
+                ranked = weighted_lookup(ranked, table, [*by, name], "_rank", "_ties")
             ranked = ranked.drop(name).withColumnRenamed("_rank", name)
     else:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        cells = _cells(numbered, columns, ["_row", *by]).dropna().join(ranks, [*by, "column", "value"])
-        per_row = cells.groupBy("_row").agg(
+        typed_value = F.col("value").cast(ranks.schema["value"].dataType)
+        cells = _cells(numbered, columns, ["_row", *by]).dropna().withColumn("value", typed_value)
+        per_row = weighted_lookup(cells, ranks, [*by, "column", "value"], "percentile", "n").groupBy("_row").agg(
             *[F.expr(f"max(IF(column = '{name}', percentile, NULL)) AS {name}") for name in columns]
         )
         ranked = numbered.drop(*columns).join(per_row, "_row", "left")
