@@ -62,6 +62,30 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str, to
     return dealt.join(shifts, [group, "_run"]).withColumn(name, F.col("_shift") + place).drop("_run", "_shift")
 
 
+def sorted_positions(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` from 0 by ``order`` in its non-null ``group``, and the ``group_size``.
+
+    The rows are sorted into ranges of about equal size, whatever their groups and ties. Each range is
+    numbered on its own and shifted by the group's rows in earlier ranges. Tied rows come in any order.
+    """
+    line = F.monotonically_increasing_id()
+    ranged = store(rows.withColumn("_line", line)).repartitionByRange(group, *order, "_line")
+    in_order = ranged.sortWithinPartitions(group, *order)
+    numbered = store(in_order.withColumns({"_line": line, "_range": F.spark_partition_id()}))
+
+    whole_group = Window.partitionBy(group)
+    earlier = F.sum("count").over(whole_group.orderBy("_range")) - F.col("count")
+    stretches = numbered.groupBy(group, "_range").agg(F.min("_line").alias("first"), F.count("*").alias("count"))
+    shifts = stretches.select(
+        group,
+        "_range",
+        (earlier - F.col("first")).alias("_shift"),
+        F.sum("count").over(whole_group).alias("group_size"),
+    )
+    placed = numbered.join(shifts, [group, "_range"]).withColumn("position", F.col("_line") + F.col("_shift"))
+    return placed.drop("_line", "_range", "_shift")
+
+
 def whole_row() -> Column:
     """Wrap all of a caller's columns in one named ``row``, out of the way of working columns."""
     return F.struct("*").alias("row")

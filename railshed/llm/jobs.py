@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railshed.llm.decontamination import flag_contaminated
+from railshed.llm.exact_duplicates import find_exact_duplicates
 from railshed.llm.jaccard import jaccard_join
 from railshed.llm.language_model import backoff_scores
+from railshed.llm.merkle import leaf_digest, merkle_manifest
 from railshed.llm.packing import pack_pieces
 from railshed.llm.page_archive import archive_index, archive_pages
+from railshed.llm.prefix_trie import prefix_trie
 from railshed.llm.quality import fit_quality_model, score_quality
 from railshed.llm.search import nearest_neighbours, usable_vectors
 from railshed.llm.sharding import balanced_shards
@@ -113,3 +116,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that differ only in white space, and say which of each group stays."""
+    return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one root hash, a subroot per language, and a proof for each document."""
+    leaves = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", leaf_digest().alias("leaf"))
+    return merkle_manifest(leaves)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what encoding it only once would save."""
+    return prefix_trie(read_corpus_table(spark, data_dir, "conversations")).nodes

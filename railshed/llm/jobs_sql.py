@@ -70,3 +70,11 @@ NEAR_DUPLICATE_GROUPS = f"""
            (SELECT count(*) FROM links l WHERE l.doc_id = d.doc_id) AS n_links
     FROM documents d
 """
+
+EXACT_DUPLICATE_GROUPS = r"""
+    SELECT doc_id, first(doc_id) OVER (PARTITION BY bare ORDER BY n_chars DESC, doc_id) AS keep_id,
+           count(*) OVER (PARTITION BY bare) AS group_size, doc_id = keep_id AS kept, sha256(bare) AS text_sha256
+    FROM (SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+                 regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+          FROM documents)
+"""

@@ -15,6 +15,7 @@ REQUIRED_COLUMNS = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 FOLDS = 5
 

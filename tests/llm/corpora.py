@@ -12,7 +12,8 @@ DOCS = "doc_id long, text string"
 VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in product("ba de fi go lü mé".split(), repeat=size)]
 
 # Names that operators use for their own working columns and results.
-CLASHING = "row score predicted size group label count key block template words hash _salt _run".split()
+CLASHING = """row score predicted size group label count key block template words hash position depth tree node
+    content run _salt _run _line""".split()
 
 
 def words(chance, count):

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from railshed.llm.dataflow import number_rows, salted_lookup, store, use_small_batches
+from railshed.llm.dataflow import number_rows, salted_lookup, sorted_positions, store, use_small_batches
 from tests.helpers import assert_rows, settings
 
 NO_HELP_FROM_SPARK = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -34,6 +34,16 @@ def test_numbering_is_gapless_repeatable_and_spread(spark):
     assert_rows(number_rows(skewed(spark).repartition(5), "key", ["id"], "number", 20_000), numbered.collect())
 
 
+def test_positions_follow_the_order_and_a_group_of_tied_rows_is_spread(spark):
+    rows = skewed(spark).selectExpr("key", "IF(key = 0, 0, -id) AS value")
+    with settings(spark, NO_HELP_FROM_SPARK):
+        placed = sorted_positions(rows, "key", ["value"])
+        assert largest_task(placed, "position") < 8000
+    for _, group in placed.toPandas().sort_values("position").groupby("key"):
+        assert list(group.position) == list(range(len(group))) and set(group.group_size) == {len(group)}
+        assert group.value.is_monotonic_increasing
+
+
 def test_texts_reach_python_in_small_batches_unless_the_session_names_a_size(spark):
     def largest_batch(session):
         use_small_batches(session)

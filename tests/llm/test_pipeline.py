@@ -46,6 +46,6 @@ def test_every_stage_takes_odd_and_empty_input(spark, small_dir, name, rows):
 
 
 def test_the_command_line_offers_every_job_and_saves_a_result(spark, small_dir, tmp_path):
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
     main(["document_shards", small_dir, "--save", str(tmp_path / "shards")])
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(table_rows(small_dir, "documents"))
