@@ -1,4 +1,4 @@
-"""Taking apart whole JSON, CSV and text documents that sit in a string column."""
+"""Taking apart whole JSON and text documents that sit in a string column."""
 
 from __future__ import annotations
 
@@ -20,19 +20,46 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "mismatch",
 }
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = rf"(?:\A\uFEFF)?+({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
+# Two Unicode noncharacters, which are reserved for a program's own use, mark a number that was put in quotes.
+NUMBER_MARK = "\ufdd0\ufdd1"
 
 
-def quote_json_numbers(body: ColumnOrName, except_keys: Sequence[str] = ()) -> Column:
-    """Put quotes around a JSON document's numbers, but for the values of ``except_keys``.
+def quote_json_numbers(body: ColumnOrName, mark: str = "") -> Column:
+    """Put quotes around a JSON document's numbers, with a ``mark`` in front of each.
 
     ``from_json`` reformats a number that it reads as text (``1e2`` becomes ``100.0``); quoting
     it first keeps it as written.
     """
-    kept = [rf'"{re.escape(key)}"\s*+:\s*+{_JSON_NUMBER}' for key in except_keys]
-    skipped = "|".join([*kept, JSON_STRING, r'[^"\d-]++'])
-    return F.regexp_replace(body, rf"\G((?:{skipped})*+)({_JSON_NUMBER})", '$1"$2"')
+    return F.regexp_replace(body, rf'\G((?:{JSON_STRING}|[^"\d-]++)*+)({_JSON_NUMBER})', f'$1"{mark}$2"')
+
+
+def marked_number(value: Column) -> Column:
+    """Read a value that was parsed with ``NUMBER_MARK``: the number if it was one, else null."""
+    return F.when(value.startswith(NUMBER_MARK), F.replace(value, F.lit(NUMBER_MARK)).cast("double"))
+
+
+def unmarked(value: Column) -> Column:
+    """Give a value that was parsed with ``NUMBER_MARK`` its numbers back as written, nested ones too."""
+    return F.regexp_replace(value, rf'\A{NUMBER_MARK}|"{NUMBER_MARK}([^"]*+)"', "$1")
+
+
+def sorted_entries(members: Column) -> Column:
+    """List a parsed object's ``key`` and ``value`` pairs in code point order. A repeated key has its last value."""
+    numbered = F.transform(
+        F.map_entries(members),
+        lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value")),
+    )
+
+    def last_of_each_key(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, place: ~entry["key"].eqNullSafe(F.get(entries, place + 1)["key"]))
+
+    return let(F.sort_array(numbered), last_of_each_key)
+
+
+def _is_json(body: Column) -> Column:
+    """Tell a field of an unexpected type from broken syntax. Unlike ``try_parse_json``, this allows repeated keys."""
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return is_one_value & ~F.regexp_replace(body, JSON_STRING, "").contains("'")
 
 
 def parse_whole_json(body: ColumnOrName, schema: DataType) -> Column:
@@ -46,7 +73,7 @@ def parse_whole_json(body: ColumnOrName, schema: DataType) -> Column:
     layout = struct_of(values=ArrayType(schema), complete=BooleanType(), mismatch=TEXT)
 
     def only_value(parsed: Column) -> Column:
-        well_formed = parsed["mismatch"].isNull() | F.try_parse_json(body).isNotNull()
+        well_formed = parsed["mismatch"].isNull() | _is_json(body)
         whole = parsed["complete"] & (F.size(parsed["values"]) == 1) & well_formed
         return F.when(whole, parsed["values"][0])
 
@@ -58,33 +85,6 @@ def without_gaps(items: Column) -> Column:
     return let(items, lambda array: F.when(F.forall(array, lambda item: item.isNotNull()), array))
 
 
-def csv_records(body: ColumnOrName) -> Column:
-    """Split a CSV document into records, header included.
-
-    Records end in LF or CRLF outside quotes. Empty lines and a byte order mark are dropped.
-    """
-    return F.array_remove(F.regexp_extract_all(body, F.lit(_CSV_RECORD)), "")
-
-
-def csv_fields(record: ColumnOrName) -> Column:
-    """Split one CSV record into untrimmed fields, undoing quotes and doubled quotes."""
-    record = as_column(record)
-
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(plain)
-
-
-def csv_header(body: ColumnOrName) -> Column:
-    """Give a CSV document's column names, or null if it has no record at all."""
-    first = F.regexp_extract(body, rf"\A\uFEFF?+(?:\r?\n)*+{_CSV_RECORD}", 1)
-    return let(first, lambda record: F.when(record != "", csv_fields(record)))
-
-
 def text_lines(body: ColumnOrName) -> Column:
     """Split text at LF, CRLF or CR. Blank lines stay; a final line end starts no further line."""
     return F.regexp_extract_all(body, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"))

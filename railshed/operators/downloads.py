@@ -10,77 +10,95 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railshed.operators.joins import lookup
+from railshed.schemas import MissingColumnsError
 from railshed.session import materialize
 
 OFFSETS_PER_BLOCK = 1 << 20
 
 
-def resume_points(pages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
-    """Say for each layer how far its saved pages reach without a gap, and why they end there.
+class Downloads:
+    """Each layer's walk from offset 0 over its saved pages.
 
-    ``pages`` has ``page_id``, ``layer_id``, ``result_offset``, ``total_count`` and
-    ``feature_count``, which is null for an unreadable page. Of several readable copies of a page
-    the last counts. ``status`` is ``complete``, ``empty_page`` or ``missing_page``.
+    ``pages`` has ``page_id``, ``layer_id``, ``result_offset``, ``total_count`` and ``feature_count``, which is
+    null for an unreadable page. Of several readable copies of a page the last counts, and of a layer's
+    announced counts the largest. Fails if a layer has announced none.
     """
-    readable_id = F.when(F.isnotnull("feature_count"), F.col("page_id"))
-    offsets = materialize(
-        pages.groupBy("layer_id", F.col("result_offset").alias("start")).agg(
-            F.max_by("feature_count", readable_id).alias("feature_count"),
-            F.max("total_count").alias("announced"),
-            F.count_if(F.isnull("feature_count")).alias("unreadable"),
+
+    def __init__(self, pages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> None:
+        readable_id = F.when(F.isnotnull("feature_count"), F.col("page_id"))
+        self._offsets = materialize(
+            pages.groupBy("layer_id", F.col("result_offset").alias("start")).agg(
+                F.max(readable_id).alias("page_id"),
+                F.max_by("feature_count", readable_id).alias("feature_count"),
+                F.max("total_count").alias("announced"),
+                F.count_if(F.isnull("feature_count")).alias("unreadable"),
+            )
+        )
+        self._layers = self._offsets.groupBy("layer_id").agg(
+            F.max("announced").alias("total_count"), F.sum("unreadable").alias("unreadable_pages")
+        )
+        if unsized := self._layers.filter("total_count IS NULL").first():
+            raise MissingColumnsError(f"No total_count is known for a layer; save it as {unsized.layer_id}-count.json")
+        steps = (
+            lookup(self._offsets, self._layers, "layer_id")
+            .filter("feature_count > 0 AND start >= 0 AND start < total_count")
+            .selectExpr("layer_id", "page_id", "start", "start + feature_count AS end")
         )
-    )
-    layers = offsets.groupBy("layer_id").agg(
-        F.max("announced").alias("total_count"), F.sum("unreadable").alias("unreadable_pages")
-    )
-    steps = (
-        lookup(offsets, layers, "layer_id")
-        .filter("feature_count > 0 AND start >= 0 AND start < total_count")
-        .selectExpr("layer_id", "start", "start + feature_count AS end")
-    )
-    walks = _follow(_join_runs(steps, offsets_per_block)).filter("start = 0")
-
-    reached = layers.join(walks, "layer_id", "left").selectExpr(
-        "layer_id",
-        "total_count",
-        "coalesce(end, 0) AS next_offset",
-        "coalesce(pages, 0) AS pages_used",
-        "unreadable_pages",
-    )
-    saved = offsets.selectExpr("layer_id", "start AS next_offset", "feature_count")
-    status = (
-        F.when(F.col("next_offset") >= F.col("total_count"), "complete")
-        .when(F.col("feature_count") == 0, "empty_page")
-        .otherwise("missing_page")
-    )
-    stopped_at = reached.join(saved, ["layer_id", "next_offset"], "left")
-    return stopped_at.select(*reached.columns, status.alias("status"))
+        self._hops = _follow(_join_runs(steps, offsets_per_block))
+
+    def resume_points(self) -> DataFrame:
+        """Say for each layer how far its pages reach without a gap, and why they end there.
+
+        ``status`` is ``complete``, ``empty_page`` or ``missing_page``.
+        """
+        reached = self._layers.join(self._hops[-1].filter("start = 0"), "layer_id", "left").selectExpr(
+            "layer_id",
+            "total_count",
+            "coalesce(end, 0) AS next_offset",
+            "coalesce(pages, 0) AS pages_used",
+            "unreadable_pages",
+        )
+        saved = self._offsets.selectExpr("layer_id", "start AS next_offset", "feature_count")
+        status = (
+            F.when(F.col("next_offset") >= F.col("total_count"), "complete")
+            .when(F.col("feature_count") == 0, "empty_page")
+            .otherwise("missing_page")
+        )
+        stopped_at = reached.join(saved, ["layer_id", "next_offset"], "left")
+        return stopped_at.select(*reached.columns, status.alias("status"))
+
+    def pages_used(self) -> DataFrame:
+        """Give the ``page_id`` of every page that a walk goes over. Together they hold each feature once."""
+        runs = self._hops[0]
+        reached = self._layers.select("layer_id", F.lit(0).cast("bigint").alias("start"))
+        for hops in self._hops[:-1]:
+            onward = reached.join(hops, reached.columns).selectExpr("layer_id", "end AS start")
+            reached = materialize(reached.unionByName(onward).distinct())
+        entered = runs.join(reached, reached.columns).selectExpr("layer_id", "block", "run", "start AS entry")
+        return runs.join(entered, ["layer_id", "block", "run"]).filter("start >= entry").select("page_id")
 
 
 def _join_runs(steps: DataFrame, offsets_per_block: int) -> DataFrame:
-    """Let each page hop to the end of its run of adjoining pages, within a block of offsets."""
+    """Let each page hop to the end of its ``run`` of adjoining pages, within a ``block`` of offsets."""
     blocks = steps.withColumn("block", F.expr(f"start DIV {offsets_per_block}"))
     in_order = Window.partitionBy("layer_id", "block").orderBy("start")
     breaks = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
     run = F.count_if("breaks").over(in_order)
-    runs = blocks.withColumn("breaks", breaks).withColumn("run", run)
+    runs = blocks.withColumn("breaks", breaks).withColumn("run", run).drop("breaks")
     rest_of_run = Window.partitionBy("layer_id", "block", "run").orderBy(F.desc("start"))
-    return runs.select(
-        "layer_id",
-        "start",
-        F.max("end").over(rest_of_run).alias("end"),
-        F.count("*").over(rest_of_run).alias("pages"),
-    )
+    return runs.withColumns({"end": F.max("end").over(rest_of_run), "pages": F.count("*").over(rest_of_run)})
 
 
-def _follow(hops: DataFrame) -> DataFrame:
-    """Append to every hop the next one, doubling their reach, until none from 0 can go on."""
+def _follow(hops: DataFrame) -> list[DataFrame]:
+    """Append to every hop the next one until none from 0 can go on; give the hops of 1, 2, 4... runs."""
+    doublings = []
     while True:
         hops = materialize(hops)
+        doublings.append(hops)
         onward = hops.selectExpr("layer_id", "start AS end", "end AS next_end", "pages AS more")
         extended = lookup(hops, onward, ["layer_id", "end"])
         if extended.filter("start = 0 AND more IS NOT NULL").isEmpty():
-            return hops
+            return doublings
         hops = extended.selectExpr(
             "layer_id",
             "start",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railshed.operators import catchments, census, neighbourhoods, tracts
+from railshed.operators import borders, catchments, census, neighbourhoods, tracts
+from railshed.operators.columns import null_sentinels
 from railshed.operators.stops import COORDINATES
 from railshed.plans.inputs import stop_list
 from railshed.plans.stops import first_stop_coordinates
+from railshed.schemas import INDICATORS
 from railshed.sources.tables import read_table
 
 
@@ -16,6 +18,12 @@ def tract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.tract_profile(read_table(spark, data_dir, "acs"))
 
 
+def fill_from_neighbour_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the indicators that a tract lacks with the median of the tracts that border it."""
+    known = null_sentinels(tract_profile(spark, data_dir))
+    return borders.fill_from_neighbours(read_table(spark, data_dir, "tracts"), known, INDICATORS)
+
+
 def acs_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing, unreadable, coded, zero and positive estimates per state and variable."""
     return census.acs_value_audit(read_table(spark, data_dir, "acs"))

@@ -1,7 +1,7 @@
 """The results of the census jobs, stated in DuckDB SQL without any spatial index."""
 
 from railshed.plans.inputs_sql import HOURLY_ROWS, STOP_LIST, decimal, integer
-from railshed.schemas import ACS_VARIABLES, GINI_VARIABLE, NO_ESTIMATE
+from railshed.schemas import ACS_VARIABLES, GINI_VARIABLE, INDICATORS, NO_ESTIMATE
 
 _NUMBERS = ", ".join(
     f"{(decimal if name == GINI_VARIABLE else integer)(name)} AS {name}" for name in ACS_VARIABLES
@@ -32,6 +32,23 @@ TRACT_PROFILE = f"""
     FROM (SELECT DISTINCT state || county || tract AS geoid, {_NUMBERS} FROM acs)
 """
 
+FILLED_FROM_NEIGHBOURS = f"""
+    WITH own AS (
+        SELECT geoid, {", ".join(f"nullif({name}::DOUBLE, {NO_ESTIMATE}) AS {name}" for name in INDICATORS)}
+        FROM tracts LEFT JOIN ({TRACT_PROFILE}) USING (geoid)),
+    corners AS (SELECT geoid, unnest(flatten(rings), recursive := true) FROM tracts),
+    pairs AS (
+        SELECT DISTINCT a.geoid, b.geoid AS neighbour FROM corners a JOIN corners b USING (x, y)
+        WHERE a.geoid <> b.geoid),
+    around AS (
+        SELECT pairs.geoid, count(*) AS neighbours, {", ".join(f"median({name}) AS {name}" for name in INDICATORS)}
+        FROM pairs JOIN own ON own.geoid = neighbour GROUP BY pairs.geoid)
+    SELECT geoid, coalesce(neighbours, 0) AS neighbour_count,
+           {" + ".join(f"(own.{n} IS NULL AND around.{n} IS NOT NULL)::INT" for n in INDICATORS)} AS filled_count,
+           {", ".join(f"coalesce(own.{name}, around.{name}) AS {name}" for name in INDICATORS)}
+    FROM own LEFT JOIN around USING (geoid)
+"""
+
 ACS_VALUE_AUDIT = f"""
     WITH cells AS (
         SELECT state, variable, coalesce(trim(text, ' '), '') = '' AS blank,

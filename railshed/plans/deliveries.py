@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import quoted
 from railshed.operators.columns import tag_source, union_feeds
-from railshed.operators.downloads import resume_points
+from railshed.operators.downloads import Downloads
+from railshed.operators.drift import indicator_drift
+from railshed.operators.joins import broadcast_if_small, lookup
+from railshed.operators.upserts import as_delivered, latest_delivery
 from railshed.operators.wide_months import ID_ATTRIBUTE, MONTH_ATTRIBUTES, NAME_ATTRIBUTE
-from railshed.plans.inputs import delivered
-from railshed.schemas import require_columns
+from railshed.schemas import INDICATORS
 from railshed.session import output_folder
-from railshed.sources.acs_replies import parse_acs_replies
-from railshed.sources.csv_files import parse_station_files, parse_stop_lists
-from railshed.sources.feature_pages import page_features, parse_feature_pages
-from railshed.sources.json_records import parse_json_records
+from railshed.sources import json_records
+from railshed.sources.feature_pages import feature_rows, page_features, parse_feature_pages, store_pages
+from railshed.sources.inbox import Inbox
+from railshed.sources.stored import StoredTable
 from railshed.sources.tables import read_table
-from railshed.sources.text_files import parse_text_lines
 
 # Where the quarterly text exports come from.
 QUARTERLY_AGENCY = "Portland TriMet"
 QUARTERLY_DATASET = "quarterly_ridership"
 
-PARSERS = {
-    "hourly_json": parse_json_records,
-    "acs_json": parse_acs_replies,
-    "stops_csv": parse_stop_lists,
-    "station_csv": parse_station_files,
-}
+# The kinds of delivered file that can be rejected.
+CHECKED_KINDS = ("hourly_json", "acs_json", "stops_csv", "station_csv")
+
+BULK_EXPORTS = "hourly_exports"
+_EXPORT_DATE = rf"\A(?>.*/{BULK_EXPORTS}/).*(\d{{4}}-\d\d-\d\d)"
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: str, output_dir: str | None) -> DataFrame:
-    scan = PARSERS[kind](delivered(spark, data_dir, kind))
+    scan = Inbox(spark, data_dir, kind).read()
     return scan.set_aside(f"{output_folder(spark, output_dir)}/rejected/{kind}")
 
 
@@ -43,6 +43,17 @@ def scan_json_records(
     return _scan(spark, data_dir, "hourly_json", output_dir)
 
 
+def scan_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load bulk hourly exports, JSON Lines files of any size, into numbered records; set damaged files aside.
+
+    The files lie under ``hourly_exports``, each with its day in its path, as in ``2024-10-07.jsonl``.
+    """
+    scan = json_records.scan_json_lines(spark, f"{data_dir}/{BULK_EXPORTS}")
+    records = scan.set_aside(f"{output_folder(spark, output_dir)}/rejected/{BULK_EXPORTS}")
+    export_date = F.regexp_extract("file_id", _EXPORT_DATE, 1).try_cast("date").alias("export_date")
+    return records.select(export_date, "record_no", *json_records.HOURLY_FIELDS)
+
+
 def scan_acs_replies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,19 +77,25 @@ def scan_station_csv(
 
 def quarterly_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered quarterly text exports as raw lines, tagged with their source."""
-    lines = parse_text_lines(delivered(spark, data_dir, "quarterly_text"))
-    return tag_source(lines, QUARTERLY_AGENCY, QUARTERLY_DATASET)
+    return tag_source(Inbox(spark, data_dir, "quarterly_text").read(), QUARTERLY_AGENCY, QUARTERLY_DATASET)
 
 
 def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what is rejected of each delivered file, and why, to ask its sender for a new one."""
     rejected = union_feeds(
-        parse(delivered(spark, data_dir, kind)).rejected.withColumn("kind", F.lit(kind))
-        for kind, parse in PARSERS.items()
+        Inbox(spark, data_dir, kind).read().rejected.withColumn("kind", F.lit(kind)) for kind in CHECKED_KINDS
     )
     return rejected.groupBy("kind", "file_id", "reason").agg(F.count("*").alias("rejections"))
 
 
+def delivered_indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, before merging or scoring them, whether delivered stations resemble the stored ones."""
+    files = Inbox(spark, data_dir, "station_csv").read().rows
+    delivered = as_delivered(files.select("station_id", "file_id", "record_no", "agency", *INDICATORS))
+    stored = read_table(spark, data_dir, "station_table")
+    return indicator_drift(stored, latest_delivery(delivered, "station_id", "record_no"))
+
+
 def scan_feature_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,8 +117,34 @@ def scan_feature_pages(
 def download_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each paged download is complete, and give the offset at which to go on if not.
 
-    This needs the size that each layer announced, which a plain folder of pages does not hold.
+    A folder of pages needs the size that each layer announced, saved as ``<layer>-count.json``.
     """
     pages = read_table(spark, data_dir, "feature_pages")
-    require_columns(pages.columns, ["total_count"], "A folder of saved pages")
-    return resume_points(pages.withColumn("feature_count", F.array_size(page_features())))
+    return Downloads(pages.withColumn("feature_count", F.array_size(page_features()))).resume_points()
+
+
+def assemble_map_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild each downloaded layer from its pages, with every attribute, and say whether it is complete.
+
+    A retried page counts once, and pages beyond a gap add nothing. The layers that are not complete, also
+    those without a single feature, are stored in ``<output_dir>/incomplete_layers`` with their resume offsets.
+    """
+    folder = output_folder(spark, output_dir)
+    scan = store_pages(read_table(spark, data_dir, "feature_pages"), fields=None)
+    pages = scan.set_aside(f"{folder}/rejected/feature_pages")
+    downloads = Downloads(pages.withColumn("feature_count", F.array_size("features")))
+    layers = broadcast_if_small(downloads.resume_points())
+    StoredTable(spark, f"{folder}/incomplete_layers").write(layers.filter("status != 'complete'"))
+
+    used = pages.join(broadcast_if_small(downloads.pages_used()), "page_id", "left_semi")
+    features = feature_rows(lookup(used, layers.select("layer_id", "status"), "layer_id"), fields=None, keep=["status"])
+    return features.select(
+        "layer_id",
+        "feature_no",
+        "page_id",
+        "status",
+        F.map_keys("attributes").alias("attribute_names"),
+        F.map_values("attributes").alias("attribute_values"),
+        "latitude",
+        "longitude",
+    )

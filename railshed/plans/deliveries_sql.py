@@ -45,7 +45,7 @@ SAVED_PAGE_FEATURES = f"""
     FROM ({PAGE_FEATURES})
 """
 
-DOWNLOAD_RESUME_POINTS = f"""
+_WALKS = f"""
     WITH RECURSIVE pages AS ({PARSED_PAGES}),
     layers AS (
         SELECT layer_id, max(total_count) AS total_count,
@@ -60,9 +60,30 @@ DOWNLOAD_RESUME_POINTS = f"""
         SELECT layer_id, total_count, next_offset + size, pages_used + 1
         FROM walk JOIN saved USING (layer_id, next_offset)
         WHERE next_offset < total_count AND size > 0)
+"""
+
+DOWNLOAD_RESUME_POINTS = f"""
+    {_WALKS}
     SELECT layer_id, total_count, next_offset, pages_used, unreadable_pages,
            CASE WHEN next_offset >= total_count THEN 'complete'
                 WHEN size = 0 THEN 'empty_page' ELSE 'missing_page' END AS status
     FROM walk JOIN layers USING (layer_id, total_count) LEFT JOIN saved USING (layer_id, next_offset)
     QUALIFY pages_used = max(pages_used) OVER (PARTITION BY layer_id)
 """
+
+_OFFSETS_USED = f"""
+    {_WALKS}
+    SELECT layer_id, next_offset AS result_offset FROM walk
+    QUALIFY pages_used < max(pages_used) OVER (PARTITION BY layer_id)
+"""
+
+ASSEMBLED_LAYERS = f"""
+    SELECT layer_id, feature_no, page_id, status, attribute_names,
+           [json_extract_string(feature, '$.attributes."' || name || '"') FOR name IN attribute_names]
+               AS attribute_values,
+           latitude, longitude
+    FROM (SELECT *, list_sort(list_distinct(coalesce(json_keys(feature, '$.attributes'), []))) AS attribute_names
+          FROM ({PAGE_FEATURES}) WHERE is_latest)
+    JOIN ({DOWNLOAD_RESUME_POINTS}) USING (layer_id)
+    WHERE page_id IN (SELECT page_id FROM feature_pages JOIN ({_OFFSETS_USED}) USING (layer_id, result_offset))
+"""

@@ -11,7 +11,7 @@ from railshed.operators.wide_months import MONTH_ATTRIBUTES, NAME_ATTRIBUTE
 from railshed.schemas import REQUIRED_COLUMNS, MissingColumnsError
 from railshed.session import materialize, spread
 from railshed.sources.csv_files import scan_stops
-from railshed.sources.deliveries import Scan, folder_files, inbox_files
+from railshed.sources.deliveries import Scan
 from railshed.sources.feature_pages import parse_feature_pages
 from railshed.sources.tables import read_table, table_format
 
@@ -47,13 +47,6 @@ def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan if dealt is scan else materialize(dealt)
 
 
-def delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Read the delivered files of one kind: from the inbox table, or else ``inbox/<kind>``."""
-    if table_format(spark, data_dir, "inbox_files") is None:
-        return folder_files(spark, f"{data_dir}/inbox/{kind}")
-    return inbox_files(read_table(spark, data_dir, "inbox_files"), kind)
-
-
 def wide_month_features(pages: DataFrame) -> Scan:
     """Parse the wide monthly feed from the last readable copy of each saved page."""
     return parse_feature_pages(pages, [NAME_ATTRIBUTE, *MONTH_ATTRIBUTES], latest_only=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,26 +13,37 @@ from railshed.operators import daily, hourly
 from railshed.operators.census import revise_census, state_of, with_geoid
 from railshed.operators.columns import empty_to_null, filter_time_range, nans_to_null
 from railshed.operators.upserts import as_delivered, as_stored, latest_delivery
-from railshed.plans.deliveries import scan_acs_replies, scan_station_csv
 from railshed.plans.stations import STATION_TABLE_COLUMNS, station_neighbourhoods
 from railshed.schemas import ACS_VARIABLES, LOCAL_TIME, STATION_TABLE
 from railshed.session import output_folder, side_by_side
-from railshed.sources.stored import StoredTable, key_bucket
-from railshed.sources.tables import read_table
+from railshed.sources.deliveries import Scan
+from railshed.sources.inbox import Inbox
+from railshed.sources.stored import StoredTable
+from railshed.sources.tables import read_table, summarise_by_file
 
 
-def _loads_by_publication(feed: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
+def _loads_by_publication(
+    target: StoredTable, data_dir: str, name: str, feed: DataFrame, period: str
+) -> Iterator[tuple[str, DataFrame]]:
     """Cut a feed into the calendar weeks or years of its publication, oldest first.
 
     Each load comes with an id, ``<first day>@<row count and checksum>``, that changes whenever its rows
     do. An empty feed gives one empty load, so that a table is created all the same.
     """
     published = F.col("published_at")
-    version = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("*"))))
-    periods = feed.groupBy(_first_day(period)).agg(
-        version, F.min(published).cast("string"), F.max(published).cast("string")
+    figures = {
+        "rows": F.count("*"),
+        "checksum": F.bit_xor(F.xxhash64(*feed.columns)),
+        "earliest": F.min(published),
+        "latest": F.max(published),
+    }
+    by_file = summarise_by_file(feed, data_dir, name, _first_day(period), figures, f"{target.path}/_files")
+    periods = by_file.groupBy("first_day").agg(
+        F.concat_ws("-", F.sum("rows"), F.hex(F.bit_xor("checksum"))),
+        F.min("earliest").cast("string"),
+        F.max("latest").cast("string"),
     )
-    found = sorted(periods.collect())
+    found = sorted(periods.dropna().collect())
     if not found:
         yield "empty", feed.limit(0)
     for first_day, version, *times in found:
@@ -40,7 +51,7 @@ def _loads_by_publication(feed: DataFrame, period: str) -> Iterator[tuple[str, D
 
 
 def _first_day(period: str) -> Column:
-    return F.trunc(F.col("published_at").cast("date"), period).cast("string")
+    return F.trunc(F.col("published_at").cast("date"), period).cast("string").alias("first_day")
 
 
 def land_hourly_feed(
@@ -69,7 +80,7 @@ def merge_daily_totals(
     """
     totals = StoredTable(spark, f"{output_folder(spark, output_dir)}/daily_totals", "service_date")
     feed = read_table(spark, data_dir, "feed_hourly", also_requires=["published_at"])
-    for load_id, load in _loads_by_publication(feed, "week"):
+    for load_id, load in _loads_by_publication(totals, data_dir, "feed_hourly", feed, "week"):
         weeks = [applied.partition("@")[0] for applied in totals.applied_loads()]
         if load_id.partition("@")[0] not in weeks:
             totals.merge(hourly.load_totals(load), hourly.add_totals, load_id)
@@ -102,7 +113,8 @@ def upsert_daily_rides(
     folder = output_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "feed_daily", also_requires=["published_at"])
     rides = StoredTable(spark, f"{folder}/daily_rides", partition_by="month")
-    new_loads = [load for load in _loads_by_publication(feed, "year") if load[0] not in rides.applied_loads()]
+    all_loads = _loads_by_publication(rides, data_dir, "feed_daily", feed, "year")
+    new_loads = [load for load in all_loads if load[0] not in rides.applied_loads()]
     if new_loads:
         StoredTable(spark, f"{folder}/rejected/feed_daily").write(feed.filter(f"NOT ({daily.HAS_KEY})"))
 
@@ -115,41 +127,55 @@ def upsert_daily_rides(
     return rides.read().drop("month")
 
 
-def _upsert(path: str, base: DataFrame, delivered: DataFrame, key: str, position: str, part: Column) -> DataFrame:
-    """Start a new table from ``base``; then let deliveries compete with the rows of the ``part`` they name."""
-    table = StoredTable(base.sparkSession, path, partition_by="part")
-    if not table.exists():
-        table.write(as_stored(base, delivered).withColumn("part", part))
+def _apply_new_files(
+    table: StoredTable, data_dir: str, kind: str, folder: str, apply: Callable[[DataFrame], None]
+) -> None:
+    """Hand ``apply`` the rows of the delivered files that ``table`` has not had yet, and store their rejections."""
+    rejections = StoredTable(table.spark, f"{folder}/rejected/{kind}")
+
+    def load(scan: Scan) -> None:
+        side_by_side(table.spark, partial(apply, scan.rows), partial(rejections.upsert, scan.rejected, ["file_id"]))
 
-    def replace_named(stored: DataFrame, new: DataFrame) -> DataFrame:
-        keys = new.select(key).distinct()
-        winners = latest_delivery(stored.join(keys, key, "left_semi").unionByName(new), key, position)
-        return winners.unionByName(stored.join(keys, key, "left_anti"))
+    Inbox(table.spark, data_dir, kind).apply_new(f"{table.path}/_files", load)
 
-    table.update(as_delivered(delivered).withColumn("part", part), replace_named)
-    return table.read()
+
+def _upsert_latest(
+    table: StoredTable, base: Callable[[], DataFrame], key: str, position: str, delivered: DataFrame
+) -> None:
+    """Start a new table from ``base``; then let delivered rows compete with the stored rows that they name."""
+    if not table.exists():
+        table.write(as_stored(base(), delivered))
+    rivals = table.read().join(delivered.select(key).distinct(), key, "left_semi")
+    table.upsert(latest_delivery(rivals.unionByName(as_delivered(delivered)), key, position), [key])
 
 
 def upsert_acs_estimates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the delivered census replies into the stored tract estimates."""
+    """Merge the census replies delivered since the last run into the stored tract estimates."""
     folder = output_folder(spark, output_dir)
-    base = with_geoid(read_table(spark, data_dir, "acs").distinct())
-    replies = scan_acs_replies(spark, data_dir, folder)
-    estimates = _upsert(f"{folder}/acs_estimates", base, replies, "geoid", "row_no", state_of("geoid"))
-    return estimates.selectExpr("geoid", "action", "file_id", *ACS_VARIABLES)
+    table = StoredTable(spark, f"{folder}/acs_estimates")
+
+    def base() -> DataFrame:
+        return with_geoid(read_table(spark, data_dir, "acs").distinct())
+
+    _apply_new_files(table, data_dir, "acs_json", folder, partial(_upsert_latest, table, base, "geoid", "row_no"))
+    return table.read().selectExpr("geoid", "action", "file_id", *ACS_VARIABLES)
 
 
 def upsert_station_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the delivered station files into the stored station table."""
+    """Merge the station files delivered since the last run into the stored station table."""
     folder = output_folder(spark, output_dir)
-    base = nans_to_null(read_table(spark, data_dir, "station_table"))
-    files = scan_station_csv(spark, data_dir, folder)
-    stations = _upsert(f"{folder}/stations", base, files, "station_id", "record_no", key_bucket("station_id"))
-    return stations.selectExpr(*STATION_TABLE.names, "action", "file_id")
+    table = StoredTable(spark, f"{folder}/stations")
+
+    def base() -> DataFrame:
+        return nans_to_null(read_table(spark, data_dir, "station_table"))
+
+    merge = partial(_upsert_latest, table, base, "station_id", "record_no")
+    _apply_new_files(table, data_dir, "station_csv", folder, merge)
+    return table.read().selectExpr(*STATION_TABLE.names, "action", "file_id")
 
 
 def refresh_station_census(
@@ -158,12 +184,16 @@ def refresh_station_census(
     """Carry delivered census replies through to the stored station table, without rebuilding it.
 
     Only the first run reads feeds, stops and boundaries, to store the stations with their tracts. Later
-    runs need the replies alone, and rewrite only the states that those name.
+    runs read the new replies alone, and rewrite only the states that those name.
     """
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/station_census", partition_by="state")
     if not table.exists():
         built = station_neighbourhoods(spark, data_dir).select(*STATION_TABLE_COLUMNS, "geoid")
         table.write(empty_to_null(built, "station").withColumn("state", state_of("geoid")))
-    table.update(scan_acs_replies(spark, data_dir, folder).withColumn("state", state_of("geoid")), revise_census)
+
+    def revise(replies: DataFrame) -> None:
+        table.update(replies.withColumn("state", state_of("geoid")), revise_census)
+
+    _apply_new_files(table, data_dir, "acs_json", folder, revise)
     return table.read().select(*STATION_TABLE_COLUMNS, "geoid", "file_id")

@@ -16,6 +16,7 @@ from railshed.sources.deliveries import (
     pick_fields,
     unreadable_reason,
 )
+from railshed.sources.folders import Files
 
 
 def _array_of(element: str) -> str:
@@ -71,6 +72,6 @@ def parse_acs_replies(files: DataFrame) -> Scan:
     )
 
 
-def scan_acs_table(spark: SparkSession, folder: str) -> Scan:
-    """Apply :func:`parse_acs_replies` to a folder of JSON files."""
-    return parse_acs_replies(folder_files(spark, folder))
+def scan_acs_table(spark: SparkSession, files: Files) -> Scan:
+    """Apply :func:`parse_acs_replies` to JSON files."""
+    return parse_acs_replies(folder_files(spark, files))

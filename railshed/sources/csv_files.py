@@ -1,122 +1,111 @@
 """CSV files whose columns are found by name, in each file's own header.
 
-Spark's CSV reader binds a scan to one column order, so a table's files are read in one scan per
-header. Deliveries that sit in a column, or whose records must be numbered, are split into records and
-fields with column expressions instead.
+Records are first read by position, in one scan however many layouts there are, and each file's header
+then says which position holds which column. Files may be of any size, and may sit in a folder or in a column.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railshed.functions.columns import quoted
-from railshed.functions.documents import csv_fields, csv_header, csv_records
-from railshed.operators.columns import with_costly_column
+from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.operators.stops import conform_stops
 from railshed.schemas import REAL, STATION_TABLE, TEXT, require_columns, struct_of
 from railshed.session import materialize
-from railshed.sources.deliveries import (
-    Scan,
-    folder_files,
-    header_positions,
-    numbered_items,
-    pick_fields,
-    typed,
-)
+from railshed.sources.csv_records import CsvFiles, StitchedFiles, open_csv
+from railshed.sources.deliveries import Scan, header_positions, pick_fields, typed
+from railshed.sources.folders import Files
+from railshed.sources.lines import body_lines
 
+_STOP_LIST = struct_of(station=TEXT, stop_lat=REAL, stop_lon=REAL)
 
-def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()) -> Scan:
-    """Give every record a row: ``file_id``, ``record_no`` from 1, and the columns of ``schema``.
 
-    Absent columns, empty fields and unreadable numbers are null; text is not trimmed. Files that
-    are empty or lack a ``required`` column are rejected, with a reason that names the columns.
-    """
-    missing = F.array_except(F.lit(list(required)).cast("array<string>"), "header")
-    reason = F.when(F.isnull("header"), "empty file").when(
-        F.size(missing) > 0, F.concat(F.lit("missing column "), F.array_join(missing, ", "))
-    )
-    checked = with_costly_column(files, "header", csv_header("body")).withColumn("reason", reason)
+def _with_missing(headers: DataFrame, required: Sequence[str]) -> DataFrame:
+    return headers.withColumn("missing", F.array_except(F.lit(list(required)).cast("array<string>"), "header"))
+
 
-    tables = checked.filter("reason IS NULL").select(
-        "file_id",
-        header_positions("header", schema.names).alias("positions"),
-        csv_records("body").alias("records"),
+def _by_name(csv: CsvFiles, names: Sequence[str], required: Sequence[str], numbered: bool) -> Scan:
+    """Take the named columns, as text, from the files that have all ``required`` ones."""
+    reason = F.when(F.isnull("header"), "empty file").when(
+        F.size("missing") > 0, F.concat(F.lit("missing column "), F.array_join("missing", ", "))
     )
-    data_records = F.slice("records", 2, F.size("records"))
-    # Reading fields costs far more than a shuffle, so one large file's records are shared out.
-    rows = (
-        numbered_items(tables, data_records, "record_no", keep=["file_id", "positions"])
-        .hint("rebalance")
-        .transform(with_costly_column, "fields", csv_fields("item"))
-        .selectExpr("file_id", "record_no", *pick_fields("fields", "positions", schema.names))
+    checked = _with_missing(csv.headers, required).withColumn("reason", reason)
+    layouts = checked.select("file_id", F.when(F.isnull("reason"), header_positions("header", names)).alias("at"))
+    only_layout = F.when(F.every(F.isnotnull("at")) & (F.min("at") == F.max("at")), F.min("at"))
+    positions, last_position = layouts.agg(only_layout, F.greatest(F.max(F.array_max("at")), F.lit(0))).first()
+
+    records = csv.fields(last_position + 1, numbered)
+    if positions is None:
+        placed = lookup(records, broadcast_if_small(layouts.dropna()), "file_id", "inner")
+    else:
+        placed = records.withColumn("at", F.lit(positions))
+    rows = placed.withColumn("fields", F.expr("array(fields.*)")).selectExpr(
+        *["file_id", "record_no"] * numbered, *pick_fields("fields", "at", names)
     )
-    return Scan(typed(rows, schema), checked.filter("reason IS NOT NULL").select("file_id", "reason"))
+    return Scan(rows, checked.dropna(subset="reason").select("file_id", "reason"))
 
 
-def _layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Group a folder's files by their header, looking only at the first split of each."""
-    lines = spark.read.text(str(folder), recursiveFileLookup=True).filter("_metadata.file_block_start = 0")
-    numbered = lines.filter(~F.col("value").isin("", "\N{BOM}")).select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no")
-    )
-    firsts = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("line"))
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, header in sorted(firsts.select("file_path", csv_header("line")).collect()):
-        layouts.setdefault(tuple(header), []).append(unquote(path))
-    return layouts
-
-
-def scan_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    required: Sequence[str] = (),
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read a folder of CSV files as ``schema``, passing any further columns through as text.
-
-    Fails, naming the file, if one of them lacks a ``required`` column. Files are streamed; if no field
-    holds a line break, ``multi_line=False`` also lets Spark split a large one between tasks.
+def read_records(csv: CsvFiles, schema: StructType, required: Sequence[str] = ()) -> Scan:
+    """Give every record a row: ``file_id``, ``record_no`` from 1 in file order, and the columns of ``schema``.
+
+    Absent columns, empty fields and unreadable numbers are null; text is not trimmed. Files that
+    are empty or lack a ``required`` column give no rows, and the reason for rejecting them names the columns.
     """
-    layouts = _layouts(spark, folder)
-    names = list(dict.fromkeys([*schema.names, *[name for header in layouts for name in header if name]]))
-    rows = spark.createDataFrame([], struct_of(**dict.fromkeys(names, TEXT))).limit(0)
-    for header, paths in layouts.items():
-        require_columns(list(header), list(required), paths[0])
-        fields = spark.read.csv(
-            [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths],
-            ", ".join(f"field_{i} string" for i in range(len(header))),
-            header=True,
-            escape='"',
-            multiLine=multi_line,
-        )
-        sources = [f"field_{header.index(name)}" if name in header else "STRING(NULL)" for name in names]
-        rows = rows.union(fields.selectExpr(*[f"{s} AS {quoted(name)}" for s, name in zip(sources, names)]))
-    return typed(rows, schema)
+    rows, rejected = _by_name(csv, schema.names, required, numbered=True)
+    return Scan(typed(rows, schema), rejected)
+
+
+def _from_bodies(files: DataFrame) -> CsvFiles:
+    return StitchedFiles.of(body_lines(files))
+
+
+def parse_csv(files: DataFrame, schema: StructType, required: Sequence[str] = ()) -> Scan:
+    """Apply :func:`read_records` to rows of ``file_id`` and ``body``."""
+    return read_records(_from_bodies(files), schema, required)
+
+
+def scan_csv(spark: SparkSession, files: Files, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files as ``schema``, passing any further columns through as text.
+
+    Fails, naming the file, if one of them lacks a ``required`` column. Several tasks share a large file,
+    whether or not its fields hold line breaks.
+    """
+    csv = open_csv(spark, files)
+    if lacking := _with_missing(csv.headers, required).filter("size(missing) > 0").orderBy("file_id").first():
+        require_columns(lacking.header, list(required), lacking.file_id)
+    named = csv.headers.select("file_id", F.posexplode("header").alias("position", "name")).filter("name != ''")
+    found = sorted(named.groupBy("name").agg(F.min(F.struct("file_id", "position"))).collect(), key=lambda row: row[1])
+    names = list(dict.fromkeys([*schema.names, *[row.name for row in found]]))
+    return typed(_by_name(csv, names, required, numbered=False).rows, schema)
+
+
+def _stop_lists(csv: CsvFiles) -> Scan:
+    rows, rejected = read_records(csv, _STOP_LIST, required=_STOP_LIST.names)
+    return Scan(conform_stops(rows), rejected)
 
 
 def parse_stop_lists(files: DataFrame) -> Scan:
     """Read stop lists into ``file_id``, ``record_no``, ``station``, ``latitude``, ``longitude``."""
-    schema = struct_of(station=TEXT, stop_lat=REAL, stop_lon=REAL)
-    rows, rejected = parse_csv(files, schema, required=schema.names)
-    return Scan(conform_stops(rows), rejected)
+    return _stop_lists(_from_bodies(files))
+
 
+def scan_stop_lists(spark: SparkSession, files: Files) -> Scan:
+    """Give the result of :func:`parse_stop_lists` for CSV files."""
+    return _stop_lists(open_csv(spark, files))
 
-def scan_stops(spark: SparkSession, folder: str) -> Scan:
-    """Read a folder of stop lists, adding the ``stop_seq`` that decides which stop is first."""
-    rows, rejected = parse_stop_lists(folder_files(spark, folder))
+
+def scan_stops(spark: SparkSession, files: Files) -> Scan:
+    """Read stop lists from CSV files, adding the ``stop_seq`` that decides which stop is first."""
+    rows, rejected = scan_stop_lists(spark, files)
     return Scan(rows.withColumn("stop_seq", F.struct("file_id", "record_no")), rejected)
 
 
-def parse_station_files(files: DataFrame) -> Scan:
-    """Read delivered station tables into typed rows, rejecting records without id or agency."""
-    parsed, bad_files = parse_csv(files, STATION_TABLE)
+def _station_files(csv: CsvFiles) -> Scan:
+    parsed, bad_files = read_records(csv, STATION_TABLE)
     records = materialize(parsed)
     reason = F.when(F.isnull("station_id"), "no station_id").when(F.isnull("agency"), "no agency")
     bad_records = records.select("file_id", "record_no", reason.alias("reason")).dropna()
@@ -126,6 +115,11 @@ def parse_station_files(files: DataFrame) -> Scan:
     )
 
 
-def scan_station_files(spark: SparkSession, folder: str) -> Scan:
-    """Apply :func:`parse_station_files` to a folder of CSV files."""
-    return parse_station_files(folder_files(spark, folder))
+def parse_station_files(files: DataFrame) -> Scan:
+    """Read delivered station tables into typed rows, rejecting records without id or agency."""
+    return _station_files(_from_bodies(files))
+
+
+def scan_station_files(spark: SparkSession, files: Files) -> Scan:
+    """Give the result of :func:`parse_station_files` for CSV files."""
+    return _station_files(open_csv(spark, files))

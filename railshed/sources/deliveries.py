@@ -1,8 +1,8 @@
-"""Delivered files as rows of ``file_id`` and ``body``, from the inbox table or from a folder.
+"""What the readers of delivered files have in common.
 
-Every parser in this package takes such rows, so both ways of delivery share one code path and
-files are parsed in parallel. A parser stores what it has parsed, so that its rows and its rejections
-come from a single parse.
+A ``parse_`` function takes files as rows of ``file_id`` and ``body``, and a ``scan_`` function takes them from
+a folder, with paths for ids. Both store what they have parsed, so that their rows and their rejections come
+from a single parse.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from railshed.functions.columns import quoted
 from railshed.functions.numbers import coerce_numeric, coerce_whole
 from railshed.operators.columns import map_columns
 from railshed.schemas import REAL, TEXT, WHOLE
+from railshed.sources.folders import Files, paths_of
 from railshed.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -56,15 +57,21 @@ def typed(rows: DataFrame, schema: StructType, keep_empty: bool = False) -> Data
     return rows
 
 
-def inbox_files(inbox: DataFrame, kind: str) -> DataFrame:
-    """Take the files of one kind from the inbox table."""
-    return inbox.filter(F.col("kind") == kind).select("file_id", "body")
+def file_version() -> list[Column]:
+    """Give the ``file_id``, ``file_size`` and ``modified`` time of the file that a scanned row comes from."""
+    details = {"file_path": "file_id", "file_size": "file_size", "file_modification_time": "modified"}
+    return [F.col("_metadata")[detail].alias(name) for detail, name in details.items()]
 
 
-def folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every non-empty file under a folder. Its path is its ``file_id``: later names win."""
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_id", "value AS body")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the :func:`file_version` of every non-empty file under a folder, without opening any."""
+    return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select(file_version())
+
+
+def folder_files(spark: SparkSession, files: Files) -> DataFrame:
+    """Read every non-empty file whole, as a ``body``. Its path is its ``file_id``: later names win."""
+    bodies = spark.read.text(paths_of(files), wholetext=True, recursiveFileLookup=True)
+    return bodies.selectExpr("_metadata.file_path AS file_id", "value AS body")
 
 
 def numbered_items(

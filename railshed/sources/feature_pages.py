@@ -6,72 +6,101 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from railshed.functions.documents import parse_whole_json, quote_json_numbers, without_gaps
-from railshed.schemas import REAL, TEXT, struct_of
+from pyspark.sql.types import ArrayType, MapType
+
+from railshed.functions.documents import (
+    NUMBER_MARK,
+    marked_number,
+    parse_whole_json,
+    quote_json_numbers,
+    sorted_entries,
+    unmarked,
+    without_gaps,
+)
+from railshed.operators.columns import with_costly_column
+from railshed.schemas import TEXT, WHOLE, struct_of
 from railshed.session import materialize
 from railshed.sources.deliveries import Scan, folder_files, numbered_items, unreadable_reason
 
-# A saved page is named <layer>-<offset>.json, and a retry of it <layer>-<offset>_<anything>.json.
-_PAGE_NAME = r"\A(.*)-(\d+)(?:_[^/]*)?\.json\z"
+# A saved page is named <layer>-<offset>.json, and the reply that announced the layer's size
+# <layer>-count.json. A retry of either has _<anything> before the dot.
+_REPLY_NAME = r"\A(.*)-(\d+|count)(?:_[^/]*)?\.json\z"
 
 
-def page_features(fields: Sequence[str] = ()) -> Column:
-    """Parse ``body`` into its features, with the given attributes; null if it is unreadable."""
-    body, feature = F.col("body"), struct_of(geometry=struct_of(x=REAL, y=REAL))
-    if fields:
-        body = quote_json_numbers(body, except_keys=("x", "y"))
+def page_features(fields: Sequence[str] | None = ()) -> Column:
+    """Parse ``body`` into its features, with the given attributes or with None all; null if it is unreadable."""
+    feature = struct_of(geometry=struct_of(x=TEXT, y=TEXT))
+    if fields is None:
+        feature.add("attributes", MapType(TEXT, TEXT))
+    elif fields:
         feature.add("attributes", struct_of(**dict.fromkeys(fields, TEXT)))
-    return without_gaps(parse_whole_json(body, struct_of(features=ArrayType(feature)))["features"])
+    page = parse_whole_json(quote_json_numbers("body", NUMBER_MARK), struct_of(features=ArrayType(feature)))
+    return without_gaps(page["features"])
+
+
+def feature_rows(pages: DataFrame, fields: Sequence[str] | None, keep: Sequence[str] = ()) -> DataFrame:
+    """Give each of the :func:`page_features` in ``features`` a row, as :func:`parse_feature_pages` describes."""
+    keep = ["page_id", "layer_id", *keep]
+    items, attributes = numbered_items(pages, F.col("features"), "number", [*keep, "result_offset"]), "item.attributes"
+    if fields is None:
+        items = with_costly_column(items, "entries", F.coalesce(sorted_entries(F.col(attributes)), F.array()))
+        values = [F.map_from_arrays("entries.key", F.transform("entries.value", unmarked)).alias("attributes")]
+    else:
+        values = [unmarked(F.col(attributes)[name]).alias(name) for name in fields]
+    return items.select(
+        *keep,
+        F.expr("result_offset + number - 1 AS feature_no"),
+        *values,
+        marked_number(F.col("item.geometry.y")).alias("latitude"),
+        marked_number(F.col("item.geometry.x")).alias("longitude"),
+    )
+
 
+def store_pages(pages: DataFrame, fields: Sequence[str] | None) -> Scan:
+    """Parse every page once. All pages are rows, with ``features`` for ``body``, which is null if it is rejected."""
+    reason = unreadable_reason("a complete JSON object with a features array")
+    stored = materialize(pages.withColumns({"features": page_features(fields), "reason": reason}).drop("body"))
+    return Scan(stored.drop("reason"), stored.filter("features IS NULL").select("page_id", "reason"))
 
-def parse_feature_pages(pages: DataFrame, fields: Sequence[str], latest_only: bool = False) -> Scan:
+
+def parse_feature_pages(pages: DataFrame, fields: Sequence[str] | None = None, latest_only: bool = False) -> Scan:
     """Give every feature a row, with its attributes as text and its coordinates.
 
-    The columns are ``page_id``, ``layer_id``, ``feature_no`` (its position in the layer), the
-    ``fields``, ``latitude`` and ``longitude``. Error replies and cut-off pages are rejected whole.
+    The columns are ``page_id``, ``layer_id``, ``feature_no`` (its position in the layer), the ``fields`` or
+    else a map of all ``attributes`` in code point order, ``latitude`` and ``longitude``. Numbers come as
+    written, and nested values as compact JSON. Error replies and cut-off pages are rejected whole.
     With ``latest_only``, a page that was saved several times counts in its last readable copy.
     """
-    keep = ["page_id", "layer_id", "result_offset"]
-    reason = unreadable_reason("a complete JSON object with a features array").alias("reason")
-    stored = materialize(pages.select(*keep, page_features(fields).alias("features"), reason))
-    parsed = stored.drop("reason")
+    parsed, rejected = store_pages(pages, fields)
     if latest_only:
         copies = Window.partitionBy("layer_id", "result_offset")
         place = F.row_number().over(copies.orderBy(F.isnull("features"), F.desc("page_id")))
         parsed = parsed.withColumn("place", place).filter("place = 1")
-
-    features = numbered_items(parsed, F.col("features"), "number", keep).selectExpr(
-        "page_id",
-        "layer_id",
-        "result_offset + number - 1 AS feature_no",
-        *(["item.attributes.*"] if fields else []),
-        "item.geometry.y AS latitude",
-        "item.geometry.x AS longitude",
-    )
-    return Scan(features, stored.filter("features IS NULL").select("page_id", "reason"))
+    return Scan(feature_rows(parsed, fields), rejected)
 
 
 def folder_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of saved pages as the pages table, with paths for ids and no ``total_count``.
+    """Read a folder of saved replies as the pages table, with paths for ids.
 
-    Layer and offset are taken from names like ``stations-2000.json``. A file named in any other
-    way is a layer of its own.
+    Layer and offset are taken from names like ``stations-2000.json``; a file named in any other way is a
+    layer of its own. The reply ``{"count": 2500}`` in ``stations-count.json`` becomes a page without features
+    at offset -1, and only that page has a ``total_count``.
     """
-    offset = F.regexp_extract("file_id", _PAGE_NAME, 2).try_cast("bigint")
+    position = F.regexp_extract("file_id", _REPLY_NAME, 2)
+    announced = F.when(position == "count", parse_whole_json("body", struct_of(count=WHOLE))["count"])
     return folder_files(spark, folder).select(
         F.col("file_id").alias("page_id"),
-        F.regexp_replace("file_id", _PAGE_NAME, "$1").alias("layer_id"),
-        F.coalesce(offset, F.lit(0)).alias("result_offset"),
-        "body",
+        F.regexp_replace("file_id", _REPLY_NAME, "$1").alias("layer_id"),
+        F.when(position == "count", -1).otherwise(F.zeroifnull(position.try_cast("bigint"))).alias("result_offset"),
+        announced.alias("total_count"),
+        F.when(announced.isNotNull(), '{"features": []}').otherwise(F.col("body")).alias("body"),
     )
 
 
 def scan_feature_pages(
     spark: SparkSession,
     folder: str,
-    fields: Sequence[str],
+    fields: Sequence[str] | None = None,
     where: Column | str | None = None,
     latest_only: bool = False,
 ) -> Scan:

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# A file or a folder, or a list of the ids by which a scan names single files.
+Files = str | os.PathLike | list[str]
+
+
+def paths_of(files: Files) -> list[str]:
+    """Give the paths under which Spark's readers find ``files``."""
+    if not isinstance(files, list):
+        return [str(files)]
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_id)) for file_id in files]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -23,13 +36,36 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file into a folder, which is created if absent. No file is ever replaced."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell out a path in full. One without a scheme lies on the session's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Say whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_vacant(spark: SparkSession, folder: str) -> bool:
+    """Say whether a folder is absent or empty."""
+    return next(list_names(spark, folder), None) is None
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """Give the size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or a whole folder another path, whose parent is created if absent. Nothing is replaced."""
     file_system, source = _locate(spark, path)
-    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    _, target = _locate(spark, new_path)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(source, target):
-        raise OSError(f"Could not move {path} into {folder}")
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

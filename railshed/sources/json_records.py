@@ -1,16 +1,21 @@
-"""Open-data exports: one JSON array of flat objects per file."""
+"""Open-data exports of flat objects: one JSON array per file, or JSON Lines for exports of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from railshed.functions.documents import parse_whole_json, quote_json_numbers, without_gaps
+from railshed.operators.columns import union_feeds, with_costly_column
+from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.schemas import TEXT, struct_of
 from railshed.session import materialize
 from railshed.sources.deliveries import Scan, folder_files, numbered_items, unreadable_reason
+from railshed.sources.folders import Files
+from railshed.sources.lines import SPLIT, folder_lines, number_in_files, whole_files
 
 # The fields of an hourly export that the ridership figures need.
 HOURLY_FIELDS = (
@@ -22,6 +27,13 @@ HOURLY_FIELDS = (
     "ridership",
 )
 
+# How much of a damaged line is shown to whoever looks into it.
+SHOWN_CHARACTERS = 1000
+
+
+def _as_text(fields: Sequence[str]) -> StructType:
+    return struct_of(**dict.fromkeys(fields, TEXT))
+
 
 def parse_json_records(files: DataFrame, fields: Sequence[str] = HOURLY_FIELDS) -> Scan:
     """Give every object a row: ``file_id``, ``record_no`` from 1, and the ``fields`` as text.
@@ -29,8 +41,7 @@ def parse_json_records(files: DataFrame, fields: Sequence[str] = HOURLY_FIELDS)
     Values are neither trimmed nor validated, and numbers come as written. A file that is not one
     complete array of objects is rejected whole, so a cut-off download is never half loaded.
     """
-    schema = ArrayType(struct_of(**dict.fromkeys(fields, TEXT)))
-    records = without_gaps(parse_whole_json(quote_json_numbers("body"), schema))
+    records = without_gaps(parse_whole_json(quote_json_numbers("body"), ArrayType(_as_text(fields))))
     reason = unreadable_reason("a complete JSON array of objects")
     parsed = materialize(files.select("file_id", records.alias("records"), reason.alias("reason")))
     return Scan(
@@ -39,8 +50,55 @@ def parse_json_records(files: DataFrame, fields: Sequence[str] = HOURLY_FIELDS)
     )
 
 
-def scan_json_records(
-    spark: SparkSession, folder: str, fields: Sequence[str] = HOURLY_FIELDS
-) -> Scan:
-    """Apply :func:`parse_json_records` to a folder of JSON files."""
-    return parse_json_records(folder_files(spark, folder), fields)
+def _parse_lines(lines: DataFrame, fields: Sequence[str], needs_a_field: bool = False) -> Scan:
+    record = F.when(F.is_valid_utf8("line"), parse_whole_json(quote_json_numbers("line"), _as_text(fields)))
+    corrupt = F.when(F.isnull("record"), F.make_valid_utf8(F.left("line", F.lit(SHOWN_CHARACTERS))))
+    parsed = with_costly_column(lines, "record", record).withColumn("corrupt_record", corrupt)
+    parsed = materialize(parsed.drop("line"))
+
+    rejected = parsed.filter("record IS NULL").groupBy("file_id").agg(
+        F.lit("a line is not one complete JSON object").alias("reason"),
+        F.count("*").alias("damaged_lines"),
+        F.min_by("corrupt_record", F.struct("split", "place")).alias("corrupt_record"),
+    )
+    if needs_a_field:
+        foreign = F.expr("every(record IS NOT NULL AND coalesce(record.*) IS NULL) AS foreign")
+        others = parsed.groupBy("file_id").agg(foreign).filter(F.col("foreign"))
+        rejected = union_feeds([rejected, others.selectExpr("file_id", "'no object has a wanted field' AS reason")])
+    rejected = materialize(rejected)
+    rows = number_in_files(parsed.drop("corrupt_record"), "record_no", skipped_files=rejected)
+    return Scan(rows.select("file_id", "record_no", "record.*"), rejected)
+
+
+def scan_json_lines(spark: SparkSession, files: Files, fields: Sequence[str] = HOURLY_FIELDS) -> Scan:
+    """Give the rows of :func:`parse_json_records` for files with one object per line, read in splits.
+
+    Lines end in LF or CRLF, and blank ones are skipped. A file with any other line that is not one
+    complete object gives no rows, whichever task met it. It is rejected with its number of
+    ``damaged_lines`` and the first of them as ``corrupt_record``.
+    """
+    return _parse_lines(folder_lines(spark, files, skip_blank=True), fields)
+
+
+def scan_json_records(spark: SparkSession, files: Files, fields: Sequence[str] = HOURLY_FIELDS) -> Scan:
+    """Read exports of either form. A file that opens with ``[`` is an array, and any other is JSON Lines.
+
+    An array has to fit in one task's memory. A file of objects that all lack the ``fields``, such as the
+    portal's error reply, is rejected.
+    """
+    lines = folder_lines(spark, files, skip_blank=True)
+    opens_array = F.min_by(F.col("line").rlike(r"\A[ \t\r]*+\["), "place").alias("is_array")
+    splits = lines.groupBy(*SPLIT).agg(opens_array)
+    forms = materialize(splits.groupBy("file_id").agg(F.min_by("is_array", "split").alias("is_array")))
+    found = {is_array for (is_array,) in forms.select("is_array").distinct().collect()}
+    if False not in found:
+        return parse_json_records(folder_files(spark, files), fields)
+    if True not in found:
+        return _parse_lines(lines, fields, needs_a_field=True)
+
+    arrays = broadcast_if_small(forms.filter("is_array").select("file_id"))
+    scans = (
+        _parse_lines(lookup(lines, arrays, "file_id", "left_anti"), fields, needs_a_field=True),
+        parse_json_records(whole_files(lookup(lines, arrays, "file_id", "left_semi")), fields),
+    )
+    return Scan(*map(union_feeds, zip(*scans)))

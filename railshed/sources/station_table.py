@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railshed.operators.columns import nans_to_null
-from railshed.sources.folders import list_names, move_into, publish_json, read_json
+from railshed.sources.folders import exists, publish_json, read_json
+from railshed.sources.publishing import current_folder, publish_folder
 
 # Plain CSV that loses nothing: quotes are doubled, a backslash is an ordinary character, and
 # outer spaces and line breaks inside a field survive.
@@ -25,7 +24,6 @@ CSV_DIALECT = {
     "mode": "FAILFAST",
 }
 
-_FINISHED = "_SUCCESS"
 _SCHEMA = "_schema.json"
 
 
@@ -33,36 +31,30 @@ def _options(file_format: str) -> dict[str, str]:
     return CSV_DIALECT if file_format == "csv" else {}
 
 
-def _table_files(spark: SparkSession, folder: str) -> list[str]:
-    """List the files that make up a table, the mark that it is finished first."""
-    return sorted(n for n in list_names(spark, folder) if n in (_FINISHED, _SCHEMA) or n.startswith("part-"))
-
-
 def is_published(spark: SparkSession, path: str) -> bool:
-    """Say whether ``path`` holds a station table that was written to its end."""
-    return {_FINISHED, _SCHEMA} <= set(list_names(spark, path))
+    """Say whether ``path`` has a station table that was written to its end."""
+    folder = current_folder(spark, path)
+    return folder is not None and exists(spark, f"{folder}/{_SCHEMA}")
 
 
 def write_station_table(stations: DataFrame, path: str, file_format: str = "csv") -> None:
     """Publish ``stations`` as a plain folder of files, in place of any earlier table.
 
-    The new files are complete before they take the place of the old ones, which are kept under
-    ``_superseded``, where readers do not look. Null and NaN, and in CSV also empty text, are written as
-    empty fields.
+    The folder is swapped whole, as :mod:`railshed.sources.publishing` describes, so it never holds a
+    mix of two tables. Null and NaN, and in CSV also empty text, are written as empty fields.
     """
-    spark, run = stations.sparkSession, uuid.uuid4().hex
-    draft = f"{path}/_drafts/{run}"
-    nans_to_null(stations).write.options(**_options(file_format)).save(draft, file_format)
-    publish_json(spark, f"{draft}/{_SCHEMA}", stations.schema.jsonValue())
-    for name in _table_files(spark, path):
-        move_into(spark, f"{path}/{name}", f"{path}/_superseded/{run}")
-    for name in reversed(_table_files(spark, draft)):
-        move_into(spark, f"{draft}/{name}", path)
+
+    def write(folder: str) -> None:
+        nans_to_null(stations).write.options(**_options(file_format)).save(folder, file_format)
+        publish_json(stations.sparkSession, f"{folder}/{_SCHEMA}", stations.schema.jsonValue())
+
+    publish_folder(stations.sparkSession, path, write)
 
 
 def read_station_table(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Read a finished table with the schema it was published with; fail if there is none."""
+    """Read the last finished table with the schema it was published with; fail if there is none."""
     if not is_published(spark, path):
         raise FileNotFoundError(f"No finished station table at {path}")
-    schema = StructType.fromJson(read_json(spark, f"{path}/{_SCHEMA}"))
-    return spark.read.schema(schema).options(**_options(file_format)).load(str(path), file_format)
+    folder = current_folder(spark, path)
+    schema = StructType.fromJson(read_json(spark, f"{folder}/{_SCHEMA}"))
+    return spark.read.schema(schema).options(**_options(file_format)).load(folder, file_format)

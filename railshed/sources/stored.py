@@ -7,20 +7,17 @@ from collections.abc import Callable, Collection, Mapping
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railshed.functions.columns import quoted
 from railshed.session import materialize
-from railshed.sources.folders import latest_note, list_names, publish_note
+from railshed.sources.folders import latest_note, list_names, publish_note, stored_bytes
 
-KEY_BUCKETS = 32
-
-
-def key_bucket(*keys: str, buckets: int = KEY_BUCKETS) -> Column:
-    """Give a partition column for a table that is updated by key and has no natural one."""
-    return F.pmod(F.hash(*keys), F.lit(buckets))
+# Changes are folded into the table once they reach this share of its size, and into one when there are so many.
+MAX_CHANGED_SHARE = 0.25
+MAX_CHANGE_FOLDERS = 16
 
 
 class StoredTable:
@@ -32,7 +29,8 @@ class StoredTable:
     like ``<name>@<version>`` it keeps the latest version only, so the list does not grow with every batch.
 
     With ``partition_by``, single partitions can be replaced. That column is never null and has few
-    values, such as days, weeks or region codes. A table has one writer at a time.
+    values, such as days, weeks or region codes. Without it, an upsert stores just the changed rows, which
+    take the place of older ones when the table is read. A table has one writer at a time.
     """
 
     def __init__(
@@ -51,8 +49,8 @@ class StoredTable:
 
     @cached_property
     def _commit(self) -> dict:
-        untouched = {"number": 0, "folders": [], "loads": []}
-        return latest_note(self.spark, f"{self.path}/_commits") or untouched
+        untouched = {"number": 0, "folders": [], "loads": [], "changes": {}, "keys": []}
+        return untouched | latest_note(self.spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
         """Say whether any write has finished."""
@@ -63,57 +61,92 @@ class StoredTable:
         return list(self._commit["loads"])
 
     def current_folders(self) -> list[str]:
-        """List the folders that make up the table. Retention may clear all other versions."""
-        return [f"{self.path}/{folder}" for folder in self._commit["folders"]]
+        """List the folders that make up the table. Retention may clear all other versions.
+
+        After upserts, :meth:`compact` the table before other tools read these folders.
+        """
+        return [f"{self.path}/{folder}" for folder in (*self._commit["folders"], *self._commit["changes"])]
 
     def read(self) -> DataFrame:
         """Read the table as of its last finished write."""
         if not self.exists():
             raise FileNotFoundError(f"No finished table at {self.path}")
-        return self._read(self.current_folders())
+        settled = self._read(self._commit["folders"])
+        if not self._commit["changes"]:
+            return settled
+        unchanged = settled.join(self._read(self._commit["changes"]), self._commit["keys"], "left_anti")
+        return self._latest_changes().unionByName(unchanged)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: Collection[str], *also: str) -> DataFrame:
         schema = StructType.fromJson(self._commit["schema"])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
-        return reader.load(folders, self.file_format).select(*map(quoted, schema.names))
+        scan = reader.load([f"{self.path}/{folder}" for folder in folders], self.file_format)
+        return scan.select(*map(quoted, schema.names), *also)
 
-    def write(
-        self, rows: DataFrame, load_id: str | None = None, replacing: Collection | None = None
-    ) -> None:
-        """Make ``rows`` the whole table, or only the partitions listed in ``replacing``."""
-        number = self._commit["number"] + 1
-        version = f"table_version={number:08d}-{uuid.uuid4().hex[:8]}"
+    def _latest_changes(self) -> DataFrame:
+        newest_first = Window.partitionBy(*self._commit["keys"]).orderBy(F.desc("table_version"))
+        aged = self._read(self._commit["changes"], "table_version").withColumn("_age", F.rank().over(newest_first))
+        return aged.filter("_age = 1").drop("_age", "table_version")
+
+    def _save(self, rows: DataFrame) -> list[str]:
+        """Write rows as a version that no note names yet, and give its folders."""
+        version = f"table_version={self._commit['number'] + 1:08d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{version}"
-        if self.partition_by:
-            # Rebalancing gives each partition few files, yet splits one that is very large.
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.options(**self.options)
+        if not self.partition_by:
+            rows.write.options(**self.options).save(target, self.file_format)
+            return [version]
+        # Rebalancing gives each partition few files, yet splits one that is very large.
+        writer = rows.hint("rebalance", self.partition_by).write.options(**self.options)
         writer.save(target, self.file_format, partitionBy=self.partition_by)
+        return [f"{version}/{entry}" for entry in sorted(list_names(self.spark, target)) if "=" in entry]
 
-        written = [version]
-        if self.partition_by:
-            entries = sorted(list_names(self.spark, target))
-            written = [f"{version}/{entry}" for entry in entries if "=" in entry]
-        replaced = set(self._folders_of(replacing))
+    def _publish(self, load_id: str | None, **changed: object) -> None:
         loads = self._commit["loads"] + ([] if load_id is None else [load_id])
-        commit = {
-            "number": number,
-            "folders": [f for f in self._commit["folders"] if f not in replaced] + written,
-            "loads": list({load.partition("@")[0]: load for load in loads}.values()),
-            "schema": rows.schema.jsonValue(),
-        }
+        latest = list({load.partition("@")[0]: load for load in loads}.values())
+        commit = self._commit | changed | {"number": self._commit["number"] + 1, "loads": latest}
         publish_note(self.spark, f"{self.path}/_commits", commit)
         self._commit = commit
 
+    def _sizes(self, folders: Collection[str]) -> dict[str, int]:
+        return {folder: stored_bytes(self.spark, f"{self.path}/{folder}") for folder in folders}
+
+    def write(
+        self, rows: DataFrame, load_id: str | None = None, replacing: Collection | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, or only the partitions listed in ``replacing``."""
+        if replacing is not None:
+            self.compact()
+        replaced = set(self._folders_of(replacing))
+        kept = [folder for folder in self._commit["folders"] if folder not in replaced]
+        self._publish(load_id, folders=kept + self._save(rows), changes={}, schema=rows.schema.jsonValue())
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` to the table."""
         self.write(rows, load_id, replacing=())
 
     def upsert(self, rows: DataFrame, keys: list[str], load_id: str | None = None) -> None:
-        """Insert ``rows``, in place of any stored rows with the same non-null ``keys``."""
-        self.update(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), load_id)
+        """Insert ``rows``, in place of any stored rows with the same non-null ``keys``.
+
+        Without partitions, what is written follows the size of ``rows`` and not that of the table.
+        """
+        if self.partition_by or not self.exists() or load_id in self._commit["loads"]:
+            self.update(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), load_id)
+            return
+        if keys != self._commit["keys"]:
+            self.compact()
+        changes = self._commit["changes"] | self._sizes(self._save(rows.hint("rebalance")))
+        self._publish(load_id, changes=changes, keys=keys)
+        if sum(changes.values()) > MAX_CHANGED_SHARE * sum(self._sizes(self._commit["folders"]).values()):
+            self.compact()
+        elif len(changes) > MAX_CHANGE_FOLDERS:
+            self._publish(None, changes=self._sizes(self._save(self._latest_changes())))
+
+    def compact(self) -> None:
+        """Fold the rows of earlier upserts into the table, so that its folders hold each key once."""
+        if self._commit["changes"]:
+            self.write(self.read().hint("rebalance"))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str | None = None
@@ -137,7 +170,7 @@ class StoredTable:
         if self.partition_by:
             partitions = rows.select(F.col(self.partition_by).cast("string")).distinct()
             touched = [value for (value,) in partitions.collect()]
-        stored = self._read([f"{self.path}/{folder}" for folder in self._folders_of(touched)])
+        stored = self.read() if touched is None else self._read(self._folders_of(touched))
         self.write(apply(stored, rows), load_id, replacing=touched)
 
     def _folders_of(self, values: Collection | None) -> list[str]:

@@ -6,18 +6,20 @@ replies that were saved from its agency's map service or open-data portal.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railshed.schemas import REQUIRED_COLUMNS, TABLES, require_columns
 from railshed.session import spread
 from railshed.sources.csv_files import scan_csv
-from railshed.sources.deliveries import typed
+from railshed.sources.deliveries import file_version, list_files, typed
 from railshed.sources.feature_pages import folder_pages, scan_feature_pages
 from railshed.sources.folders import list_names
 from railshed.sources.json_records import scan_json_records
+from railshed.sources.stored import StoredTable
 
 # Tables in which a row takes much work: a document, a boundary, or dozens of numbers as text.
 _HEAVY_TABLES = ("feature_pages", "inbox_files", "tracts", "acs")
@@ -69,3 +71,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str, also_requires: Seq
     require_columns(spark.read.parquet(path).columns, required, path)
     table = spark.read.schema(TABLES[name]).parquet(path)
     return spread(table) if name in _HEAVY_TABLES else table
+
+
+def summarise_by_file(
+    table: DataFrame, data_dir: str, name: str, key: Column, figures: Mapping[str, Column], ledger_path: str
+) -> DataFrame:
+    """Aggregate a ``table`` from :func:`read_table` by ``key``, in parts that the caller adds up.
+
+    For Parquet there is a part per file, which is kept in a ledger while that file has the same size and
+    time. Files older than the oldest new one are not opened again, and without a new one none is.
+    """
+    spark, aggregates = table.sparkSession, [figure.alias(label) for label, figure in figures.items()]
+    if table_format(spark, data_dir, name) != "parquet":
+        return table.groupBy(key).agg(*aggregates)
+
+    files, ledger = list_files(spark, table_path(data_dir, name)), StoredTable(spark, ledger_path)
+
+    def parts_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*file_version(), key).agg(*aggregates)
+
+    known = ledger.read().join(files, files.columns, "left_semi") if ledger.exists() else parts_of(table).limit(0)
+    new = files.join(known, files.columns, "left_anti")
+    (oldest,) = new.agg(F.min(F.unix_micros("modified"))).first()
+    if oldest is None:
+        return known
+    recent = table.filter(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+    ledger.write(known.unionByName(parts_of(recent).join(new, files.columns, "left_semi")))
+    return ledger.read()

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railshed.functions.documents import text_lines
-from railshed.sources.deliveries import folder_files, numbered_items
+from railshed.session import materialize
+from railshed.sources.deliveries import numbered_items
+from railshed.sources.folders import Files
+from railshed.sources.lines import folder_lines, number_in_files
 
 
 def parse_text_lines(files: DataFrame) -> DataFrame:
@@ -13,6 +16,6 @@ def parse_text_lines(files: DataFrame) -> DataFrame:
     return numbered_items(files, text_lines("body"), "line_no").withColumnRenamed("item", "line")
 
 
-def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply :func:`parse_text_lines` to a folder of text files."""
-    return parse_text_lines(folder_files(spark, folder))
+def scan_text_lines(spark: SparkSession, files: Files) -> DataFrame:
+    """Give the rows of :func:`parse_text_lines` for files of any size, however Spark splits them."""
+    return number_in_files(materialize(folder_lines(spark, files, ending=None)), "line_no")

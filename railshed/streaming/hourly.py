@@ -11,7 +11,7 @@ from railshed.operators.columns import tag_source
 from railshed.operators.hourly import AGENCY, COMPLEX_KEY, accepted_rows, add_totals, load_totals
 from railshed.operators.stops import COORDINATES
 from railshed.schemas import BOARDINGS
-from railshed.sources.stored import StoredTable, key_bucket
+from railshed.sources.stored import StoredTable
 from railshed.streaming.runner import start, start_into_table
 
 
@@ -36,7 +36,7 @@ def start_hourly_ridership(
     """Maintain each complex's average daily boardings over all days, and its earliest position.
 
     A complex's state is one sum, two coordinates and the set of its days. Only the complexes that
-    a batch changes are passed on to the stored table, and only their ``part`` of it is rewritten.
+    a batch changes are passed on to the stored table, and only their rows are written.
     """
     running = accepted_rows(feed).groupBy(*COMPLEX_KEY).agg(
         sum_or_zero("ridership").alias("ridership"),
@@ -53,10 +53,9 @@ def start_hourly_ridership(
     )
 
     def upsert_changed(table: StoredTable, changed: DataFrame, load_id: str) -> None:
-        key = ["station_complex_id", "station"]
-        table.upsert(changed.withColumn("part", key_bucket(*key)), key, load_id)
+        table.upsert(changed, ["station_complex_id", "station"], load_id)
 
-    return start_into_table(stations, upsert_changed, output_dir, every, "update", partition_by="part")
+    return start_into_table(stations, upsert_changed, output_dir, every, "update")
 
 
 def start_drop_repeats(

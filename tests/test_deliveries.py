@@ -302,4 +302,4 @@ def test_the_rejection_report_accounts_for_every_station_record(spark, medium_di
         if row.kind == "station_csv" and row.reason != "empty file":
             accounted[row.file_id] += row.rejections
     assert accounted == +delivered
-    assert {row.kind for row in report} == set(deliveries.PARSERS)
+    assert {row.kind for row in report} == set(deliveries.CHECKED_KINDS)

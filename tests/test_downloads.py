@@ -1,23 +1,26 @@
-"""Resume points, against walking each download page by page."""
+"""Resume points and assembled layers, against walking each download page by page."""
 
+import json
 import random
 
 import pytest
 
-from railshed.operators.downloads import resume_points
-from tests.helpers import assert_rows, frame
+from railshed.operators.downloads import Downloads
+from railshed.plans import deliveries
+from railshed.sources.stored import StoredTable
+from tests.helpers import assert_rows, frame, write_tables
 
 LAYOUT = "page_id bigint, layer_id bigint, result_offset bigint, total_count bigint, feature_count int"
 
 
 def walk(layer, pages):
     total = max(page[3] for page in pages)
-    sizes = {offset: size for _, _, offset, _, size in sorted(pages) if size is not None}
-    offset = used = 0
-    while offset < total and sizes.get(offset):
-        offset, used = offset + sizes[offset], used + 1
-    status = "complete" if offset >= total else "empty_page" if offset in sizes else "missing_page"
-    return layer, total, offset, used, sum(page[4] is None for page in pages), status
+    saved = {offset: (page_id, size) for page_id, _, offset, _, size in sorted(pages) if size is not None}
+    offset, used = 0, []
+    while offset < total and offset in saved and saved[offset][1]:
+        offset, used = offset + saved[offset][1], [*used, saved[offset][:1]]
+    status = "complete" if offset >= total else "empty_page" if offset in saved else "missing_page"
+    return (layer, total, offset, len(used), sum(page[4] is None for page in pages), status), used
 
 
 @pytest.mark.parametrize("offsets_per_block", [1 << 20, 7])
@@ -30,6 +33,42 @@ def test_overlapping_repeated_and_missing_pages(spark, offsets_per_block):
     ]
     pages += [(-1, offset, 100, 2) for offset in range(0, 120, 2)] + [(-2, 0, 0, 5)]
     pages = [(page_id, *page) for page_id, page in enumerate(pages)]
-    expected = [walk(layer, [p for p in pages if p[1] == layer]) for layer in range(-2, 60)]
+    expected, used = zip(*[walk(layer, [p for p in pages if p[1] == layer]) for layer in range(-2, 60)])
     assert {row[-1] for row in expected} == {"complete", "empty_page", "missing_page"}
-    assert_rows(resume_points(frame(spark, LAYOUT, pages), offsets_per_block), expected)
+    downloads = Downloads(frame(spark, LAYOUT, pages), offsets_per_block)
+    assert_rows(downloads.resume_points(), expected)
+    assert_rows(downloads.pages_used(), [page for layer in used for page in layer])
+
+
+def test_every_attribute_is_kept_as_written(spark, tmp_path):
+    body = """{"features": [
+        {"attributes": {"é": 1.50, "b": "first", "B": true, "a.b": null, "b": " \\"7\\" ", "": "[1, 2]",
+                        "nested": { "k": [1e2, "3", null], "x": -0.0 }}, "geometry": {"x": 1e1, "y": "2"}},
+        {"attributes": []}, {}]}"""
+    layers = deliveries.assemble_map_layers(spark, write_tables(tmp_path, feature_pages=[(5, 1, 0, 3, body)]))
+    names = ["", "B", "a.b", "b", "nested", "é"]
+    values = ["[1, 2]", "true", None, ' "7" ', '{"k":[1e2,"3",null],"x":-0.0}', "1.50"]
+    bare = [(1, feature_no, 5, "complete", [], [], None, None) for feature_no in (1, 2)]
+    assert_rows(layers, [(1, 0, 5, "complete", names, values, None, 10.0), *bare])
+
+
+def test_a_folder_of_pages_is_assembled_and_its_incomplete_layers_are_reported(spark, tmp_path):
+    def page(*names):
+        return {"features": [{"attributes": {"name": name}} for name in names]}
+
+    replies = {"rail-count": {"count": 3}, "rail-0": page("old"), "rail-0_retry": page("a", "b"), "rail-2": page("c")}
+    replies |= {"bus-count": {"count": 9}, "bus-0": page("d"), "bus-1": {"error": {}}, "bus-5": page("beyond")}
+    replies |= {"tram-count": {"count": 4}}
+    (tmp_path / "feature_pages.json").mkdir()
+    for name, reply in replies.items():
+        (tmp_path / "feature_pages.json" / f"{name}.json").write_text(json.dumps(reply))
+
+    layer = "substring_index(layer_id, '/', -1)"
+    layers = deliveries.assemble_map_layers(spark, tmp_path, tmp_path)
+    assert_rows(
+        layers.selectExpr(layer, "feature_no", "status", "attribute_values[0]"),
+        [*[("rail", number, "complete", name) for number, name in enumerate("abc")], ("bus", 0, "missing_page", "d")],
+    )
+    incomplete = StoredTable(spark, tmp_path / "incomplete_layers").read()
+    assert_rows(incomplete.selectExpr(layer, "next_offset", "unreadable_pages"), [("bus", 1, 1), ("tram", 0, 0)])
+    assert StoredTable(spark, tmp_path / "rejected/feature_pages").read().first().page_id.endswith("bus-1.json")

@@ -51,6 +51,7 @@ JOB_SQL = {
     stops.station_name_audit: stops_sql.STATION_NAME_AUDIT,
     stops.fuzzy_station_match: stops_sql.FUZZY_STATION_MATCH,
     census.tract_profile: census_sql.TRACT_PROFILE,
+    census.fill_from_neighbour_tracts: census_sql.FILLED_FROM_NEIGHBOURS,
     census.acs_value_audit: census_sql.ACS_VALUE_AUDIT,
     census.locate_tract: census_sql.LOCATE_TRACT,
     census.attach_census: census_sql.ATTACH_CENSUS,
@@ -64,6 +65,7 @@ JOB_SQL = {
     stations.tract_boardings_per_resident: stations_sql.TRACT_BOARDINGS_PER_RESIDENT,
     deliveries.scan_feature_pages: deliveries_sql.SAVED_PAGE_FEATURES,
     deliveries.download_resume_points: deliveries_sql.DOWNLOAD_RESUME_POINTS,
+    deliveries.assemble_map_layers: deliveries_sql.ASSEMBLED_LAYERS,
     deliveries.scan_json_records: deliveries_sql.HOURLY_EXPORT_RECORDS,
     deliveries.scan_acs_replies: deliveries_sql.ACS_REPLY_ROWS,
     deliveries.quarterly_export_lines: deliveries_sql.QUARTERLY_EXPORT_LINES,

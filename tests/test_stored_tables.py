@@ -2,22 +2,24 @@
 
 import csv
 import json
+import os
 import random
 import sys
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from railshed.plans import loads, stations
-from railshed.schemas import NO_ESTIMATE
-from railshed.sources import station_table
-from railshed.sources.folders import move_into
+from railshed.schemas import FEED_HOURLY, NO_ESTIMATE
+from railshed.sources import inbox, stored
+from railshed.sources.csv_files import parse_station_files, scan_station_files
 from railshed.sources.station_table import read_station_table, write_station_table
 from railshed.sources.stored import StoredTable
-from tests.helpers import NAN, assert_rows, frame, stop_before_commit, write_tables
+from tests.helpers import NAN, arrow_table, assert_rows, frame, stop_before_commit, write_tables
 
 
 def add_up(rows):
@@ -54,6 +56,23 @@ def test_a_table_without_partitions_can_be_merged_upserted_and_appended_to(spark
     assert_rows(table.read(), [("a", 11), ("b", 3), ("b", 4)])
 
 
+def test_small_upserts_pile_up_are_merged_among_themselves_and_can_be_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
+    expected = {str(n): n for n in range(20_000)}
+    StoredTable(spark, tmp_path).write(counts(spark, *expected.items()))
+    (settled,) = StoredTable(spark, tmp_path).current_folders()
+    for batch in range(4):
+        changes = {"7": -batch, str(batch): -1, f"new {batch}": batch}
+        for _ in range(2):
+            StoredTable(spark, tmp_path).upsert(counts(spark, *changes.items()), ["day"], f"batch@{batch}")
+        expected |= changes
+    table = StoredTable(spark, tmp_path)
+    assert table.current_folders()[0] == settled and len(table.current_folders()) == 3
+    assert_rows(table.read(), expected.items())
+    table.compact()
+    assert_rows(spark.read.parquet(*table.current_folders()), expected.items())
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     failing = spark.range(0, 8, 1, 4).selectExpr("IF(id = 7, raise_error('disk lost'), id) AS id")
@@ -108,7 +127,30 @@ def test_rows_of_one_publication_time_seen_over_two_runs_all_count(spark, tmp_pa
     assert len(list(tmp_path.glob("daily_totals/*/service_date=2024-10-08"))) == 1
 
 
-@pytest.mark.parametrize("job", [loads.merge_daily_totals, loads.upsert_daily_rides])
+def test_a_later_run_opens_only_the_new_files_of_a_feed(spark, tmp_path):
+    feed = tmp_path / "feed_hourly.parquet"
+    feed.mkdir()
+    for name, rows in {"old": [entry(1, "5", 2)], "new": [entry(1, "7", 9)]}.items():
+        pq.write_table(arrow_table(FEED_HOURLY, rows), feed / name)
+        if name == "old":
+            os.utime(feed / name, (1e9, 1e9))
+        totals = loads.merge_daily_totals(spark, tmp_path, tmp_path)
+        # A change that keeps the file's size and time would alter its load's checksum if it were read again.
+        pq.write_table(arrow_table(FEED_HOURLY, [entry(1, "6", 2)]), feed / "old")
+        os.utime(feed / "old", (1e9, 1e9))
+    assert_rows(totals.select("ridership"), [(12.0,)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.merge_daily_totals,
+        loads.upsert_daily_rides,
+        loads.upsert_acs_estimates,
+        loads.upsert_station_table,
+        loads.refresh_station_census,
+    ],
+)
 def test_a_rerun_without_new_rows_writes_nothing(spark, small_dir, tmp_path, job):
     job(spark, small_dir, tmp_path)
     files = set(tmp_path.rglob("*"))
@@ -166,15 +208,46 @@ def test_merging_the_same_station_files_again_changes_nothing(spark, tmp_path):
         )
 
 
-def test_a_delivery_of_one_station_leaves_the_files_of_other_partitions(spark, tmp_path):
+def test_a_delivery_of_200_stations_does_not_rewrite_a_large_table(spark, tmp_path):
     folder = write_tables(
         tmp_path / "in",
-        station_table=[{"station_id": str(n), "agency": "X"} for n in range(200)],
-        inbox_files=[(1, "station_csv", "station_id,agency\n7,Y")],
+        station_table=[{"station_id": str(n), "agency": "X", "latitude": n / 7} for n in range(20_000)],
+        inbox_files=[(1, "station_csv", "station_id,agency\n" + "".join(f"{100 * n},Y\n" for n in range(200)))],
     )
-    assert loads.upsert_station_table(spark, folder, tmp_path).count() == 200
-    first_write = ["=00000001-" in kept for kept in StoredTable(spark, tmp_path / "stations").current_folders()]
-    assert first_write.count(False) == 1 and first_write.count(True) > 20
+    merged = loads.upsert_station_table(spark, folder, tmp_path)
+    assert_rows(merged.groupBy("agency", "action").count(), [("X", "kept", 19_800), ("Y", "updated", 200)])
+    folders = StoredTable(spark, tmp_path / "stations").current_folders()
+    assert [spark.read.parquet(kept).count() for kept in folders] == [20_000, 200]
+
+
+@pytest.mark.parametrize("in_folder", [False, True], ids=["table", "folder"])
+def test_only_new_files_are_parsed_and_earlier_rejections_stay(spark, tmp_path, in_folder):
+    header, parsed = "station_id,agency,population\n", []
+    bodies = {5: header + "a,X,5\n,X,0", 3: header + "a,X,3\nb,X,3", 7: header + "b,X,7\nc,,0"}
+
+    def recording(read):
+        def read_and_record(*arguments):
+            scan = read(*arguments)
+            parsed.append(scan.rows.select("file_id").distinct().count())
+            return scan
+
+        return read_and_record
+
+    (tmp_path / "inbox/station_csv").mkdir(parents=True)
+    write_tables(tmp_path, station_table=[{"station_id": "a", "agency": "X"}])
+    delivered = []
+    for arrivals in ([5], [3, 7], []):
+        delivered += [(file_id, "station_csv", bodies[file_id]) for file_id in arrivals]
+        for file_id in arrivals:
+            (tmp_path / f"inbox/station_csv/{file_id} [a].csv").write_text(bodies[file_id])
+        write_tables(tmp_path, **({} if in_folder else {"inbox_files": delivered}))
+        readers = tuple(map(recording, (parse_station_files, scan_station_files)))
+        with mock.patch.dict(inbox._READERS, station_csv=readers):
+            merged = loads.upsert_station_table(spark, tmp_path, tmp_path / "out")
+    assert parsed == [1, 2]
+    assert_rows(merged.select("station_id", "population", "action"), [("a", 5, "updated"), ("b", 7, "inserted")])
+    rejected = StoredTable(spark, tmp_path / "out/rejected/station_csv").read()
+    assert_rows(rejected.select("reason"), [("no station_id",), ("no agency",)])
 
 
 def test_census_values_are_refreshed_from_replies_alone_and_an_older_reply_undoes_nothing(spark, small_dir, tmp_path):
@@ -191,21 +264,6 @@ def test_census_values_are_refreshed_from_replies_alone_and_an_older_reply_undoe
     assert_rows(revised, [(row.station, 7, None, 10**9) for row in before if row.geoid == geoid])
 
 
-def test_any_reader_sees_each_row_once_and_a_half_written_table_is_refused(spark, tmp_path):
-    def move_all_but_the_last(spark, path, folder):
-        if path.endswith("_SUCCESS") and folder == tmp_path:
-            raise InterruptedError("stopped by the test")
-        move_into(spark, path, folder)
-
-    write_station_table(spark.range(200), tmp_path)
-    with mock.patch.object(station_table, "move_into", move_all_but_the_last), pytest.raises(InterruptedError):
-        write_station_table(spark.range(200), tmp_path)
-    with pytest.raises(FileNotFoundError):
-        read_station_table(spark, tmp_path)
-    write_station_table(spark.range(200), tmp_path)
-    assert_rows(spark.read.csv(str(tmp_path), header=True), [(str(n),) for n in range(200)])
-
-
 def test_any_text_and_every_digit_survive_the_published_csv(spark, tmp_path):
     chance = random.Random(11)
     # Made-up names, chosen to trip up a CSV writer.

@@ -63,7 +63,8 @@ def test_daily_totals_count_late_rows_once_across_a_stop(spark, tmp_path, stop):
 
 
 @STOPS
-def test_a_late_earlier_row_moves_a_station_and_a_split_day_counts_once(spark, tmp_path, stop):
+def test_a_late_earlier_row_moves_a_station_and_a_split_day_counts_once(spark, tmp_path, monkeypatch, stop):
+    monkeypatch.setattr("railshed.sources.stored.MAX_CHANGED_SHARE", 100)
     feed = Deliveries(spark, tmp_path, "feed_hourly", hourly.start_hourly_ridership)
     feed.deliver([entry("09T08", "4", "41"), entry("09T08", "3", complex_id="2")])
     with stop(2), pytest.raises(StreamingQueryException):
@@ -74,7 +75,7 @@ def test_a_late_earlier_row_moves_a_station_and_a_split_day_counts_once(spark, t
         [("1", 15.0, 42.0, 2), ("2", 3.0, None, 1)],
     )
     table = result_table(spark, feed.out)
-    assert sorted("=00000001-" in folder for folder in table.current_folders()) == [False, True]
+    assert [spark.read.parquet(folder).count() for folder in table.current_folders()] == [2, 1, 1]
     assert table.applied_loads() == ["batch@2"]
 
 
