@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 from itertools import batched
 
@@ -28,7 +29,7 @@ IMPLIED_ENDS = {
 }
 # Tags, and words of a role, class or id, by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset(
-    "nav aside footer form menu dialog button select noscript template svg canvas audio video object".split()
+    "nav aside footer menu dialog button select noscript template svg canvas audio video object".split()
 )
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo sidebar
@@ -39,7 +40,8 @@ FURNITURE_WORDS = frozenset(
 HEADER_WORDS = frozenset(["header", "masthead"])
 ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
-PAGE, MAIN, ARTICLE = range(3)
+# Class names by which pages mark their content. Beside one, a name like "sidebar-right" describes the layout.
+CONTENT_NAMES = ARTICLE_WORDS | {"content", "main", "body", "text"}
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -55,27 +57,48 @@ _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Suspicion(IntEnum):
+    """How strongly its own markup says that an element is furniture."""
+
+    NONE = 0
+    HINT = 1
+    NAMED = 2
+    CERTAIN = 3
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element. ``key`` hashes the tags and text of its subtree, and is None if that has no text."""
 
     tag: str
     parent: Element | None
-    zone: int
+    in_main: bool = False
+    in_article: bool = False
     in_link: bool = False
-    furniture: bool = False
+    in_headline: bool = False
+    suspicion: Suspicion = Suspicion.NONE
     wraps_main: bool = False
     key: int | None = None
     content: list[str] = field(default_factory=list)
 
 
-def _marks(attributes: str) -> tuple[set[str], bool]:
-    """Give the words of an element's role, class and id, and whether it is hidden."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = set(re.findall("[a-z0-9]+", _DESCRIPTION.sub("", names)))
-    return words if "main" in values.get("role", "") else words - {"main"}, hidden
+def _names(value: str) -> set[str]:
+    return set(_DESCRIPTION.sub("", value.strip("\"'")).split())
+
+
+def _suspicion(tag: str, values: dict[str, str], parent: Element) -> Suspicion:
+    """Judge an element by its tag and attributes. A whole name says more than one word of a longer name."""
+    if tag in FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return Suspicion.CERTAIN
+    names, ids = _names(values.get("role", "")) | _names(values.get("class", "")), _names(values.get("id", ""))
+    # The id of a heading or a section is usually made from its title, and says what it is about.
+    if tag not in PROSE_TAGS:
+        names |= ids & FURNITURE_WORDS if tag == "section" or parent.in_article else ids
+    words = set(re.findall("[a-z0-9]+", " ".join(names)))
+    is_header = (tag == "header" or words & HEADER_WORDS) and not words & ARTICLE_WORDS
+    if names & FURNITURE_WORDS or (is_header and not parent.in_main and not parent.in_article):
+        return Suspicion.NAMED
+    return Suspicion(tag == "form" or bool(words & FURNITURE_WORDS and not names & CONTENT_NAMES))
 
 
 class Outline:
@@ -83,7 +106,7 @@ class Outline:
 
     def __init__(self, html: str | None):
         self.title = ""
-        self.elements = [Element("", None, PAGE)]
+        self.elements = [Element("", None)]
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self._current, self._open = self.elements[0], Counter()
         self._has_headline = False
@@ -122,24 +145,31 @@ class Outline:
 
     def _start(self, tag: str, attributes: str) -> None:
         parent = self._current
-        words, hidden = _marks(attributes) if attributes else (set(), False)
-        zone = ARTICLE if tag == "article" else MAIN if tag == "main" or "main" in words else PAGE
-        is_header = tag == "header" or bool(words & HEADER_WORDS)
-        page_header = is_header and parent.zone == PAGE and not words & ARTICLE_WORDS
-        furniture = zone != MAIN and (hidden or page_header or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS))
+        values = dict(_ATTRIBUTE.findall(attributes.lower()))
+        is_main = tag == "main" or "main" in values.get("role", "")
+        suspicion = Suspicion.NONE if is_main else _suspicion(tag, values, parent)
         # Plain formatting is left out of the tree, so that its often misplaced end tags do no harm.
-        if not (tag in BLOCK_TAGS or tag == "a" or furniture or self._open[tag]):
+        if not (tag in BLOCK_TAGS or tag == "a" or suspicion or self._open[tag]):
             return
 
         # Whatever wraps the main content is no furniture, however it is named.
-        if zone == MAIN or (tag == "h1" and parent.zone == ARTICLE and not self._has_headline):
+        if is_main or (tag == "h1" and parent.in_article and not self._has_headline):
             self._has_headline = tag == "h1"
             wrapper = parent
             while wrapper and not wrapper.wraps_main:
                 wrapper.wraps_main = True
-                wrapper.furniture &= wrapper.tag in ("nav", "aside", "footer")
+                if wrapper.tag not in ("nav", "aside", "footer"):
+                    wrapper.suspicion = Suspicion.NONE
                 wrapper = wrapper.parent
-        self._current = Element(tag, parent, max(zone, parent.zone), parent.in_link or tag == "a", furniture)
+        self._current = Element(
+            tag,
+            parent,
+            in_main=parent.in_main or is_main,
+            in_article=parent.in_article or tag == "article",
+            in_link=parent.in_link or tag == "a",
+            in_headline=parent.in_headline or tag == "h1",
+            suspicion=suspicion,
+        )
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -151,7 +181,7 @@ class Outline:
     def _close_current(self) -> None:
         element = self._current
         if element.content:
-            subtree = "\n".join([element.tag, str(element.zone), *element.content])
+            subtree = "\n".join([element.tag, str(element.in_article), *element.content])
             element.key = xxh3_64_intdigest(subtree) >> 1
             element.parent.content.append(str(element.key))
         self._open[element.tag] -= 1

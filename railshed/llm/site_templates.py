@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from railshed.llm.dataflow import salted_lookup, store, unwrap_row, whole_row
-from railshed.llm.html_outline import ARTICLE, BLOCK_TAGS, PAGE, PROSE_TAGS, Element, Outline
+from railshed.llm.html_outline import BLOCK_TAGS, PROSE_TAGS, Outline
+from railshed.llm.html_story import story_blocks
+from railshed.operators.joins import has_at_most
+
+MAX_BROADCAST_SUBTREES = 200_000
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
-_MAX_LINK_SHARE = 0.8
 _KEYS = pa.list_(pa.int64())
 _SUBTREES = pa.struct({"story": pa.int64(), "frames": _KEYS, "passages": _KEYS})
 
@@ -45,81 +48,66 @@ def subtrees(html: str | None) -> dict:
     frames, passages = set(), set()
     for element in outline.elements:
         if element.key is not None and element.tag in BLOCK_TAGS:
-            (passages if element.tag in PROSE_TAGS or element.zone == ARTICLE else frames).add(element.key)
+            (passages if element.tag in PROSE_TAGS or element.in_article else frames).add(element.key)
     story = xxh3_64_intdigest(outline.title + longest) >> 1
     return {"story": story, "frames": list(frames), "passages": list(passages)}
 
 
-def _remaining_blocks(outline: Outline, template: Collection[int], use_markup: bool) -> list[str]:
-    removed: set[Element] = set()
-    for element in outline.elements:
-        if element.parent in removed or element.key in template or (use_markup and element.furniture):
-            removed.add(element)
-    zone = max(element.zone for element in outline.elements if element not in removed) if use_markup else PAGE
-
-    texts = []
-    for block in outline.blocks:
-        runs = [(element, text) for element, text in block if element.zone >= zone and element not in removed]
-        text = " ".join("".join(text for _, text in runs).split())
-        linked = sum(len(text.strip()) for element, text in runs if element.in_link and element.parent.tag != "h1")
-        is_menu = use_markup and zone != ARTICLE and linked > _MAX_LINK_SHARE * len(text)
-        if text and not is_menu:
-            texts.append(text)
-    return texts
-
-
 def main_text(html: str | None, template: Collection[int], use_markup: bool = True, separator: str = " ") -> str:
     """Give a page's text without the subtrees whose hashes are in ``template``."""
-    outline = Outline(html)
-    texts = _remaining_blocks(outline, template, use_markup)
-    in_article = {element.key for element in outline.elements if element.zone == ARTICLE}.intersection(template)
-    if in_article:
-        # If most of an article recurs, the host is full of versions of it, and it is no template.
-        whole = _remaining_blocks(outline, set(template) - in_article, use_markup)
-        if 2 * sum(map(len, texts)) < sum(map(len, whole)):
-            texts = whole
-    return separator.join(texts)
+    return separator.join(story_blocks(Outline(html), template, use_markup))
 
 
 def _page_key() -> Column:
     return F.xxhash64("page_id", "url", "html").alias("page_key")
 
 
-def template_subtrees(pages: DataFrame, rules: Recurrence = Recurrence()) -> DataFrame:
-    """List, by ``page_key``, the hashes of the subtrees of each page that belong to its host's ``template``."""
+def _host_name() -> Column:
+    return F.lower(F.regexp_extract("url", _HOST, 1))
+
+
+def _host() -> Column:
+    return F.xxhash64(_host_name()).alias("host")
+
+
+def subtree_occurrences(pages: DataFrame) -> DataFrame:
+    """Give a row of ``page_key``, ``host``, ``story``, ``key`` and ``is_frame`` to each subtree of each page."""
 
     @F.arrow_udf("story long, frames array<long>, passages array<long>")
     def hash_subtrees(html: pa.Array) -> pa.Array:
         return pa.array([subtrees(page.as_py()) for page in html], _SUBTREES)
 
-    host = F.lower(F.regexp_extract("url", _HOST, 1))
     hashed = store(
-        pages.where(host != "")
-        .select(_page_key(), F.xxhash64(host).alias("host"), hash_subtrees(F.make_valid_utf8("html")).alias("found"))
+        pages.where(_host_name() != "")
+        .select(_page_key(), _host(), hash_subtrees(F.make_valid_utf8("html")).alias("found"))
         .select("page_key", "host", "found.*")
     )
-    occurrences = hashed.select("*", F.posexplode(F.concat("frames", "passages")).alias("place", "key")).select(
-        "page_key",
-        "host",
-        "story",
-        "key",
-        F.xxhash64("host", "key").alias("subtree"),
-        (F.col("place") < F.size("frames")).alias("is_frame"),
+    return hashed.select("*", F.posexplode(F.concat("frames", "passages")).alias("place", "key")).select(
+        "page_key", "host", "story", "key", (F.col("place") < F.size("frames")).alias("is_frame")
     )
 
+
+def host_templates(occurrences: DataFrame, rules: Recurrence = Recurrence()) -> DataFrame:
+    """Count the subtrees per host, and give ``host`` and ``key`` of those that recur enough to be its template."""
+
     def limit(for_frames: float, for_passages: float) -> Column:
         return F.when(F.col("is_frame"), for_frames).otherwise(for_passages)
 
     stories = F.count_distinct("story")
     counted = occurrences.groupBy("host", "key", "is_frame").agg(stories.alias("pages"))
     recurring = store(counted.where(F.col("pages") >= limit(rules.frame_pages, rules.passage_pages)))
-    templates = (
-        salted_lookup(recurring, hashed.groupBy("host").agg(stories.alias("host_pages")), "host", "key")
+    return store(
+        salted_lookup(recurring, occurrences.groupBy("host").agg(stories.alias("host_pages")), "host", "key")
         .where(F.col("pages") >= F.col("host_pages") * limit(rules.frame_share, rules.passage_share))
-        .select(F.xxhash64("host", "key").alias("subtree"), "key")
+        .select("host", "key")
     )
-    marked = salted_lookup(occurrences.select("page_key", "subtree"), templates, "subtree", "page_key")
-    return marked.dropna(subset="key").groupBy("page_key").agg(F.collect_set("key").alias("template"))
+
+
+def _templates_by_page(occurrences: DataFrame, templates: DataFrame) -> DataFrame:
+    subtree = F.xxhash64("host", "key").alias("subtree")
+    found, known = occurrences.select("page_key", subtree), templates.select(subtree, "key")
+    marked = salted_lookup(found, known, "subtree", "page_key").dropna(subset="key")
+    return marked.groupBy("page_key").agg(F.collect_set("key").alias("template"))
 
 
 def extract_main_text(
@@ -129,20 +117,30 @@ def extract_main_text(
 
     The host's template, scripts, styles and markup are removed. Character references are decoded, white
     space in a block becomes one space, and blocks are joined by ``separator``. With ``use_markup``,
-    what a page marks as a menu, header, footer, sidebar, notice, advert, form or comment goes too, and
-    so does everything outside its ``<article>``, or failing that its ``<main>``.
+    what a page marks as a menu, header, footer, sidebar, notice, advert, form or comment goes too, and so
+    does everything outside the ``<article>`` or ``<main>`` that holds its story. The story itself always stays.
 
-    Null HTML gives empty text. A page without a host in its address has no template. Repeated rows are
-    each returned, and do not make their content a template.
+    Pages are read whole, and null HTML gives empty text. A page without a host in its address has no template.
+    Repeated rows are each returned, and do not make their content a template. An empty table gives no rows.
+    Up to ``MAX_BROADCAST_SUBTREES`` the templates are broadcast; beyond that the pages are shuffled to them.
     """
+    occurrences = subtree_occurrences(pages)
+    templates = host_templates(occurrences, rules)
+    if has_at_most(templates, MAX_BROADCAST_SUBTREES):
+        by_host = {host: set(keys) for host, keys in templates.groupBy("host").agg(F.collect_list("key")).collect()}
+        marked = pages.select(whole_row(), _host(), F.lit(None).cast("array<long>").alias("template"))
+    else:
+        by_host, keyed = {}, pages.select(whole_row(), _host(), _page_key())
+        marked = keyed.join(store(_templates_by_page(occurrences, templates)), "page_key", "left")
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
 
     @F.arrow_udf("string")
-    def remove_template(html: pa.Array, templates: pa.Array) -> pa.Array:
+    def remove_template(html: pa.Array, hosts: pa.Array, own_templates: pa.Array) -> pa.Array:
         texts = (
-            main_text(page.as_py(), set(keys.as_py() or ()), use_markup, separator)
-            for page, keys in zip(html, templates)
+            main_text(page.as_py(), set(own) if own else shared.value.get(host, ()), use_markup, separator)
+            for page, host, own in zip(html, hosts.to_pylist(), own_templates.to_pylist())
         )
         return pa.array(texts, pa.string(), size=len(html))
 
-    marked = pages.select(whole_row(), _page_key()).join(store(template_subtrees(pages, rules)), "page_key", "left")
-    return unwrap_row(marked.withColumn("text", remove_template(F.make_valid_utf8("row.html"), "template")), "text")
+    text = remove_template(F.make_valid_utf8("row.html"), "host", "template")
+    return unwrap_row(marked.withColumn("text", text), "text")

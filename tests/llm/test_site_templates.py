@@ -1,11 +1,13 @@
 """Main text of pages. All pages and addresses here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
-from railshed.llm import jobs
+from railshed.llm import jobs, site_templates
 from railshed.llm.site_templates import extract_main_text, main_text
 from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpora import with_clashing_columns
@@ -39,6 +41,30 @@ def test_one_page_by_its_markup(page, text):
     assert main_text(page, ()) == text
 
 
+STORY = "The line opened in spring. Trains now run every six minutes."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="sidebar">More</div><div class="content sidebar-right"><p>{}</p></div>', "{}"),
+        ('<h1>Title</h1><div class="sidebar-right"><p>{}</p><p class="share-bar">Share</p></div>', "Title {}"),
+        ("<form><nav>Home</nav><div><h1>Title</h1><p>{}</p></div><footer>Legal</footer></form>", "Title {}"),
+        ('<article class="post comments-open"><p>{}</p></article><div class="comments">Nice</div>', "{}"),
+        ('<article class="comments-open"><p>{}</p></article>', "{}"),
+        ('<article>{}<h2 id="social-impact">A</h2><section id="related-work">B</section></article>', "{} A B"),
+        ("<main><p>{}</p></main><article><h2>Also read this</h2></article>", "{}"),
+        ("<div><h1>Title</h1><p>{}</p></div><article>Also read this</article>", "Title {} Also read this"),
+        ('<main><p>{}</p><p><a href="/r">The report says so</a></p></main>', "{} The report says so"),
+        ('<article>Brief</article><div class="comments">' + "<p>{0}</p>" * 99 + "</div>", "Brief"),
+        ('<div class="widget">' + "<p>{0}</p>" * 6 + "</div>", " ".join(["{0}"] * 6)),
+        ('<nav>Home</nav><div class="ad">{}</div><footer>Legal</footer>', ""),
+    ],
+)
+def test_the_story_stays_whatever_its_wrappers_are_called(page, text):
+    assert main_text(page.format(STORY), ()) == text.format(STORY)
+
+
 def test_character_references_of_any_length_are_decoded():
     page = f"a&#{'1' * 5000};b &#{'0' * 5000}233; &#{'0' * 5000};"
     assert main_text(page, ()) == "a\N{REPLACEMENT CHARACTER}b é \N{REPLACEMENT CHARACTER}"
@@ -83,6 +109,27 @@ def test_copies_versions_and_shared_sentences_of_articles_stay(spark):
     assert texts_of(spark, pages) == [" ".join(parts) for stories in sites.values() for parts in stories]
 
 
+@pytest.mark.parametrize("titles", [3, 8])
+def test_one_story_under_several_titles_is_no_template(spark, titles):
+    page = "<title>No. {0}</title><h1>No. {0}</h1><div><div>{1}</div><div>The end.</div></div>"
+    pages = [("//a.example", page.format(n, STORY)) for n in range(titles)]
+    assert texts_of(spark, pages) == [f"No. {n} {STORY} The end." for n in range(titles)]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_the_boxes_removed_are_those_of_a_plain_count_per_host(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(site_templates, "MAX_BROADCAST_SUBTREES", max_broadcast)
+    chance = random.Random(1)
+    sites = [(chance.choice("aaabbc"), chance.sample(range(60), 3)) for _ in range(120)]
+    counts = Counter((host, box) for host, boxes in sites for box in boxes)
+    pages, expected = [], []
+    for number, (host, boxes) in enumerate(sites):
+        pages.append((f"//{host}.example", f"<p>{number} {STORY}</p>" + "".join(f"<div>B{b}</div>" for b in boxes)))
+        expected.append(" ".join([f"{number} {STORY}", *[f"B{box}" for box in boxes if counts[host, box] < 3]]))
+    assert {count < 3 for count in counts.values()} == {True, False}
+    assert texts_of(spark, pages) == expected
+
+
 def test_a_notice_in_every_article_goes(spark):
     pages = [("//a.example", f"<article><p>The story number {n}</p><p>Follow us</p></article>") for n in range(5)]
     assert texts_of(spark, pages) == [f"The story number {n}" for n in range(5)]
