@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -75,10 +75,15 @@ def survivors(queries: Vectors, candidates: Vectors, needed: np.ndarray) -> tupl
     return rows, columns
 
 
-def _top(queries: Vectors, candidates: Vectors, k: int, by_distance: bool, skip_own_id: bool) -> pa.Table:
-    """Scan the candidates in order of id. Each query's k-th best so far is what later ones must beat."""
+def _top(
+    queries: Vectors, candidates: Vectors, floors: np.ndarray, k: int, by_distance: bool, skip_own_id: bool
+) -> pa.Table:
+    """Scan the candidates in order of id. They must reach a query's floor, and beat its k-th best so far."""
     least_gain = int(np.issubdtype(queries.values.dtype, np.integer))
-    to_beat = np.full(len(queries.ids), -np.inf)
+    longest = np.sqrt([queries.squared_norms.max(), candidates.squared_norms.max()])
+    if least_gain and (longest.sum() ** 2 if by_distance else longest.prod()) * (1 + _ROUNDING) >= 2**63:
+        raise OverflowError("These integer vectors can score beyond 64 bits; cast them to double")
+    to_beat = floors - least_gain
     rows, ids, closeness = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.values.dtype)
     seen = 0
     while seen < len(candidates.ids):
@@ -130,7 +135,10 @@ def nearest_neighbours(
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter vectors
     are padded with zeros. A repeated candidate counts again; a repeated query id is asked once, with
-    its smallest vector. A task compares one block of queries with one block of candidates.
+    its smallest vector. An empty side gives no rows, and integers whose scores could overflow are an error.
+
+    A task compares one block of queries with one block of candidates, padded to their longest vector. The
+    first block of candidates is searched ahead of the others, which then start from its k-th best scores.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"metric must be one of {', '.join(METRICS)}, and k at least 1")
@@ -148,22 +156,37 @@ def nearest_neighbours(
         "candidate_block": candidates.count() // candidate_block + 1,
     }
 
-    def tiled(vectors: DataFrame, own: str, other: str):
-        dealt = vectors.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
+    def block_of(side: str) -> Column:
+        return F.pmod(F.hash("vec_id"), F.lit(blocks[side]))
+
+    def tiled(vectors: DataFrame, own: str, other: str, met: range) -> GroupedData:
+        others = F.explode(F.sequence(F.lit(met.start), F.lit(met.stop - 1)))
+        return vectors.withColumn(own, block_of(own)).withColumn(other, others).groupBy(*blocks)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asked) or not len(offered):
             return pa.table({})
         width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (asked, offered))
         ours, theirs = Vectors.of(asked, width), Vectors.of(offered, width)
-        return pa.concat_tables(
-            _top(ours[first : first + _QUERIES_AT_ONCE], theirs, k, by_distance, skip_own_id)
-            for first in range(0, len(asked), _QUERIES_AT_ONCE)
-        )
+        floors = asked.sort_by("vec_id")["floor"].to_numpy()
+        parts = (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(asked), _QUERIES_AT_ONCE))
+        return pa.concat_tables(_top(ours[part], theirs, floors[part], k, by_distance, skip_own_id) for part in parts)
 
-    tiles = tiled(queries, *blocks).cogroup(tiled(candidates, *reversed(blocks)))
-    found = tiles.applyInArrow(search, f"query_id long, vec_id long, score {number}")
+    def search_tiles(asked: DataFrame, offered: DataFrame, candidate_blocks: range) -> DataFrame:
+        tiles = tiled(asked, *blocks, candidate_blocks).cogroup(
+            tiled(offered, *reversed(blocks), range(blocks["query_block"]))
+        )
+        return tiles.applyInArrow(search, f"query_id long, vec_id long, score {number}")
+
+    is_first = block_of("candidate_block") == 0
+    found = search_tiles(queries.withColumn("floor", F.lit(-math.inf)), candidates.where(is_first), range(1))
+    if blocks["candidate_block"] > 1:
+        found = store(found)
+        closeness = F.col("score").cast("double") * (-1 if by_distance else 1)
+        floor = F.when(F.count("*") == k, F.min(closeness)).alias("floor")
+        seeds = found.groupBy("query_id").agg(floor).withColumnRenamed("query_id", "vec_id")
+        seeded = queries.join(seeds, "vec_id", "left").fillna({"floor": -math.inf})
+        found = found.union(search_tiles(seeded, candidates.where(~is_first), range(1, blocks["candidate_block"])))
     best_first = Window.partitionBy("query_id").orderBy((F.asc if by_distance else F.desc)("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

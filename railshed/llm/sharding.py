@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,17 +18,22 @@ _HEAVY_FRACTION = 1 / 8
 _NO_MEMBER = -1
 
 
-def difference(weights: Sequence[int], loads: Sequence[int]) -> list[int]:
+def difference(weights: Sequence[int], loads: Sequence[int], partitions: Sequence[int] | None = None) -> list[int]:
     """Give each weight a shard so that the shards, which start at ``loads``, end up near equal.
 
-    Every weight starts as a partial partition of its own. The two with the largest spread are combined,
-    the heaviest part of one with the lightest of the other, until one is left.
+    Every weight starts as a partial partition of its own, or else as one part of the one that ``partitions``
+    names for it. The two with the largest spread are combined, the heaviest part of one with the lightest
+    of the other, until one is left. Of equal spreads the earlier goes first.
     """
     n, n_shards = len(weights), len(loads)
     # A part is its load and its highest member. The shards are members too, numbered after the weights.
-    empty = [(0, _NO_MEMBER)] * (n_shards - 1)
-    heap = [(-weight, member, [(weight, member), *empty]) for member, weight in enumerate(weights)]
-    heap.append((min(loads) - max(loads), n, sorted(zip(loads, range(n, n + n_shards)), reverse=True)))
+    starts = defaultdict(list)
+    for member, weight in enumerate(weights):
+        starts[member if partitions is None else partitions[member]].append((weight, member))
+    heap = []
+    for age, parts in enumerate([*starts.values(), list(zip(loads, range(n, n + n_shards)))]):
+        parts = sorted(parts + [(0, _NO_MEMBER)] * (n_shards - len(parts)), reverse=True)
+        heap.append((parts[-1][0] - parts[0][0], age, parts))
     heapq.heapify(heap)
 
     joins = list(range(n + n_shards))
@@ -47,6 +53,29 @@ def difference(weights: Sequence[int], loads: Sequence[int]) -> list[int]:
     return [shard - n for shard in joins[:n]]
 
 
+def _difference_in_cells(members: DataFrame, cells: int, loads: list[int], cell_groups: int) -> DataFrame:
+    """Give each ``member``, of some ``weight`` in some ``partition``, a ``shard``.
+
+    Each cell differences its partitions against its share of ``loads``. What the cells arrive at are
+    partial partitions again, and are differenced in the same way, so that their spreads cancel.
+    """
+
+    def difference_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("member")
+        own_loads = [load // cells for load in loads]
+        shards = difference(cell["weight"].to_pylist(), own_loads, cell["partition"].to_pylist())
+        return cell.select(["member", "weight", "cell"]).append_column("shard", [np.array(shards, np.int32)])
+
+    by_cell = members.withColumn("cell", F.pmod("partition", F.lit(cells))).groupBy("cell")
+    placed = by_cell.applyInArrow(difference_cell, "member long, weight long, cell long, shard int")
+    if cells == 1:
+        return placed.drop("cell")
+    placed = store(placed.selectExpr("member", "weight", "cell", f"cell * {len(loads)} + shard AS part"))
+    parts = placed.groupBy("part", "cell").sum("weight").toDF("member", "partition", "weight")
+    shards = _difference_in_cells(parts, cells * len(loads) // cell_groups + 1, loads, cell_groups)
+    return placed.join(shards.selectExpr("member AS part", "shard"), "part").select("member", "weight", "shard")
+
+
 def _place(groups: DataFrame, n_shards: int, cell_groups: int) -> DataFrame:
     """Give each ``group`` of some ``weight`` a ``shard``, differencing hashed cells of groups in parallel.
 
@@ -60,15 +89,11 @@ def _place(groups: DataFrame, n_shards: int, cell_groups: int) -> DataFrame:
         heavy = F.col("weight") > _HEAVY_FRACTION * total / (cells * n_shards)
         placed = store(_place(groups.where(heavy), n_shards, cell_groups))
         for shard, load in placed.groupBy("shard").sum("weight").collect():
-            loads[shard] = load // cells
+            loads[shard] = load
         groups = groups.where(~heavy)
 
-    def place_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.select(["group", "weight"]).sort_by("group")
-        return cell.append_column("shard", [np.array(difference(cell["weight"].to_pylist(), loads), np.int32)])
-
-    by_cell = groups.withColumn("cell", F.pmod("group", F.lit(cells))).groupBy("cell")
-    light = by_cell.applyInArrow(place_cell, "group long, weight long, shard int")
+    members = groups.select(F.col("group").alias("member"), F.col("group").alias("partition"), "weight")
+    light = _difference_in_cells(members, cells, loads, cell_groups).withColumnRenamed("member", "group")
     return light if placed is None else light.unionByName(placed)
 
 
@@ -80,7 +105,8 @@ def balanced_shards(
     Rows with equal ``group`` share a shard, and the shards' sums of ``size`` are near equal, as far as
     the heaviest groups allow. A null size is 0, and null is a group like any other. Every row gets a
     slot of its own, repeated ones and those with a null id too, in a shuffled, repeatable order. All
-    columns are kept, except earlier ones of those two names. A task sees about ``cell_groups`` groups.
+    columns are kept, except earlier ones of those two names. Ties go by a hash of the group, and an empty
+    table gives no rows. A task sees about ``cell_groups`` groups.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from railshed.llm import jobs, jobs_sql
+from railshed.llm import jobs, jobs_sql, search
 from railshed.llm.search import METRICS, Vectors, nearest_neighbours, survivors
 from tests.helpers import NAN, assert_rows, frame
 from tests.llm.corpora import assert_matches_corpus_sql, with_clashing_columns
@@ -55,14 +55,24 @@ def test_integer_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     big = 2**30
     vectors = frame(spark, VECTORS.format("long"), [(i, [big, big, i]) for i in range(1, 40)])
     assert_rows(nearest_neighbours(vectors.where("vec_id = 1"), vectors, 1), [(1, 1, 39, 2 * big * big + 39)])
+    huge = frame(spark, VECTORS.format("long"), [(i, [2**32]) for i in (1, 2)])
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        nearest_neighbours(huge, huge).collect()
+
+
+def test_a_floor_from_an_earlier_block_discards_all_that_fall_short_of_it():
+    vectors = summarised(np.arange(100)[:, None])
+    found = search._top(vectors[1:2], vectors, np.array([97.0]), k=20, by_distance=False, skip_own_id=True)
+    assert found["vec_id"].to_pylist() == [99, 98, 97]
 
 
 def test_odd_rows_have_defined_neighbours(spark):
     unusable = [(None, [1.0]), (5, None), (6, [None]), (7, [NAN]), (8, [1.0, -math.inf])]
-    rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), *unusable]
+    rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, [0.0] * 100_000), (4, []), *unusable]
     vectors = with_clashing_columns(frame(spark, VECTORS.format("float"), rows))
     expected = [(1, 1, 2, 3.0), (1, 2, 2, 3.0), (1, 3, 3, 0.0), (2, 1, 1, 3.0), (2, 2, 3, 0.0)]
-    assert_rows(nearest_neighbours(vectors.where("vec_id != 3"), vectors), expected)
+    expected += [(1, 4, 4, 0.0), (2, 3, 4, 0.0)]
+    assert_rows(nearest_neighbours(vectors.where("vec_id NOT IN (3, 4)"), vectors), expected)
     assert_rows(nearest_neighbours(vectors.where("vec_id = 1"), vectors, 1, skip_own_id=False), [(1, 1, 1, 5.0)])
     assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
     assert nearest_neighbours(vectors.limit(0), vectors).collect() == []

@@ -3,8 +3,11 @@
 import heapq
 import random
 import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from railshed.llm import jobs
@@ -44,6 +47,30 @@ def test_differencing_beats_filling_the_lightest_shard_and_levels_earlier_loads(
     assert difference([5, 9], [0, 9, 4]) == [2, 0]
 
 
+def test_the_heaviest_shard_is_within_the_proven_ratio_of_an_exhaustive_search():
+    chance, optimal = random.Random(4), 0
+    for _ in range(60):
+        weights = [chance.randint(1, 30) for _ in range(7)]
+        best = min(np.bincount(shards, weights).max() for shards in product(range(3), repeat=len(weights)))
+        found = np.bincount(difference(weights, [0] * 3), weights).max()
+        assert best <= found <= (4 / 3 - 1 / 9) * best
+        optimal += found == best
+    assert optimal >= 40
+
+
+def test_the_spreads_of_cells_cancel_instead_of_adding_up(spark):
+    rows = spark.range(12_000).selectExpr("id AS doc_id", "100L AS bytes", "STRING(id) AS site")
+    loads = shard(rows, n_shards=4, cell_groups=200).groupBy("shard").sum("bytes").toPandas().iloc[:, 1]
+    assert loads.max() - loads.min() <= 100
+
+
+def test_a_very_long_text_gets_a_shard_to_itself(spark, tmp_path):
+    texts = ["é" * 3_000_000, None, *map(str, range(30))]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    result = jobs.document_shards(spark, tmp_path).toPandas().set_index("doc_id")
+    assert list(result["size"][[0, 1]]) == [6_000_001, 1] and (result.shard == result.shard[0]).sum() == 1
+
+
 def test_many_cells_together_offset_a_giant_group(spark):
     chance = random.Random(3)
     rows = [(i, 20, "giant") if i % 3 == 0 else (i, chance.randint(1, 100), f"site {i}") for i in range(9000)]
