@@ -7,8 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railshed.llm.dataflow import salted_lookup
+from railshed.llm.dataflow import salted_lookup, store
 from railshed.llm.warc import read_warc, write_warc
+from railshed.operators.joins import has_at_most
+from railshed.sources.folders import publish_json
+from railshed.sources.publishing import FINISHED, current_folder, publish_folder
+
+MAX_BROADCAST_DIGESTS = 200_000
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,28 +29,33 @@ def _record_id(page_id: str) -> Column:
 
 
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, date: datetime | None = None) -> None:
-    """Write a record for every row of ``page_id``, ``url`` and ``html``, dated now unless ``date`` is given.
+    """Replace the archive at ``path`` by a record per row of ``page_id``, ``url`` and ``html``, dated ``date`` or now.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a
     response and the others are revisits of it. Null HTML is an empty payload, and a null address or id
     leaves its field out. Rows without an id, and repeats of a response's row, are responses. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives an empty archive. The pages are shuffled only if more than
+    ``MAX_BROADCAST_DIGESTS`` payloads repeat.
     """
     payloads = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     digested = payloads.withColumn("digest", F.sha2("payload", 256))
-    originals = (
+    originals = store(
         digested.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
+    if has_at_most(originals, MAX_BROADCAST_DIGESTS):
+        matched = digested.join(F.broadcast(originals), "digest", "left")
+    else:
+        matched = salted_lookup(digested, originals, "digest", "page_id")
     revisit = F.coalesce(F.col("page_id") > F.col("original"), F.lit(False))
     headers = {
         PAGE_FIELD: F.col("page_id").cast("string"),
         ORIGINAL_FIELD: F.when(revisit, F.col("original").cast("string")),
         "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
     }
-    records = salted_lookup(digested, originals, "digest", "page_id").select(
+    records = matched.select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id").alias("record_id"),
         F.lit((date or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")).alias("date"),
@@ -57,7 +67,12 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, dat
         F.concat(F.lit(_HTTP_HEAD), F.length("payload")).alias("http_head"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     )
-    write_warc(records, path)
+
+    def write(folder: str) -> None:
+        write_warc(records, folder)
+        publish_json(pages.sparkSession, f"{folder}/{FINISHED}", {})
+
+    publish_folder(pages.sparkSession, path, write)
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
@@ -65,6 +80,7 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
 
     A response's size and SHA-256 are computed from the payload read back; a revisit states its own.
     """
+    path = current_folder(spark, path) or path
 
     def pages(record_type: str, content: str, size: Column, digest: Column) -> DataFrame:
         columns = ["record_type", "payload_digest", "headers", content]

@@ -1,10 +1,13 @@
-"""WARC archives as a Spark data source. Paths are local, or URIs that PyArrow's file systems can open."""
+"""WARC archives as a Spark data source.
+
+A path without a scheme lies on the session's default file system. That has to be one which PyArrow can open
+too: a mounted folder, HDFS, S3 or GCS.
+"""
 
 from __future__ import annotations
 
 import io
 import operator
-import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,7 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railshed.llm.warc_records import FIELDS, WarcError, format_record, read_records
-from railshed.llm.warc_splits import SPLIT_BYTES, Stretch, plan_stretches, write_splits
+from railshed.llm.warc_splits import MANIFEST, RUN_PREFIX, SPLIT_BYTES, Stretch, plan_stretches, write_splits
+from railshed.sources.folders import qualified
 
 COLUMNS = {
     "file": "string",
@@ -42,14 +46,21 @@ _COMPARISONS = {
     datasource.In: lambda value, options: value in options or (None if None in options else False),
 }
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull)
+# Hadoop's schemes of remote file systems, with PyArrow's for the same.
+_SCHEMES = {"hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 512
 _BUFFER_BYTES = 1 << 20
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    is_uri = "://" in path or path.startswith("file:")
-    return fs.FileSystem.from_uri(path) if is_uri else (fs.LocalFileSystem(), os.path.abspath(path))
+    """Open the file system of a path that Hadoop has spelled out in full."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"WARC files need a path that starts with file:, {':, '.join(_SCHEMES)}:, not {path}")
+    return fs.FileSystem.from_uri(f"{_SCHEMES[scheme]}:{rest}")
 
 
 def _is_about_header(condition: datasource.Filter) -> bool:
@@ -151,12 +162,15 @@ def read_warc(
     An absent field is null, an empty folder has no rows, and a damaged file is an error that names it.
 
     Several tasks share a large file if :func:`write_warc` wrote it or :func:`make_splittable` has seen it.
+    Pushdown to Python sources is switched on in the session, since Spark checks for it whenever a query runs.
     """
+    path = qualified(spark, path)
+    _locate(path)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").schema(_schema_of(columns))
-    records = reader.options(partition_bytes=partition_bytes, pushdown=where is not None).load(str(path))
+    records = reader.options(partition_bytes=partition_bytes, pushdown=where is not None).load(path)
     if where is None:
         return records
     # Spark 4.1 reuses the conditions pushed for one query in all other queries on the same DataFrame.
@@ -169,7 +183,7 @@ def make_splittable(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYT
 
     The archives themselves are not changed. One that is a single gzip member cannot be cut, and stays whole.
     """
-    files, _ = _locate(str(path))
+    files, _ = _locate(qualified(spark, path))
 
     def note(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in archives:
@@ -188,28 +202,28 @@ def write_warc(
 ) -> None:
     """Add one record per row, from whichever of the reader's columns it has, to the archives in a folder.
 
-    Tasks write under names that readers ignore. Only the files of successful attempts are then renamed,
-    so a lost or repeated task adds no record twice. Readers can cut the files about every ``split_bytes``.
+    Tasks write into a new subfolder, and Spark commits the file names of their successful attempts as its
+    manifest. Readers go by that, so a stopped write adds nothing and a repeated task adds no record twice.
+    They can cut the files about every ``split_bytes``. An empty table adds no file.
     """
-    files, folder = _locate(str(path))
+    run = qualified(records.sparkSession, f"{path}/{RUN_PREFIX}{uuid.uuid4().hex}")
+    files, folder = _locate(run)
     files.create_dir(folder)
-    suffix = ".warc.gz" if compress else ".warc"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         formatted = (format_record(row, compress) for row in rows)
         for first in formatted:
-            stem = f"{folder}/{uuid.uuid4().hex}"
-            with files.open_output_stream(f"{stem}.open", buffer_size=_BUFFER_BYTES) as file:
+            name = uuid.uuid4().hex + (".warc.gz" if compress else ".warc")
+            with files.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as file:
                 starts, size = [0], file.write(first)
                 while size < max_file_bytes and (record := next(formatted, None)):
                     if size - starts[-1] >= split_bytes:
                         starts.append(size)
                     size += file.write(record)
             if len(starts) > 1:
-                write_splits(files, stem + suffix, starts, size)
-            yield pa.record_batch({"stem": [stem]})
+                write_splits(files, f"{folder}/{name}", starts, size)
+            yield pa.record_batch({"name": [name]})
 
     known = records.select([name for name in records.columns if name in COLUMNS])
-    for (stem,) in known.mapInArrow(write_files, "stem string").collect():
-        files.move(f"{stem}.open", stem + suffix)
+    known.mapInArrow(write_files, "name string").write.text(f"{run}/{MANIFEST}")

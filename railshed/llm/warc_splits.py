@@ -3,10 +3,13 @@
 A payload can look just like the start of a record, so a reader cannot safely search for one. An archive
 is cut only at the offsets that a small ``.splits`` file beside it lists, one to a line. The last line is
 the archive's size, by which a list that is unfinished or made for an archive of another size is ignored.
+
+A folder ``warc-run-<id>`` holds what one write produced. Only the files in its finished manifest count.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain, pairwise
@@ -15,6 +18,8 @@ from typing import NamedTuple
 from pyarrow import fs
 
 SPLIT_BYTES = 8 << 20
+RUN_PREFIX = "warc-run-"
+MANIFEST = "manifest"
 
 _ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 _SPLITS_SUFFIX = ".splits"
@@ -48,12 +53,26 @@ def _read_splits(files: fs.FileSystem, archive: fs.FileInfo) -> list[int]:
     return offsets if offsets[-1:] == [archive.size] else []
 
 
+def _archives_under(files: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    found = {entry.path: entry for entry in files.get_file_info(fs.FileSelector(folder, recursive=True))}
+    committed = set()
+    for path in found:
+        run, _, name = path.rpartition(f"/{MANIFEST}/")
+        if name.startswith("part-") and f"{run}/{MANIFEST}/_SUCCESS" in found:
+            with files.open_input_stream(path) as part:
+                committed.update(f"{run}/{archive}" for archive in part.read().decode().split())
+
+    def counts(path: str) -> bool:
+        return path in committed or not posixpath.basename(posixpath.dirname(path)).startswith(RUN_PREFIX)
+
+    archives = (entry for path, entry in found.items() if entry.is_file and path.endswith(_ARCHIVE_SUFFIXES))
+    return [archive for archive in archives if counts(archive.path)]
+
+
 def plan_stretches(files: fs.FileSystem, path: str, task_bytes: int) -> list[list[Stretch]]:
     """Deal the archive at ``path``, or all under it, to tasks: large files are cut, small ones bundled."""
-    archives = [files.get_file_info(path)]
-    if not archives[0].is_file:
-        listed = files.get_file_info(fs.FileSelector(path, recursive=True))
-        archives = [entry for entry in listed if entry.is_file and entry.path.endswith(_ARCHIVE_SUFFIXES)]
+    named = files.get_file_info(path)
+    archives = [named] if named.is_file else _archives_under(files, path)
 
     def cut(archive: fs.FileInfo) -> list[Stretch]:
         starts = [0]

@@ -1,5 +1,6 @@
 """WARC round trips and pushdown. All archives here, the damaged ones included, are made up for the tests."""
 
+import email
 import gzip
 import hashlib
 import io
@@ -10,11 +11,11 @@ import pytest
 from pyspark.sql import datasource as filters
 from pyspark.sql.types import StructType
 
-from railshed.llm import jobs, jobs_sql
+from railshed.llm import jobs, jobs_sql, warc
 from railshed.llm.page_archive import archive_index, archive_pages
 from railshed.llm.warc import WarcReader, make_splittable, read_warc, write_warc
 from railshed.llm.warc_records import WarcError, format_record, read_records
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import assert_rows, frame, settings, table_rows
 from tests.llm.corpora import assert_matches_corpus_sql, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -35,7 +36,7 @@ def read(archive, wanted=lambda record: True, with_content=True, **stretch):
 
 
 def reader_of(path, **options):
-    return WarcReader(StructType().add("record_id", "string"), {"path": str(path), "pushdown": "true", **options})
+    return WarcReader(StructType().add("record_id", "string"), {"path": f"file:{path}", "pushdown": "true", **options})
 
 
 def test_compressed_records_are_ordinary_gzip():
@@ -147,10 +148,46 @@ def test_written_files_roll_over_and_a_failed_write_adds_nothing(spark, tmp_path
     with pytest.raises(Exception, match="lost"):
         write_warc(records.where("IF(record_id = '5', raise_error('lost'), true)"), tmp_path)
     write_warc(records, tmp_path, compress=False, max_file_bytes=200)
-    assert len(list(tmp_path.glob("*.warc"))) == 4
+    assert read_warc(spark, tmp_path, columns=["file"]).distinct().count() == 4
     assert_rows(read_warc(spark, tmp_path, columns=records.columns), records.collect())
 
 
+def test_the_files_of_a_repeated_task_and_of_an_unfinished_write_are_not_read(spark, tmp_path):
+    write_warc(frame(spark, "record_id string", [("1",)]), tmp_path)
+    (archive,) = tmp_path.rglob("*.warc.gz")
+    archive.with_name("second-attempt.warc.gz").write_bytes(archive.read_bytes())
+    assert read_warc(spark, tmp_path).count() == 1
+    (archive.parent / "manifest/_SUCCESS").unlink()
+    assert read_warc(spark, tmp_path).count() == 0
+
+
+def test_a_bare_path_means_the_default_file_system_and_an_unsupported_one_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "qualified", lambda _, path: f"viewfs://cluster{path}")
+    with pytest.raises(ValueError, match="not viewfs://cluster"):
+        write_warc(frame(spark, "record_id string", [("1",)]), tmp_path)
+    with pytest.raises(ValueError, match="not viewfs://cluster"):
+        read_warc(spark, tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_two_runs_leave_one_record_per_page_for_an_independent_parser(spark, small_dir, tmp_path):
+    pages = {row["page_id"]: row["html"].encode() for row in table_rows(small_dir, "pages")}
+    for _ in range(2):
+        assert jobs.archived_pages(spark, small_dir, tmp_path).count() == len(pages)
+    records = []
+    for path in (tmp_path / "pages_warc").rglob("*.warc.gz"):
+        rest = gzip.decompress(path.read_bytes())
+        while rest:
+            head, rest = rest.removeprefix(b"WARC/1.1\r\n").split(b"\r\n\r\n", 1)
+            fields = email.message_from_bytes(head)
+            length = int(fields["Content-Length"])
+            records.append((fields, rest[:length].partition(b"\r\n\r\n")[2]))
+            rest = rest[length:].removeprefix(b"\r\n\r\n")
+    payloads = {fields["WARC-Record-ID"]: payload for fields, payload in records}
+    found = [(int(fields["Page-ID"]), payloads.get(fields["WARC-Refers-To"], own)) for fields, own in records]
+    assert sorted(found) == sorted(pages.items())
+
+
 def test_odd_pages_are_archived_and_revisits_name_their_response(spark, tmp_path):
     large, small = "é" * 50, "x" * 99
     rows = [(3, "u\r\nWARC-Type: x", large), (2, None, large), (2, None, large), (None, "u", large)]
@@ -162,7 +199,7 @@ def test_odd_pages_are_archived_and_revisits_name_their_response(spark, tmp_path
         (page_id, len(data), hashlib.sha256(data).hexdigest(), *kind) for (page_id, data), kind in zip(payloads, kinds)
     ]
     assert_rows(archive_index(spark, tmp_path), expected)
-    stored = {r["headers"].get("Page-ID"): r for path in tmp_path.glob("*.gz") for r in read(path.read_bytes())}
+    stored = {r["headers"].get("Page-ID"): r for path in tmp_path.rglob("*.gz") for r in read(path.read_bytes())}
     assert (stored["3"]["refers_to"], stored["3"]["payload"]) == (stored["2"]["record_id"], b"")
 
 
