@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from railshed.llm import jobs
+from railshed.llm.dataflow import use_small_batches
 from railshed.session import build_session
 
 JOBS = {
@@ -35,7 +36,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(argv))
     name, target = options.pop("job"), options.pop("save")
-    result = JOBS[name](build_session(f"railshed {name}"), **options)
+    spark = build_session(f"railshed {name}")
+    use_small_batches(spark)
+    result = JOBS[name](spark, **options)
     if target:
         result.write.parquet(target)
     else:

@@ -3,17 +3,27 @@
 If two sets hold h and k elements of some centre C, they share at least h + k - |C|. Sets that stay
 close enough to one centre are therefore all linked with each other, and no pair of them has to be
 compared. That holds for any centre: choosing one badly costs time, but never changes a result.
+
+Where links need not be counted, looser versions join a clique through a link to one of its *hubs*, the rows
+closest to the centre. Rows that are connected already need not be compared either.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railshed.llm.components import connected_components
 from railshed.llm.dataflow import salted_lookup, store
 from railshed.operators.joins import broadcast_if_small
 
+BLOCK_ENTRIES = 500_000
+
 _MARKS = 8
+_HUBS = 256
+_HUB_BLOCK = -1
 
 
 def _marks(rows: DataFrame) -> DataFrame:
@@ -30,29 +40,65 @@ def _centres(relatives: DataFrame) -> DataFrame:
     return usual.groupBy("family").agg(F.collect_list("column").alias("centre"))
 
 
-def find_cliques(rows: DataFrame, percent: int, min_rows: int) -> DataFrame:
-    """Give ``row``, ``leader``, ``members`` and ``clique`` for the matrix rows that are in a clique.
+def blocks_needed(block_rows: int, entries: str) -> Column:
+    """Aggregate rows to the number of blocks that hold them, each bounded in rows and in matrix ``entries``."""
+    return F.ceil(F.greatest(F.count("*") / block_rows, F.sum(entries) / BLOCK_ENTRIES)).alias("blocks")
+
+
+def _joined_through_hubs(relatives: DataFrame, block_rows: int, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compare the rows outside each clique with the family's hubs, and make large connected parts the cliques."""
+    rows = relatives.withColumn("leader", F.col("row"))
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("closeness"), "row"))
+    closest = rows.withColumn("place", place).where(F.col("place") <= min(_HUBS, block_rows))
+    hubs = closest.where(f"(place - 1) * size < {BLOCK_ENTRIES}").drop("place").withColumn("block", F.lit(_HUB_BLOCK))
+
+    loose = rows.where("closeness < 0")
+    sizes = store(loose.groupBy("family").agg(blocks_needed(block_rows, "size")))
+    own_block = F.pmod(F.xxhash64("row"), "blocks")
+    dealt = salted_lookup(loose, sizes, "family", "row").withColumns({"block": own_block, "right_block": own_block})
+    lent = hubs.join(sizes, "family").withColumn("right_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    links = link(dealt.unionByName(lent).withColumn("left_block", F.lit(_HUB_BLOCK)))
+
+    close = rows.where("closeness >= 0").select("row", "family")
+    certain = salted_lookup(close, close.groupBy("family").agg(F.min("row").alias("reaches")), "family", "row")
+    roots = connected_components(links.select("row", "reaches").union(certain.select("row", "reaches")))
+    parts = relatives.drop("columns").join(roots.withColumnRenamed("node", "row"), "row", "left")
+    parts = store(parts.withColumn("root", F.coalesce("root", "row")))
+    large = parts.groupBy("root").count().where(4 * F.col("count") > block_rows).selectExpr("root", "root AS clique")
+    return salted_lookup(parts, large, "root", "row")
+
+
+def find_cliques(
+    rows: DataFrame, percent: int, block_rows: int, link: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Give ``row``, ``leader``, ``members``, ``family`` and ``clique``, or null, for the rows of large families.
 
-    Any two rows of one clique have at least ``percent`` of their union in common. Cliques are sought
-    only where more than ``min_rows`` rows share a min-hash, since fewer are cheap to compare.
+    Any two rows of one clique have at least ``percent`` of their union in common. Given a way to ``link``
+    tiles, they are only sure to be connected. Families are sought where more than ``block_rows`` rows share
+    a min-hash, since fewer are cheap to compare.
     """
+    result = ["row", "leader", "members", "family", "clique"]
     marks = _marks(rows)
     holders = marks.groupBy("mark").agg(F.min("row").alias("family"), F.count("*").alias("n_rows"))
-    crowded = store(holders.where(F.col("n_rows") > min_rows))
+    crowded = store(holders.where(F.col("n_rows") > block_rows))
     if crowded.isEmpty():
-        return rows.select("row", "leader", "members", F.col("row").alias("clique")).limit(0)
+        return rows.withColumns({"family": F.col("row"), "clique": F.col("row")}).select(result).limit(0)
 
     marked = salted_lookup(marks, crowded, "mark", "row").dropna(subset="family")
     families = marked.groupBy("row").agg(F.min("family").alias("family"))
-    relatives = store(rows.join(broadcast_if_small(families), "row"))
+    relatives = store(rows.drop("kin", "n_rare").join(broadcast_if_small(families), "row"))
     held = F.size(F.array_intersect("columns", "centre")).cast("long")
-    is_close = (100 + percent) * (2 * held - F.size("centre")) >= 2 * percent * F.col("size")
-    close = salted_lookup(relatives, store(_centres(relatives)), "family", "row").where(is_close)
-    return store(close.select("row", "leader", "members", F.col("family").alias("clique")))
+    closeness = (100 + percent) * (2 * held - F.size("centre")) - 2 * percent * F.col("size")
+    centred = salted_lookup(relatives, store(_centres(relatives)), "family", "row")
+    measured = centred.withColumn("closeness", closeness).drop("centre")
+    if link is not None and not (measured := store(measured)).where("closeness < 0").isEmpty():
+        return store(_joined_through_hubs(measured, block_rows, link).select(result))
+    return store(measured.withColumn("clique", F.when(F.col("closeness") >= 0, F.col("family"))).select(result))
 
 
 def clique_links(cliques: DataFrame) -> DataFrame:
     """Give each row its ``n_links`` to the other rows of its clique, and the smallest leader it ``reaches``."""
+    cliques = cliques.dropna(subset="clique")
     totals = cliques.groupBy("clique").agg(F.min("leader").alias("reaches"), F.sum("members").alias("documents"))
     linked = salted_lookup(cliques, totals, "clique", "row")
     return linked.selectExpr("row", "leader", "reaches", "documents - members AS n_links")

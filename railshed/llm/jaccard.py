@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railshed.llm.arrays import offsets_of
-from railshed.llm.cliques import clique_links, find_cliques
+from railshed.llm.cliques import blocks_needed, clique_links, find_cliques
 from railshed.llm.components import connected_components
 from railshed.llm.dataflow import salted_lookup, store
 from railshed.llm.ngram_counts import Block, CountedCorpus, Layout, Ngrams, Tally
 from railshed.llm.tile_product import TILE_LINKS, link_tile
+from railshed.operators.joins import broadcast_if_small
+
+MAX_BROADCAST_IDS = 2_000_000
 
-_BLOCK_ENTRIES = 500_000
 _NO_CLIQUE = -1
 
 
@@ -83,7 +85,8 @@ def _matrix_rows(incidence: DataFrame, percent: int) -> DataFrame:
 def _row_blocks(rows: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
     """Deal rows to blocks of bounded size.
 
-    A clique has blocks of its own. Among other rows a min-hash puts similar ones together, which saves tiles.
+    A clique has blocks of its own, and so has the rest of its family. Among other rows a min-hash puts
+    similar ones together, which saves tiles.
     """
     narrow = rows.select(
         "row",
@@ -92,11 +95,12 @@ def _row_blocks(rows: DataFrame, cliques: DataFrame, block_rows: int) -> DataFra
         F.slice("columns", 1, "n_rare").alias("rare"),
         F.array_min(F.slice("columns", "n_rare", F.size("columns"))).alias("anchor"),
     )
-    anchored = narrow.join(cliques.select("row", "clique"), "row", "left").withColumns(
-        {"anchor": F.coalesce("clique", "anchor"), "clique": F.coalesce("clique", F.lit(_NO_CLIQUE))}
+    anchor = F.coalesce("clique", F.bitwise_not("family"), "anchor")
+    anchored = narrow.join(cliques.select("row", "family", "clique"), "row", "left").withColumns(
+        {"anchor": anchor, "clique": F.coalesce("clique", F.lit(_NO_CLIQUE))}
     )
-    needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shared") / _BLOCK_ENTRIES))
-    dealt = salted_lookup(anchored, anchored.groupBy("anchor").agg(needed.alias("blocks")), "anchor", "row")
+    sizes = anchored.groupBy("anchor").agg(blocks_needed(block_rows, "n_shared"))
+    dealt = salted_lookup(anchored, sizes, "anchor", "row")
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("row"), "blocks"))
     return dealt.select("row", "size", "n_shared", "rare", "clique", block.alias("block"))
 
@@ -133,6 +137,7 @@ def jaccard_join(
     percent: int = 75,
     block_rows: int = 512,
     layout: Layout = Layout(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have at least ``percent`` of their union in common.
 
@@ -140,25 +145,26 @@ def jaccard_join(
     ``shingle_words`` words is one shingle. A null or wordless text has none and is linked with nothing.
 
     Returns a row for each input row that has a ``doc_id``: that id, ``n_shingles``, ``component_id``
-    (the smallest id that links lead to, its own included) and ``n_links``. A repeated row is a copy
-    like any other. Other input columns are ignored.
+    (the smallest id that links lead to, its own included) and, with ``count_links``, ``n_links``. A repeated
+    row is a copy like any other. Other input columns are ignored, and an empty table gives no rows.
 
     Copies cost no more than one document, and light edits of one text cost time in proportion to their
-    number. Each version that strays further is compared with its whole group, in tiles of about
-    ``block_rows`` a side and without a row per pair.
+    number. Without ``count_links`` so do looser versions, if they are linked with one of the closest. Each
+    other version is compared with its whole group, in tiles of about ``block_rows`` a side.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
+
+    def link(tile_rows: DataFrame, *within: str) -> DataFrame:
+        tiles = tile_rows.groupBy(*within, "left_block", "right_block")
+        return tiles.applyInArrow(lambda tile: link_tile(tile, percent), TILE_LINKS)
+
     incidence = store(_incidence(docs, shingle_words, percent, layout))
     rows = store(_matrix_rows(incidence, percent))
-    cliques = find_cliques(rows, percent, min_rows=block_rows)
+    cliques = find_cliques(rows, percent, block_rows, None if count_links else lambda some: link(some, "family"))
     tiles = _tiles_of_rows(store(_row_blocks(rows, cliques, block_rows)), percent)
-    links = store(
-        tiles.join(rows.select("row", "leader", "members", "size", "columns"), "row")
-        .groupBy("left_block", "right_block")
-        .applyInArrow(lambda tile: link_tile(tile, percent), TILE_LINKS)
-        .unionByName(clique_links(cliques))
-    )
+    tile_rows = tiles.join(rows.select("row", "leader", "members", "size", "columns"), "row")
+    links = store(link(tile_rows).unionByName(clique_links(cliques)))
 
     roots = connected_components(links.select("leader", "reaches")).withColumnRenamed("node", "leader")
     per_kin = (
@@ -169,15 +175,24 @@ def jaccard_join(
     documents = incidence.select("doc_id", F.col("size").alias("n_shingles"), "kin")
     alone = documents.where("kin IS NULL").withColumns({"root": F.col("doc_id"), "n_links": F.lit(0)})
     joined = salted_lookup(documents.dropna(subset="kin"), per_kin, "kin", "doc_id").unionByName(alone)
-    return joined.select("doc_id", "n_shingles", F.col("root").alias("component_id"), "n_links")
+    return joined.select("doc_id", "n_shingles", F.col("root").alias("component_id"), *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Keep of each linked group the document with the smallest id, with all its columns.
 
-    Rows that repeat an id and its text stay once. Otherwise rows without words or without an id all stay.
+    Rows without an id all stay, and so do rows without words, except that rows which repeat an id and
+    its text stay once. Up to ``MAX_BROADCAST_IDS`` dropped documents, only those repeats are shuffled.
     """
-    groups = jaccard_join(docs, shingle_words, percent)
-    surplus = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.alias("doc").join(surplus.alias("surplus"), F.expr("doc.doc_id = surplus.doc_id"), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+
+    def by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.alias("doc").join(ids.alias("listed"), F.expr("doc.doc_id = listed.doc_id"), how)
+
+    groups = store(jaccard_join(docs, shingle_words, percent, count_links=False))
+    surplus = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id"), MAX_BROADCAST_IDS)
+    kept = by_id(docs, surplus, "left_anti")
+    repeated = broadcast_if_small(groups.groupBy("doc_id").count().where("count > 1"), MAX_BROADCAST_IDS)
+    if repeated.isEmpty():
+        return kept
+    once = by_id(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return by_id(kept, repeated, "left_anti").union(once)

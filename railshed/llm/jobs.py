@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railshed.llm.count_tables import count_table, scores_from_counts
 from railshed.llm.decontamination import flag_contaminated
 from railshed.llm.exact_duplicates import find_exact_duplicates
 from railshed.llm.jaccard import jaccard_join
@@ -21,8 +22,10 @@ from railshed.llm.sharding import balanced_shards
 from railshed.llm.site_templates import extract_main_text
 from railshed.llm.tables import held_out, read_corpus_table, training_labels
 from railshed.llm.tokens import cut_pieces
-from railshed.llm.toxicity import fit_toxicity_model, score_toxicity
+from railshed.llm.toxicity import score_toxicity
+from railshed.llm.toxicity_fit import fit_toxicity_model
 from railshed.session import output_folder
+from railshed.sources.publishing import publish_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -76,7 +79,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal all documents to eight shards of near equal bytes, keeping equal texts together."""
+    """Deal all documents to eight shards of near equal bytes, keeping equal texts together. A null text is empty."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     sized = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -102,7 +105,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages as WARC, with revisits for repeated payloads, and list what reads back."""
+    """Archive all pages as WARC in place of an earlier archive, with revisits for repeats; list what reads back."""
     folder = f"{output_folder(spark, output_dir)}/pages_warc"
     archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
     return archive_index(spark, folder)
@@ -113,8 +116,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return backoff_scores(read_corpus_table(spark, data_dir, "documents"))
 
 
+def saved_language_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the trigram counts of all documents, for scoring later corpora, and score every document by them."""
+    docs, folder = read_corpus_table(spark, data_dir, "documents"), f"{output_folder(spark, output_dir)}/ngram_counts"
+    publish_folder(spark, folder, count_table(docs).write.parquet)
+    return scores_from_counts(docs, spark.read.parquet(folder))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same groups with each document's exact number of links, which costs more in large loose groups."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -52,7 +52,7 @@ LANGUAGE_MODEL_SCORES = f"""
     FROM documents LEFT JOIN scored USING (doc_id) GROUP BY doc_id
 """
 
-NEAR_DUPLICATE_GROUPS = f"""
+NEAR_DUPLICATE_LINKS = f"""
     WITH RECURSIVE shingles AS (
         SELECT DISTINCT doc_id, concat_ws(' ', {", ".join(f"lead(w, {i}) OVER reading" for i in range(5))}) AS s
         FROM (SELECT doc_id, len(words) AS n, unnest(words) AS w, generate_subscripts(words, 1) AS place
@@ -71,6 +71,8 @@ NEAR_DUPLICATE_GROUPS = f"""
     FROM documents d
 """
 
+NEAR_DUPLICATE_GROUPS = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_DUPLICATE_LINKS})"
+
 EXACT_DUPLICATE_GROUPS = r"""
     SELECT doc_id, first(doc_id) OVER (PARTITION BY bare ORDER BY n_chars DESC, doc_id) AS keep_id,
            count(*) OVER (PARTITION BY bare) AS group_size, doc_id = keep_id AS kept, sha256(bare) AS text_sha256

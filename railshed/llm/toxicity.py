@@ -2,14 +2,13 @@
 
 A document is a bag of sentences, and is toxic if any of them is. A sentence's probability is logistic
 in its *cues*: words, and beginnings of words, which cover inflected forms. A noisy-or combines the
-sentences, with a small leak for toxic documents that no sentence explains. A sentence without a cue
-has probability 0, so length alone never makes a document toxic.
+sentences, with a small leak for toxic documents that no sentence explains. A sentence whose cues have no
+weight has probability 0, so length alone never makes a document toxic.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railshed.llm.arrays import changes, mix, offsets_of, owners_of
+from railshed.llm.arrays import mix, offsets_of, owners_of
 from railshed.llm.words import Words, byte_class, text_slices
 
 _ASSESSMENT = "score double, offending array<struct<start long, end long, score double>>"
@@ -31,12 +30,12 @@ _SPACES = np.frombuffer(byte_class(string.whitespace), bool)
 _STEM_BYTES = (4, 6)
 
 # The log odds of a sentence before its cues are added.
-_BIAS = -6.0
-# A cue is a candidate if it is this many times as frequent in toxic documents, and is in at least so many.
-_MIN_LIFT = 4
-_MIN_TOXIC_DOCUMENTS = 2
-_STEPS = 400
-_LEARNING_RATE = 0.2
+BIAS = -6.0
+
+
+def sentence_hazards(weight_sums: np.ndarray) -> np.ndarray:
+    """Give -log(1 - probability) for sentences, which a noisy-or adds up, less that of a sentence without cues."""
+    return np.logaddexp(0, BIAS + weight_sums) - np.logaddexp(0, BIAS)
 
 
 @dataclass(frozen=True)
@@ -97,8 +96,7 @@ class ToxicityModel:
         found_in, places = sentences.find(self.cues)
         cued, slots = np.unique(found_in, return_inverse=True)
         owners = sentences.texts[cued]
-        # A hazard is -log(1 - probability), so a noisy-or adds hazards up.
-        hazards = np.logaddexp(0, _BIAS + np.bincount(slots, self.weights[places], len(cued)))
+        hazards = sentence_hazards(np.bincount(slots, self.weights[places], len(cued)))
         scores = -np.expm1(-np.logaddexp(0, self.leak) - np.bincount(owners, hazards, len(texts)))
 
         sentence_scores, worst = -np.expm1(-hazards), np.zeros(len(texts))
@@ -120,121 +118,12 @@ class ToxicityModel:
         return toxicity_assessment(F.make_valid_utf8(text))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    known = labels.select("doc_id", F.col("label").try_cast("int")).where("label IN (0, 1)").distinct()
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_documents)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "label", F.make_valid_utf8("text").alias("text")
-    )
-
-
-def _candidate_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give the cues that go most surely with toxic labels, and the toxic share of each one's documents."""
-
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                sentences = Sentences.of(batch["text"][rows])
-                coded, n_texts = pa.array(sentences.cues).dictionary_encode(), rows.stop - rows.start
-                codes = coded.indices.to_numpy().astype(np.int64)
-                pairs = np.sort(codes * n_texts + sentences.texts[sentences.cue_sentences])
-                codes, texts = np.divmod(pairs[changes(pairs)], n_texts)
-                toxic = np.bincount(codes, batch["label"][rows].to_numpy()[texts]).astype(np.int64)
-                yield pa.record_batch({"cue": coded.dictionary, "toxic": toxic, "clean": np.bincount(codes) - toxic})
-
-    # Rates are per byte, or every word would seem toxic where toxic documents are longer.
-    sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
-    toxic_bytes, clean_bytes = (1 + (sizes.get(label) or 0) for label in (1, 0))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    precision, expected = toxic / (toxic + clean), toxic_bytes / (toxic_bytes + clean_bytes)
-    evidence = toxic * F.log(precision / expected) + F.zeroifnull(clean * F.log((1 - precision) / (1 - expected)))
-    best = (
-        sample.mapInArrow(count_documents, "cue long, toxic long, clean long")
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic / toxic_bytes >= _MIN_LIFT * clean / clean_bytes))
-        .orderBy(evidence.desc(), "cue")
-        .limit(max_cues)
-        .select("cue", (toxic / (toxic + clean + 1)).alias("share"))
-        .toArrow()
-    )
-    return best["cue"].to_numpy(), best["share"].to_numpy()
-
-
-def _bags(sample: DataFrame, vocabulary: np.ndarray) -> pa.Table:
-    """Reduce each document to its label, and the sentence and number of each candidate cue in it."""
-
-    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                sentences = Sentences.of(batch["text"][rows])
-                found_in, places = sentences.find(vocabulary)
-                cuts = np.searchsorted(sentences.texts[found_in], np.arange(rows.stop - rows.start + 1))
-                bags = batch[rows].select(["doc_id", "label"])
-                bags = bags.append_column("opens_sentence", pa.ListArray.from_arrays(cuts, changes(found_in)))
-                yield bags.append_column("cues", pa.ListArray.from_arrays(cuts, places))
-
-    schema = "doc_id long, label int, opens_sentence array<boolean>, cues array<int>"
-    typed = sample.withColumn("doc_id", F.col("doc_id").cast("long"))
-    return typed.mapInArrow(reduce_texts, schema).toArrow().sort_by("doc_id")
-
-
-def _maximise_likelihood(bags: pa.Table, weights: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Fit the weights, which stay non-negative, and the leak to the documents' labels with Adam."""
-    labels, cues = bags["label"].to_numpy(), pc.list_flatten(bags["cues"]).to_numpy()
-    opens = pc.list_flatten(bags["opens_sentence"]).to_numpy()
-    sentences = np.cumsum(opens) - 1
-    documents = owners_of(pc.list_value_length(bags["cues"]).to_numpy())[opens]
-
-    parameters = np.append(weights, _BIAS)
-    momentum, magnitude = np.zeros((2, len(parameters)))
-    for step in range(1, _STEPS + 1):
-        hazards = np.logaddexp(0, _BIAS + np.bincount(sentences, parameters[cues], len(documents)))
-        leak_hazard = np.logaddexp(0, parameters[-1])
-        totals = leak_hazard + np.bincount(documents, hazards, len(labels))
-        pulls = 1 + labels / np.expm1(-totals)
-        by_sentence = -pulls[documents] * np.expm1(-hazards)
-        gradient = np.bincount(cues, by_sentence[sentences], len(parameters)) + penalty
-        # One imagined clean document keeps the leak low when there is little to learn from.
-        gradient[-1] = -(pulls.sum() + 1) * np.expm1(-leak_hazard)
-
-        momentum += 0.1 * (gradient - momentum)
-        magnitude += 0.01 * (np.square(gradient) - magnitude)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(magnitude / (1 - 0.99**step)) + 1e-6)
-        parameters -= _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS)) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
-
-
-def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 40_000,
-    max_cues: int = 20_000,
-    penalty: float = 0.5,
-) -> ToxicityModel:
-    """Fit on the documents (``doc_id``, ``text``) whose ``label`` is 1 for toxic or 0 for clean.
-
-    At most ``max_documents`` of them are used, chosen by a hash of the id. Spark counts all their cues
-    and picks ``max_cues`` candidates; only the places of those are fetched to fit the weights. The L1
-    ``penalty`` then removes cues that merely share documents with the ones that explain the labels.
-
-    Other labels, null ones too, are ignored, and so are repeats of a label. Without toxic examples
-    the model finds nothing toxic.
-    """
-    sample = _training_sample(docs, labels, max_documents)
-    cues, shares = _candidate_cues(sample, max_cues)
-    start = np.maximum(np.log(shares / (1 - shares)) - _BIAS, 0)
-    weights, leak = _maximise_likelihood(_bags(sample, cues), start, penalty)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add to every row ``score``, ``predicted`` (1 from ``threshold`` on) and ``offending``.
 
     ``offending`` lists for a toxic text the sentences that reach the threshold themselves, or else its
-    worst: ``text[start:end]`` and their score. Columns of those three names are replaced.
+    worst: ``text[start:end]`` and their score. Columns of those three names are replaced. Every row is
+    scored on its own whole text, a null one as empty, and an empty table gives no rows.
     """
     assessed = docs.withColumn("offending", model.assessment(F.col("text"), threshold))
     score = F.col("offending.score")

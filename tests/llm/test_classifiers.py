@@ -3,14 +3,16 @@
 The junk and the insults here are made up for the tests.
 """
 
+import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from railshed.llm import jobs, quality, toxicity
+from railshed.llm import jobs, quality, toxicity, toxicity_fit
 from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpora import DOCS, documents, odd_rows, prose, with_clashing_columns
 
@@ -18,7 +20,7 @@ LABELS = "doc_id long, label int"
 INSULTS = ["nitwit", "dölt", "oaf"]
 CLASSIFIERS = {
     "quality": (quality.fit_quality_model, quality.score_quality, quality.drop_poor),
-    "toxicity": (toxicity.fit_toxicity_model, toxicity.score_toxicity, toxicity.drop_toxic),
+    "toxicity": (toxicity_fit.fit_toxicity_model, toxicity.score_toxicity, toxicity.drop_toxic),
 }
 
 
@@ -42,7 +44,7 @@ def planted(spark, zero, one):
 
 @pytest.fixture(scope="module")
 def insult_model(spark):
-    return toxicity.fit_toxicity_model(*planted(spark, prose, insulting)[2:])
+    return toxicity_fit.fit_toxicity_model(*planted(spark, prose, insulting)[2:])
 
 
 def test_statistics_of_a_worked_example():
@@ -83,10 +85,42 @@ def test_document_labels_teach_which_sentence_offends(spark, insult_model):
     assert located == [["What a “DÖLT”, déjà!", "ba oaf"], [], ["nitwit"]]
 
 
+def sentence_probability(weight):
+    """A logistic probability, rescaled to be 0 where the cues have no weight."""
+    return 1 - (1 + math.exp(toxicity.BIAS)) / (1 + math.exp(toxicity.BIAS + weight))
+
+
+def test_loss_and_gradient_are_those_of_a_plain_noisy_or():
+    chance = random.Random(4)
+    bags = [[chance.choices(range(6), k=chance.randint(1, 3)) for _ in range(chance.randrange(4))] for _ in range(30)]
+    labels = [chance.randrange(2) for _ in bags]
+
+    def plain_loss(parameters):
+        leak, *weights = parameters
+        spared = [math.prod(1 - sentence_probability(sum(weights[c] for c in cues)) for cues in bag) for bag in bags]
+        clean = [share / (1 + math.exp(leak)) for share in spared]
+        return -sum(math.log(1 - p if label else p) for p, label in zip(clean, labels))
+
+    sentences = [(document, cues) for document, bag in enumerate(bags) for cues in bag]
+    occurrences = [(number, cue) for number, (_, cues) in enumerate(sentences) for cue in cues]
+    packed = toxicity_fit.Bags(np.array(labels), np.array([d for d, _ in sentences]), *np.array(occurrences).T)
+    at = np.array([-2.0, 0.0, 0.5, 1.0, 2.0, 3.0, 4.0])
+    slopes = [(plain_loss(at + nudge) - plain_loss(at - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(at))]
+    np.testing.assert_allclose(packed.loss_and_gradient(at[1:], at[0]), [plain_loss(at), *slopes], atol=1e-5)
+
+
+def test_cues_that_offend_only_together_are_learned_although_neither_stands_out(spark):
+    texts = ["You utter goose. Fine.", "You utter. Fine goose."] * 300 + ["Fine."] * 300
+    labels = frame(spark, LABELS, [(doc_id, int(text == texts[0])) for doc_id, text in enumerate(texts)])
+    model = toxicity_fit.fit_toxicity_model(documents(spark, texts), labels)
+    together, apart = model.assess(pa.array(texts[:2]), 0.5).field("score").to_pylist()
+    assert together > 0.8 and apart < 0.3
+
+
 def test_sentences_combine_by_noisy_or(insult_model):
     weak = toxicity.ToxicityModel(insult_model.cues, np.full(len(insult_model.cues), 5.5), leak=-30.0)
     once, twice = weak.assess(pa.array(["An oaf.", "An oaf. Fine. An oaf."]), 0.5).to_pylist()
-    assert once == {"score": pytest.approx(1 / (1 + np.exp(0.5))), "offending": []}
+    assert once == {"score": pytest.approx(sentence_probability(5.5)), "offending": []}
     assert twice["score"] == pytest.approx(1 - (1 - once["score"]) ** 2)
     assert [span["start"] for span in twice["offending"]] == [0, 14]
 
@@ -120,8 +154,17 @@ def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, d
     held_out = labels[labels.held_out].dropna(subset=column)
     assert len(result) == len(table_rows(data_dir, "documents"))
     assert (held_out.predicted == held_out[column]).mean() >= 0.95
+    assert held_out[held_out[column] == 1].predicted.mean() >= 0.8
 
     labels.loc[labels.held_out, column] = 1 - labels[column]
     labels[["doc_id", column]].astype("Int64").to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     assert_rows(job(spark, str(tmp_path)).drop("offending"), scores.collect(), tolerance=1e-6)
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_caught_given_enough_labels(spark, medium_dir):
+    large_dir = Path(medium_dir).with_name("sf0.1")
+    labels = pd.DataFrame(table_rows(large_dir, "labels"))
+    held_out = labels.merge(jobs.toxicity_scores(spark, large_dir).where("held_out").drop("offending").toPandas())
+    flagged = held_out.groupby("toxic").predicted.mean()
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01

@@ -64,28 +64,44 @@ def versions(chance, text, count, edits):
     return [" ".join(words(chance, 1)[0] if i in at else word for i, word in enumerate(text)) for at in places]
 
 
-def test_links_within_between_and_around_cliques_count_once(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_links_within_between_and_around_cliques_count_once(spark, count_links):
     chance, text = random.Random(6), [f"w{i}" for i in range(160)]
     cousin = [f"c{i}" for i in range(14)] + text[14:]
     texts = versions(chance, text, 60, 2) + versions(chance, cousin, 50, 1) + versions(chance, text, 25, 3)
     texts += versions(chance, text, 15, 5) + versions(chance, text[::-1], 40, 2) + texts[:9]
+    texts += versions(chance, cousin, 40, 4) + versions(chance, text[::-1], 30, 7)
     chance.shuffle(texts)
-    assert_rows(jaccard_join(documents(spark, texts), block_rows=16), all_pairs(texts, 5, 75))
+    found = jaccard_join(documents(spark, texts), block_rows=16, count_links=count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in all_pairs(texts, 5, 75)])
 
 
-def test_light_edits_of_one_text_are_linked_without_comparing_them(spark, monkeypatch):
-    tile_rows = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def tile_rows(spark, monkeypatch):
+    """Count the matrix rows that are sent to tiles."""
+    counter = spark.sparkContext.accumulator(0)
 
     def counting(tile, percent):
-        tile_rows.add(len(tile))
+        counter.add(len(tile))
         return link_tile(tile, percent)
 
     monkeypatch.setattr(jaccard, "link_tile", counting)
+    return counter
+
+
+def test_light_edits_of_one_text_are_linked_without_comparing_them(spark, tile_rows):
     texts = versions(random.Random(7), [f"w{i}" for i in range(200)], 3000, 2)
     assert_rows(jaccard_join(documents(spark, texts)), [(doc_id, 196, 0, 2999) for doc_id in range(3000)])
     assert tile_rows.value == 0
 
 
+def test_loose_versions_are_grouped_with_work_in_proportion_to_their_number(spark, tile_rows):
+    texts = versions(random.Random(8), [f"w{i}" for i in range(200)], 16_000, 4)
+    groups = jaccard_join(documents(spark, texts), count_links=False)
+    assert groups.where("component_id = 0").count() > 15_900
+    assert tile_rows.value < 4 * len(texts)
+
+
 def test_exactly_three_quarters_is_a_link(spark):
     texts = ["a b c d e f g", "A\tb\nc d e f g h", "p q r s t u", "p q r s t u v"]
     assert_rows(jaccard_join(documents(spark, texts)), [(0, 3, 0, 1), (1, 4, 0, 1), (2, 2, 2, 0), (3, 3, 3, 0)])
@@ -108,12 +124,12 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 
 def test_odd_rows_have_defined_groups(spark):
     rows = odd_rows()
-    docs = with_clashing_columns(frame(spark, DOCS, [*rows, (9, rows[3][1] + " more")]))
+    docs = with_clashing_columns(frame(spark, DOCS, [*rows, rows[-1], (9, rows[3][1] + " more")]))
     expected = [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 5, 1), (5, 5, 1), (9, 4, 1)]
     assert_rows(jaccard_join(docs).drop("n_shingles"), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id"), [(1,), (2,), (3,), (4,), (5,), (None,)])
+    assert_rows(kept.select("doc_id"), [(1,), (2,), (3,), (4,), (5,), (None,), (None,)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
@@ -121,5 +137,6 @@ def test_a_corpus_without_words_has_no_links(spark, rows):
     assert_rows(jaccard_join(frame(spark, DOCS, rows)), [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
 
 
-def test_the_job_matches_its_sql(spark, data_dir):
-    assert_matches_corpus_sql(jobs.near_duplicate_groups(spark, data_dir), data_dir, jobs_sql.NEAR_DUPLICATE_GROUPS)
+@pytest.mark.parametrize("job", [jobs.near_duplicate_groups, jobs.near_duplicate_links])
+def test_the_jobs_match_their_sql(spark, data_dir, job):
+    assert_matches_corpus_sql(job(spark, data_dir), data_dir, getattr(jobs_sql, job.__name__.upper()))

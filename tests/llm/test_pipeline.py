@@ -1,13 +1,17 @@
 """The pipeline from documents to packed sequences, and the command line."""
 
+import os
+import shutil
+
 import pytest
 
 import corpus_pipeline
 from railshed.llm.__main__ import JOBS, main
 from railshed.llm.decontamination import find_leaks
 from railshed.llm.jaccard import jaccard_join
-from railshed.llm.tables import read_corpus_table
-from tests.helpers import frame, table_rows
+from railshed.llm.quality import fit_quality_model, score_quality
+from railshed.llm.tables import read_corpus_table, training_labels
+from tests.helpers import assert_rows, frame, table_rows
 from tests.llm.corpora import DOCS, odd_rows, with_clashing_columns
 
 
@@ -41,11 +45,38 @@ def test_every_stage_takes_odd_and_empty_input(spark, small_dir, name, rows):
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir)
     if name == "packing":
         assert ids(result) == ids(docs)
-    else:
-        assert result.columns == docs.columns and set(result.collect()) <= set(docs.collect())
+        return
+    kept = list(dict.fromkeys(rows)) if name == "near_duplicates" else rows
+    if name == "quality":
+        model = fit_quality_model(docs, training_labels(spark, small_dir, "quality"))
+        kept = score_quality(docs, model).where("predicted = 1").select("doc_id", "text").collect()
+    assert result.columns == docs.columns and bool(kept) == bool(rows)
+    assert_rows(result.select("doc_id", "text"), kept)
+
+
+def test_a_rerun_skips_finished_stages_unless_the_input_changed(spark, small_dir, tmp_path, monkeypatch):
+    for table in ("documents", "labels", "benchmark"):
+        shutil.copyfile(f"{small_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    ran = []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where("IF(doc_id = 3, raise_error('stopped'), true)" if len(ran) == 2 else "doc_id < 9")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, tmp_path, tmp_path / "out").count() == 9
+    os.utime(tmp_path / "labels.parquet", (1e9, 1e9))
+    corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
+    assert "".join(ran) == "ab" + "bc" + "abc"
 
 
 def test_the_command_line_offers_every_job_and_saves_a_result(spark, small_dir, tmp_path):
-    assert len(JOBS) == 13
+    assert len(JOBS) == 15
     main(["document_shards", small_dir, "--save", str(tmp_path / "shards")])
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(table_rows(small_dir, "documents"))
