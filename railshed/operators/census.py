@@ -15,7 +15,7 @@ from railshed.functions.numbers import (
 )
 from railshed.operators.columns import map_columns
 from railshed.operators.joins import lookup
-from railshed.operators.tract_grid import TractGrid
+from railshed.operators.tract_cover import TractCover
 from railshed.operators.tracts import locate_tract
 from railshed.schemas import (
     ACS_VARIABLES,
@@ -115,7 +115,7 @@ def flatten_census(df: DataFrame, column: str = "census_data") -> DataFrame:
 
 
 def attach_records(
-    points: DataFrame, tracts: DataFrame | TractGrid, records: DataFrame
+    points: DataFrame, tracts: DataFrame | TractCover, records: DataFrame
 ) -> DataFrame:
     """Add each point's ``geoid`` and that tract's entry in :func:`census_records`, if any."""
     return lookup(locate_tract(points, tracts), records, "geoid").select(
@@ -123,7 +123,7 @@ def attach_records(
     )
 
 
-def attach_census(points: DataFrame, tracts: DataFrame | TractGrid, acs: DataFrame) -> DataFrame:
+def attach_census(points: DataFrame, tracts: DataFrame | TractCover, acs: DataFrame) -> DataFrame:
     """Add ``geoid`` and the 22 indicators to any table with ``latitude`` and ``longitude``.
 
     No row is lost or repeated: without a tract, or without estimates for it, values are null.

@@ -1,20 +1,19 @@
-"""A grid over tract boundaries that turns spatial searches into equi-joins.
+"""A grid over tract boundaries that turns searches around points into equi-joins.
 
 Throughout, ``x`` is longitude and ``y`` latitude, and an edge is a struct ``(x1, y1, x2, y2)``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railshed.operators.joins import broadcast_if_small
-from railshed.session import materialize
-
 CELL_DEGREES = 1 / 32
 RUN_EDGES = 64
+GRID_CELL = ["grid_row", "grid_column"]
 
 _EDGES = """
     CAST(flatten(transform(filter(rings, ring -> size(ring) > 1), ring -> arrays_zip(
@@ -31,7 +30,19 @@ def tract_edges(tracts: DataFrame) -> DataFrame:
     return tracts.filter("size(rings) > 0").select("geoid", F.expr(_EDGES).alias("edges"))
 
 
-def _bounds(axis: str) -> list[str]:
+def edge_runs(shapes: DataFrame, run_edges: int) -> DataFrame:
+    """Cut each row's ``edges`` into rows of at most ``run_edges``, numbered by ``run``."""
+    numbered = shapes.selectExpr("*", f"explode(sequence(0, INT((size(edges) - 1) DIV {run_edges}))) AS run")
+    return numbered.withColumn("edges", F.expr(f"slice(edges, 1 + run * {run_edges}, {run_edges})"))
+
+
+def upward_edges(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Give each of the ``edges`` a row, from its lower end, so that two tracts compute a shared border alike."""
+    upwards = {end: F.expr(f"IF(y1 <= y2, {end}, {other})") for end, other in _OTHER_END.items()}
+    return rows.select(*keep, F.inline_outer("edges")).withColumns(upwards)
+
+
+def edge_bounds(axis: str) -> list[str]:
     """Write the SQL for the range of ``edges`` along an axis.
 
     It is never null, or else the join would add a null check that builds all edges over again.
@@ -45,7 +56,7 @@ def _cell(coordinate: str, cell_degrees: float) -> str:
     return f"CAST(floor(least(greatest({coordinate}, -181D), 181D) / {cell_degrees}D) AS INT)"
 
 
-def _in_cells(boxes: DataFrame, x: tuple[str, str], y: tuple[str, str], size: float) -> DataFrame:
+def in_cells(boxes: DataFrame, x: tuple[str, str], y: tuple[str, str], size: float) -> DataFrame:
     """Repeat each row for every ``grid_row`` and ``grid_column`` that its two ranges touch."""
     for name, (low, high) in {"grid_row": y, "grid_column": x}.items():
         cells = f"sequence({_cell(low, size)}, {_cell(high, size)})"
@@ -77,33 +88,16 @@ class TractGrid:
         cls, shapes: DataFrame, cell_degrees: float = CELL_DEGREES, run_edges: int = RUN_EDGES
     ) -> TractGrid:
         """Build the grid from ``geoid`` and ``edges``, which may carry further fields."""
-        runs = (
-            shapes.selectExpr("*", *_bounds("x"))
-            .selectExpr("*", f"explode(sequence(0, (size(edges) - 1) DIV {run_edges})) AS run")
-            .withColumn("edges", F.expr(f"slice(edges, 1 + run * {run_edges}, {run_edges})"))
-        )
-        boxes = runs.selectExpr("*", *_bounds("y")).drop("edges")
-        cells = _in_cells(boxes, ("min_x", "max_x"), ("min_y", "max_y"), cell_degrees)
+        runs = edge_runs(shapes.selectExpr("*", *edge_bounds("x")), run_edges)
+        boxes = runs.selectExpr("*", *edge_bounds("y")).drop("edges")
+        cells = in_cells(boxes, ("min_x", "max_x"), ("min_y", "max_y"), cell_degrees)
         return cls(cells, runs.select("geoid", "run", "edges"), cell_degrees)
 
-    def materialized(self) -> TractGrid:
-        """Compute the grid once, for use by many batches."""
-        return replace(self, cells=materialize(self.cells), runs=materialize(self.runs))
-
-    def around(self, points: DataFrame) -> TractGrid:
-        """Narrow the grid to what can contain the points ``x``, ``y``, so that few points shuffle little."""
-        cell = ["grid_row", "grid_column"]
-        occupied = _in_cells(points, ("x", "x"), ("y", "y"), self.cell_degrees).select(cell).distinct()
-        cells = self.cells.join(broadcast_if_small(occupied), cell, "left_semi")
-        used = broadcast_if_small(cells.select("geoid", "run").distinct())
-        return replace(self, cells=cells, runs=self.runs.join(used, ["geoid", "run"], "left_semi"))
-
     def search(self, points: DataFrame, reach_x: str = "0", reach_y: str = "0") -> DataFrame:
         """Pair points ``x``, ``y`` with the edges, level with them, of the tracts within their reach.
 
         The reaches are SQL expressions in degrees. Each pair is one row, which adds ``geoid`` and
-        the edge's fields. Edges start at their lower end, so that two tracts compute exactly the
-        same numbers for a shared border.
+        the fields of the edge, which starts at its lower end.
         """
         size = self.cell_degrees
         west, east = f"x - {reach_x}", f"x + {reach_x}"
@@ -113,17 +107,14 @@ class TractGrid:
             f"grid_column = {_cell(f'greatest({west}, min_x)', size)}"
             f" AND grid_row = {_cell(f'greatest({south}, min_y)', size)}"
         )
-        upwards = {end: F.expr(f"IF(y1 <= y2, {end}, {other})") for end, other in _OTHER_END.items()}
 
         # Without the hints, Spark would judge both tables by the size of the files they were
         # exploded from, and so might broadcast far more than it thinks.
-        return (
-            _in_cells(points, (west, east), (south, north), size)
-            .join(self.cells.hint("merge"), ["grid_row", "grid_column"])
+        nearby = (
+            in_cells(points, (west, east), (south, north), size)
+            .join(self.cells.hint("merge"), GRID_CELL)
             .filter(f"{overlap} AND {first_shared_cell}")
             .select(*points.columns, "geoid", "run")
             .join(self.runs.hint("merge"), ["geoid", "run"])
-            .select(*points.columns, "geoid", F.inline_outer("edges"))
-            .withColumns(upwards)
-            .filter(f"y1 <= {north} AND y2 >= {south}")
         )
+        return upward_edges(nearby, [*points.columns, "geoid"]).filter(f"y1 <= {north} AND y2 >= {south}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railshed.functions.columns import quoted
 from railshed.operators.joins import lookup
 from railshed.operators.stops import COORDINATES
+from railshed.operators.tract_cover import TractCover
 from railshed.operators.tract_grid import TractGrid
 from railshed.session import materialize
 
@@ -17,9 +18,6 @@ ON_THE_MAP = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 # Distances that differ by less than this, in metres, count as equal.
 DISTANCE_TOLERANCE = 0.001
 
-# Whether a ray going east from the point crosses the edge. An odd number of crossings is inside.
-_CROSSES = "y < y2 AND x < x1 + try_divide((y - y1) * (x2 - x1), y2 - y1)"
-
 # In metres from the point, the edge is (px + t dx, py + t dy) for t from 0 to 1.
 _DISTANCE = [
     "(x1 - x) * metres_east AS px",
@@ -52,16 +50,14 @@ def search_radius(grid: TractGrid, positions: DataFrame, metres: float) -> DataF
     return grid.search(scaled, f"{metres}D / metres_east", f"{metres / METRES_PER_DEGREE}D")
 
 
-def locate_tract(points: DataFrame, tracts: DataFrame | TractGrid) -> DataFrame:
+def locate_tract(points: DataFrame, tracts: DataFrame | TractCover) -> DataFrame:
     """Add the ``geoid`` of the tract that contains each row's ``latitude`` and ``longitude``.
 
     Holes lie outside a tract, ring direction does not matter, and a point on a shared border
     lies in one tract only. Of overlapping tracts the smallest geoid wins; with none it is null.
     """
-    crossings = TractGrid.of(tracts).search(distinct_positions(points)).filter(_CROSSES)
-    parities = crossings.groupBy("x", "y", "geoid").agg(F.expr("bit_xor(1) = 1 AS inside"))
-    smallest = parities.filter("inside").groupBy("x", "y").agg(F.min("geoid").alias("geoid"))
-    return attach_by_position(points, smallest)
+    containing = TractCover.of(tracts).containing(distinct_positions(points))
+    return attach_by_position(points, containing.groupBy("x", "y").agg(F.min("geoid").alias("geoid")))
 
 
 def nearest_tract(
@@ -86,10 +82,7 @@ def nearest_tract(
     return attach_by_position(points, closest)
 
 
-def nearest_tract_fallback(
-    points: DataFrame, tracts: DataFrame | TractGrid, max_metres: float = 1000.0
-) -> DataFrame:
+def nearest_tract_fallback(points: DataFrame, tracts: DataFrame, max_metres: float = 1000.0) -> DataFrame:
     """Apply :func:`nearest_tract` to the rows with a plausible position that no tract contains."""
-    grid = TractGrid.of(tracts)
-    outside = locate_tract(points.filter(ON_THE_MAP), grid).filter("geoid IS NULL").drop("geoid")
-    return nearest_tract(materialize(outside), grid, max_metres)
+    outside = locate_tract(points.filter(ON_THE_MAP), tracts).filter("geoid IS NULL").drop("geoid")
+    return nearest_tract(materialize(outside), tracts, max_metres)

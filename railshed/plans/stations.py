@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railshed.operators import access, census, neighbourhoods
 from railshed.operators.columns import empty_to_null
-from railshed.operators.tract_grid import TractGrid
+from railshed.operators.tract_cover import TractCover
 from railshed.plans.ridership import STATION_COLUMNS, combined_ridership
 from railshed.session import output_folder, side_by_side
 from railshed.sources import station_table
@@ -17,13 +17,13 @@ STATION_TABLE_COLUMNS = [*STATION_COLUMNS, *census.STATION_CENSUS_COLUMNS]
 
 
 def _with_census_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    stations, grid, records = side_by_side(
+    stations, cover, records = side_by_side(
         spark,
         lambda: combined_ridership(spark, data_dir),
-        lambda: TractGrid.of(read_table(spark, data_dir, "tracts")),
+        lambda: TractCover.of(read_table(spark, data_dir, "tracts")),
         lambda: census.census_records(read_table(spark, data_dir, "acs")),
     )
-    return census.attach_records(stations, grid, records)
+    return census.attach_records(stations, cover, records)
 
 
 def _publish(stations: DataFrame, output_dir: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railshed.operators.census import attach_records, census_records, flatten_census
 from railshed.operators.joins import broadcast_if_small
 from railshed.operators.stops import conform_stops
-from railshed.operators.tract_grid import TractGrid
+from railshed.operators.tract_cover import TractCover
 from railshed.operators.tracts import distinct_positions
 from railshed.session import materialize
 from railshed.sources.stored import StoredTable
@@ -22,12 +22,12 @@ def start_stop_census(
 
     Tracts are prepared only once, and a batch shuffles only those around its own stops.
     """
-    grid = TractGrid.of(tracts).materialized()
+    cover = TractCover.of(tracts).materialized()
     records = materialize(census_records(acs))
 
     def append_enriched(table: StoredTable, batch: DataFrame, load_id: str) -> None:
-        nearby = grid.around(distinct_positions(batch))
-        needed = records.join(broadcast_if_small(nearby.cells.select("geoid").distinct()), "geoid", "left_semi")
+        nearby = cover.around(distinct_positions(batch))
+        needed = records.join(broadcast_if_small(nearby.boxes.select("geoid").distinct()), "geoid", "left_semi")
         table.append(flatten_census(attach_records(batch, nearby, needed)), load_id)
 
     return start_into_table(conform_stops(stops), append_enriched, output_dir, every)

@@ -2,13 +2,14 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from railshed.operators.catchments import catchment_population
-from railshed.operators.tract_grid import TractGrid, tract_edges
-from railshed.operators.tracts import locate_tract, nearest_tract_fallback
+from railshed.operators.tract_cover import TractCover
+from railshed.operators.tracts import distinct_positions, locate_tract, nearest_tract_fallback
 from railshed.plans import census, census_sql, stops_sql
 from railshed.schemas import TRACTS
 from tests import geometry
@@ -51,8 +52,30 @@ def test_the_grid_finds_what_trying_every_tract_finds(spark, cell_degrees, run_e
         min((shape["geoid"] for shape in shapes if geometry.contains(shape, x, y)), default=None)
         for x, y in places
     ]
-    grid = TractGrid.of_edges(tract_edges(frame(spark, TRACTS, shapes)), cell_degrees, run_edges)
-    assert_rows(locate_tract(points(spark, places), grid).select("id", "geoid"), enumerate(expected))
+    cover = TractCover.of(frame(spark, TRACTS, shapes), cell_degrees, run_edges)
+    assert_rows(locate_tract(points(spark, places), cover).select("id", "geoid"), enumerate(expected))
+
+
+def test_points_and_corners_exactly_on_the_lines_between_cells_are_placed_right(spark):
+    chance = random.Random(5)
+    corners = [(chance.randrange(65) / 64, chance.randrange(65) / 64) for _ in range(6)]
+    comb = [(tooth / 128, tooth % 2 / 16) for tooth in range(129)]
+    shape = tract("1", [*comb, (1, 1), (0, 1)], square(0.25, 0.25, 0.25), corners)
+    places = [(column / 64, row / 64) for column in range(65) for row in range(65)]
+    expected = ["1" if geometry.contains(shape, *place) else None for place in places]
+    cover = TractCover.of(frame(spark, TRACTS, [shape]), run_edges=1)
+    assert_rows(locate_tract(points(spark, places), cover).select("id", "geoid"), enumerate(expected))
+
+
+@pytest.mark.parametrize("radius", [0.001, 0.4])
+def test_interior_points_need_no_edge_in_a_tract_of_any_size(spark, radius):
+    angles = np.linspace(0, 2 * np.pi, 500, endpoint=False)
+    circle = np.c_[np.cos(angles), np.sin(angles)] * radius
+    cover = TractCover.of(frame(spark, TRACTS, [tract("1", circle)]))
+    well_inside = points(spark, (circle * np.linspace(0, 0.9, len(circle))[:, None]).tolist())
+    assert cover.classify(distinct_positions(well_inside)).filter("on_border").isEmpty()
+    located = locate_tract(well_inside, replace(cover, runs=cover.runs.limit(0)))
+    assert_rows(located.groupBy("geoid").count(), [("1", 500)])
 
 
 @pytest.mark.parametrize("latitude", [40.0, 89.8])
