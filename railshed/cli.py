@@ -66,6 +66,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], str]] = {
 _OPTIONS = {
     "output_dir": {"required": True, "help": "folder for what the job stores"},
     "model_dir": {"required": True, "help": "folder of a saved model"},
+    "progress_dir": {"help": "folder in which every round of training is saved, to go on after a stop"},
     "week": {"type": date.fromisoformat, "help": "redo only the week of this date"},
     "period": {"type": date.fromisoformat, "nargs": 2, "help": "first day, and day after the last"},
     "limit": {"type": int, "help": "most rows to return"},

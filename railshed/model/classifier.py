@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railshed.model.network import Network, sigmoid
-from railshed.model.shards import as_matrix
+from railshed.model.shards import as_matrix, network_inputs
 from railshed.model.training import UNTIL_STALLED, TrainingSettings, train_classifier
 from railshed.operators.features import FeatureEncoder, fit_features
 from railshed.operators.metrics import THRESHOLD, predict
@@ -22,10 +22,11 @@ def score(network: Network, prepared: DataFrame, threshold: float = THRESHOLD) -
     """Add the ``probability`` of label 1 and the ``prediction`` to rows with ``features``."""
 
     @F.arrow_udf(REAL)
-    def probability(features: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(network.logits(as_matrix(features))))
+    def probability(values: pa.Array, positions: pa.Array) -> pa.Array:
+        return pa.array(sigmoid(network.logits(as_matrix(values), positions.to_numpy())))
 
-    scored = prepared.withColumn("probability", probability("features"))
+    values, position, _ = network_inputs(prepared)
+    scored = prepared.withColumn("probability", probability(values, position))
     return scored.withColumn("prediction", predict(threshold))
 
 
@@ -38,11 +39,11 @@ class StationClassifier:
 
     @classmethod
     def fit(
-        cls, stations: DataFrame, settings: TrainingSettings = UNTIL_STALLED
+        cls, stations: DataFrame, settings: TrainingSettings = UNTIL_STALLED, progress_dir: str | None = None
     ) -> tuple[StationClassifier, DataFrame]:
         """Prepare a station table and train on its "train" split; also return the prepared rows."""
         encoder, prepared = fit_features(stations, settings.seed)
-        network = train_classifier(prepared, settings)
+        network = train_classifier(prepared, settings, progress_dir)
         return cls(encoder, network), prepared
 
     def score(self, stations: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ class StationClassifier:
         number = latest_note(spark, folder).get("number", 0) + 1
         encoder = f"encoder-{number:08d}-{uuid.uuid4().hex[:8]}"
         self.encoder.save(f"{folder}/{encoder}")
-        weights = {"widths": self.network.widths, "state": self.network.state.tolist()}
+        network = self.network
+        weights = {"widths": network.widths, "input_limit": network.input_limit, "state": network.state.tolist()}
         publish_note(spark, folder, {"number": number, "encoder": encoder, "network": weights})
 
     @classmethod

@@ -1,13 +1,15 @@
 """The arithmetic that one task does on its shard: a small dense network and its Adam step.
 
-Inputs saturate smoothly, far outside their usual range of 0 to 1, so that one absurd value cannot
-swamp the statistics of its batch. Each hidden layer is linear, batch-normalised, rectified and, in
-training, thinned by dropout. A last linear layer gives the logit of label 1.
+Each hidden layer is linear, batch-normalised, rectified and, in training, thinned by dropout. A last
+linear layer gives the logit of label 1.
+
+A row need not spell out all inputs. Given ``positions``, its last value belongs to the input at that
+position, such as its own agency's flag, and the other inputs beyond its leading values are 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,11 +20,27 @@ NORM_MOMENTUM = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
-INPUT_LIMIT = 4.0
+Positions = np.ndarray | None
+
+
+def _row_by_row(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Multiply matrices. Unlike BLAS, ``einsum`` gives a row the same last digits in any batch."""
+    return np.einsum("ri,iu->ru", values, weights)
+
 
+def _weighted_sums(values: np.ndarray, positions: Positions, weights: np.ndarray, times: Callable) -> np.ndarray:
+    if positions is None:
+        return times(values, weights)
+    return times(values[:, :-1], weights[: values.shape[1] - 1]) + values[:, -1:] * weights[positions]
 
-def _saturate(features: np.ndarray) -> np.ndarray:
-    return INPUT_LIMIT * np.tanh(features / INPUT_LIMIT)
+
+def _add_weight_gradient(total: np.ndarray, values: np.ndarray, positions: Positions, error: np.ndarray) -> None:
+    if positions is None:
+        total += values.T @ error
+        return
+    total[: values.shape[1] - 1] += values[:, :-1].T @ error
+    cells = positions[:, None] * error.shape[1] + np.arange(error.shape[1])
+    np.add.at(total.reshape(-1), cells.reshape(-1), (values[:, -1:] * error).reshape(-1))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -41,10 +59,16 @@ class Network:
     Averaging the copies that different tasks have trained is thus a mean of vectors. A layer is
     one matrix: a row of weights per input, then a row each of scales, shifts, running means and
     running variances. The shift also serves as the bias.
+
+    With an ``input_limit``, inputs saturate smoothly towards it, so that one absurd value cannot swamp
+    the statistics of its batch.
     """
 
-    def __init__(self, widths: Sequence[int], state: np.ndarray | None = None) -> None:
+    def __init__(
+        self, widths: Sequence[int], state: np.ndarray | None = None, input_limit: float | None = None
+    ) -> None:
         self.widths = tuple(widths)
+        self.input_limit = input_limit
         self._shapes = [(inputs + 4, units) for inputs, units in pairwise((*widths, 1))]
         size = sum(rows * units for rows, units in self._shapes)
         self.state = np.zeros(3 * size + 1) if state is None else np.array(state, dtype=np.float64)
@@ -52,16 +76,23 @@ class Network:
         self._layers = self._as_layers(self.parameters)
 
     @classmethod
-    def initial(cls, widths: Sequence[int], random: np.random.Generator) -> Network:
+    def initial(cls, widths: Sequence[int], random: np.random.Generator, input_limit: float | None = None) -> Network:
         """Draw starting weights for ``widths``: the number of inputs, then of units per layer."""
-        network = cls(widths)
+        network = cls(widths, input_limit=input_limit)
         for weights, scale, _, _, variance in network._layers:
             weights[:] = random.uniform(-1, 1, weights.shape) / np.sqrt(len(weights))
             scale[:] = variance[:] = 1
         return network
 
     def __reduce__(self) -> tuple:
-        return Network, (self.widths, self.state)
+        return Network, (self.widths, self.state, self.input_limit)
+
+    def with_state(self, state: np.ndarray) -> Network:
+        """Give a network of the same design with a copy of ``state``."""
+        return Network(self.widths, state, self.input_limit)
+
+    def _saturated(self, features: np.ndarray) -> np.ndarray:
+        return features if self.input_limit is None else self.input_limit * np.tanh(features / self.input_limit)
 
     def _as_layers(self, vector: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         layers, start = [], 0
@@ -71,22 +102,27 @@ class Network:
             start += rows * units
         return layers
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        """Score rows. Unlike BLAS, ``einsum`` gives a row the same last digits in any batch."""
-        values = _saturate(features)
-        for weights, scale, shift, mean, variance in self._layers[:-1]:
-            centred = np.einsum("ri,iu->ru", values, weights) - mean
+    def logits(self, features: np.ndarray, positions: Positions = None) -> np.ndarray:
+        """Score rows, each with the same result in any batch."""
+        values = self._saturated(features)
+        for depth, (weights, scale, shift, mean, variance) in enumerate(self._layers[:-1]):
+            centred = _weighted_sums(values, None if depth else positions, weights, _row_by_row) - mean
             values = np.maximum(centred * (scale / np.sqrt(variance + NORM_EPSILON)) + shift, 0)
         weights, _, bias, _, _ = self._layers[-1]
         return (values * weights[:, 0]).sum(axis=1) + bias
 
     def gradient(
-        self, features: np.ndarray, labels: np.ndarray, dropout: float, random: np.random.Generator
+        self,
+        features: np.ndarray,
+        labels: np.ndarray,
+        dropout: float,
+        random: np.random.Generator,
+        positions: Positions = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Give a batch's logits and its mean loss's gradient, updating the running statistics."""
-        rows, values, trail = len(labels), _saturate(features), []
+        rows, values, trail = len(labels), self._saturated(features), []
         for weights, scale, shift, running_mean, running_variance in self._layers[:-1]:
-            sums = values @ weights
+            sums = _weighted_sums(values, None if trail else positions, weights, np.matmul)
             mean = sums.sum(axis=0) / rows
             centred = sums - mean
             squares = (centred * centred).sum(axis=0)
@@ -111,7 +147,7 @@ class Network:
             error = error @ self._layers[depth + 1][0].T * gate
             d_scale[:], d_shift[:] = (error * normal).sum(axis=0), error.sum(axis=0)
             error = (error - (d_shift + normal * d_scale) / rows) * gain
-            d_weights[:] = inputs.T @ error
+            _add_weight_gradient(d_weights, inputs, None if depth else positions, error)
         return logits, gradient
 
     def adam_step(self, gradient: np.ndarray, rate: float) -> None:

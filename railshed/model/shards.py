@@ -8,13 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from railshed.functions.columns import ColumnOrName, as_column
+from railshed.operators.features import ONE_FLAG_LAYOUT
 from railshed.session import materialize
 
-# The number of shards follows from the data alone, so that a seed gives the same model on any cluster.
+# Unless it is set, the number of shards follows from the data alone, so that a seed gives the same model on any cluster.
 USUAL_SHARDS = 8
 MIN_SHARD_ROWS = 2048
 MAX_SHARD_VALUES = 8_000_000
@@ -33,31 +36,50 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def deal(examples: DataFrame, key: str, seed: int, max_values: int = MAX_SHARD_VALUES) -> DataFrame:
-    """Shuffle rows with a ``features`` array into partitions that each fit in a task's memory.
+def network_inputs(examples: DataFrame) -> list[Column]:
+    """Read ``features``, arrays or vectors, as a network's ``values``, the last one's ``position``, and ``inputs``."""
+    field = examples.schema["features"]
+    if field.metadata.get(ONE_FLAG_LAYOUT):
+        stored = F.unwrap_udt("features")
+        values, position, inputs = stored["values"], F.element_at(stored["indices"], -1), stored["size"]
+    else:
+        values = F.col("features") if isinstance(field.dataType, ArrayType) else vector_to_array("features")
+        position, inputs = F.size(values) - 1, F.size(values)
+    return [values.alias("values"), position.alias("position"), inputs.alias("inputs")]
+
+
+def deal(
+    examples: DataFrame, key: str, seed: int, max_values: int = MAX_SHARD_VALUES, count: int | None = None
+) -> DataFrame:
+    """Shuffle rows with ``features`` into ``count`` partitions, or else into enough that each fits in a task.
 
     Placement and order follow from a hash of the unique ``key``, so every partition is a random
     sample of all agencies, and a lost one is rebuilt exactly as it was.
     """
-    rows, values = examples.agg(F.count("*"), F.sum(F.size("features"))).first()
-    count = max(1, min(USUAL_SHARDS, rows // MIN_SHARD_ROWS), math.ceil((values or 0) / max_values))
+    rows, values = examples.agg(F.count("*"), F.sum(F.size(network_inputs(examples)[0]))).first()
+    needed = max(1, math.ceil((values or 0) / max_values))
+    if count is None:
+        count = max(needed, min(USUAL_SHARDS, rows // MIN_SHARD_ROWS))
+    elif count < needed:
+        raise ValueError(f"These examples need at least {needed} shards")
     draw = F.xxhash64(F.lit("shard"), F.lit(seed), key)
     return examples.repartition(count, draw).sortWithinPartitions(draw, key)
 
 
 class Shard(NamedTuple):
-    """One task's examples: a feature matrix, and a label and a part number for each row."""
+    """One task's examples: a feature matrix, and for each row a label, a part number and its last value's position."""
 
     number: int
     features: np.ndarray
     labels: np.ndarray
     parts: np.ndarray
+    positions: np.ndarray
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := [batch for batch in batches if batch.num_rows]:
         rows = pa.Table.from_batches(batches)
-        matrix = np.column_stack([rows["part"], rows["label"], as_matrix(rows["features"])])
+        matrix = np.column_stack([rows["part"], rows["label"], rows["position"], as_matrix(rows["values"])])
         yield pa.record_batch(
             {"shard": batches[0]["shard"][:1], "rows": [len(rows)], "matrix": [matrix.tobytes()]}
         )
@@ -82,10 +104,12 @@ class Shards:
         key: str,
         seed: int,
         max_values: int = MAX_SHARD_VALUES,
+        count: int | None = None,
     ) -> None:
         rows = examples.select(key, "features", "label", as_column(part).alias("part"))
-        dealt = deal(rows, key, seed, max_values).withColumn("shard", F.spark_partition_id())
-        self._packed = materialize(dealt.drop(key).mapInArrow(_pack, _SHARD_SCHEMA))
+        dealt = deal(rows, key, seed, max_values, count).withColumn("shard", F.spark_partition_id())
+        narrow = dealt.select("shard", "part", "label", *network_inputs(dealt))
+        self._packed = materialize(narrow.mapInArrow(_pack, _SHARD_SCHEMA))
 
     def __enter__(self) -> Shards:
         self._count = self._packed.persist().count()
@@ -97,6 +121,10 @@ class Shards:
     def __len__(self) -> int:
         return self._count
 
+    def checksum(self) -> int:
+        """Hash all examples, as they are dealt."""
+        return self._packed.agg(F.bit_xor(F.xxhash64("shard", "matrix"))).first()[0]
+
     def total(self, summarise: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """Add up, in one Spark job, the equally long vectors that ``summarise`` makes of shards."""
 
@@ -104,7 +132,7 @@ class Shards:
             for batch in batches:
                 for number, rows, packed in zip(*batch.columns):
                     matrix = np.frombuffer(packed.as_py()).reshape(rows.as_py(), -1)
-                    shard = Shard(number.as_py(), matrix[:, 2:], matrix[:, 1], matrix[:, 0])
+                    shard = Shard(number.as_py(), matrix[:, 3:], matrix[:, 1], matrix[:, 0], matrix[:, 2].astype(int))
                     result = summarise(shard).astype(np.float64).tobytes()
                     yield pa.record_batch({"shard": pa.array([number]), "result": [result]})
 

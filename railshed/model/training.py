@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import ColumnOrName
+from railshed.model.journal import Journal
 from railshed.model.network import Network, cross_entropy
-from railshed.model.shards import MAX_SHARD_VALUES, Shard, Shards
+from railshed.model.shards import MAX_SHARD_VALUES, Shard, Shards, network_inputs
 from railshed.operators.splits import SEED
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,13 @@ class TrainingSettings:
     or with ``plateau_on_validation`` in the validation loss. Training ends after ``patience`` rounds
     without any gain in the validation loss. Where there are no validation rows, it ends when that many
     rounds have not lowered the training loss by ``converged_gain``.
+
+    ``shards`` is the number of copies that are trained and averaged, and like the batch size it affects the
+    weights. If it is unset, :func:`railshed.model.shards.deal` chooses it by the amount of data.
     """
 
     hidden: tuple[int, ...] = (32, 16)
+    input_limit: float | None = 4.0
     dropout: float = 0.1
     batch_size: int = 256
     passes_per_round: int = 2
@@ -52,13 +57,14 @@ class TrainingSettings:
     patience: int = 20
     converged_gain: float = 1e-3
     max_rounds: int = 29_999
+    shards: int | None = None
     max_shard_values: int = MAX_SHARD_VALUES
     seed: int = SEED
 
 
 UNTIL_STALLED = TrainingSettings()
 PASS_BY_PASS = TrainingSettings(
-    batch_size=64, passes_per_round=1, learning_rate=0.001, plateau_on_validation=True
+    input_limit=None, batch_size=64, passes_per_round=1, learning_rate=0.001, plateau_on_validation=True
 )
 
 
@@ -83,10 +89,10 @@ class _Assignment(NamedTuple):
 
     def run(self, shard: Shard) -> np.ndarray:
         """Measure and then train a copy of the network, giving sums that add up across shards."""
-        settings, network = self.settings, Network(self.network.widths, self.network.state)
+        settings, network = self.settings, self.network.with_state(self.network.state)
         train = np.flatnonzero(np.isin(shard.parts, self.train_parts))
         validation = np.flatnonzero(np.isin(shard.parts, self.validation_parts))
-        losses = cross_entropy(network.logits(shard.features), shard.labels)
+        losses = cross_entropy(network.logits(shard.features, shard.positions), shard.labels)
         measures = [len(train), losses[train].sum(), len(validation), losses[validation].sum()]
 
         # A last batch of one row cannot be normalised, so that row joins the batch before it.
@@ -95,7 +101,7 @@ class _Assignment(NamedTuple):
         for _ in range(settings.passes_per_round if len(train) else 0):
             for batch in np.split(random.permutation(train), cuts):
                 features, labels = shard.features[batch], shard.labels[batch]
-                _, gradient = network.gradient(features, labels, settings.dropout, random)
+                _, gradient = network.gradient(features, labels, settings.dropout, random, shard.positions[batch])
                 network.adam_step(gradient, self.rate)
         return np.concatenate([measures, network.state * len(train)])
 
@@ -148,7 +154,7 @@ class Training:
                 # The new round ran before this was known. It is kept, and the cut holds from the next.
                 rate = max(rate * settings.plateau_factor, min(rate, settings.min_learning_rate))
         self._last_rate = done.rate
-        averaged = Network(done.network.widths, sums[4:] / train_rows)
+        averaged = done.network.with_state(sums[4:] / train_rows)
         self.next = done._replace(network=averaged, round_no=done.round_no + 1, rate=rate)
 
     def _has_stalled(self, loss: float) -> bool:
@@ -174,27 +180,39 @@ def train_networks(
     settings: TrainingSettings,
     key: str = "station_id",
     must_validate: bool = False,
+    progress_dir: str | None = None,
 ) -> list[Training]:
-    """Train one network per plan: the ``part`` numbers to train on, and those to validate on."""
-    example = examples.select(F.size("features").alias("inputs")).first()
+    """Train one network per plan: the ``part`` numbers to train on, and those to validate on.
+
+    With a ``progress_dir``, every round is saved there. A later run on the same examples and settings
+    repeats none of them, and ends with exactly the history and networks of a run that never stopped.
+    """
+    example = examples.select(network_inputs(examples)).first()
     if example is None:
         raise ValueError("There are no rows to train on")
     widths = (example.inputs, *settings.hidden)
-    start = Network.initial(widths, np.random.default_rng(settings.seed))
+    start = Network.initial(widths, np.random.default_rng(settings.seed), settings.input_limit)
     trainings = [
         Training(_Assignment(settings, *plan, start, round_no=1, rate=settings.learning_rate), must_validate)
         for plan in plans
     ]
-    with Shards(examples, part, key, settings.seed, settings.max_shard_values) as shards:
+    with Shards(examples, part, key, settings.seed, settings.max_shard_values, settings.shards) as shards:
+        journal = None
+        if progress_dir is not None:
+            journal = Journal(examples.sparkSession, progress_dir, (settings, plans, widths, shards.checksum()))
         while active := [training for training in trainings if not training.finished]:
-            sums = shards.total(partial(_run_all, [training.next for training in active]))
+            run = partial(shards.total, partial(_run_all, [training.next for training in active]))
+            sums = run() if journal is None else journal.result(active[0].next.round_no, run)
             for training, own_sums in zip(active, np.split(sums, len(active))):
                 training.advance(own_sums)
     return trainings
 
 
 def train_early_stopping(
-    prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED, must_validate: bool = True
+    prepared: DataFrame,
+    settings: TrainingSettings = UNTIL_STALLED,
+    must_validate: bool = True,
+    progress_dir: str | None = None,
 ) -> Training:
     """Train on the "train" split until the loss on "validation" stops falling.
 
@@ -203,10 +221,13 @@ def train_early_stopping(
     """
     examples = prepared.filter("split IN ('train', 'validation')")
     is_validation = (F.col("split") == "validation").cast("int")
-    (training,) = train_networks(examples, is_validation, [([0], [1])], settings, must_validate=must_validate)
+    options = {"must_validate": must_validate, "progress_dir": progress_dir}
+    (training,) = train_networks(examples, is_validation, [([0], [1])], settings, **options)
     return training
 
 
-def train_classifier(prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED) -> Network:
+def train_classifier(
+    prepared: DataFrame, settings: TrainingSettings = UNTIL_STALLED, progress_dir: str | None = None
+) -> Network:
     """Give the network that :func:`train_early_stopping` keeps, or without validation rows a converged one."""
-    return train_early_stopping(prepared, settings, must_validate=False).best
+    return train_early_stopping(prepared, settings, must_validate=False, progress_dir=progress_dir).best

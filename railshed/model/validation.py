@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railshed.model.network import Network, sigmoid
-from railshed.model.shards import as_matrix, deal
+from railshed.model.shards import as_matrix, deal, network_inputs
 from railshed.model.training import UNTIL_STALLED, TrainingSettings, train_networks
 from railshed.operators.joins import broadcast_if_small
 from railshed.operators.metrics import predict, roc_auc
@@ -26,7 +26,7 @@ _WATCH_EVERY = 8
 
 
 def cross_validate(
-    prepared: DataFrame, folds: int = 5, settings: TrainingSettings = UNTIL_STALLED
+    prepared: DataFrame, folds: int = 5, settings: TrainingSettings = UNTIL_STALLED, progress_dir: str | None = None
 ) -> DataFrame:
     """Add ``fold``, and the ``probability`` and ``prediction`` of a network trained on the others.
 
@@ -39,17 +39,19 @@ def cross_validate(
     part = F.when(watches, -F.col("fold")).otherwise(F.col("fold"))
     others = [[other for other in numbers if other != fold] for fold in numbers]
     plans = [(parts, [-other for other in parts]) for parts in others]
-    networks = [training.best for training in train_networks(examples, part, plans, settings)]
+    trainings = train_networks(examples, part, plans, settings, progress_dir=progress_dir)
+    networks = [training.best for training in trainings]
 
     @F.arrow_udf(REAL)
-    def held_out_probability(features: pa.Array, fold: pa.Array) -> pa.Array:
-        matrix, logits = as_matrix(features), np.empty(len(fold))
+    def held_out_probability(values: pa.Array, positions: pa.Array, fold: pa.Array) -> pa.Array:
+        matrix, logits = as_matrix(values), np.empty(len(fold))
         for number, network in zip(numbers, networks):
             own = fold.to_numpy() == number
-            logits[own] = network.logits(matrix[own])
+            logits[own] = network.logits(matrix[own], positions.to_numpy()[own])
         return pa.array(sigmoid(logits))
 
-    scored = examples.withColumn("probability", held_out_probability("features", "fold"))
+    values, position, _ = network_inputs(examples)
+    scored = examples.withColumn("probability", held_out_probability(values, position, "fold"))
     return scored.withColumn("prediction", predict())
 
 
@@ -119,18 +121,18 @@ def permutation_importance(
         if not (batches := [batch for batch in batches if batch.num_rows]):
             return
         rows = pa.Table.from_batches(batches)
-        features, labels = as_matrix(rows["features"]), rows["label"].to_numpy()
+        features, labels = as_matrix(rows["values"]), rows["label"].to_numpy()
         random = np.random.default_rng(seed)
         for trial in range(-1, len(columns) * repeats):
             shuffled = features.copy()
             if trial >= 0:
                 random.shuffle(shuffled[:, trial // repeats])
-            probability = sigmoid(network.logits(shuffled))
+            probability = sigmoid(network.logits(shuffled, rows["position"].to_numpy()))
             yield pa.record_batch(
                 {"trial": np.full(len(rows), trial), "label": labels, "probability": probability}
             )
 
-    scores = deal(held_out, "station_id", seed).select("features", "label")
+    scores = deal(held_out, "station_id", seed).select("label", *network_inputs(held_out))
     scores = scores.mapInArrow(shuffled_scores, "trial bigint, label double, probability double")
     trials = dict(roc_auc(materialize(scores), "trial").select("trial", "auc").collect())
     if (baseline := trials.get(-1)) is None:

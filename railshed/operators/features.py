@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from railshed.functions.numbers import pct_to_fraction
 from railshed.operators.columns import null_sentinels
+from railshed.operators.joins import MAX_BROADCAST_ROWS, lookup
 from railshed.operators.labels import label_above_median, median_table
 from railshed.operators.ordering import (
     apply_ranks,
@@ -19,6 +23,7 @@ from railshed.operators.ordering import (
     percentile_rank,
     rank_table,
     value_counts,
+    with_index,
 )
 from railshed.operators.splits import SEED, fit_split
 from railshed.schemas import (
@@ -31,6 +36,9 @@ from railshed.schemas import (
 from railshed.session import materialize, side_by_side
 from railshed.sources.folders import publish_json, read_json
 
+# Marks a vector column in which all rows store the same leading positions, and then one position of their own.
+ONE_FLAG_LAYOUT = "one_flag_layout"
+
 
 def distinct_groups(rows: DataFrame, column: str = "agency") -> DataFrame:
     """List a column's distinct non-null values in code point order."""
@@ -42,10 +50,9 @@ def categories_of(rows: DataFrame, column: str = "agency") -> list[str]:
     return [value for (value,) in distinct_groups(rows, column).collect()]
 
 
-def category_flags(column: str, categories: Sequence[str]) -> Column:
-    """Build an array with 1 for the row's own category and 0 for each other."""
-    known = F.from_json(F.lit(json.dumps(list(categories))), "array<string>")
-    return F.transform(known, lambda category: category.eqNullSafe(F.col(column)).cast("double"))
+def agency_index(rows: DataFrame) -> DataFrame:
+    """Store each ``agency`` with its ``agency_index``, from 0 in code point order, without fetching the list."""
+    return materialize(with_index(rows.select("agency").dropna().distinct(), "agency", "agency_index"))
 
 
 def one_hot(
@@ -78,12 +85,30 @@ def impute_median(
     return numbers.fillna(column_medians(known, columns))
 
 
-def assemble_features(
-    rows: DataFrame, columns: Sequence[str] = INDICATORS, flags: str | None = "agency_flags"
-) -> DataFrame:
-    """Add ``features``, an array of doubles: the ``columns``, followed by the ``flags``."""
-    values = F.array(*columns).cast("array<double>")
-    return rows.withColumn("features", F.concat(values, flags) if flags else values)
+def assemble_features(rows: DataFrame, columns: Sequence[str] = INDICATORS, flags: int = 0) -> DataFrame:
+    """Add ``features``, a sparse MLlib vector: the ``columns``, followed by that many 0/1 ``flags``.
+
+    The flag at a row's ``agency_index`` is 1, and none is if that is null. A row stores one flag only.
+    """
+    positions, values = [F.lit(position) for position in range(len(columns))], list(map(F.col, columns))
+    if flags:
+        positions.append(len(columns) + F.zeroifnull("agency_index"))
+        values.append(F.isnotnull("agency_index"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(len(columns) + flags).alias("size"),
+        F.array(*[position.cast("int") for position in positions]).alias("indices"),
+        F.array(*[F.coalesce(value.cast("double"), F.lit(math.nan)) for value in values]).alias("values"),
+    )
+    # Spark cannot cast a struct to a vector, and MLlib's assembler would give each row a layout of its own.
+    vector = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
+    return rows.withColumn("features", vector).withMetadata("features", {ONE_FLAG_LAYOUT: True})
+
+
+def agency_flags() -> Column:
+    """Spell out all flags of a prepared station's ``features`` as an array."""
+    values = vector_to_array(F.col("features"))
+    return F.slice(values, len(INDICATORS) + 1, F.size(values)).alias("agency_flags")
 
 
 def cleared(stations: DataFrame) -> DataFrame:
@@ -133,13 +158,14 @@ def _rank_sizes(
 class FeatureEncoder:
     """What feature preparation has learned from a table: agencies, distributions, fill values."""
 
-    agencies: list[str]
+    agencies: DataFrame
+    agency_count: int
     size_counts: DataFrame
     fills: dict[str, float]
 
     @classmethod
     def fit_transform(
-        cls, stations: DataFrame, fit_on: Column | str | None = None, flags: bool = True
+        cls, stations: DataFrame, fit_on: Column | str | None = None
     ) -> tuple[FeatureEncoder, DataFrame]:
         """Learn from all rows, or from those that meet ``fit_on``, and encode all rows.
 
@@ -149,13 +175,18 @@ class FeatureEncoder:
         fractions = _as_fractions(stations)
         fitted = fractions if fit_on is None else fractions.filter(fit_on)
         among = None if fit_on is None else value_counts(fitted, SIZE_COLUMNS)
+
+        def counted_agencies() -> tuple[DataFrame, int]:
+            agencies = agency_index(stations)
+            return agencies, agencies.count()
+
         (ranked, size_counts, size_fills), fraction_fills, agencies = side_by_side(
             stations.sparkSession,
             partial(_rank_sizes, fractions, among),
             partial(column_medians, fitted, PERCENT_COLUMNS),
-            partial(categories_of, stations) if flags else list,
+            counted_agencies,
         )
-        encoder = cls(agencies, size_counts, size_fills | fraction_fills)
+        encoder = cls(*agencies, size_counts, size_fills | fraction_fills)
         return encoder, encoder._complete(ranked)
 
     def transform(self, stations: DataFrame) -> DataFrame:
@@ -165,38 +196,36 @@ class FeatureEncoder:
         return self._complete(percentile_rank(fractions, SIZE_COLUMNS, among=self.size_counts))
 
     def _complete(self, scaled: DataFrame) -> DataFrame:
-        flags = category_flags("agency", self.agencies)
-        return assemble_features(scaled.fillna(self.fills).withColumn("agency_flags", flags))
+        agencies = F.broadcast(self.agencies) if self.agency_count <= MAX_BROADCAST_ROWS else self.agencies
+        return assemble_features(lookup(scaled.fillna(self.fills), agencies, "agency"), flags=self.agency_count)
 
     def save(self, folder: str) -> None:
         """Write the encoder to a new folder."""
+        self.agencies.write.parquet(f"{folder}/agencies")
         self.size_counts.write.parquet(f"{folder}/size_counts")
-        settings = {"agencies": self.agencies, "fills": self.fills}
+        settings = {"agency_count": self.agency_count, "fills": self.fills}
         publish_json(self.size_counts.sparkSession, f"{folder}/encoder.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureEncoder:
         """Read an encoder that :meth:`save` wrote."""
-        settings = read_json(spark, f"{folder}/encoder.json")
-        return cls(size_counts=spark.read.parquet(f"{folder}/size_counts"), **settings)
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in ("agencies", "size_counts")}
+        return cls(**tables, **read_json(spark, f"{folder}/encoder.json"))
 
 
-def fit_features(
-    stations: DataFrame, seed: int = SEED, leak_free: bool = False, flags: bool = True
-) -> tuple[FeatureEncoder, DataFrame]:
+def fit_features(stations: DataFrame, seed: int = SEED, leak_free: bool = False) -> tuple[FeatureEncoder, DataFrame]:
     """Label, split and encode the station table; return the encoder along with the rows.
 
     By default ranks and fill values draw on all rows. With ``leak_free`` they draw on the
-    training rows alone, so that held-out stations cannot influence them. Without ``flags`` the list of
-    agencies is never fetched, and ``agency_flags`` is empty.
+    training rows alone, so that held-out stations cannot influence them.
     """
     stations = cleared(stations)
 
     def split_and_encode() -> tuple[FeatureEncoder, DataFrame]:
         split = partial(fit_split, stations, seed=seed)
         if leak_free:
-            return FeatureEncoder.fit_transform(split()(stations), "split = 'train'", flags)
-        encode = partial(FeatureEncoder.fit_transform, stations, flags=flags)
+            return FeatureEncoder.fit_transform(split()(stations), "split = 'train'")
+        encode = partial(FeatureEncoder.fit_transform, stations)
         with_split, (encoder, encoded) = side_by_side(stations.sparkSession, split, encode)
         return encoder, with_split(encoded)
 
@@ -206,8 +235,6 @@ def fit_features(
     return encoder, with_label(encoded, medians)
 
 
-def prepare_features(
-    stations: DataFrame, seed: int = SEED, leak_free: bool = False, flags: bool = True
-) -> DataFrame:
-    """Add ``label``, ``split``, ``agency_flags`` and ``features``, as in :func:`fit_features`."""
-    return fit_features(stations, seed, leak_free, flags)[1]
+def prepare_features(stations: DataFrame, seed: int = SEED, leak_free: bool = False) -> DataFrame:
+    """Add ``label``, ``split``, ``agency_index`` and ``features``, as in :func:`fit_features`."""
+    return fit_features(stations, seed, leak_free)[1]

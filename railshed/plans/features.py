@@ -21,12 +21,12 @@ def _values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear missing-value codes, label, rank, scale, encode agencies, fill gaps and split."""
     prepared = features.prepare_features(station_indicators(spark, data_dir))
-    return prepared.selectExpr(*_EXAMPLE_COLUMNS, "agency_flags")
+    return prepared.select(*_EXAMPLE_COLUMNS, features.agency_flags())
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare features from training rows' statistics alone, so held-out rows cannot leak in."""
-    prepared = features.prepare_features(station_indicators(spark, data_dir), leak_free=True, flags=False)
+    prepared = features.prepare_features(station_indicators(spark, data_dir), leak_free=True)
     return prepared.selectExpr(*_EXAMPLE_COLUMNS)
 
 

@@ -1,4 +1,8 @@
-"""Do the demographics around a station predict whether it is busy? Training and its reports."""
+"""Do the demographics around a station predict whether it is busy? Training and its reports.
+
+Given a ``progress_dir``, or else in ``<output_dir>/progress``, a job saves every round of training, and
+after a stop it goes on from there.
+"""
 
 from __future__ import annotations
 
@@ -18,21 +22,21 @@ from railshed.session import materialize, output_folder
 from railshed.sources.station_table import is_published, read_station_table
 
 
-def _prepared(spark: SparkSession, data_dir: str, flags: bool = True) -> DataFrame:
-    return prepare_features(station_indicators(spark, data_dir), flags=flags)
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_features(station_indicators(spark, data_dir))
 
 
 def _report(scored: DataFrame) -> DataFrame:
     return evaluation_report(materialize(scored.select("agency", "split", "label", "probability")))
 
 
-def _train_and_report(prepared: DataFrame) -> DataFrame:
-    return _report(score(training.train_early_stopping(prepared).best, prepared))
+def _train_and_report(prepared: DataFrame, progress_dir: str | None) -> DataFrame:
+    return _report(score(training.train_early_stopping(prepared, progress_dir=progress_dir).best, prepared))
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, progress_dir: str | None = None) -> DataFrame:
     """Train the classifier; report accuracy, F1 and AUC per split and test accuracy per agency."""
-    return _train_and_report(_prepared(spark, data_dir))
+    return _train_and_report(_prepared(spark, data_dir), progress_dir)
 
 
 def feeds_to_model_report(
@@ -48,42 +52,42 @@ def feeds_to_model_report(
     else:
         stations = build_station_table(spark, data_dir, folder)
     examples = materialize(with_station_id(stations))
-    return _train_and_report(prepare_features(examples))
+    return _train_and_report(prepare_features(examples), f"{folder}/progress")
 
 
-def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_early_stopping(spark: SparkSession, data_dir: str, progress_dir: str | None = None) -> DataFrame:
     """Train until the validation loss stops improving, and return the history of both losses."""
-    result = training.train_early_stopping(_prepared(spark, data_dir))
+    result = training.train_early_stopping(_prepared(spark, data_dir), progress_dir=progress_dir)
     history = result.history_table(spark).drop("learning_rate")
     return history.withColumn("kept_validation_loss", F.lit(result.best_loss))
 
 
-def train_minibatch_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_minibatch_network(spark: SparkSession, data_dir: str, progress_dir: str | None = None) -> DataFrame:
     """Train on batches of 64, validating after each pass; return the losses and learning rates."""
-    result = training.train_early_stopping(_prepared(spark, data_dir), training.PASS_BY_PASS)
+    result = training.train_early_stopping(_prepared(spark, data_dir), training.PASS_BY_PASS, progress_dir=progress_dir)
     return result.history_table(spark).withColumnRenamed("round_no", "epoch")
 
 
 def score_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the classifier, save it in ``<output_dir>/model``, and score with what was saved."""
-    folder = f"{output_folder(spark, output_dir)}/model"
+    folder = output_folder(spark, output_dir)
     stations = station_indicators(spark, data_dir)
-    classifier, prepared = StationClassifier.fit(stations)
-    classifier.save(folder)
-    scores = StationClassifier.load(spark, folder).score(stations)
+    classifier, prepared = StationClassifier.fit(stations, progress_dir=f"{folder}/progress")
+    classifier.save(f"{folder}/model")
+    scores = StationClassifier.load(spark, f"{folder}/model").score(stations)
     scored = scores.join(prepared.select("station_id", "split", "label"), "station_id")
     return scored.select("station_id", "agency", "split", "label", "probability", "prediction")
 
 
-def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_classifier(spark: SparkSession, data_dir: str, progress_dir: str | None = None) -> DataFrame:
     """Score every station with a network that never trained on it, in five folds."""
-    scored = validation.cross_validate(_prepared(spark, data_dir))
+    scored = validation.cross_validate(_prepared(spark, data_dir), progress_dir=progress_dir)
     return scored.select("station_id", "agency", "fold", "label", "probability", "prediction")
 
 
 def leave_agency_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each agency's stations with a model that has seen only the other agencies."""
-    scored = validation.leave_agency_out(_prepared(spark, data_dir, flags=False))
+    scored = validation.leave_agency_out(_prepared(spark, data_dir))
     return scored.select("station_id", "agency", "label", "probability", "prediction")
 
 
@@ -96,8 +100,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by what factor each indicator and agency moves the odds of a busy station."""
     encoder, prepared = fit_features(station_indicators(spark, data_dir))
-    flags = [f"agency_{agency}" for agency in encoder.agencies]
-    return baselines.odds_ratios(prepared, [*INDICATORS, *flags])
+    return baselines.odds_ratios(prepared, INDICATORS, encoder.agencies)
 
 
 def perceptron_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from railshed.operators import (
@@ -118,7 +119,7 @@ def filled_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's label and feature vector exactly as the classifier gets them."""
     prepared = features.prepare_features(station_indicators(spark, data_dir))
-    return prepared.select("station_id", "label", "features")
+    return prepared.withColumn("features", vector_to_array("features")).select("station_id", "label", "features")
 
 
 def split_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_a_saved_encoder_treats_new_stations_like_the_fitted_ones(spark, tmp_pat
     encoder = features.FeatureEncoder.load(spark, f"{tmp_path}/encoder")
     encoded = encoder.transform(frame(spark, STATION_TABLE, new))
     assert_rows(
-        encoded.select("station_id", "population", "pct_married", "median_rent", "agency_flags"),
+        encoded.select("station_id", "population", "pct_married", "median_rent", features.agency_flags()),
         [
             ("6", 0.75, 0.1, 0.0, [1.0, 0.0]),
             ("7", 0.75, 0.5, 0.0, [1.0, 0.0]),

@@ -1,6 +1,7 @@
 """The modelling jobs on the station tables, judged on rows that they did not train on."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -8,9 +9,11 @@ import pandas as pd
 import pytest
 
 from railshed.model import training
+from railshed.model.classifier import StationClassifier, score
 from railshed.model.network import sigmoid
 from railshed.plans import census_sql, features, features_sql, modelling, stations_sql, steps_sql
 from railshed.schemas import INDICATORS
+from railshed.sources.tables import read_table
 from tests.helpers import assert_rows, run_sql, table_rows, write_tables
 
 
@@ -53,7 +56,8 @@ def test_the_report_covers_every_station(spark, data_dir, job):
 def test_feeds_lead_to_a_report_and_training_can_resume_from_the_table(spark, data_dir, tmp_path):
     report = modelling.feeds_to_model_report(spark, data_dir, tmp_path)
     check_report(report, sql_frame(data_dir, stations_sql.BUILT_STATION_TABLE).agency, 0.70)
-    resumed = modelling.feeds_to_model_report(spark, f"{tmp_path}/no-feeds", tmp_path, resume=True)
+    with mock.patch.object(training.Shards, "total", side_effect=AssertionError("trained again")):
+        resumed = modelling.feeds_to_model_report(spark, f"{tmp_path}/no-feeds", tmp_path, resume=True)
     assert_rows(resumed, report.collect())
 
 
@@ -108,6 +112,11 @@ def test_jobs_run_on_five_thousand_agencies(spark, tmp_path):
         assert_rows(summary, [(f"{n:04d}", n, 1) for n in range(5000)])
         assert features.leak_free_features(spark, folder).count() == 10_000
         assert modelling.leave_agency_out(spark, folder).filter("prediction = label").count() == 10_000
+        settings = replace(training.UNTIL_STALLED, max_rounds=3)
+        classifier, prepared = StationClassifier.fit(read_table(spark, folder, "station_table"), settings)
+        vector = prepared.filter("station_id = '9999'").first().features
+        assert (vector.size, list(vector.indices), vector[5018]) == (5019, [*range(19), 5018], 1)
+        assert score(classifier.network, prepared).filter("prediction = label").count() == 10_000
     last = features.prepare_features(spark, folder).filter("station_id = '9999'").first()
     assert last.agency_flags == [0] * 4999 + [1]
 

@@ -56,6 +56,22 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(loss_and_gradient(0)[1], slopes, atol=1e-7)
 
 
+def test_one_stored_flag_gives_the_logits_and_gradient_of_the_full_row():
+    random = np.random.default_rng(15)
+    network, labels = Network.initial((9, 5, 4), random, input_limit=4.0), random.integers(0, 2, 40)
+    narrow, positions, full = random.normal(size=(40, 4)), random.integers(3, 9, 40), np.zeros((40, 9))
+    full[:, :3], full[np.arange(40), positions] = narrow[:, :3], narrow[:, 3]
+    np.testing.assert_allclose(network.logits(narrow, positions), network.logits(full))
+    from_narrow = network.gradient(narrow, labels, 0.1, np.random.default_rng(0), positions)[1]
+    np.testing.assert_allclose(from_narrow, network.gradient(full, labels, 0.1, np.random.default_rng(0))[1])
+
+
+def test_the_pass_by_pass_network_takes_its_inputs_as_they_are(planted):
+    network = training.train_classifier(planted, replace(training.PASS_BY_PASS, max_rounds=1))
+    near, far = network.logits(np.array([[1e6] * 4, [2e6] * 4]))
+    assert far == pytest.approx(2 * near, rel=1e-3)
+
+
 def test_the_first_adam_step_moves_every_weight_by_the_rate():
     network = Network((2, 3))
     gradient = np.resize([-5.0, 0.01, 0.0], len(network.parameters))
@@ -115,6 +131,33 @@ def test_early_stopping_hands_back_the_best_network(planted, steering):
     assert result.history[-1].learning_rate < 0.01
 
 
+def test_a_stopped_run_goes_on_and_ends_exactly_like_one_that_never_stopped(planted, tmp_path):
+    settings = replace(QUICK, max_rounds=12, plateau_patience=0, plateau_gain=0.2)
+    total, rounds = shards.Shards.total, []
+
+    def stopping_once(dealt, summarise):
+        rounds.append(summarise)
+        if len(rounds) == 8:
+            raise InterruptedError("stopped by the test")
+        return total(dealt, summarise)
+
+    unbroken = training.train_early_stopping(planted, settings)
+    assert unbroken.history[6].learning_rate < settings.learning_rate
+    with mock.patch.object(shards.Shards, "total", stopping_once):
+        with pytest.raises(InterruptedError):
+            training.train_early_stopping(planted, settings, progress_dir=tmp_path)
+        resumed = training.train_early_stopping(planted.repartition(5), settings, progress_dir=tmp_path)
+    assert len(rounds) == 1 + 13
+    assert resumed.history == unbroken.history and (resumed.best.state == unbroken.best.state).all()
+
+
+def test_saved_progress_is_not_used_for_other_examples_or_settings(planted, tmp_path):
+    once = replace(QUICK, max_rounds=1)
+    altered = flip_labels(planted, F.col("station_id") == "s0")
+    runs = [(planted, once), (altered, once), (planted, replace(once, seed=1))]
+    assert len({training.train_early_stopping(*run, progress_dir=tmp_path).best_loss for run in runs}) == 3
+
+
 def test_neither_test_rows_nor_partitioning_change_the_network(planted):
     altered = flip_labels(planted, F.col("split") == "test").repartition(7)
     first, second = (training.train_early_stopping(rows, QUICK).best for rows in (planted, altered))
@@ -142,6 +185,14 @@ def test_the_number_of_shards_ignores_the_number_of_cores(spark):
             assert shards.deal(rows, "id", seed=0).rdd.getNumPartitions() == 4
 
 
+def test_a_set_number_of_shards_holds_at_any_size_that_fits(spark):
+    for size in (100, 50_000):
+        rows = spark.range(size).selectExpr("id", "array(1D) AS features")
+        assert shards.deal(rows, "id", seed=0, count=3).rdd.getNumPartitions() == 3
+    with pytest.raises(ValueError, match="at least 5 shards"):
+        shards.deal(rows, "id", seed=0, max_values=10_000, count=3)
+
+
 @pytest.mark.parametrize("only", ["train", "validation", "test"])
 def test_training_fails_without_train_or_validation_rows(planted, only):
     with pytest.raises(ValueError, match="no rows"):
