@@ -35,7 +35,7 @@ def backoff_scores(
 
     Returns a row for each input row that has a ``doc_id``: that id, ``n_words``, ``n_unknown``,
     ``n_backoffs``, ``log10_score`` (summed over its words) and ``perplexity``. A null or empty text has
-    zeros and a null perplexity. Other input columns are ignored.
+    zeros and a null perplexity. Other input columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

@@ -115,7 +115,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Small sets of pieces that provably belong together are fixed first; best fit packs the rest.
     Every row gets its own place, repeated ones and those without an id too. Pieces of equal length are
     dealt in a shuffled, repeatable order. All columns are kept, except earlier ones of those two names.
-    A length that is null or not from 1 to ``capacity`` is an error.
+    A length that is null or not from 1 to ``capacity`` is an error. An empty table gives no rows.
     """
     rows = store(pieces.select(whole_row(), "doc_id", "piece", F.col("length").cast("long")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

@@ -147,7 +147,8 @@ def fit_quality_model(
     As in Friedman (1989), each class covariance moves by ``pooling`` towards the pooled one and then by
     ``shrinkage`` towards a diagonal, here that of the overall variances. Only two small matrices of
     sums leave the executors. Other labels, null ones too, are ignored, and so are repeats of a label.
-    Unless both classes have examples, the model gives every text the smoothed share of good ones.
+    A repeated document row counts again. Unless both classes have examples, as with an empty table, the
+    model gives every text the smoothed share of good ones.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1")
