@@ -17,7 +17,7 @@ from railshed.functions.columns import ColumnOrName, as_column
 from railshed.operators.features import ONE_FLAG_LAYOUT
 from railshed.session import materialize
 
-# Unless it is set, the number of shards follows from the data alone, so that a seed gives the same model on any cluster.
+# Unless it is set, the number of shards follows from the data alone, so a seed gives the same model on any cluster.
 USUAL_SHARDS = 8
 MIN_SHARD_ROWS = 2048
 MAX_SHARD_VALUES = 8_000_000

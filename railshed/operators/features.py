@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +49,13 @@ def categories_of(rows: DataFrame, column: str = "agency") -> list[str]:
     return [value for (value,) in distinct_groups(rows, column).collect()]
 
 
-def agency_index(rows: DataFrame) -> DataFrame:
-    """Store each ``agency`` with its ``agency_index``, from 0 in code point order, without fetching the list."""
-    return materialize(with_index(rows.select("agency").dropna().distinct(), "agency", "agency_index"))
+def agency_index(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Give each ``agency`` its ``agency_index``, from 0 in code point order, and count them, fetching no list."""
+    agencies = materialize(rows.select("agency").dropna().distinct())
+    if (count := agencies.count()) > MAX_BROADCAST_ROWS:
+        return materialize(with_index(agencies, "agency", "agency_index")), count
+    in_order = agencies.coalesce(1).sortWithinPartitions("agency")
+    return in_order.withColumn("agency_index", F.monotonically_increasing_id()), count
 
 
 def one_hot(
@@ -105,12 +108,6 @@ def assemble_features(rows: DataFrame, columns: Sequence[str] = INDICATORS, flag
     return rows.withColumn("features", vector).withMetadata("features", {ONE_FLAG_LAYOUT: True})
 
 
-def agency_flags() -> Column:
-    """Spell out all flags of a prepared station's ``features`` as an array."""
-    values = vector_to_array(F.col("features"))
-    return F.slice(values, len(INDICATORS) + 1, F.size(values)).alias("agency_flags")
-
-
 def cleared(stations: DataFrame) -> DataFrame:
     """Check that a station table has what a model needs, and clear its missing-value codes."""
     require_columns(stations.columns, REQUIRED_COLUMNS["station_table"], "The station table")
@@ -175,16 +172,11 @@ class FeatureEncoder:
         fractions = _as_fractions(stations)
         fitted = fractions if fit_on is None else fractions.filter(fit_on)
         among = None if fit_on is None else value_counts(fitted, SIZE_COLUMNS)
-
-        def counted_agencies() -> tuple[DataFrame, int]:
-            agencies = agency_index(stations)
-            return agencies, agencies.count()
-
         (ranked, size_counts, size_fills), fraction_fills, agencies = side_by_side(
             stations.sparkSession,
             partial(_rank_sizes, fractions, among),
             partial(column_medians, fitted, PERCENT_COLUMNS),
-            counted_agencies,
+            partial(agency_index, stations),
         )
         encoder = cls(*agencies, size_counts, size_fills | fraction_fills)
         return encoder, encoder._complete(ranked)
@@ -195,6 +187,12 @@ class FeatureEncoder:
         fractions = _as_fractions(null_sentinels(stations))
         return self._complete(percentile_rank(fractions, SIZE_COLUMNS, among=self.size_counts))
 
+    def agency_flags(self) -> Column:
+        """Spell out all flags of an encoded station as an array."""
+        zeros = F.array_repeat(F.lit(0), self.agency_count)
+        flags = F.transform(zeros, lambda _, place: place.eqNullSafe(F.col("agency_index")).cast("double"))
+        return flags.alias("agency_flags")
+
     def _complete(self, scaled: DataFrame) -> DataFrame:
         agencies = F.broadcast(self.agencies) if self.agency_count <= MAX_BROADCAST_ROWS else self.agencies
         return assemble_features(lookup(scaled.fillna(self.fills), agencies, "agency"), flags=self.agency_count)

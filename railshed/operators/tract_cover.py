@@ -1,9 +1,11 @@
 """Covering every tract with cells of its own size, so that most points are placed without meeting an edge.
 
-A coarse grid brings each point to the tracts near it. Each tract's bounding box is cut into 32 bands of 32
-cells, a few metres wide for a city block and a kilometre for a rural tract. A cell that no edge comes near lies
+A coarse grid brings each point to the tracts near it. Each tract's bounding box is cut into 16 bands of 16
+cells, some metres wide for a city block and kilometres for a rural tract. A cell that no edge comes near lies
 wholly inside or wholly outside, as the crossings along the middle of its band tell. Only a point in one of the
 other cells, on the border, casts a ray at the edges that are level with it.
+
+Four bands make a *strip*, whose 64 cells are the bits of one number.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from railshed.operators.tract_grid import (
 )
 from railshed.session import materialize
 
-_CELLS = 32
+CELLS = 16
+_STRIP_BANDS = 64 // CELLS
 # An edge also marks the cells within this fraction of a cell, which is far more than rounding can move it.
 _MARGIN = 0.001
 _SMALLEST_BOX_DEGREES = 1e-6
@@ -36,16 +39,20 @@ _BOX = ["geoid", "min_x", "max_x", "min_y", "max_y"]
 _CROSSES = "y1 <= y AND y < y2 AND x < x1 + try_divide((y - y1) * (x2 - x1), y2 - y1)"
 
 
+def _cell_size(axis: str) -> str:
+    return f"(greatest(max_{axis} - min_{axis}, {_SMALLEST_BOX_DEGREES}D) / {CELLS})"
+
+
 def _in_cell_units(coordinate: str, axis: str) -> str:
-    return f"({coordinate} - min_{axis}) * {_CELLS} / greatest(max_{axis} - min_{axis}, {_SMALLEST_BOX_DEGREES}D)"
+    return f"({coordinate} - min_{axis}) / {_cell_size(axis)}"
 
 
 def _cell_at(position: str) -> str:
-    return f"INT(least(greatest({position}, 0D), {_CELLS - 1}D))"
+    return f"INT(least(greatest({position}, 0D), {CELLS - 1}D))"
 
 
-def _bands(runs: DataFrame) -> DataFrame:
-    """Give each box its ``bands``: masks of the cells on the ``border`` and ``inside``, and of the ``runs`` met."""
+def _strips(runs: DataFrame) -> DataFrame:
+    """Give each ``strip`` of each box masks of its cells on the ``border`` and ``enclosed``, and of its ``runs``."""
     ends = {"u1": ("x1", "x"), "u2": ("x2", "x"), "v1": ("y1", "y"), "v2": ("y2", "y")}
     edges = upward_edges(runs, [*_BOX, "run"]).selectExpr(
         *_BOX, "run", *[f"{_in_cell_units(*end)} AS {name}" for name, end in ends.items()]
@@ -64,21 +71,20 @@ def _bands(runs: DataFrame) -> DataFrame:
         f"IF(v1 <= band + 0.5D AND band + 0.5D < v2, INT({u_at('band + 0.5D', 0)} + 0.5D), 0) AS cells_west",
     )
     west, east = _cell_at(f"least(enters, leaves) - {_MARGIN}D"), _cell_at(f"greatest(enters, leaves) + {_MARGIN}D")
-    masks = pieces.groupBy(*_BOX, "band").agg(
-        F.expr(f"bit_or(shiftleft(2L, {east}) - shiftleft(1L, {west})) AS border"),
-        F.expr("bit_xor(shiftleft(1L, cells_west) - 1) AS inside"),
+    shift = f"band % {_STRIP_BANDS} * {CELLS}"
+    return pieces.groupBy(*_BOX, F.expr(f"band DIV {_STRIP_BANDS} AS strip")).agg(
+        F.expr(f"bit_or(shiftleft(shiftleft(2L, {east}) - shiftleft(1L, {west}), {shift})) AS border"),
+        F.expr(f"bit_xor(shiftleft(shiftleft(1L, cells_west) - 1, {shift})) AS enclosed"),
         F.expr("bit_or(shiftleft(1L, run % 64)) AS runs"),
         F.max("run").alias("last_run"),
     )
-    by_number = "map_from_entries(collect_list((band, (border, inside, runs, last_run)))) AS bands"
-    return masks.groupBy(*_BOX).agg(F.expr(by_number))
 
 
 @dataclass(frozen=True)
 class TractCover:
-    """Tracts prepared for locating points: their ``boxes`` in each grid cell, and their edges in short ``runs``."""
+    """Tracts prepared for locating points: their ``strips`` in each grid cell, and their edges in short ``runs``."""
 
-    boxes: DataFrame
+    strips: DataFrame
     runs: DataFrame
     cell_degrees: float
 
@@ -90,13 +96,14 @@ class TractCover:
         if isinstance(tracts, TractCover):
             return tracts
         shapes = tract_edges(tracts)
-        boxed = shapes.repartition("geoid").selectExpr("*", *edge_bounds("x"), *edge_bounds("y"))
-        boxes = in_cells(_bands(edge_runs(boxed, run_edges)), ("min_x", "max_x"), ("min_y", "max_y"), cell_degrees)
-        return cls(boxes, edge_runs(shapes, run_edges), cell_degrees)
+        strips = _strips(edge_runs(shapes.selectExpr("*", *edge_bounds("x"), *edge_bounds("y")), run_edges))
+        heights = [f"min_y + (strip + {end}D) * {_STRIP_BANDS} * {_cell_size('y')}" for end in (-_MARGIN, 1 + _MARGIN)]
+        gridded = in_cells(strips, ("min_x", "max_x"), tuple(heights), cell_degrees)
+        return cls(gridded, edge_runs(shapes, run_edges), cell_degrees)
 
     def materialized(self) -> TractCover:
         """Compute the cover once, for use by many batches."""
-        return replace(self, boxes=materialize(self.boxes), runs=materialize(self.runs))
+        return replace(self, strips=materialize(self.strips), runs=materialize(self.runs))
 
     def _in_grid(self, points: DataFrame) -> DataFrame:
         return in_cells(points, ("x", "x"), ("y", "y"), self.cell_degrees)
@@ -104,29 +111,26 @@ class TractCover:
     def around(self, points: DataFrame) -> TractCover:
         """Narrow the cover to what can contain the points ``x``, ``y``, so that few points shuffle little."""
         occupied = broadcast_if_small(self._in_grid(points).select(GRID_CELL).distinct())
-        boxes = self.boxes.join(occupied, GRID_CELL, "left_semi")
-        used = broadcast_if_small(boxes.select("geoid").distinct())
-        return replace(self, boxes=boxes, runs=self.runs.join(used, "geoid", "left_semi"))
+        strips = self.strips.join(occupied, GRID_CELL, "left_semi")
+        used = broadcast_if_small(strips.select("geoid").distinct())
+        return replace(self, strips=strips, runs=self.runs.join(used, "geoid", "left_semi"))
 
     def classify(self, points: DataFrame) -> DataFrame:
-        """Pair points ``x``, ``y`` with the boxes that hold them. Their cell may be ``on_border`` or ``inside``."""
-        # Without the hint, Spark would judge the boxes by the size of the files that they came from.
-        boxed = self._in_grid(points).join(self.boxes.hint("merge"), GRID_CELL)
-        column = _cell_at(_in_cell_units("x", "x"))
-        return boxed.filter("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y").selectExpr(
-            "x",
-            "y",
-            "geoid",
-            f"bands[{_cell_at(_in_cell_units('y', 'y'))}] AS band",
-            f"getbit(band.border, {column}) = 1 AS on_border",
-            f"getbit(band.inside & ~band.border, {column}) = 1 AS inside",
-        )
+        """Pair points ``x``, ``y`` with the tracts that surely contain them, or that they are ``on_border`` of."""
+        band, column = (_cell_at(_in_cell_units(axis, axis)) for axis in "yx")
+        in_strip = f"x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y AND {band} DIV {_STRIP_BANDS} = strip"
+        bit = f"{band} % {_STRIP_BANDS} * {CELLS} + {column}"
+        # Without the hint, Spark would judge the strips by the size of the files that they came from.
+        nearby = self._in_grid(points).join(self.strips.hint("merge"), GRID_CELL)
+        covered = nearby.filter(f"{in_strip} AND getbit(border | enclosed, {bit}) = 1")
+        return covered.selectExpr("x", "y", "geoid", "runs", "last_run", f"getbit(border, {bit}) = 1 AS on_border")
 
     def containing(self, points: DataFrame) -> DataFrame:
         """Pair distinct points ``x``, ``y`` with the ``geoid`` of every tract that contains them."""
-        pair, classified = ["x", "y", "geoid"], self.classify(points)
-        undecided = classified.filter("on_border")
-        asked = undecided.selectExpr(*pair, "band.runs", "explode(sequence(0, band.last_run)) AS run")
-        level = asked.filter("getbit(runs, run % 64) = 1").drop("runs").join(self.runs.hint("merge"), ["geoid", "run"])
-        parities = upward_edges(level, pair).filter(_CROSSES).groupBy(*pair).agg(F.expr("bit_xor(1) = 1 AS inside"))
-        return classified.select(parities.columns).union(parities).filter("inside").select(pair)
+        pair = ["x", "y", "geoid"]
+        # An interior point asks for a run that does not exist, chosen so that such points spread over all tasks.
+        wanted = "explode(IF(on_border, sequence(0, last_run), array(-1 - pmod(hash(x, y), 1000000)))) AS run"
+        asked = self.classify(points).selectExpr("*", wanted).filter("run < 0 OR getbit(runs, run & 63) = 1")
+        edges = upward_edges(asked.join(self.runs.hint("merge"), ["geoid", "run"], "left"), [*pair, "run"])
+        parities = edges.filter(f"run < 0 OR {_CROSSES}").groupBy(*pair).agg(F.expr("bit_xor(1) = 1 AS inside"))
+        return parities.filter("inside").select(pair)

@@ -20,8 +20,8 @@ def _values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear missing-value codes, label, rank, scale, encode agencies, fill gaps and split."""
-    prepared = features.prepare_features(station_indicators(spark, data_dir))
-    return prepared.select(*_EXAMPLE_COLUMNS, features.agency_flags())
+    encoder, prepared = features.fit_features(station_indicators(spark, data_dir))
+    return prepared.select(*_EXAMPLE_COLUMNS, encoder.agency_flags())
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def start_stop_census(
 
     def append_enriched(table: StoredTable, batch: DataFrame, load_id: str) -> None:
         nearby = cover.around(distinct_positions(batch))
-        needed = records.join(broadcast_if_small(nearby.boxes.select("geoid").distinct()), "geoid", "left_semi")
+        needed = records.join(broadcast_if_small(nearby.strips.select("geoid").distinct()), "geoid", "left_semi")
         table.append(flatten_census(attach_records(batch, nearby, needed)), load_id)
 
     return start_into_table(conform_stops(stops), append_enriched, output_dir, every)

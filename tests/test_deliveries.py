@@ -24,7 +24,7 @@ from railshed.schemas import (
 )
 from railshed.sources import acs_replies, csv_files, feature_pages, json_records, text_files
 from railshed.sources.stored import StoredTable
-from tests.helpers import assert_rows, frame, table_rows
+from tests.helpers import assert_rows, frame, table_rows, write_tables
 
 
 def files(spark, *bodies):
@@ -303,3 +303,37 @@ def test_the_rejection_report_accounts_for_every_station_record(spark, medium_di
             accounted[row.file_id] += row.rejections
     assert accounted == +delivered
     assert {row.kind for row in report} == set(deliveries.CHECKED_KINDS)
+
+
+def test_hourly_exports_are_averaged_over_the_days_that_they_hold(spark, tmp_path):
+    def export(*entries):
+        place = {"station_complex_id": "7", "station_complex": "Hill", "latitude": "40.5", "longitude": "-73"}
+        return json.dumps([place | {"transit_timestamp": f"2024-10-{at}:00:00", "ridership": n} for at, n in entries])
+
+    bodies = [export(("21T08", "10"), ("21T09", 5)), export(("23T08", "n/a"), ("99T08", "70")), export(("22T08", "9"))]
+    inbox = [(1, "hourly_json", bodies[0]), (2, "hourly_json", bodies[1]), (3, "hourly_json", bodies[2][:-1])]
+    stations = ridership.hourly_exports_to_ridership(spark, write_tables(tmp_path, inbox_files=inbox))
+    assert_rows(stations.select("station", "avg_boardings_per_day", "latitude", "day_count"), [("Hill", 7.5, 40.5, 2)])
+
+
+def test_three_agencies_saved_replies_give_their_worked_averages(spark, tmp_path):
+    def page(names, *rows):
+        return json.dumps({"features": [{"attributes": dict(zip(names.split(), row))} for row in rows]})
+
+    season = page("stop_name day_type_id number_service_days total_ons", ["A", "w", 8, 90], ["A", "s", 2, 10])
+    months = [["B", "Streetcar", month, 2024, n] for month, n in [("May", 1), ("May", 2), ("June", 5)]]
+    days = [json.dumps({"stationname": "C", "date": f"2024-03-0{n}T00:00:00", "rides": n}) for n in (1, 2)]
+    for name, body in {
+        "feed_service_day.json/season-0.json": season,
+        "feed_monthly.json/months-0.json": page("stopname mode month_ year_ avgboardings", *months),
+        "feed_daily.json/days.jsonl": "\n".join(days),
+        "stops/service_day.csv": "station,stop_lat,stop_lon\nA,1,2\nA,9,9",
+        "stops/monthly.csv": "station,stop_lat,stop_lon\nB,3,4\nB,5,6",
+        "stops/daily.csv": "stop_lon,stop_lat,station\n8,7,C",
+    }.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    assert_rows(
+        ridership.saved_replies_to_ridership(spark, str(tmp_path)).drop("agency", "mode"),
+        [("A", 10.0, 1.0, 2.0), ("B", 4.0, 3.0, 4.0), ("B", 4.0, 5.0, 6.0), ("C", 1.5, 7.0, 8.0)],
+    )

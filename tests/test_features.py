@@ -35,6 +35,14 @@ def test_flags_are_in_code_point_order_and_none_is_dropped(spark):
     assert_rows(flags, [(agency, *values) for agency, values in ones.items()])
 
 
+@pytest.mark.parametrize("max_broadcast", [2, 100])
+def test_agencies_are_numbered_in_code_point_order_however_many_there_are(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(features, "MAX_BROADCAST_ROWS", max_broadcast)
+    index, count = features.agency_index(frame(spark, "agency string", [("É",), ("b",), ("Z",), ("b",), (None,)]))
+    assert count == 3
+    assert_rows(index, [("Z", 0), ("b", 1), ("É", 2)])
+
+
 def test_only_rows_without_an_id_are_given_one(spark, tmp_path):
     rows = [{"station_id": station_id, "agency": "X"} for station_id in ("a", None, "b", None)]
     stations = identified_stations(spark, write_tables(tmp_path, station_table=rows))
@@ -63,7 +71,7 @@ def test_a_saved_encoder_treats_new_stations_like_the_fitted_ones(spark, tmp_pat
     encoder = features.FeatureEncoder.load(spark, f"{tmp_path}/encoder")
     encoded = encoder.transform(frame(spark, STATION_TABLE, new))
     assert_rows(
-        encoded.select("station_id", "population", "pct_married", "median_rent", features.agency_flags()),
+        encoded.select("station_id", "population", "pct_married", "median_rent", encoder.agency_flags()),
         [
             ("6", 0.75, 0.1, 0.0, [1.0, 0.0]),
             ("7", 0.75, 0.5, 0.0, [1.0, 0.0]),

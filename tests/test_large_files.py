@@ -102,7 +102,12 @@ def test_csv_records_agree_with_pythons_reader(spark, tmp_path, size, letters, k
 
 @pytest.mark.parametrize(
     "body",
-    ['a,b\n1,"' + "looks,like\n\n,records\n" * 20 + '"\n2,x', "a\n1\n \n2", "\n" * 40 + "a\n1", '"x\ny",a\n1,2\n3,"cut'],
+    [
+        'a,b\n1,"' + "looks,like\n\n,records\n" * 20 + '"\n2,x',
+        "a\n1\n \n2",
+        "\n" * 40 + "a\n1",
+        '"x\ny",a\n1,2\n3,"cut',
+    ],
     ids=["a field over many splits", "a record of spaces", "a late header", "a broken header and a cut-off end"],
 )
 def test_what_a_split_scan_would_misread_is_noticed(spark, tmp_path, body):
@@ -136,8 +141,8 @@ def test_plain_stop_lists_go_through_sparks_scan_and_keep_their_order(spark, tmp
 
 @pytest.mark.parametrize("size", SPLIT_SIZES)
 def test_json_lines_are_numbered_and_a_damaged_file_gives_no_rows(spark, tmp_path, size):
-    lines = ['{"a": 1.50, "b": "x\\n\\"é\N{LINE SEPARATOR}"}', "", ' {"other": {"a": 1}} ', " \t", '{"a": "", "b": null}'] * 8
-    whole = "\r\n".join(lines)
+    lines = ['{"a": 1.50, "b": "x\\n\\"é\N{LINE SEPARATOR}"}', "", ' {"other": {"a": 1}} ', " \t"]
+    whole = "\r\n".join([*lines, '{"a": "", "b": null}'] * 8)
     files = {"whole": "\N{BOM}" + whole, "cut": f'{whole}\n{{"a": "1\n{whole}\n{{', "blank": "\n\n"}
     with splits_of(spark, size):
         rows, rejected = json_records.scan_json_lines(spark, save(tmp_path, files), ["a", "b"])
@@ -159,7 +164,8 @@ def test_several_tasks_read_one_export_whatever_lies_beside_it(spark, tmp_path):
     counts = rows_per_task(rows, F.when(F.col("a") == F.col("record_no"), 1))
     assert sum(counts) == 60_000 and max(counts) <= 30_000
 
-    save(tmp_path, {"array.json": '\n [\n{"a": 1e2},\n{"a": "2"}\n]', "cut.json": "[{", "error.json": '{"error": true}'})
+    array = '\n [\n{"a": 1e2},\n{"a": "2"}\n]'
+    save(tmp_path, {"array.json": array, "cut.json": "[{", "error.json": '{"error": true}'})
     rows, rejected = json_records.scan_json_records(spark, tmp_path, ["a"])
     assert rows.count() == 60_002
     assert_rows(by_name(rows).filter("a != STRING(record_no)"), [("array.json", 1, "1e2")])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from railshed.operators.catchments import catchment_population
-from railshed.operators.tract_cover import TractCover
+from railshed.operators.tract_cover import CELLS, TractCover
 from railshed.operators.tracts import distinct_positions, locate_tract, nearest_tract_fallback
 from railshed.plans import census, census_sql, stops_sql
 from railshed.schemas import TRACTS
@@ -72,7 +72,8 @@ def test_interior_points_need_no_edge_in_a_tract_of_any_size(spark, radius):
     angles = np.linspace(0, 2 * np.pi, 500, endpoint=False)
     circle = np.c_[np.cos(angles), np.sin(angles)] * radius
     cover = TractCover.of(frame(spark, TRACTS, [tract("1", circle)]))
-    well_inside = points(spark, (circle * np.linspace(0, 0.9, len(circle))[:, None]).tolist())
+    cell_diagonal = 2 * math.sqrt(2) / CELLS
+    well_inside = points(spark, (circle * np.linspace(0, 1 - cell_diagonal, len(circle))[:, None]).tolist())
     assert cover.classify(distinct_positions(well_inside)).filter("on_border").isEmpty()
     located = locate_tract(well_inside, replace(cover, runs=cover.runs.limit(0)))
     assert_rows(located.groupBy("geoid").count(), [("1", 500)])
