@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from railshed.session import materialize
 
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIN_RUNS = 256
 _RUN_ROWS = 1_000_000
 
@@ -27,13 +28,14 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def use_small_batches(spark: SparkSession, batch_bytes: int = 2 << 20) -> None:
-    """From now on send rows to Python in batches of about ``batch_bytes``, unless the session names a size.
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python in batches of about 2 MB, unless the session names a size.
 
     A batch is held several times over outside the heap, and with whole texts Spark's default is large.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, batch_bytes)
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

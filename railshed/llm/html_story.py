@@ -65,10 +65,15 @@ def _furniture(outline: Outline) -> set[Element]:
         too_short = element.suspicion == Suspicion.NAMED and totals[element] < _STORY_CHARACTERS
         return 0 if too_short or element.suspicion == Suspicion.CERTAIN else _FURNITURE_WORTH
 
-    # A page that marks its story is also believed about its comments, however long those are.
+    # A page that marks its story is also believed about its comments, however long those are: about plainly
+    # named ones always, and about all others if its article has both the headline and some prose.
     suspect = _with_descendants(outline, lambda element: element.suspicion >= Suspicion.NAMED)
-    if any(element.in_article or element.in_main for element in outline.elements if element not in suspect):
-        prose = Counter({element: size for element, size in prose.items() if element not in suspect})
+    trusted = [element for element in outline.elements if element not in suspect]
+    article = [element for element in trusted if element.in_article]
+    if any(element.in_headline for element in article) and any(prose[element] for element in article):
+        trusted = article
+    if article or any(element.in_main for element in trusted):
+        prose = Counter({element: prose[element] for element in trusted})
     cleared = set(_majority_path(outline, _subtree_totals(outline, prose, worth), worth))
     return _with_descendants(outline, lambda element: element.suspicion > Suspicion.NONE and element not in cleared)
 

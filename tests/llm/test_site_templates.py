@@ -57,6 +57,7 @@ STORY = "The line opened in spring. Trains now run every six minutes."
         ("<div><h1>Title</h1><p>{}</p></div><article>Also read this</article>", "Title {} Also read this"),
         ('<main><p>{}</p><p><a href="/r">The report says so</a></p></main>', "{} The report says so"),
         ('<article>Brief</article><div class="comments">' + "<p>{0}</p>" * 99 + "</div>", "Brief"),
+        ('<main><article><h1>T</h1>Brief</article><div class="comment-list">' + "<p>{0}</p>" * 99, "T Brief"),
         ('<div class="widget">' + "<p>{0}</p>" * 6 + "</div>", " ".join(["{0}"] * 6)),
         ('<nav>Home</nav><div class="ad">{}</div><footer>Legal</footer>', ""),
     ],
