@@ -144,7 +144,7 @@ CsvFiles = PlainFiles | StitchedFiles
 
 
 def open_csv(spark: SparkSession, files: Files) -> CsvFiles:
-    """Survey all lines of some files in parallel, and choose the cheapest way that reads them right."""
+    """Examine all lines of some files in parallel, and choose the cheapest way that reads them right."""
     line, lines = F.col("line"), folder_lines(spark, files)
     # What would make Spark's CSV scan, when it splits a file, cut a record in two or skip one.
     obstacle = (
@@ -154,12 +154,12 @@ def open_csv(spark: SparkSession, files: Files) -> CsvFiles:
     )
     first = F.min(F.struct("split", "place", "line"))
     late_header = F.when(first["split"] > 0, "a header beyond its first split")
-    surveys = lines.filter(~_is_empty(line)).groupBy("file_id").agg(
+    findings = lines.filter(~_is_empty(line)).groupBy("file_id").agg(
         _column_names(_without_ending(first["line"])),
         F.concat_ws(" and ", F.collect_set(obstacle), late_header).alias("obstacles"),
     )
-    surveys = materialize(surveys)
-    if irregular := surveys.filter("obstacles != ''").first():
+    findings = materialize(findings)
+    if irregular := findings.filter("obstacles != ''").first():
         log.info("%s has %s, so records are stitched together from lines", irregular.file_id, irregular.obstacles)
         return StitchedFiles.of(lines)
-    return PlainFiles(surveys.drop("obstacles"), files)
+    return PlainFiles(findings.drop("obstacles"), files)
