@@ -13,9 +13,10 @@ from railshed.operators.columns import union_feeds, with_costly_column
 from railshed.operators.joins import broadcast_if_small, lookup
 from railshed.schemas import TEXT, struct_of
 from railshed.session import materialize
-from railshed.sources.deliveries import Scan, folder_files, numbered_items, unreadable_reason
+from railshed.sources.deliveries import Scan, numbered_items, unreadable_reason
 from railshed.sources.folders import Files
-from railshed.sources.lines import SPLIT, folder_lines, number_in_files, whole_files
+from railshed.sources.json_arrays import EXPECTED, brace_pieces, read_arrays
+from railshed.sources.lines import folder_lines, number_in_files
 
 # The fields of an hourly export that the ridership figures need.
 HOURLY_FIELDS = (
@@ -30,6 +31,11 @@ HOURLY_FIELDS = (
 # How much of a damaged line is shown to whoever looks into it.
 SHOWN_CHARACTERS = 1000
 
+# An array may be one line. Where both forms share a folder, the scan by lines does not open the largest arrays
+# above this size; the lines of the others are read and discarded.
+LONG_LINE_BYTES = 16 << 20
+MAX_UNOPENED = 10_000
+
 
 def _as_text(fields: Sequence[str]) -> StructType:
     return struct_of(**dict.fromkeys(fields, TEXT))
@@ -42,7 +48,7 @@ def parse_json_records(files: DataFrame, fields: Sequence[str] = HOURLY_FIELDS)
     complete array of objects is rejected whole, so a cut-off download is never half loaded.
     """
     records = without_gaps(parse_whole_json(quote_json_numbers("body"), ArrayType(_as_text(fields))))
-    reason = unreadable_reason("a complete JSON array of objects")
+    reason = unreadable_reason(EXPECTED)
     parsed = materialize(files.select("file_id", records.alias("records"), reason.alias("reason")))
     return Scan(
         rows=numbered_items(parsed, parsed["records"], "record_no").select("file_id", "record_no", "item.*"),
@@ -83,22 +89,23 @@ def scan_json_lines(spark: SparkSession, files: Files, fields: Sequence[str] = H
 def scan_json_records(spark: SparkSession, files: Files, fields: Sequence[str] = HOURLY_FIELDS) -> Scan:
     """Read exports of either form. A file that opens with ``[`` is an array, and any other is JSON Lines.
 
-    An array has to fit in one task's memory. A file of objects that all lack the ``fields``, such as the
-    portal's error reply, is rejected.
+    Both forms are read in splits. A blank file is rejected, and so is a file of objects that all lack the
+    ``fields``, such as the portal's error reply.
     """
-    lines = folder_lines(spark, files, skip_blank=True)
-    opens_array = F.min_by(F.col("line").rlike(r"\A[ \t\r]*+\["), "place").alias("is_array")
-    splits = lines.groupBy(*SPLIT).agg(opens_array)
-    forms = materialize(splits.groupBy("file_id").agg(F.min_by("is_array", "split").alias("is_array")))
+    pieces = brace_pieces(spark, files)
+    opens_array = F.min_by(F.col("piece").rlike(r"\A[ \t\r\n]*+(\[|\z)"), "place").alias("is_array")
+    forms = materialize(pieces.filter("split = 0").groupBy("file_id", "file_size").agg(opens_array))
     found = {is_array for (is_array,) in forms.select("is_array").distinct().collect()}
     if False not in found:
-        return parse_json_records(folder_files(spark, files), fields)
+        return read_arrays(pieces, _as_text(fields))
     if True not in found:
-        return _parse_lines(lines, fields, needs_a_field=True)
+        return _parse_lines(folder_lines(spark, files, skip_blank=True), fields, needs_a_field=True)
 
     arrays = broadcast_if_small(forms.filter("is_array").select("file_id"))
+    large = forms.filter(f"is_array AND file_size > {LONG_LINE_BYTES}").orderBy(F.desc("file_size"))
+    lines = folder_lines(spark, files, skip_blank=True, unopened=[row.file_id for row in large.take(MAX_UNOPENED)])
     scans = (
         _parse_lines(lookup(lines, arrays, "file_id", "left_anti"), fields, needs_a_field=True),
-        parse_json_records(whole_files(lookup(lines, arrays, "file_id", "left_semi")), fields),
+        read_arrays(lookup(pieces, arrays, "file_id", "left_semi"), _as_text(fields)),
     )
     return Scan(*map(union_feeds, zip(*scans)))

@@ -7,6 +7,8 @@ are stored before their places are used twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,17 @@ def in_file_order(scan: DataFrame) -> DataFrame:
     )
 
 
-def folder_lines(spark: SparkSession, files: Files, ending: str | None = "\n", skip_blank: bool = False) -> DataFrame:
+def folder_lines(
+    spark: SparkSession, files: Files, ending: str | None = "\n", skip_blank: bool = False, unopened: Sequence[str] = ()
+) -> DataFrame:
     """Give every ``line`` of some files a row. Without an ``ending``, LF, CRLF and CR all end a line.
 
     A byte order mark is dropped. A compressed file is unpacked, though with gzip by a single task.
+    The files whose ids are in ``unopened`` are left out of the scan.
     """
     scan = spark.read.text(paths_of(files), lineSep=ending, recursiveFileLookup=True)
+    if unopened:
+        scan = scan.filter(~F.col("_metadata.file_path").isin(*unopened))
     if skip_blank:
         scan = scan.filter(F.col("value").rlike(r"[^ \t\r]"))
     return in_file_order(scan).withColumnRenamed("value", "line")
@@ -46,10 +53,11 @@ def body_lines(files: DataFrame) -> DataFrame:
     return lines.selectExpr("file_id", f"place DIV {LINES_PER_SPLIT} AS split", "place", "line")
 
 
-def whole_files(lines: DataFrame) -> DataFrame:
-    """Put lines together again as ``file_id`` and ``body``, for formats that cannot be read in parts."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
-    return lines.groupBy("file_id").agg(F.array_join(in_order["line"], "\n").alias("body"))
+def sum_in_files(stored: DataFrame, value: str, name: str) -> DataFrame:
+    """Add to stored rows the sum of ``value`` over the earlier rows of their file, sorting one split at a time."""
+    totals = stored.groupBy(*SPLIT).agg(F.sum(value).alias("total"))
+    carried = broadcast_if_small(totals.select(*SPLIT, sum_before("total", ["file_id"], "split").alias(name)))
+    return stored.join(carried, SPLIT).withColumn(name, F.col(name) + sum_before(value, SPLIT, "place"))
 
 
 def number_in_files(stored: DataFrame, number: str, skipped_files: DataFrame | None = None) -> DataFrame:
