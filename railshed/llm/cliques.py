@@ -4,8 +4,8 @@ If two sets hold h and k elements of some centre C, they share at least h + k -
 close enough to one centre are therefore all linked with each other, and no pair of them has to be
 compared. That holds for any centre: choosing one badly costs time, but never changes a result.
 
-Where links need not be counted, looser versions join a clique through a link to one of its *hubs*, the rows
-closest to the centre. Rows that are connected already need not be compared either.
+Where links need not be counted, looser versions join a clique through a link to one of its *hubs*, a few rows
+near the centre. Rows that are connected already need not be compared either.
 """
 
 from __future__ import annotations
@@ -45,12 +45,23 @@ def blocks_needed(block_rows: int, entries: str) -> Column:
     return F.ceil(F.greatest(F.count("*") / block_rows, F.sum(entries) / BLOCK_ENTRIES)).alias("blocks")
 
 
+def choose_hubs(rows: DataFrame, most: int) -> DataFrame:
+    """Keep of each family up to ``most`` rows near its centre, and no more than fill a block.
+
+    A family is dealt into that many lots, and the closest row of each lot wins. Only the winners meet in
+    one task, however large the family is and however many partitions it lies in.
+    """
+    lots = rows.groupBy("family", F.pmod(F.xxhash64("row"), F.lit(most)))
+    winners = lots.agg(F.max(F.struct("closeness", "row", "size")).alias("winner")).select("family", "winner.*")
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("closeness"), "row"))
+    fitting = winners.withColumn("place", place).where(f"(place - 1) * size < {BLOCK_ENTRIES}")
+    return rows.join(broadcast_if_small(fitting.select("row")), "row", "left_semi")
+
+
 def _joined_through_hubs(relatives: DataFrame, block_rows: int, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Compare the rows outside each clique with the family's hubs, and make large connected parts the cliques."""
     rows = relatives.withColumn("leader", F.col("row"))
-    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("closeness"), "row"))
-    closest = rows.withColumn("place", place).where(F.col("place") <= min(_HUBS, block_rows))
-    hubs = closest.where(f"(place - 1) * size < {BLOCK_ENTRIES}").drop("place").withColumn("block", F.lit(_HUB_BLOCK))
+    hubs = choose_hubs(rows, min(_HUBS, block_rows)).withColumn("block", F.lit(_HUB_BLOCK))
 
     loose = rows.where("closeness < 0")
     sizes = store(loose.groupBy("family").agg(blocks_needed(block_rows, "size")))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from railshed.llm import jaccard, jobs, jobs_sql
+from railshed.llm.cliques import BLOCK_ENTRIES, choose_hubs
 from railshed.llm.components import connected_components
 from railshed.llm.jaccard import drop_near_duplicates, jaccard_join
 from railshed.llm.ngram_counts import Layout
@@ -102,6 +103,16 @@ def test_loose_versions_are_grouped_with_work_in_proportion_to_their_number(spar
     assert tile_rows.value < 4 * len(texts)
 
 
+def test_hubs_are_few_near_the_centre_and_fit_in_a_block(spark):
+    rows = spark.range(0, 20_000, 1, 16).selectExpr(
+        "id AS row", "id % 2 AS family", "-id AS closeness", f"IF(id % 2 = 0, 10, {BLOCK_ENTRIES // 4}) AS size"
+    )
+    hubs = choose_hubs(rows, 32).collect()
+    short, long = ([hub.row for hub in hubs if hub.family == family] for family in (0, 1))
+    assert (len(short), min(short), len(long), min(long)) == (32, 0, 4, 1)
+    assert max(short + long) < 1000
+
+
 def test_exactly_three_quarters_is_a_link(spark):
     texts = ["a b c d e f g", "A\tb\nc d e f g h", "p q r s t u", "p q r s t u v"]
     assert_rows(jaccard_join(documents(spark, texts)), [(0, 3, 0, 1), (1, 4, 0, 1), (2, 2, 2, 0), (3, 3, 3, 0)])
