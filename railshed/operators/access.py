@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railshed.operators.census import tract_profile
-from railshed.operators.joins import broadcast_if_small
+from railshed.operators.joins import MAX_BROADCAST_ROWS, has_at_most, join_for
 from railshed.operators.tracts import DISTANCE_TOLERANCE, ON_THE_MAP
 from railshed.session import materialize
 
@@ -62,9 +62,10 @@ def nearest_station(points: DataFrame, stations: DataFrame, key: str) -> DataFra
     per_point = Window.partitionBy(key)
 
     located = points.dropna(subset=["latitude", "longitude"])
+    join = join_for(located)
     searching = located.selectExpr(key, *_unit_vector("p_"), "explode(sequence(0L, 7L)) AS parent")
     for level in range(1, _MAX_LEVELS + 1):
-        cubes = broadcast_if_small(
+        cubes = materialize(
             places.selectExpr("*", f"{_cube(level - 1)} AS parent", f"{_cube(level)} AS cube")
             .groupBy("parent", "cube")
             .agg(
@@ -73,9 +74,12 @@ def nearest_station(points: DataFrame, stations: DataFrame, key: str) -> DataFra
                 *[F.expr(f"{end}(s_{axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")],
             )
         )
+        if has_at_most(cubes, MAX_BROADCAST_ROWS):
+            opened = searching.join(F.broadcast(cubes), "parent")
+        else:
+            opened = join(searching, cubes, "parent", "inner")
         searching = (
-            searching.join(cubes, "parent")
-            .withColumn("reached", F.min(F.expr(_length("p_# - member.s_#"))).over(per_point))
+            opened.withColumn("reached", F.min(F.expr(_length("p_# - member.s_#"))).over(per_point))
             .filter(
                 f"{_length('greatest(min_# - p_#, p_# - max_#, 0)')}"
                 f" <= reached + {2 * DISTANCE_TOLERANCE / EARTH_RADIUS}D"
@@ -87,7 +91,7 @@ def nearest_station(points: DataFrame, stations: DataFrame, key: str) -> DataFra
 
     arc = f"{2 * EARTH_RADIUS}D * atan2({_length('p_# - s_#')}, {_length('p_# + s_#')})"
     return (
-        searching.join(places.withColumn("parent", F.expr(_cube(level))), "parent")
+        join(searching, places.withColumn("parent", F.expr(_cube(level))), "parent", "inner")
         .withColumn("distance", F.expr(arc))
         .withColumn("shortest", F.min("distance").over(per_point))
         .filter(f"distance <= shortest + {DISTANCE_TOLERANCE}")

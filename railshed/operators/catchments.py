@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from railshed.operators.joins import lookup
+from railshed.operators.joins import join_for
 from railshed.operators.tract_grid import TractGrid, tract_edges
 from railshed.operators.tracts import (
     METRES_PER_DEGREE,
@@ -140,13 +140,14 @@ def catchment_population(
     schema = struct_of(geoid=TEXT, edges=ArrayType(_WEIGHTED_EDGE))
     grid = TractGrid.of_edges(materialize(tract_edges(tracts).mapInArrow(_weigh_edges, schema)))
 
-    points = points.filter(ON_THE_MAP)
-    edges = search_radius(grid, distinct_positions(points), radius)
+    points = materialize(points.filter(ON_THE_MAP))
+    join = join_for(points)
+    edges = search_radius(grid, distinct_positions(points), radius, join)
     residents = (
         _overlap_terms(edges, radius)
         .groupBy("x", "y", "geoid")
         .agg(F.expr("greatest(sum(weight * overlap), 0) AS share"))
-        .transform(lookup, population, "geoid", "inner")
+        .transform(join, population, "geoid", "inner")
         .groupBy("x", "y")
         .agg(F.expr("sum(share * population) AS residents"))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railshed.functions.columns import quoted
 from railshed.functions.numbers import (
     INTEGER_PATTERN,
     coerce_numeric,
@@ -14,9 +13,9 @@ from railshed.functions.numbers import (
     share_pct,
 )
 from railshed.operators.columns import map_columns
-from railshed.operators.joins import lookup
+from railshed.operators.joins import join_for, lookup
 from railshed.operators.tract_cover import TractCover
-from railshed.operators.tracts import locate_tract
+from railshed.operators.tracts import attach_by_position, position_tracts
 from railshed.schemas import (
     ACS_VARIABLES,
     GINI_VARIABLE,
@@ -117,10 +116,12 @@ def flatten_census(df: DataFrame, column: str = "census_data") -> DataFrame:
 def attach_records(
     points: DataFrame, tracts: DataFrame | TractCover, records: DataFrame
 ) -> DataFrame:
-    """Add each point's ``geoid`` and that tract's entry in :func:`census_records`, if any."""
-    return lookup(locate_tract(points, tracts), records, "geoid").select(
-        *map(quoted, points.columns), "geoid", "census_data"
-    )
+    """Add each point's ``geoid`` and that tract's entry in :func:`census_records`, if any.
+
+    The records are joined to the distinct positions, so the points themselves are shuffled only once.
+    """
+    join = join_for(points)
+    return attach_by_position(points, join(position_tracts(points, tracts, join), records, "geoid", "left"))
 
 
 def attach_census(points: DataFrame, tracts: DataFrame | TractCover, acs: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from railshed.session import materialize
 
 MAX_BROADCAST_ROWS = 50_000
 HEAVY_ENTRIES = 5_000
+TASK_ROWS = 500_000
+
+Join = Callable[[DataFrame, DataFrame, Names, str], DataFrame]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left", only: Column | bool = True) -> DataFrame:
@@ -40,6 +45,40 @@ def weighted_lookup(rows: DataFrame, table: DataFrame, keys: Names, value: str,
     return joined.withColumn(value, F.coalesce(F.col("_heavy")[value], value)).drop("_heavy")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
+    """Join as :func:`lookup` does, "left" or "inner", and split hot keys without adaptive execution.
+
+    A key gets one salt for every ``TASK_ROWS`` of its rows, and its entries in ``table`` are copied to each.
+    Only the salt counts of the ``HEAVY_ENTRIES`` hottest keys are broadcast; any other key has less than one
+    part in that many of the rows. The keys of ``rows`` are counted first, so pass a scan or a stored table.
+    """
+    if has_at_most(rows, TASK_ROWS):
+        return lookup(rows, table, keys, how)
+    keys = as_names(keys)
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("_salts"))
+    hot = F.broadcast(materialize(counts.filter("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(HEAVY_ENTRIES)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    # The hint keeps Spark from judging the copies by the size of the table that they came from.
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_for(source: DataFrame) -> Join:
+    """Choose the join for rows that are worked out from ``source``, each source row giving a key at most once.
+
+    No key of a small source can swamp a task. Rows from a large one are stored, so that counting their
+    keys for :func:`salted_join` does not work them out twice. The result is the same either way.
+    """
+    if has_at_most(source, TASK_ROWS):
+        return lookup
+    return lambda rows, table, keys, how: salted_join(materialize(rows), table, keys, how)
+
+
 def has_at_most(stored: DataFrame, max_rows: int) -> bool:
     """Check the size of a table without counting all of a large one."""
     return stored.offset(max_rows).isEmpty()

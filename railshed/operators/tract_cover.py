@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railshed.operators.joins import broadcast_if_small
+from railshed.operators.joins import Join, broadcast_if_small, lookup
 from railshed.operators.tract_grid import (
     CELL_DEGREES,
     GRID_CELL,
@@ -115,22 +115,22 @@ class TractCover:
         used = broadcast_if_small(strips.select("geoid").distinct())
         return replace(self, strips=strips, runs=self.runs.join(used, "geoid", "left_semi"))
 
-    def classify(self, points: DataFrame) -> DataFrame:
+    def classify(self, points: DataFrame, join: Join = lookup) -> DataFrame:
         """Pair points ``x``, ``y`` with the tracts that surely contain them, or that they are ``on_border`` of."""
         band, column = (_cell_at(_in_cell_units(axis, axis)) for axis in "yx")
         in_strip = f"x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y AND {band} DIV {_STRIP_BANDS} = strip"
         bit = f"{band} % {_STRIP_BANDS} * {CELLS} + {column}"
         # Without the hint, Spark would judge the strips by the size of the files that they came from.
-        nearby = self._in_grid(points).join(self.strips.hint("merge"), GRID_CELL)
+        nearby = join(self._in_grid(points), self.strips.hint("merge"), GRID_CELL, "inner")
         covered = nearby.filter(f"{in_strip} AND getbit(border | enclosed, {bit}) = 1")
         return covered.selectExpr("x", "y", "geoid", "runs", "last_run", f"getbit(border, {bit}) = 1 AS on_border")
 
-    def containing(self, points: DataFrame) -> DataFrame:
+    def containing(self, points: DataFrame, join: Join = lookup) -> DataFrame:
         """Pair distinct points ``x``, ``y`` with the ``geoid`` of every tract that contains them."""
         pair = ["x", "y", "geoid"]
         # An interior point asks for a run that does not exist, chosen so that such points spread over all tasks.
         wanted = "explode(IF(on_border, sequence(0, last_run), array(-1 - pmod(hash(x, y), 1000000)))) AS run"
-        asked = self.classify(points).selectExpr("*", wanted).filter("run < 0 OR getbit(runs, run & 63) = 1")
-        edges = upward_edges(asked.join(self.runs.hint("merge"), ["geoid", "run"], "left"), [*pair, "run"])
+        asked = self.classify(points, join).selectExpr("*", wanted).filter("run < 0 OR getbit(runs, run & 63) = 1")
+        edges = upward_edges(join(asked, self.runs.hint("merge"), ["geoid", "run"], "left"), [*pair, "run"])
         parities = edges.filter(f"run < 0 OR {_CROSSES}").groupBy(*pair).agg(F.expr("bit_xor(1) = 1 AS inside"))
         return parities.filter("inside").select(pair)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railshed.operators.joins import Join, lookup
+
 CELL_DEGREES = 1 / 32
 RUN_EDGES = 64
 GRID_CELL = ["grid_row", "grid_column"]
@@ -93,7 +95,7 @@ class TractGrid:
         cells = in_cells(boxes, ("min_x", "max_x"), ("min_y", "max_y"), cell_degrees)
         return cls(cells, runs.select("geoid", "run", "edges"), cell_degrees)
 
-    def search(self, points: DataFrame, reach_x: str = "0", reach_y: str = "0") -> DataFrame:
+    def search(self, points: DataFrame, reach_x: str = "0", reach_y: str = "0", join: Join = lookup) -> DataFrame:
         """Pair points ``x``, ``y`` with the edges, level with them, of the tracts within their reach.
 
         The reaches are SQL expressions in degrees. Each pair is one row, which adds ``geoid`` and
@@ -110,11 +112,7 @@ class TractGrid:
 
         # Without the hints, Spark would judge both tables by the size of the files they were
         # exploded from, and so might broadcast far more than it thinks.
-        nearby = (
-            in_cells(points, (west, east), (south, north), size)
-            .join(self.cells.hint("merge"), GRID_CELL)
-            .filter(f"{overlap} AND {first_shared_cell}")
-            .select(*points.columns, "geoid", "run")
-            .join(self.runs.hint("merge"), ["geoid", "run"])
-        )
+        met = join(in_cells(points, (west, east), (south, north), size), self.cells.hint("merge"), GRID_CELL, "inner")
+        asked = met.filter(f"{overlap} AND {first_shared_cell}").select(*points.columns, "geoid", "run")
+        nearby = join(asked, self.runs.hint("merge"), ["geoid", "run"], "inner")
         return upward_edges(nearby, [*points.columns, "geoid"]).filter(f"y1 <= {north} AND y2 >= {south}")

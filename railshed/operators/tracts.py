@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import quoted
-from railshed.operators.joins import lookup
+from railshed.operators.joins import Join, join_for, lookup, salted_join
 from railshed.operators.stops import COORDINATES
 from railshed.operators.tract_cover import TractCover
 from railshed.operators.tract_grid import TractGrid
@@ -38,16 +38,22 @@ def attach_by_position(points: DataFrame, results: DataFrame) -> DataFrame:
     """Join results that were worked out for :func:`distinct_positions` back to every row."""
     added = [name for name in results.columns if name not in ("x", "y")]
     table = results.withColumnsRenamed({"x": "longitude", "y": "latitude"})
-    return lookup(points, table, COORDINATES).select(*map(quoted, points.columns), *added)
+    return salted_join(points, table, COORDINATES).select(*map(quoted, points.columns), *added)
 
 
-def search_radius(grid: TractGrid, positions: DataFrame, metres: float) -> DataFrame:
+def search_radius(grid: TractGrid, positions: DataFrame, metres: float, join: Join = lookup) -> DataFrame:
     """Find the tract edges around positions, adding ``metres_east`` per degree of longitude."""
     # Near a pole a few metres span every longitude, so positions beyond all tracts are not searched.
     highest = grid.cells.agg(F.max(F.greatest(F.abs("min_y"), F.abs("max_y")))).scalar()
     in_reach = positions.filter(F.abs("y") <= highest + metres / METRES_PER_DEGREE)
     scaled = in_reach.withColumn("metres_east", F.cos(F.radians("y")) * METRES_PER_DEGREE)
-    return grid.search(scaled, f"{metres}D / metres_east", f"{metres / METRES_PER_DEGREE}D")
+    return grid.search(scaled, f"{metres}D / metres_east", f"{metres / METRES_PER_DEGREE}D", join)
+
+
+def position_tracts(points: DataFrame, tracts: DataFrame | TractCover, join: Join) -> DataFrame:
+    """Give ``x``, ``y`` and the smallest ``geoid`` for each distinct position that lies in a tract."""
+    containing = TractCover.of(tracts).containing(distinct_positions(points), join)
+    return containing.groupBy("x", "y").agg(F.min("geoid").alias("geoid"))
 
 
 def locate_tract(points: DataFrame, tracts: DataFrame | TractCover) -> DataFrame:
@@ -56,8 +62,7 @@ def locate_tract(points: DataFrame, tracts: DataFrame | TractCover) -> DataFrame
     Holes lie outside a tract, ring direction does not matter, and a point on a shared border
     lies in one tract only. Of overlapping tracts the smallest geoid wins; with none it is null.
     """
-    containing = TractCover.of(tracts).containing(distinct_positions(points))
-    return attach_by_position(points, containing.groupBy("x", "y").agg(F.min("geoid").alias("geoid")))
+    return attach_by_position(points, position_tracts(points, tracts, join_for(points)))
 
 
 def nearest_tract(
@@ -68,7 +73,7 @@ def nearest_tract(
     Distance is measured in a flat plane around the point. The smallest geoid wins a tie.
     """
     positions = distinct_positions(points.filter(ON_THE_MAP))
-    nearby = search_radius(TractGrid.of(tracts), positions, max_metres + DISTANCE_TOLERANCE)
+    nearby = search_radius(TractGrid.of(tracts), positions, max_metres + DISTANCE_TOLERANCE, join_for(points))
     measured = nearby.selectExpr("*", *_DISTANCE)
     distances = measured.groupBy("x", "y", "geoid").agg(F.min("distance").alias("distance"))
     shortest = F.col("shortest")
