@@ -151,4 +151,4 @@ def catchment_population(
         .groupBy("x", "y")
         .agg(F.expr("sum(share * population) AS residents"))
     )
-    return attach_by_position(points, residents).fillna({"residents": 0.0})
+    return attach_by_position(points, residents, join).fillna({"residents": 0.0})

@@ -121,7 +121,8 @@ def attach_records(
     The records are joined to the distinct positions, so the points themselves are shuffled only once.
     """
     join = join_for(points)
-    return attach_by_position(points, join(position_tracts(points, tracts, join), records, "geoid", "left"))
+    described = join(position_tracts(points, tracts, join), records, "geoid", "left")
+    return attach_by_position(points, described, join)
 
 
 def attach_census(points: DataFrame, tracts: DataFrame | TractCover, acs: DataFrame) -> DataFrame:

@@ -52,8 +52,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left
     Only the salt counts of the ``HEAVY_ENTRIES`` hottest keys are broadcast; any other key has less than one
     part in that many of the rows. The keys of ``rows`` are counted first, so pass a scan or a stored table.
     """
-    if has_at_most(rows, TASK_ROWS):
-        return lookup(rows, table, keys, how)
     keys = as_names(keys)
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("_salts"))
     hot = F.broadcast(materialize(counts.filter("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(HEAVY_ENTRIES)))
@@ -69,14 +67,16 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left
 
 
 def join_for(source: DataFrame) -> Join:
-    """Choose the join for rows that are worked out from ``source``, each source row giving a key at most once.
+    """Choose the join for ``source``, and for rows derived from it with each key at most once per source row.
 
-    No key of a small source can swamp a task. Rows from a large one are stored, so that counting their
-    keys for :func:`salted_join` does not work them out twice. The result is the same either way.
+    No key of a small source can swamp a task. Rows derived from a large one are stored, so that counting
+    their keys for :func:`salted_join` does not work them out twice. The result is the same either way.
     """
-    if has_at_most(source, TASK_ROWS):
-        return lookup
-    return lambda rows, table, keys, how: salted_join(materialize(rows), table, keys, how)
+
+    def join_large(rows: DataFrame, table: DataFrame, keys: Names, how: str) -> DataFrame:
+        return salted_join(rows if rows is source else materialize(rows), table, keys, how)
+
+    return lookup if has_at_most(source, TASK_ROWS) else join_large
 
 
 def has_at_most(stored: DataFrame, max_rows: int) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import Names, as_names
 from railshed.operators.columns import nans_to_null
-from railshed.operators.joins import salted_join
+from railshed.operators.joins import join_for
 
 COORDINATES = ("latitude", "longitude")
 
@@ -46,7 +46,8 @@ def attach_coordinates(stations: DataFrame, stops: DataFrame) -> DataFrame:
     stops = stops.select("station", "stop_seq", *COORDINATES)
     # In a single outer join, a name with very many stops could not be split between tasks.
     unlisted = stations.join(stops.select("station").distinct(), "station", "left_anti")
-    listed = salted_join(stops, stations, "station", "inner")
+    join = join_for(stops)
+    listed = join(stops, stations, "station", "inner")
     return listed.unionByName(unlisted, allowMissingColumns=True)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railshed.functions.columns import quoted
-from railshed.operators.joins import Join, join_for, lookup, salted_join
+from railshed.operators.joins import Join, join_for, lookup
 from railshed.operators.stops import COORDINATES
 from railshed.operators.tract_cover import TractCover
 from railshed.operators.tract_grid import TractGrid
@@ -34,11 +34,11 @@ def distinct_positions(points: DataFrame) -> DataFrame:
     return points.selectExpr("longitude AS x", "latitude AS y").dropna().distinct()
 
 
-def attach_by_position(points: DataFrame, results: DataFrame) -> DataFrame:
+def attach_by_position(points: DataFrame, results: DataFrame, join: Join) -> DataFrame:
     """Join results that were worked out for :func:`distinct_positions` back to every row."""
     added = [name for name in results.columns if name not in ("x", "y")]
     table = results.withColumnsRenamed({"x": "longitude", "y": "latitude"})
-    return salted_join(points, table, COORDINATES).select(*map(quoted, points.columns), *added)
+    return join(points, table, COORDINATES, "left").select(*map(quoted, points.columns), *added)
 
 
 def search_radius(grid: TractGrid, positions: DataFrame, metres: float, join: Join = lookup) -> DataFrame:
@@ -62,7 +62,8 @@ def locate_tract(points: DataFrame, tracts: DataFrame | TractCover) -> DataFrame
     Holes lie outside a tract, ring direction does not matter, and a point on a shared border
     lies in one tract only. Of overlapping tracts the smallest geoid wins; with none it is null.
     """
-    return attach_by_position(points, position_tracts(points, tracts, join_for(points)))
+    join = join_for(points)
+    return attach_by_position(points, position_tracts(points, tracts, join), join)
 
 
 def nearest_tract(
@@ -72,8 +73,8 @@ def nearest_tract(
 
     Distance is measured in a flat plane around the point. The smallest geoid wins a tie.
     """
-    positions = distinct_positions(points.filter(ON_THE_MAP))
-    nearby = search_radius(TractGrid.of(tracts), positions, max_metres + DISTANCE_TOLERANCE, join_for(points))
+    positions, join = distinct_positions(points.filter(ON_THE_MAP)), join_for(points)
+    nearby = search_radius(TractGrid.of(tracts), positions, max_metres + DISTANCE_TOLERANCE, join)
     measured = nearby.selectExpr("*", *_DISTANCE)
     distances = measured.groupBy("x", "y", "geoid").agg(F.min("distance").alias("distance"))
     shortest = F.col("shortest")
@@ -84,7 +85,7 @@ def nearest_tract(
         .groupBy("x", "y")
         .agg(F.min("geoid").alias("geoid"), F.min("distance_m").alias("distance_m"))
     )
-    return attach_by_position(points, closest)
+    return attach_by_position(points, closest, join)
 
 
 def nearest_tract_fallback(points: DataFrame, tracts: DataFrame, max_metres: float = 1000.0) -> DataFrame:

@@ -54,8 +54,8 @@ def test_a_salted_join_equals_a_plain_one_with_odd_keys_and_more_hot_keys_than_a
 
 
 def test_few_rows_are_not_salted_and_an_empty_table_matches_nothing(stops):
-    table = stops.select("stop_seq", F.lit(1).alias("value"))
-    assert "_salt" not in final_plan(joins.salted_join(stops.filter("stop_seq < 50"), table, "stop_seq"))
+    table, few = stops.select("stop_seq", F.lit(1).alias("value")), stops.filter("stop_seq < 50")
+    assert "_salt" not in final_plan(joins.join_for(few)(few, table, "stop_seq", "left"))
     assert joins.salted_join(stops, table.limit(0), "stop_seq").filter("value IS NULL").count() == ROWS
 
 
