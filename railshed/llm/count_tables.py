@@ -1,40 +1,53 @@
 """Stupid backoff from a count table with one row per n-gram, which can be saved, added to and used again.
 
-Scoring explodes the documents' n-grams, joins them to the table and sums per document, all with built-in
-DataFrame functions. That shuffles many times the corpus. To score a corpus against itself just once,
-:func:`railshed.llm.language_model.backoff_scores` does the same join on packed runs of n-grams.
+Only the table itself has a row per n-gram. Counting and scoring shuffle packed runs of them, as
+:mod:`railshed.llm.ngram_counts` describes, since rows would take many times the corpus on disk.
 """
 
 from __future__ import annotations
 
-import math
-import string
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railshed.llm.dataflow import store
-from railshed.operators.joins import weighted_lookup
+from railshed.llm.dataflow import freeing_shuffles, store
+from railshed.llm.language_model import score_corpus
+from railshed.llm.ngram_counts import CountedCorpus, HashRange, Layout, Ngrams
 
+# Version 2 of Parquet stores ascending hashes as their differences. Small row groups let a scan skip other ranges.
+_COMPACT_PARQUET = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#ngram": "false",
+    "parquet.block.size": str(8 << 20),
+    "compression": "zstd",
+}
 
-def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(r"\S++"), 0).alias("words")
 
+def pack_documents(docs: DataFrame, layout: Layout = Layout()) -> CountedCorpus:
+    """Store the words of documents with whole-number ids once, for both counting and scoring them."""
+    return CountedCorpus(docs, layout=layout, count_unnamed=True)
 
-def _ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """Replace ``words`` by a row per run of up to ``order`` of them: its ``end``, ``width`` and hashed ``ngram``."""
-    ends = texts.withColumn("end", F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(1), F.size("words")))))
-    widths = ends.withColumn("width", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(order)))))
-    return widths.withColumn("ngram", F.expr("xxhash64(slice(words, end - width + 1, width))")).drop("words")
 
-
-def count_table(docs: DataFrame, order: int = 3) -> DataFrame:
+def count_table(docs: DataFrame | CountedCorpus, order: int = 3, hashes: HashRange = HashRange()) -> DataFrame:
     """Give ``ngram`` (a 64-bit hash), ``width`` and ``count`` for all runs of up to ``order`` words in ``text``.
 
-    A null text has no words, and a repeated row counts again.
+    A null text has no words, and a repeated row counts again. ``hashes`` selects a part of the table.
     """
-    return _ngrams(docs.select(_words()), order).groupBy("ngram", "width").count()
+    corpus = docs if isinstance(docs, CountedCorpus) else pack_documents(docs.select(F.lit(0).alias("doc_id"), "text"))
+    by_width = [
+        corpus.count_rows(Ngrams(width), hashes).select("ngram", F.lit(width).alias("width"), "count")
+        for width in range(1, order + 1)
+    ]
+    return reduce(DataFrame.unionByName, by_width)
+
+
+def write_count_table(corpus: CountedCorpus, path: str, order: int = 3) -> None:
+    """Write the whole :func:`count_table` to a new folder, part by part, so only one part's shuffle is on disk."""
+    with freeing_shuffles(corpus.spark):
+        for number, hashes in enumerate(corpus.hash_ranges()):
+            writer = count_table(corpus, order, hashes).write.options(**_COMPACT_PARQUET)
+            writer.parquet(str(path), mode="append" if number else "errorifexists")
 
 
 def add_count_tables(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -42,34 +55,21 @@ def add_count_tables(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy("ngram", "width").agg(F.sum("count").alias("count"))
 
 
-def scores_from_counts(docs: DataFrame, counts: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
+def scores_from_counts(
+    docs: DataFrame | CountedCorpus, counts: DataFrame, order: int = 3, backoff: float = 0.4
+) -> DataFrame:
     """Score documents by a stored :func:`count_table`, as ``backoff_scores`` does by a training corpus.
 
     Each input row with a ``doc_id`` gives one row; a null or empty text has zeros and a null perplexity.
-    The most frequent n-grams are answered by broadcast, so that none of them fills a task.
+    A block of documents asks for each n-gram once, so that no frequent one fills a task.
     """
-    total = counts.where("width = 1").agg(F.sum("count")).first()[0] or 1
-    texts = docs.dropna(subset="doc_id").select(F.monotonically_increasing_id().alias("line"), "doc_id", "text")
-    texts = store(texts)
-    asked = _ngrams(texts.select("line", _words()), order)
-    found = weighted_lookup(asked, counts, "ngram", "count", weight="count")
-
-    # An n-gram that was seen has shorter endings that were seen too, so their number is the longest one's width.
-    by_width = F.array(*[F.max(F.when(F.col("width") == width, F.col("count"))) for width in range(1, order + 1)])
-    by_word = found.repartition("line").groupBy("line", "end")
-    words = by_word.agg(by_width.alias("counts"), F.count("count").alias("seen"))
-    before = f"array_prepend(coalesce(lag(counts) OVER (PARTITION BY line ORDER BY end), array()), {total}L)"
-    shares = words.selectExpr(
-        "line",
-        "seen",
-        f"least(end, {order}) - seen AS backoffs",
-        f"coalesce(get(counts, INT(seen) - 1), 1) / {before}[greatest(seen - 1, 0)] AS share",
-    )
-    sums = shares.groupBy("line").agg(
-        F.count("*").alias("n_words"),
-        F.count_if(F.col("seen") == 0).alias("n_unknown"),
-        F.sum("backoffs").alias("n_backoffs"),
-        F.sum(F.log10("share") + F.col("backoffs") * math.log10(backoff)).alias("log10_score"),
-    )
-    scored = texts.drop("text").join(sums, "line", "left").drop("line").fillna(0)
-    return scored.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
+    if isinstance(docs, CountedCorpus):
+        total = counts.where("width = 1").agg(F.sum("count")).first()[0] or 1
+        return score_corpus(docs, total, order, backoff, counts=counts)
+    if docs.select("doc_id").dtypes[0][1] == "bigint":
+        return scores_from_counts(CountedCorpus(docs), counts, order, backoff)
+
+    # Blocks hold their ids as 64-bit numbers, so ids of any other type go by a line number.
+    texts = store(docs.dropna(subset="doc_id").select(F.monotonically_increasing_id().alias("line"), "doc_id", "text"))
+    scores = scores_from_counts(texts.selectExpr("line AS doc_id", "text"), counts, order, backoff)
+    return texts.drop("text").join(scores.withColumnRenamed("doc_id", "line"), "line").drop("line")

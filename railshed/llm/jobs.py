@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railshed.llm.count_tables import count_table, scores_from_counts
+from railshed.llm.count_tables import pack_documents, scores_from_counts, write_count_table
 from railshed.llm.decontamination import flag_contaminated
 from railshed.llm.exact_duplicates import find_exact_duplicates
 from railshed.llm.jaccard import jaccard_join
@@ -119,8 +119,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_language_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the trigram counts of all documents, for scoring later corpora, and score every document by them."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), f"{output_folder(spark, output_dir)}/ngram_counts"
-    publish_folder(spark, folder, count_table(docs).write.parquet)
-    return scores_from_counts(docs, spark.read.parquet(folder))
+    corpus = pack_documents(docs)
+    publish_folder(spark, folder, lambda path: write_count_table(corpus, path))
+    return scores_from_counts(corpus, spark.read.parquet(folder))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

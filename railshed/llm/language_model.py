@@ -40,7 +40,21 @@ def backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     corpus = CountedCorpus(docs, training, layout)
-    corpus_words, own_weight = corpus.counted_words, int(training is None)
+    return score_corpus(corpus, corpus.counted_words, order, backoff, own_weight=int(training is None))
+
+
+def score_corpus(
+    corpus: CountedCorpus,
+    corpus_words: int,
+    order: int,
+    backoff: float,
+    own_weight: int = 0,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Give :func:`backoff_scores` by the corpus's counts, or else by a table of ``counts``, of ``corpus_words`` words.
+
+    A document's own n-grams are taken off the counts ``own_weight`` times.
+    """
 
     def sum_scores(block: Block, tallies: Iterator[Tally]) -> pa.Table:
         documents = owners_of(block.lengths)
@@ -72,5 +86,5 @@ def backoff_scores(
             }
         )
 
-    scored = corpus.map_tallies([Ngrams(width) for width in range(1, order + 1)], sum_scores, _SCORES)
+    scored = corpus.map_tallies([Ngrams(width) for width in range(1, order + 1)], sum_scores, _SCORES, counts)
     return scored.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))

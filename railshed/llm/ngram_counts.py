@@ -12,6 +12,9 @@ per n-gram its shuffles would be many times the corpus, so rows here hold packed
 A partition hears from about a thousand full blocks at most. A larger corpus first merges the counts
 of that many blocks at a time, so no task grows with the corpus and runs stay long.
 
+The count table can also be given out as rows, or taken from such rows. That goes one range of hashes at a
+time, so that only a part of the n-grams is on disk beside the table.
+
 N-grams are compared by 64-bit hashes.
 """
 
@@ -25,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from railshed.llm.arrays import changes, from_binary, owners_of, ranges, to_binary
@@ -37,6 +40,7 @@ _TOTALS = "sender long, partition long, small_counts binary, large_counts binary
 _RUNS = f"{_TOTALS}, keys binary"
 _LARGE = 255
 _MIN_PARTITION_BITS = 4
+_MAX_RANGE_BITS = 2
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,19 @@ class Ngrams:
     short_texts: bool = False
 
 
+@dataclass(frozen=True)
+class HashRange:
+    """The hashes from ``first`` to ``last``, read as signed numbers; by default all."""
+
+    first: int = -(1 << 63)
+    last: int = (1 << 63) - 1
+
+    def pick(self, keys: np.ndarray) -> np.ndarray:
+        """Keep the keys that lie in the range."""
+        signed = keys.view(np.int64)
+        return keys if self == HashRange() else keys.compress((signed >= self.first) & (signed <= self.last))
+
+
 class Tally(NamedTuple):
     """A block's n-grams with their counts. The first four fields have an entry per n-gram and document."""
 
@@ -187,6 +204,41 @@ def _in_key_order(answers: pa.Table) -> np.ndarray:
     return _unpack_counts(answers.sort_by("partition"))
 
 
+def _relay(runs: DataFrame, bits: int, finer: int, table_bits: int) -> tuple[GroupedData, DataFrame]:
+    """Deal runs out to groups that fit in a task; give those, and their merged runs cut at ``finer`` bits."""
+
+    def merge(received: pa.Table) -> pa.Table:
+        keys, counts, _ = _count_table(received)
+        return _runs(received["relay"][0].as_py(), keys, counts, finer)
+
+    relay = F.pmod(F.xxhash64("sender"), F.lit(1 << (table_bits - bits)))
+    relayed = runs.withColumn("relay", relay).groupBy("relay", "partition")
+    return relayed, relayed.applyInArrow(merge, _RUNS)
+
+
+def _table_runs(counts: DataFrame, bits: int, max_keys: int) -> DataFrame:
+    """Pack rows of ``ngram`` and ``count`` into runs. Their senders are negative, unlike the blocks' numbers."""
+
+    def as_runs(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        keys = rows["ngram"].to_numpy().view(np.uint64)
+        order = np.argsort(keys, kind="stable")
+        return _runs(-1 - int(keys[0] >> 1), keys[order], rows["count"].to_numpy()[order], bits).to_batches()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= max_keys:
+                yield from as_runs(held)
+                held, size = [], 0
+        if size:
+            yield from as_runs(held)
+
+    return counts.select("ngram", F.col("count").cast("long")).mapInArrow(pack, _RUNS)
+
+
 def _join_totals(runs: DataFrame, bits: int, table_bits: int, fan_out_bits: int) -> DataFrame:
     """Answer runs, cut at ``bits`` leading bits, from a count table of ``2**table_bits`` partitions."""
 
@@ -199,17 +251,12 @@ def _join_totals(runs: DataFrame, bits: int, table_bits: int, fan_out_bits: int)
 
     finer = min(bits + fan_out_bits, table_bits)
 
-    def merge(received: pa.Table) -> pa.Table:
-        keys, counts, _ = _count_table(received)
-        return _runs(received["relay"][0].as_py(), keys, counts, finer)
-
     def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
         _, _, places = _count_table(received)
         return _answer(received, _in_key_order(answers)[places])
 
-    relay = F.pmod(F.xxhash64("sender"), F.lit(1 << (table_bits - bits)))
-    relayed = runs.withColumn("relay", relay).groupBy("relay", "partition")
-    answers = store(_join_totals(relayed.applyInArrow(merge, _RUNS), finer, table_bits, fan_out_bits))
+    relayed, merged = _relay(runs, bits, finer, table_bits)
+    answers = store(_join_totals(merged, finer, table_bits, fan_out_bits))
     by_relay = answers.withColumn("coarse", F.shiftright("partition", finer - bits)).groupBy("sender", "coarse")
     return relayed.cogroup(by_relay).applyInArrow(hand_back, _TOTALS)
 
@@ -218,44 +265,86 @@ class CountedCorpus:
     """Documents whose n-grams are counted in a ``training`` corpus, or by default among themselves.
 
     Both have ``doc_id`` and ``text``. Words are runs of anything but ASCII white space, with A to Z
-    lower-cased. A null text has no words, and rows without an id take no part.
+    lower-cased. A null text has no words, and rows without an id take no part; with ``count_unnamed``
+    those of ``docs`` add to the counts.
     """
 
-    def __init__(self, docs: DataFrame, training: DataFrame | None = None, layout: Layout = Layout()):
+    def __init__(
+        self, docs: DataFrame, training: DataFrame | None = None, layout: Layout = Layout(), count_unnamed: bool = False
+    ):
         def blocks_of(texts: DataFrame, asks: bool, counts: bool) -> DataFrame:
             return _blocks(texts, layout.block_words).withColumns({"asks": F.lit(asks), "counts": F.lit(counts)})
 
         blocks = blocks_of(docs, asks=True, counts=training is None)
         if training is not None:
             blocks = blocks.unionByName(blocks_of(training, asks=False, counts=True))
+        if count_unnamed and not (unnamed := docs.where("doc_id IS NULL")).isEmpty():
+            blocks = blocks.unionByName(blocks_of(unnamed.withColumn("doc_id", F.lit(0)), asks=False, counts=True))
+        self.spark = docs.sparkSession
         self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
         words = dict(self._blocks.groupBy("counts").sum("n_words").collect())
         self.counted_words = words.get(True, 0)
         self._table_bits = max(_MIN_PARTITION_BITS, (sum(words.values()) // layout.block_words).bit_length())
-        self._fan_out_bits = layout.fan_out_bits
+        self._block_bits = min(self._table_bits, layout.fan_out_bits)
+        self._layout = layout
+
+    def hash_ranges(self) -> list[HashRange]:
+        """Cut the hashes into a few equal ranges of whole partitions; for a small corpus, into one."""
+        size = 1 << (64 - min(_MAX_RANGE_BITS, self._block_bits, self._table_bits - _MIN_PARTITION_BITS))
+        return [HashRange(first, first + size - 1) for first in range(HashRange.first, HashRange.last, size)]
 
-    def _totals(self, ngrams: Ngrams) -> DataFrame:
-        bits = min(self._table_bits, self._fan_out_bits)
+    def _block_runs(self, blocks: DataFrame, ngrams: Ngrams, hashes: HashRange) -> DataFrame:
+        bits = self._block_bits
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    keys, counts = np.unique(_unpack_block(row).explode(ngrams)[0], return_counts=True)
+                    keys, counts = np.unique(hashes.pick(_unpack_block(row).explode(ngrams)[0]), return_counts=True)
                     yield from _runs(row["block"], keys, counts * row["counts"], bits).to_batches()
 
-        runs = self._blocks.mapInArrow(explode, _RUNS)
-        return store(_join_totals(runs, bits, self._table_bits, self._fan_out_bits))
+        return blocks.mapInArrow(explode, _RUNS)
+
+    def count_rows(self, ngrams: Ngrams, hashes: HashRange = HashRange()) -> DataFrame:
+        """Give each distinct ``ngram`` in a range its ``count``. A partition's hashes come in ascending order."""
+
+        def as_rows(received: pa.Table) -> pa.Table:
+            keys, counts, _ = _count_table(received)
+            return pa.table({"ngram": keys.view(np.int64), "count": counts})
+
+        runs, bits = self._block_runs(self._blocks.where("counts"), ngrams, hashes), self._block_bits
+        while bits < self._table_bits:
+            finer = min(bits + self._layout.fan_out_bits, self._table_bits)
+            runs, bits = _relay(runs, bits, finer, self._table_bits)[1], finer
+        return runs.groupBy("partition").applyInArrow(as_rows, "ngram long, count long")
+
+    def _answers(self, runs: DataFrame) -> DataFrame:
+        return _join_totals(runs, self._block_bits, self._table_bits, self._layout.fan_out_bits)
+
+    def _totals(self, ngrams: Ngrams, counts: DataFrame | None) -> DataFrame:
+        if counts is None:
+            return store(self._answers(self._block_runs(self._blocks, ngrams, HashRange())))
+
+        def looked_up(hashes: HashRange) -> DataFrame:
+            asked = self._block_runs(self._blocks.where("asks").withColumn("counts", F.lit(False)), ngrams, hashes)
+            entries = counts.where((F.col("width") == ngrams.width) & F.col("ngram").between(hashes.first, hashes.last))
+            known = _table_runs(entries, self._block_bits, self._layout.block_words)
+            return store(self._answers(asked.unionByName(known)).where("sender >= 0"))
+
+        # Distinct single words are few enough to go at once.
+        return reduce(DataFrame.unionByName, map(looked_up, self.hash_ranges() if ngrams.width > 1 else [HashRange()]))
 
     def map_tallies(
         self,
         kinds: Sequence[Ngrams],
         summarise: Callable[[Block, Iterator[Tally]], pa.Table],
         schema: str,
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """Call ``summarise`` on every block with its tally of each kind of n-gram, in the order given.
 
         The kinds are counted one after another, widest first, so only one count table is on disk at a time.
+        Given ``counts``, rows of ``ngram``, ``width`` and ``count``, they are looked up there instead.
         """
 
         def apply(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -269,8 +358,16 @@ class CountedCorpus:
         widest_first = sorted(enumerate(kinds), key=lambda kind: -kind[1].width)
         answers = reduce(
             DataFrame.unionByName,
-            [self._totals(ngrams).withColumn("kind", F.lit(number)) for number, ngrams in widest_first],
+            [self._totals(ngrams, counts).withColumn("kind", F.lit(number)) for number, ngrams in widest_first],
         )
+
+        def summaries(blocks: DataFrame) -> DataFrame:
+            wanted = answers.join(blocks.select(F.col("block").alias("sender")), "sender", "left_semi")
+            return blocks.groupBy("block").cogroup(wanted.groupBy("sender")).applyInArrow(apply, schema)
+
         asking = self._blocks.where("asks")
-        wanted = answers.join(asking.select(F.col("block").alias("sender")), "sender", "left_semi")
-        return asking.groupBy("block").cogroup(wanted.groupBy("sender")).applyInArrow(apply, schema)
+        if counts is None or len(self.hash_ranges()) == 1:
+            return summaries(asking)
+        # A table of rows stays on disk to the end, so only half of the blocks are shuffled beside it at a time.
+        half = F.xxhash64("block") < 0
+        return store(summaries(asking.where(half))).unionByName(store(summaries(asking.where(~half))))
