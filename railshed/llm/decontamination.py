@@ -5,7 +5,8 @@ of short template windows. The slots of a match must then be filled consistently
 become "Ana ... Ana" but not "Ana ... Raj". Only built-in DataFrame functions are used.
 
 A Bloom filter of the benchmark's windows discards nearly all of the corpus's windows where they are cut. A
-document is paired only with the items of which it has a rare window, and each pair is then verified in full.
+document is paired with the items of which it has a rare window, and each pair is then verified in full. Any other
+item can match only by its common windows, its *wording*, which is verified once for all the items that have it.
 """
 
 from __future__ import annotations
@@ -71,10 +72,9 @@ class Matching:
     Runs are consistent if their names are renamed one to one, and ``min_consistency`` of all their slots give
     a value one replacement only. ``min_matched_words`` unchanged words in a row count in any case.
 
-    Wording that more than ``max_sharing`` items have in common, such as an instruction, identifies none of
-    them. A match needs one other window of the item, unless the item has no rarer one.
-
-    ``filter_bytes`` bounds the Bloom filter that every task gets, and changes no result.
+    The last two settings change no result. Windows that more than ``max_sharing`` items have in common, such
+    as those of an instruction, are compared once for all items that are alike in them. ``filter_bytes`` bounds
+    the Bloom filter that every task gets.
     """
 
     window: int = 8
@@ -128,32 +128,63 @@ def _window_hash(rules: Matching) -> Column:
     return F.when(fixed_words >= rules.min_fixed_words, F.col("shape")).otherwise(literal)
 
 
+def _is_enough(words: Column, rules: Matching) -> Column:
+    return (words / F.col("item_length") >= rules.min_coverage) | (words >= rules.min_matched_words)
+
+
 def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
-    """Cut all items into windows, and mark with ``is_rare`` those that can identify their item."""
+    """Cut all items into windows, each with the number of items ``sharing`` it."""
     items = templates(_keyed(benchmark, "item_id", "item_key")).withColumn("item_length", F.size("words"))
     cut = _windows(items.where("item_length > 0").withColumn("width", F.least("item_length", F.lit(rules.window))))
     windows = store(cut.withColumn("hash", _window_hash(rules)).distinct())
     sharing = windows.groupBy("hash").agg(F.count_distinct("item_key").alias("sharing"))
-    rarest = F.min("sharing").over(Window.partitionBy("item_key", "view"))
     counted = salted_lookup(windows, sharing, "hash", "item_key")
-    marked = counted.withColumn("is_rare", F.col("sharing") <= F.greatest(rarest, F.lit(rules.max_sharing)))
-    renamed = marked.withColumnsRenamed({"words": "item_words", "start": "item_start"})
-    return store(renamed.drop("sharing", "view").distinct())
+    return store(counted.withColumnsRenamed({"words": "item_words", "start": "item_start"}).drop("view").distinct())
+
+
+def _wordings(common: DataFrame, rules: Matching) -> tuple[DataFrame, DataFrame]:
+    """Class items by their ``common`` windows, wherever those begin; give the classes' windows and members.
+
+    The windows come like those of an item without id or length, whose key is the members' ``wording``.
+    Members of one length form a ``group``, in which each has a ``rank`` by its id.
+    """
+    item = Window.partitionBy("item_key")
+    moved = common.withColumn("item_start", F.col("item_start") - F.min("item_start").over(item) + 1)
+    wording = F.xxhash64(F.sort_array(F.collect_list(F.xxhash64("item_start", "hash", "template", "item_words"))))
+    members = store(
+        moved.groupBy("item_key", "item_id", "item_length")
+        .agg(wording.alias("wording"))
+        .withColumn("group", F.xxhash64("wording", "item_length"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("item_id", "item_key")))
+    )
+
+    # While an item's commonest windows together cover too little, every match has a further one to be found by.
+    # A start has at most two windows, one per view, so a full frame always covers enough.
+    so_far = item.orderBy(F.desc("sharing"), "item_start", "hash").rowsBetween(-2 * rules.min_matched_words, 0)
+    places = F.sequence("item_start", F.col("item_start") + F.size("template") - 1)
+    covering = moved.withColumn("covered", _distinct(F.flatten(F.collect_list(places).over(so_far))))
+    windows = (
+        covering.join(members.select("item_key", "wording"), "item_key")
+        .groupBy("wording", "item_start", "hash", "template", "item_words")
+        .agg(F.max(_is_enough(F.col("covered"), rules)).alias("is_probe"))
+    )
+    return store(windows.withColumnRenamed("wording", "item_key")), members
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
-    """Pair all equal windows of the documents and items that have a rare one in common."""
-    index = _item_windows(benchmark, rules)
+def _document_windows(docs: DataFrame, index: DataFrame, rules: Matching) -> DataFrame:
+    """Keep the windows of the documents that some item may have."""
     known = BloomFilter.of(index.select(F.explode(F.array("shape", "hash"))), rules.filter_bytes)
     widths = index.agg(F.collect_set(F.size("template"))).first()[0] or [rules.window]
     texts = templates(_keyed(docs, "doc_id", "doc_key")).withColumn("width", F.explode(F.lit(widths)))
     passed = with_costly_column(_windows(texts).where(known.may_hold("shape")), "hash", _window_hash(rules))
-    hits = store(passed.where(known.may_hold("hash")).select("doc_id", "doc_key", "start", "words", "hash"))
+    return store(passed.where(known.may_hold("hash")).select("doc_id", "doc_key", "start", "words", "hash"))
+
 
-    rare = index.where("is_rare").select("hash", "item_key").distinct()
-    met = salted_lookup(hits.select("doc_key", "hash"), rare, "hash", "doc_key")
-    pairs = store(met.select("doc_key", "item_key").dropna().distinct())
-    return hits.join(salted_lookup(pairs, index, "item_key", "doc_key").hint("merge"), ["doc_key", "hash"])
+def _pairs(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair the documents and items that have a window in common which ``is_probe``."""
+    probes = index.where("is_probe").select("hash", "item_key").distinct()
+    met = salted_lookup(hits.select("doc_key", "hash"), probes, "hash", "doc_key")
+    return store(met.select("doc_key", "item_key").dropna().distinct())
 
 
 def _distinct(values: Column) -> Column:
@@ -176,16 +207,11 @@ def _is_consistent(rules: Matching) -> Column:
     return (one_to_one & mostly_kept) | let(F.sort_array(F.array_except("places", "changed")), has_long_stretch)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
-    """Pair documents (``doc_id``, ``text``) with the items (``item_id``, ``text``) that they hold.
-
-    Returns ``doc_id``, ``doc_key`` (a hash of the document's id and text), ``item_id``, ``first_word``
-    (where the match begins in the document, from 0), ``matched_words``, ``coverage`` (their share of the
-    item) and ``changed_slots``. Whole texts are compared, ignoring case, spacing and punctuation. Null and
-    wordless texts match nothing, repeated rows are reported once, and an empty table gives no rows.
-    """
+def _matches(hits: DataFrame, pairs: DataFrame, index: DataFrame, rules: Matching) -> DataFrame:
+    """Line up all equal windows of each pair, and measure its consistent runs."""
     pair = ["doc_id", "doc_key", "item_id", "item_key", "item_length"]
-    aligned = _matching_windows(docs, benchmark, rules).select(
+    asked_windows = salted_lookup(pairs, index, "item_key", "doc_key").hint("merge")
+    aligned = hits.join(asked_windows, ["doc_key", "hash"]).select(
         *pair,
         "item_start",
         (F.col("start") - F.col("item_start")).alias("shift"),
@@ -198,18 +224,65 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching
 
     changed = F.filter("slots", lambda slot: slot["asked"] != slot["found"])["place"]
     consistent = runs.withColumn("changed", changed).where(_is_consistent(rules))
-    totals = consistent.withColumn("place", F.explode("places")).groupBy(*pair).agg(
+    return consistent.withColumn("place", F.explode("places")).groupBy(*pair).agg(
         F.min(F.col("place") + F.col("shift") - 1).alias("first_word"),
         F.size(F.collect_set("place")).alias("matched_words"),
         F.expr("size(collect_set(IF(array_contains(changed, place), place, NULL)))").alias("changed_slots"),
     )
-    return (
-        totals.withColumn("coverage", F.col("matched_words") / F.col("item_length"))
-        .where((F.col("coverage") >= rules.min_coverage) | (F.col("matched_words") >= rules.min_matched_words))
-        .select("doc_id", "doc_key", "item_id", "first_word", "matched_words", "coverage", "changed_slots")
+
+
+def _member_leaks(held: DataFrame, pairs: DataFrame, members: DataFrame, rules: Matching, list_all: bool) -> DataFrame:
+    """Pass the matches of wordings on to their members, except to those that were judged in ``pairs`` of their own."""
+    groups = members.groupBy("wording", "group", "item_length").agg(F.max("rank").alias("size"))
+    enough = salted_lookup(held, groups, "wording", "doc_key").where(_is_enough(F.col("matched_words"), rules))
+    paired = salted_lookup(pairs, members, "item_key", "doc_key").dropna(subset="group")
+    exceptions = paired.groupBy("doc_key", "group").agg(F.collect_list("rank").alias("judged"))
+
+    judged = F.coalesce("judged", F.array())
+    left = F.col("size") - F.size(judged)
+    listed, n_items = (left, F.lit(1)) if list_all else (F.lit(1), left)
+    ranks = F.slice(F.array_except(F.sequence(F.lit(1), F.size(judged) + listed), judged), 1, listed)
+    named = enough.join(exceptions, ["doc_key", "group"], "left").where(left > 0).withColumn("n_items", n_items)
+    member = F.xxhash64("group", "rank").alias("member")
+    named = named.withColumn("rank", F.explode(ranks)).select(*held.columns, "item_length", "n_items", member)
+    return salted_lookup(named, members.select(member, "item_id"), "member", "doc_key").drop("member", "wording")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Matching, list_all: bool) -> DataFrame:
+    """Give the rows of :func:`find_leaks`, each standing for ``n_items``.
+
+    Unless ``list_all`` is set, items that a document holds alike are represented by their smallest id.
+    """
+    index = _item_windows(benchmark, rules).withColumn("is_probe", F.col("sharing") <= rules.max_sharing)
+    is_leak = _is_enough(F.col("matched_words"), rules) & F.isnotnull("item_length")
+    if (common := index.where("NOT is_probe")).isEmpty():
+        hits = _document_windows(docs, index, rules)
+        leaks = _matches(hits, _pairs(hits, index), index, rules).where(is_leak).withColumn("n_items", F.lit(1))
+    else:
+        wordings, members = _wordings(common, rules)
+        hits, targets = _document_windows(docs, index, rules), index.unionByName(wordings, allowMissingColumns=True)
+        pairs = _pairs(hits, targets)
+        matches = store(_matches(hits, pairs, targets, rules))
+        held = matches.where("item_length IS NULL").drop("item_id", "item_length")
+        shared = _member_leaks(held.withColumnRenamed("item_key", "wording"), pairs, members, rules, list_all)
+        leaks = matches.where(is_leak).drop("item_key").withColumn("n_items", F.lit(1)).unionByName(shared)
+    coverage = (F.col("matched_words") / F.col("item_length")).alias("coverage")
+    return leaks.select(
+        "doc_id", "doc_key", "item_id", "first_word", "matched_words", coverage, "changed_slots", "n_items"
     )
 
 
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
+    """Pair documents (``doc_id``, ``text``) with the items (``item_id``, ``text``) that they hold.
+
+    Returns ``doc_id``, ``doc_key`` (a hash of the document's id and text), ``item_id``, ``first_word``
+    (where the match begins in the document, from 0), ``matched_words``, ``coverage`` (their share of the
+    item) and ``changed_slots``. Whole texts are compared, ignoring case, spacing and punctuation. Null and
+    wordless texts match nothing, repeated rows are reported once, and an empty table gives no rows.
+    """
+    return _leaks(docs, benchmark, rules, list_all=True).drop("n_items")
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
     """Give every input row, also one with a null id or text, ``doc_id``, ``contaminated`` and ``n_items``.
 
@@ -219,8 +292,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = M
     """
     figures = ["matched_words", "coverage", "changed_slots"]
     best = F.min(F.struct((-F.col("matched_words")).alias("order"), "item_id", *figures))
-    leaks = find_leaks(docs, benchmark, rules).groupBy(F.struct("doc_id", "doc_key").alias("document")).agg(
-        F.count("*").alias("n_items"), best.alias("best")
+    found = _leaks(docs, benchmark, rules, list_all=False)
+    leaks = found.groupBy(F.struct("doc_id", "doc_key").alias("document")).agg(
+        F.sum("n_items").alias("n_items"), best.alias("best")
     )
     rows = _keyed(docs, "doc_id", "doc_key").select(F.struct("doc_id", "doc_key").alias("document"))
     return rows.join(leaks, "document", "left").select(
@@ -234,6 +308,6 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = M
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
     """Keep the rows that hold no benchmark item, with their columns unchanged."""
-    leaks = broadcast_if_small(find_leaks(docs, benchmark, rules).select("doc_id", "doc_key").distinct())
+    leaks = broadcast_if_small(_leaks(docs, benchmark, rules, list_all=False).select("doc_id", "doc_key").distinct())
     same_row = F.expr("doc.doc_id <=> leak.doc_id AND xxhash64(doc.doc_id, doc.text) = leak.doc_key")
     return docs.alias("doc").join(leaks.alias("leak"), same_row, "left_anti")

@@ -119,12 +119,35 @@ def test_a_shared_instruction_pairs_no_document_with_every_item_and_the_plan_is_
     items = [(n, f"{stem} q{chr(97 + n % 26)}{chr(97 + n // 26)} {prose(chance, 1)}") for n in range(100)]
     texts = [f"{stem} {prose(chance, 30)}" for _ in range(100)] + [items[7][1]]
     flagged = flag_contaminated(documents(spark, texts), frame(spark, ITEMS, items))
-    assert_rows(flagged.where("contaminated").select("doc_id", "n_items", "item_id", "coverage"), [(100, 1, 7, 1.0)])
-    *_, hits, pairs = stored
-    assert hits.count() < 20 * len(texts) and pairs.count() == 1
+    words = [re.findall(r"[^\W_]+", text) for _, text in items]
+    expected = [(n, 100, 0, len(stem.split()) / len(words[0])) for n in range(100)] + [(100, 100, 7, 1.0)]
+    assert_rows(flagged.where("contaminated").select("doc_id", "n_items", "item_id", "coverage"), expected)
+    *_, hits, pairs, matches = stored
+    assert hits.count() < 20 * len(texts) and pairs.count() == matches.count() == len(texts) + 1
     assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(map(final_plan, [*stored, flagged])))
 
 
+@pytest.mark.parametrize("max_sharing", [1, 16])
+def test_wording_that_many_items_share_loses_no_leak(spark, max_sharing):
+    chance = random.Random(4)
+    passage = "Tom ba de fi go lu me 3 km ba fi de lu go me".split()
+
+    def filler():
+        return chance.choices(["ba", "de", "Tom", "Ana", "12"], k=chance.choice([0, 1, 2, 9]))
+
+    items = [filler() + passage + filler() for _ in range(40)] + [[*passage, "Tom", "fi"]]
+    docs = [passage, passage[:9], passage[:12], ["Raj", *passage[1:], "Sue", "fi"], *items[:8]]
+    docs += [filler() + [chance.choice(["Tom", "Raj"]), *passage[1:]] + filler() for _ in range(20)]
+    held = [sorted((-n, i) for i, item in enumerate(items) if (n := plain_match(doc, item))) for doc in docs]
+    assert len(held[0]) == len(items) > len(held[2]) > 0
+    tables = documents(spark, map(" ".join, docs)), frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    rules = Matching(max_sharing=max_sharing)
+    leaks = find_leaks(*tables, rules).select("doc_id", "item_id", "matched_words")
+    assert_rows(leaks, [(d, i, -n) for d, found in enumerate(held) for n, i in found])
+    flagged = flag_contaminated(*tables, rules).where("contaminated").select("doc_id", "n_items", "item_id")
+    assert_rows(flagged, [(d, len(found), found[0][1]) for d, found in enumerate(held) if found])
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     clean = odd_rows()
     leaky = [(None, QUESTION), (5, QUESTION), (8, QUESTION), (8, QUESTION), (9, f"{clean[3][1]} {QUESTION}")]
