@@ -80,3 +80,12 @@ def test_the_command_line_offers_every_job_and_saves_a_result(spark, small_dir,
     assert len(JOBS) == 15
     main(["document_shards", small_dir, "--save", str(tmp_path / "shards")])
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(table_rows(small_dir, "documents"))
+
+
+def test_a_passage_that_many_benchmark_items_share_is_removed(spark, tmp_path):
+    # The passage and its questions are made up for the test.
+    passage = "the old ferry left the harbour at dawn and reached the island long before the storm broke"
+    items = [(n, f"{passage} what does line {chr(97 + n)} mean") for n in range(20)]
+    frame(spark, "item_id long, text string", items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = frame(spark, DOCS, [(1, f"we read that {passage} and went home"), (2, "the old ferry left the harbour")])
+    assert ids(corpus_pipeline.keep_unseen(spark, docs, str(tmp_path))) == {2}
