@@ -20,9 +20,20 @@ NORM_MOMENTUM = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
+# Up to this many inputs, multiplying by a batch's zeros is faster than looking up each row's flag.
+MAX_SPELLED_INPUTS = 64
+
+# So many rows' hidden values fit in a processor's cache.
+CACHED_ROWS = 1024
+
 Positions = np.ndarray | None
 
 
+def saturated(features: np.ndarray, limit: float | None) -> np.ndarray:
+    """Bend values smoothly towards a ``limit``, if there is one."""
+    return features if limit is None else limit * np.tanh(features / limit)
+
+
 def _row_by_row(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Multiply matrices. Unlike BLAS, ``einsum`` gives a row the same last digits in any batch."""
     return np.einsum("ri,iu->ru", values, weights)
@@ -34,6 +45,16 @@ def _weighted_sums(values: np.ndarray, positions: Positions, weights: np.ndarray
     return times(values[:, :-1], weights[: values.shape[1] - 1]) + values[:, -1:] * weights[positions]
 
 
+def _spelled_out(values: np.ndarray, positions: Positions, inputs: int) -> tuple[np.ndarray, Positions]:
+    """Give a batch one column per input, and no positions, unless the inputs are many."""
+    if positions is None or inputs > MAX_SPELLED_INPUTS:
+        return values, positions
+    full = np.zeros((len(values), inputs))
+    full[:, : values.shape[1] - 1] = values[:, :-1]
+    full[np.arange(len(values)), positions] = values[:, -1]
+    return full, None
+
+
 def _add_weight_gradient(total: np.ndarray, values: np.ndarray, positions: Positions, error: np.ndarray) -> None:
     if positions is None:
         total += values.T @ error
@@ -91,23 +112,34 @@ class Network:
         """Give a network of the same design with a copy of ``state``."""
         return Network(self.widths, state, self.input_limit)
 
-    def _saturated(self, features: np.ndarray) -> np.ndarray:
-        return features if self.input_limit is None else self.input_limit * np.tanh(features / self.input_limit)
-
     def _as_layers(self, vector: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         layers, start = [], 0
         for rows, units in self._shapes:
             layer = vector[start : start + rows * units].reshape(rows, units)
-            layers.append((layer[:-4], *layer[-4:]))
+            layers.append((layer[:-4], layer[-4], layer[-3], layer[-2], layer[-1]))
             start += rows * units
         return layers
 
     def logits(self, features: np.ndarray, positions: Positions = None) -> np.ndarray:
         """Score rows, each with the same result in any batch."""
-        values = self._saturated(features)
+        return self._forward(saturated(features, self.input_limit), positions, _row_by_row)
+
+    def losses(self, features: np.ndarray, labels: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Give each row's cross-entropy, a few rows at a time. Its last digits may depend on the rows around it."""
+        losses = np.empty(len(labels))
+        for start in range(0, len(labels), CACHED_ROWS):
+            rows = slice(start, start + CACHED_ROWS)
+            inputs = _spelled_out(saturated(features[rows], self.input_limit), positions[rows], self.widths[0])
+            losses[rows] = cross_entropy(self._forward(*inputs, np.matmul), labels[rows])
+        return losses
+
+    def _forward(self, values: np.ndarray, positions: Positions, times: Callable) -> np.ndarray:
         for depth, (weights, scale, shift, mean, variance) in enumerate(self._layers[:-1]):
-            centred = _weighted_sums(values, None if depth else positions, weights, _row_by_row) - mean
-            values = np.maximum(centred * (scale / np.sqrt(variance + NORM_EPSILON)) + shift, 0)
+            values = _weighted_sums(values, None if depth else positions, weights, times)
+            values -= mean
+            values *= scale / np.sqrt(variance + NORM_EPSILON)
+            values += shift
+            np.maximum(values, 0, out=values)
         weights, _, bias, _, _ = self._layers[-1]
         return (values * weights[:, 0]).sum(axis=1) + bias
 
@@ -120,34 +152,45 @@ class Network:
         positions: Positions = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Give a batch's logits and its mean loss's gradient, updating the running statistics."""
-        rows, values, trail = len(labels), self._saturated(features), []
+        rows, ones, trail = len(labels), np.ones(len(labels)), []
+        values, positions = _spelled_out(saturated(features, self.input_limit), positions, self.widths[0])
+        # Factors that hold for a whole unit, such as dropout's boost, go on its weights instead of on every row.
+        boost = 1 / (1 - dropout)
         for weights, scale, shift, running_mean, running_variance in self._layers[:-1]:
-            sums = _weighted_sums(values, None if trail else positions, weights, np.matmul)
-            mean = sums.sum(axis=0) / rows
-            centred = sums - mean
-            squares = (centred * centred).sum(axis=0)
+            centred = _weighted_sums(values, None if trail else positions, weights, np.matmul)
+            mean = ones @ centred / rows
+            centred -= mean
+            squares = np.einsum("ru,ru->u", centred, centred)
             running_mean += NORM_MOMENTUM * (mean - running_mean)
             running_variance += NORM_MOMENTUM * (squares / max(rows - 1, 1) - running_variance)
             spread = np.sqrt(squares / rows + NORM_EPSILON)
-            normal = centred / spread
-            active = normal * scale + shift
-            gate = ((active > 0) & (random.random(active.shape) >= dropout)) / (1 - dropout)
-            trail.append((values, normal, scale / spread, gate))
-            values = active * gate
+            gain = boost * scale / spread
+            active = centred * gain
+            active += boost * shift
+            gate = ((active > 0) & (random.random(active.shape) >= dropout)).astype(np.float64)
+            trail.append((values, centred, spread, gain, gate))
+            values = np.multiply(active, gate, out=active)
         weights, _, bias, _, _ = self._layers[-1]
         logits = values @ weights[:, 0] + bias
 
-        gradient = np.zeros_like(self.parameters)
+        gradient = np.zeros(len(self.parameters))
         *hidden, (d_weights, _, d_bias, _, _) = self._as_layers(gradient)
         error = (sigmoid(logits) - labels)[:, None] / rows
-        d_weights[:], d_bias[:] = values.T @ error, error.sum()
+        d_weights[:], d_bias[:] = values.T @ error, ones @ error
         for depth in reversed(range(len(hidden))):
-            inputs, normal, gain, gate = trail[depth]
+            inputs, centred, spread, gain, gate = trail[depth]
             d_weights, d_scale, d_shift, _, _ = hidden[depth]
-            error = error @ self._layers[depth + 1][0].T * gate
-            d_scale[:], d_shift[:] = (error * normal).sum(axis=0), error.sum(axis=0)
-            error = (error - (d_shift + normal * d_scale) / rows) * gain
+            error = np.dot(error, np.ascontiguousarray(weights.T))
+            error *= gate
+            total, along = ones @ error, np.einsum("ru,ru->u", error, centred) / spread
+            d_scale[:], d_shift[:] = boost * along, boost * total
+            centred *= along / (spread * rows)
+            centred += total / rows
+            error -= centred
             _add_weight_gradient(d_weights, inputs, None if depth else positions, error)
+            d_weights *= gain
+            if depth:
+                weights = self._layers[depth][0] * gain
         return logits, gradient
 
     def adam_step(self, gradient: np.ndarray, rate: float) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import ColumnOrName
 from railshed.model.journal import Journal
-from railshed.model.network import Network, cross_entropy
+from railshed.model.network import Network
 from railshed.model.shards import MAX_SHARD_VALUES, Shard, Shards, network_inputs
 from railshed.operators.splits import SEED
 
@@ -89,10 +89,11 @@ class _Assignment(NamedTuple):
 
     def run(self, shard: Shard) -> np.ndarray:
         """Measure and then train a copy of the network, giving sums that add up across shards."""
-        settings, network = self.settings, self.network.with_state(self.network.state)
+        # The shard's features are saturated already, so the copy has no input limit.
+        settings, network = self.settings, Network(self.network.widths, self.network.state)
         train = np.flatnonzero(np.isin(shard.parts, self.train_parts))
         validation = np.flatnonzero(np.isin(shard.parts, self.validation_parts))
-        losses = cross_entropy(network.logits(shard.features, shard.positions), shard.labels)
+        losses = network.losses(shard.features, shard.labels, shard.positions)
         measures = [len(train), losses[train].sum(), len(validation), losses[validation].sum()]
 
         # A last batch of one row cannot be normalised, so that row joins the batch before it.
@@ -196,7 +197,8 @@ def train_networks(
         Training(_Assignment(settings, *plan, start, round_no=1, rate=settings.learning_rate), must_validate)
         for plan in plans
     ]
-    with Shards(examples, part, key, settings.seed, settings.max_shard_values, settings.shards) as shards:
+    dealing = (settings.seed, settings.max_shard_values, settings.shards)
+    with Shards(examples, part, key, *dealing, settings.input_limit) as shards:
         journal = None
         if progress_dir is not None:
             journal = Journal(examples.sparkSession, progress_dir, (settings, plans, widths, shards.checksum()))

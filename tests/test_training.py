@@ -1,5 +1,6 @@
 """The network's arithmetic, and its distributed training on a planted signal."""
 
+import tracemalloc
 from dataclasses import replace
 from unittest import mock
 
@@ -66,6 +67,29 @@ def test_one_stored_flag_gives_the_logits_and_gradient_of_the_full_row():
     np.testing.assert_allclose(from_narrow, network.gradient(full, labels, 0.1, np.random.default_rng(0))[1])
 
 
+@pytest.mark.parametrize("inputs", [9, 200])
+def test_few_and_many_flags_give_the_losses_and_gradient_of_the_full_rows(inputs):
+    random, rows = np.random.default_rng(16), 2500
+    network, labels = Network.initial((inputs, 5, 4), random, input_limit=4.0), random.integers(0, 2, rows)
+    narrow, positions, full = random.normal(size=(rows, 4)), random.integers(3, inputs, rows), np.zeros((rows, inputs))
+    full[:, :3], full[np.arange(rows), positions] = narrow[:, :3], narrow[:, 3]
+    np.testing.assert_allclose(network.losses(narrow, labels, positions), cross_entropy(network.logits(full), labels))
+    from_narrow = network.gradient(narrow, labels, 0.1, np.random.default_rng(0), positions)[1]
+    np.testing.assert_allclose(from_narrow, network.gradient(full, labels, 0.1, np.random.default_rng(0))[1])
+
+
+def test_a_round_works_in_less_memory_than_its_shard_takes():
+    random, rows = np.random.default_rng(17), 20_000
+    shard = shards.Shard(0, random.random((rows, 20)), random.integers(0, 2, rows), np.zeros(rows), np.full(rows, 19))
+    assignment = training._Assignment(training.UNTIL_STALLED, [0], [], Network.initial((20, 32, 16), random), 1, 0.005)
+    tracemalloc.start()
+    try:
+        assignment.run(shard)
+        assert tracemalloc.get_traced_memory()[1] < shard.features.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_pass_by_pass_network_takes_its_inputs_as_they_are(planted):
     network = training.train_classifier(planted, replace(training.PASS_BY_PASS, max_rounds=1))
     near, far = network.logits(np.array([[1e6] * 4, [2e6] * 4]))
