@@ -256,3 +256,11 @@ def test_shuffling_finds_the_features_that_matter(planted):
 
 def test_odds_need_both_classes(planted):
     assert baselines.odds_ratios(planted.filter("label = 1"), list("abcd")).count() == 0
+
+
+def test_the_perceptron_stores_every_training_row_but_no_spare_column(planted):
+    with mock.patch.object(baselines.MultilayerPerceptronClassifier, "fit", side_effect=InterruptedError) as fit:
+        with pytest.raises(InterruptedError):
+            baselines.perceptron_scores(planted)
+    (train,) = fit.call_args.args
+    assert (train.columns, train.count()) == (["label", "features"], 2000)
