@@ -5,6 +5,7 @@ from dataclasses import replace
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +265,22 @@ def test_the_perceptron_stores_every_training_row_but_no_spare_column(planted):
             baselines.perceptron_scores(planted)
     (train,) = fit.call_args.args
     assert (train.columns, train.count()) == (["label", "features"], 2000)
+
+
+def test_a_large_shard_is_stored_in_small_blocks_and_arrives_whole_and_in_order(spark):
+    rows = spark.range(30_000).selectExpr("id", "array(DOUBLE(id), 1D) AS features", "1D AS label")
+    in_order = [row.id for row in shards.deal(rows, "id", seed=0, count=1).select("id").collect()]
+    with shards.Shards(rows, F.lit(0), "id", seed=0, count=1) as dealt:
+        assert dealt._packed.agg(F.max(F.length("matrix"))).first()[0] <= 256 << 10
+        assert len(dealt) == 1
+        assert dealt.total(lambda shard: shard.features[:, 0]).tolist() == in_order
+
+
+def test_blocks_are_the_same_however_their_rows_were_batched(monkeypatch):
+    monkeypatch.setattr(shards, "BLOCK_BYTES", 400)
+    numbers = list(range(25))
+    rows = pa.table(dict.fromkeys(["part", "label", "position"], numbers) | {"shard": [3] * 25})
+    rows = rows.append_column("values", pa.array([[n, 0.5] for n in numbers]))
+    first, *others = (list(shards._pack(None, rows.to_batches(size))) for size in (1, 7, 10, 25))
+    assert [block["rows"][0].as_py() for block in first] == [10, 10, 5]
+    assert others == [first] * 3
