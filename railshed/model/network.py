@@ -121,8 +121,13 @@ class Network:
         return layers
 
     def logits(self, features: np.ndarray, positions: Positions = None) -> np.ndarray:
-        """Score rows, each with the same result in any batch."""
-        return self._forward(saturated(features, self.input_limit), positions, _row_by_row)
+        """Score rows, a few at a time, each with the same result in any batch."""
+        logits = np.empty(len(features))
+        for start in range(0, len(features), CACHED_ROWS):
+            rows = slice(start, start + CACHED_ROWS)
+            own = None if positions is None else positions[rows]
+            logits[rows] = self._forward(saturated(features[rows], self.input_limit), own, _row_by_row)
+        return logits
 
     def losses(self, features: np.ndarray, labels: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Give each row's cross-entropy, a few rows at a time. Its last digits may depend on the rows around it."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railshed.model.network import Network, sigmoid
+from railshed.model.network import Network, saturated, sigmoid
 from railshed.model.shards import as_matrix, deal, network_inputs
 from railshed.model.training import UNTIL_STALLED, TrainingSettings, train_networks
 from railshed.operators.joins import broadcast_if_small
@@ -121,13 +121,17 @@ def permutation_importance(
         if not (batches := [batch for batch in batches if batch.num_rows]):
             return
         rows = pa.Table.from_batches(batches)
-        features, labels = as_matrix(rows["values"]), rows["label"].to_numpy()
-        random = np.random.default_rng(seed)
+        labels, positions = rows["label"].to_numpy(), rows["position"].to_numpy()
+        # The features are saturated once for all trials, so the network's copy has no input limit.
+        features = saturated(as_matrix(rows["values"]).copy(), network.input_limit)
+        unlimited, random = Network(network.widths, network.state), np.random.default_rng(seed)
         for trial in range(-1, len(columns) * repeats):
-            shuffled = features.copy()
+            column = features[:, trial // repeats]
+            in_order = column.copy()
             if trial >= 0:
-                random.shuffle(shuffled[:, trial // repeats])
-            probability = sigmoid(network.logits(shuffled, rows["position"].to_numpy()))
+                random.shuffle(column)
+            probability = sigmoid(unlimited.logits(features, positions))
+            column[:] = in_order
             yield pa.record_batch(
                 {"trial": np.full(len(rows), trial), "label": labels, "probability": probability}
             )

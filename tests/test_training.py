@@ -284,3 +284,16 @@ def test_blocks_are_the_same_however_their_rows_were_batched(monkeypatch):
     first, *others = (list(shards._pack(None, rows.to_batches(size))) for size in (1, 7, 10, 25))
     assert [block["rows"][0].as_py() for block in first] == [10, 10, 5]
     assert others == [first] * 3
+
+
+def test_scoring_works_in_less_memory_than_its_rows_take():
+    random, rows = np.random.default_rng(18), 20_000
+    network = Network.initial((30, 32, 16), random, input_limit=4.0)
+    features, positions = random.random((rows, 20)), random.integers(19, 30, rows)
+    tracemalloc.start()
+    try:
+        logits = network.logits(features, positions)
+        assert tracemalloc.get_traced_memory()[1] < features.nbytes
+    finally:
+        tracemalloc.stop()
+    assert (logits[::97] == network.logits(features[::97], positions[::97])).all()
