@@ -38,6 +38,9 @@ from railshed.sources.folders import publish_json, read_json
 # Marks a vector column in which all rows store the same leading positions, and then one position of their own.
 ONE_FLAG_LAYOUT = "one_flag_layout"
 
+# Holds the numbers of such a vector in a plain struct, which costs far less to build than the vector.
+PLAIN_FEATURES = "plain_features"
+
 
 def distinct_groups(rows: DataFrame, column: str = "agency") -> DataFrame:
     """List a column's distinct non-null values in code point order."""
@@ -92,20 +95,21 @@ def assemble_features(rows: DataFrame, columns: Sequence[str] = INDICATORS, flag
     """Add ``features``, a sparse MLlib vector: the ``columns``, followed by that many 0/1 ``flags``.
 
     The flag at a row's ``agency_index`` is 1, and none is if that is null. A row stores one flag only.
+    ``plain_features`` has the same ``values``, the last one's ``position`` and the number of ``inputs``.
+    Spark builds no vector for a job that reads only those.
     """
     positions, values = [F.lit(position) for position in range(len(columns))], list(map(F.col, columns))
     if flags:
         positions.append(len(columns) + F.zeroifnull("agency_index"))
         values.append(F.isnotnull("agency_index"))
-    sparse = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(len(columns) + flags).alias("size"),
-        F.array(*[position.cast("int") for position in positions]).alias("indices"),
-        F.array(*[F.coalesce(value.cast("double"), F.lit(math.nan)) for value in values]).alias("values"),
-    )
+    size, indices = F.lit(len(columns) + flags), F.array(*[position.cast("int") for position in positions])
+    numbers = F.array(*[F.coalesce(value.cast("double"), F.lit(math.nan)) for value in values]).alias("values")
+    plain = F.struct(numbers, F.get(indices, len(positions) - 1).alias("position"), size.alias("inputs"))
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), size.alias("size"), indices.alias("indices"), numbers)
     # Spark cannot cast a struct to a vector, and MLlib's assembler would give each row a layout of its own.
     vector = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
-    return rows.withColumn("features", vector).withMetadata("features", {ONE_FLAG_LAYOUT: True})
+    assembled = rows.withColumns({"features": vector, PLAIN_FEATURES: plain})
+    return assembled.withMetadata("features", {ONE_FLAG_LAYOUT: True})
 
 
 def cleared(stations: DataFrame) -> DataFrame:

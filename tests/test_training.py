@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railshed.model import baselines, shards, training, validation
 from railshed.model.classifier import score
 from railshed.model.network import Network, cross_entropy
+from railshed.operators.features import assemble_features
 from railshed.operators.metrics import log_loss, roc_auc
 from tests.helpers import assert_rows, frame
 
@@ -297,3 +298,27 @@ def test_scoring_works_in_less_memory_than_its_rows_take():
     finally:
         tracemalloc.stop()
     assert (logits[::97] == network.logits(features[::97], positions[::97])).all()
+
+
+@pytest.fixture
+def assembled(spark):
+    rows = [(0, 1.0, 0.1 + 0.2, 2), (1, 0.0, -1e-300, None), (2, 1.0, None, 0)]
+    stations = frame(spark, "id long, label double, a double, agency_index long", rows).repartition(2)
+    return assemble_features(stations, ["a"], flags=3)
+
+
+def test_the_network_trains_and_scores_without_turning_features_into_text(assembled):
+    with mock.patch.object(shards, "materialize") as store:
+        shards.Shards(assembled, F.lit(0), "id", seed=0)
+    scored = score(Network((4, 2)), assembled).select("probability")
+    for rows in (store.call_args.args[0], scored):
+        assert "json" not in rows._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_the_networks_inputs_are_those_of_the_feature_vector(assembled):
+    def inputs(rows):
+        return [repr(row) for row in rows.select("id", *shards.network_inputs(rows)).orderBy("id").collect()]
+
+    assert inputs(assembled) == inputs(assembled.select("id", "features"))
+    replaced = assembled.withColumn("features", F.array(F.lit(7.0)))
+    assert inputs(replaced) == inputs(replaced.select("id", "features"))
