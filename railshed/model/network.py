@@ -45,7 +45,7 @@ def _weighted_sums(values: np.ndarray, positions: Positions, weights: np.ndarray
     return times(values[:, :-1], weights[: values.shape[1] - 1]) + values[:, -1:] * weights[positions]
 
 
-def _spelled_out(values: np.ndarray, positions: Positions, inputs: int) -> tuple[np.ndarray, Positions]:
+def spelled_out(values: np.ndarray, positions: Positions, inputs: int) -> tuple[np.ndarray, Positions]:
     """Give a batch one column per input, and no positions, unless the inputs are many."""
     if positions is None or inputs > MAX_SPELLED_INPUTS:
         return values, positions
@@ -134,7 +134,7 @@ class Network:
         losses = np.empty(len(labels))
         for start in range(0, len(labels), CACHED_ROWS):
             rows = slice(start, start + CACHED_ROWS)
-            inputs = _spelled_out(saturated(features[rows], self.input_limit), positions[rows], self.widths[0])
+            inputs = spelled_out(saturated(features[rows], self.input_limit), positions[rows], self.widths[0])
             losses[rows] = cross_entropy(self._forward(*inputs, np.matmul), labels[rows])
         return losses
 
@@ -158,7 +158,7 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Give a batch's logits and its mean loss's gradient, updating the running statistics."""
         rows, ones, trail = len(labels), np.ones(len(labels)), []
-        values, positions = _spelled_out(saturated(features, self.input_limit), positions, self.widths[0])
+        values, positions = spelled_out(saturated(features, self.input_limit), positions, self.widths[0])
         # Factors that hold for a whole unit, such as dropout's boost, go on its weights instead of on every row.
         boost = 1 / (1 - dropout)
         for weights, scale, shift, running_mean, running_variance in self._layers[:-1]:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import ColumnOrName
 from railshed.model.journal import Journal
-from railshed.model.network import Network
+from railshed.model.network import CACHED_ROWS, Network, Positions, spelled_out
 from railshed.model.shards import MAX_SHARD_VALUES, Shard, Shards, network_inputs
 from railshed.operators.splits import SEED
 
@@ -77,6 +78,22 @@ class RoundRecord(NamedTuple):
     learning_rate: float
 
 
+def _batches(
+    shard: Shard, order: np.ndarray, size: int, inputs: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, Positions]]:
+    """Give the features, labels and positions of each batch of rows, looking up several batches at a time."""
+    # A last batch of one row cannot be normalised, so that row joins the batch before it.
+    cuts = [0, *range(size, len(order) - 1, size), len(order)]
+    for spans in batched(pairwise(cuts), max(1, CACHED_ROWS // size)):
+        first = spans[0][0]
+        rows = order[first : spans[-1][1]]
+        features, positions = spelled_out(shard.features[rows], shard.positions[rows], inputs)
+        labels = shard.labels[rows]
+        for start, end in spans:
+            batch = slice(start - first, end - first)
+            yield features[batch], labels[batch], None if positions is None else positions[batch]
+
+
 class _Assignment(NamedTuple):
     """What every shard is to do for one model in one round."""
 
@@ -96,13 +113,11 @@ class _Assignment(NamedTuple):
         losses = network.losses(shard.features, shard.labels, shard.positions)
         measures = [len(train), losses[train].sum(), len(validation), losses[validation].sum()]
 
-        # A last batch of one row cannot be normalised, so that row joins the batch before it.
-        cuts = range(settings.batch_size, len(train) - 1, settings.batch_size)
         random = np.random.default_rng([settings.seed, self.round_no, shard.number])
         for _ in range(settings.passes_per_round if len(train) else 0):
-            for batch in np.split(random.permutation(train), cuts):
-                features, labels = shard.features[batch], shard.labels[batch]
-                _, gradient = network.gradient(features, labels, settings.dropout, random, shard.positions[batch])
+            order = random.permutation(train)
+            for features, labels, positions in _batches(shard, order, settings.batch_size, network.widths[0]):
+                _, gradient = network.gradient(features, labels, settings.dropout, random, positions)
                 network.adam_step(gradient, self.rate)
         return np.concatenate([measures, network.state * len(train)])
 

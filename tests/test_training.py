@@ -322,3 +322,15 @@ def test_the_networks_inputs_are_those_of_the_feature_vector(assembled):
     assert inputs(assembled) == inputs(assembled.select("id", "features"))
     replaced = assembled.withColumn("features", F.array(F.lit(7.0)))
     assert inputs(replaced) == inputs(replaced.select("id", "features"))
+
+
+@pytest.mark.parametrize("inputs", [9, 200])
+@pytest.mark.parametrize("rows, sizes", [(1, [1]), (66, [64, 2]), (2049, [64] * 31 + [65])])
+def test_batches_that_are_looked_up_together_hold_every_row_once_and_in_order(inputs, rows, sizes):
+    random = np.random.default_rng(19)
+    shard = shards.Shard(0, random.random((rows, 4)), np.arange(rows), np.zeros(rows), random.integers(3, inputs, rows))
+    network, order = Network.initial((inputs, 5), random), random.permutation(rows)
+    features, labels, positions = zip(*training._batches(shard, order, 64, inputs))
+    assert list(map(len, labels)) == sizes and (np.concatenate(labels) == order).all()
+    logits = np.concatenate(list(map(network.logits, features, positions)))
+    np.testing.assert_allclose(logits, network.logits(shard.features, shard.positions)[order])
