@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railshed.model.classifier import StationClassifier
 from railshed.operators.metrics import classification_metrics
 from railshed.operators.ordering import Distribution
-from railshed.schemas import SIZE_COLUMNS
+from railshed.schemas import INDICATORS, SIZE_COLUMNS
 from railshed.sources.stored import StoredTable
 from railshed.streaming.runner import start_into_table
 
@@ -27,7 +27,7 @@ def start_station_scoring(
         scores = replace(classifier, encoder=encoder).score(batch)
         table.append(scores.select("station_id", "agency", "probability", "prediction"), load_id)
 
-    return start_into_table(stations, append_scores, output_dir, every)
+    return start_into_table(stations.select("station_id", "agency", *INDICATORS), append_scores, output_dir, every)
 
 
 def start_score_metrics(

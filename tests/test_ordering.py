@@ -124,3 +124,13 @@ def test_equal_rows_get_different_but_repeatable_ids(spark):
     ids = splits.with_station_id(copies)
     assert ids.select("station_id").distinct().count() == ids.count() == 70_000
     assert ids.exceptAll(splits.with_station_id(copies.repartition(3))).isEmpty()
+
+
+def test_a_batchs_values_are_not_paired_with_every_bucket_of_their_agency(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("'a' AS agency", "DOUBLE(id) AS size")
+    distribution, hits = ordering.Distribution(ordering.value_counts(rows, ["size"])), []
+    monkeypatch.setattr(ordering, "broadcast_if_small", lambda hit: hits.append(hit) or hit)
+    assert distribution.around(rows, ["size"]).count() == 3000
+    plan = hits[0]._jdf.queryExecution().optimizedPlan().toString()
+    (join,) = (line for line in plan.splitlines() if "Join " in line)
+    assert "_bucket" in join
