@@ -9,7 +9,9 @@ position, such as its own agency's flag, and the other inputs beyond its leading
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +31,14 @@ CACHED_ROWS = 1024
 Positions = np.ndarray | None
 
 
+@contextmanager
+def unbuffered(rows: int) -> Iterator[None]:
+    """Keep NumPy from copying runs of so many ``rows`` into a larger buffer, which costs more than their arithmetic."""
+    with np.errstate():
+        np.setbufsize(max(16, min(rows, CACHED_ROWS) // 16 * 16))
+        yield
+
+
 def saturated(features: np.ndarray, limit: float | None) -> np.ndarray:
     """Bend values smoothly towards a ``limit``, if there is one."""
     return features if limit is None else limit * np.tanh(features / limit)
@@ -55,11 +65,9 @@ def spelled_out(values: np.ndarray, positions: Positions, inputs: int) -> tuple[
     return full, None
 
 
-def _add_weight_gradient(total: np.ndarray, values: np.ndarray, positions: Positions, error: np.ndarray) -> None:
-    if positions is None:
-        total += values.T @ error
-        return
-    total[: values.shape[1] - 1] += values[:, :-1].T @ error
+def _flagged_weight_gradient(total: np.ndarray, values: np.ndarray, positions: np.ndarray, error: np.ndarray) -> None:
+    total[: values.shape[1] - 1] = values[:, :-1].T @ error
+    total[values.shape[1] - 1 :] = 0
     cells = positions[:, None] * error.shape[1] + np.arange(error.shape[1])
     np.add.at(total.reshape(-1), cells.reshape(-1), (values[:, -1:] * error).reshape(-1))
 
@@ -95,6 +103,8 @@ class Network:
         self.state = np.zeros(3 * size + 1) if state is None else np.array(state, dtype=np.float64)
         self.parameters, self._momentum, self._velocity = self.state[:-1].reshape(3, size)
         self._layers = self._as_layers(self.parameters)
+        self._slopes = np.zeros(size)
+        self._slope_layers = self._as_layers(self._slopes)
 
     @classmethod
     def initial(cls, widths: Sequence[int], random: np.random.Generator, input_limit: float | None = None) -> Network:
@@ -126,21 +136,32 @@ class Network:
         for start in range(0, len(features), CACHED_ROWS):
             rows = slice(start, start + CACHED_ROWS)
             own = None if positions is None else positions[rows]
-            logits[rows] = self._forward(saturated(features[rows], self.input_limit), own, _row_by_row)
+            logits[rows] = self._forward(saturated(features[rows], self.input_limit), own)
         return logits
 
     def losses(self, features: np.ndarray, labels: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Give each row's cross-entropy, a few rows at a time. Its last digits may depend on the rows around it."""
+        # With fixed statistics, normalising is a change of the weights and a bias.
+        folded = []
+        for weights, scale, shift, mean, variance in self._layers[:-1]:
+            gain = scale / np.sqrt(variance + NORM_EPSILON)
+            biases = np.tile(shift - mean * gain, (CACHED_ROWS, 1))
+            folded.append((weights * gain, biases, np.zeros_like(biases)))
+        last_weights, _, last_bias, _, _ = self._layers[-1]
         losses = np.empty(len(labels))
         for start in range(0, len(labels), CACHED_ROWS):
             rows = slice(start, start + CACHED_ROWS)
-            inputs = spelled_out(saturated(features[rows], self.input_limit), positions[rows], self.widths[0])
-            losses[rows] = cross_entropy(self._forward(*inputs, np.matmul), labels[rows])
+            values, own = spelled_out(saturated(features[rows], self.input_limit), positions[rows], self.widths[0])
+            for weights, biases, zeros in folded:
+                values, own = _weighted_sums(values, own, weights, np.matmul), None
+                values += biases[: len(values)]
+                np.maximum(values, zeros[: len(values)], out=values)
+            losses[rows] = cross_entropy(values.dot(last_weights[:, 0]) + last_bias, labels[rows])
         return losses
 
-    def _forward(self, values: np.ndarray, positions: Positions, times: Callable) -> np.ndarray:
+    def _forward(self, values: np.ndarray, positions: Positions) -> np.ndarray:
         for depth, (weights, scale, shift, mean, variance) in enumerate(self._layers[:-1]):
-            values = _weighted_sums(values, None if depth else positions, weights, times)
+            values = _weighted_sums(values, None if depth else positions, weights, _row_by_row)
             values -= mean
             values *= scale / np.sqrt(variance + NORM_EPSILON)
             values += shift
@@ -157,52 +178,66 @@ class Network:
         positions: Positions = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Give a batch's logits and its mean loss's gradient, updating the running statistics."""
-        rows, ones, trail = len(labels), np.ones(len(labels)), []
-        values, positions = spelled_out(saturated(features, self.input_limit), positions, self.widths[0])
+        rows, shares, trail = len(labels), np.full(len(labels), 1 / len(labels)), []
+        features, positions = spelled_out(saturated(features, self.input_limit), positions, self.widths[0])
         # Factors that hold for a whole unit, such as dropout's boost, go on its weights instead of on every row.
         boost = 1 / (1 - dropout)
+        # Hidden values are stored unit by unit, so that normalising works on long runs of adjacent numbers.
+        values = features.T
         for weights, scale, shift, running_mean, running_variance in self._layers[:-1]:
-            centred = _weighted_sums(values, None if trail else positions, weights, np.matmul)
-            mean = ones @ centred / rows
-            centred -= mean
-            squares = np.einsum("ru,ru->u", centred, centred)
+            if trail or positions is None:
+                centred = weights.T.dot(values)
+            else:
+                centred = _weighted_sums(features, positions, weights, np.matmul).T.copy()
+            mean = centred.dot(shares)
+            centred -= mean[:, None]
+            variance = np.vecdot(centred, centred) / rows
             running_mean += NORM_MOMENTUM * (mean - running_mean)
-            running_variance += NORM_MOMENTUM * (squares / max(rows - 1, 1) - running_variance)
-            spread = np.sqrt(squares / rows + NORM_EPSILON)
-            gain = boost * scale / spread
-            active = centred * gain
-            active += boost * shift
-            gate = ((active > 0) & (random.random(active.shape) >= dropout)).astype(np.float64)
-            trail.append((values, centred, spread, gain, gate))
+            running_variance += NORM_MOMENTUM * (variance * (rows / max(rows - 1, 1)) - running_variance)
+            variance += NORM_EPSILON
+            stretch = boost / np.sqrt(variance)
+            gain = scale * stretch
+            active = centred * gain[:, None]
+            active += (boost * shift)[:, None]
+            gate = (random.random(active.shape[::-1]) >= dropout).T.copy()
+            gate &= active > 0.0
+            gate = gate.astype(np.float64)
+            trail.append((values, centred, variance, stretch, gain, gate))
             values = np.multiply(active, gate, out=active)
         weights, _, bias, _, _ = self._layers[-1]
-        logits = values @ weights[:, 0] + bias
+        logits = weights[:, 0].dot(values) + bias
 
-        gradient = np.zeros(len(self.parameters))
-        *hidden, (d_weights, _, d_bias, _, _) = self._as_layers(gradient)
-        error = (sigmoid(logits) - labels)[:, None] / rows
-        d_weights[:], d_bias[:] = values.T @ error, ones @ error
+        *hidden, (d_weights, _, d_bias, _, _) = self._slope_layers
+        # This form of the sigmoid is quicker, and a difference from a label does not need its far tail.
+        error = (0.5 * np.tanh(0.5 * logits) + (0.5 - labels))[None] / rows
+        d_weights[:], d_bias[:] = values.dot(error.T), error.sum()
         for depth in reversed(range(len(hidden))):
-            inputs, centred, spread, gain, gate = trail[depth]
+            inputs, centred, variance, stretch, gain, gate = trail.pop()
             d_weights, d_scale, d_shift, _, _ = hidden[depth]
-            error = np.dot(error, np.ascontiguousarray(weights.T))
+            error = weights.dot(error, out=values)
             error *= gate
-            total, along = ones @ error, np.einsum("ru,ru->u", error, centred) / spread
-            d_scale[:], d_shift[:] = boost * along, boost * total
-            centred *= along / (spread * rows)
-            centred += total / rows
+            mean, along = error.dot(shares), np.vecdot(error, centred)
+            np.multiply(along, stretch, out=d_scale)
+            np.multiply(mean, boost * rows, out=d_shift)
+            centred *= (along / (variance * rows))[:, None]
+            centred += mean[:, None]
             error -= centred
-            _add_weight_gradient(d_weights, inputs, None if depth else positions, error)
+            if depth or positions is None:
+                inputs.dot(error.T, out=d_weights)
+            else:
+                _flagged_weight_gradient(d_weights, features, positions, error.T)
             d_weights *= gain
             if depth:
-                weights = self._layers[depth][0] * gain
-        return logits, gradient
+                weights, values = self._layers[depth][0] * gain, inputs
+        return logits, self._slopes.copy()
 
     def adam_step(self, gradient: np.ndarray, rate: float) -> None:
         """Move the parameters against a gradient."""
-        self.state[-1] += 1
-        steps, (beta1, beta2) = self.state[-1], ADAM_BETAS
+        self.state[-1] = steps = float(self.state[-1]) + 1
+        beta1, beta2 = ADAM_BETAS
         self._momentum += (1 - beta1) * (gradient - self._momentum)
         self._velocity += (1 - beta2) * (gradient * gradient - self._velocity)
-        typical = np.sqrt(self._velocity / (1 - beta2**steps)) + ADAM_EPSILON
-        self.parameters -= rate / (1 - beta1**steps) * self._momentum / typical
+        # Both corrections for the zero start go on the rate, instead of on every parameter.
+        correction = math.sqrt(1 - beta2**steps)
+        typical = np.sqrt(self._velocity) + ADAM_EPSILON * correction
+        self.parameters -= rate * correction / (1 - beta1**steps) * self._momentum / typical

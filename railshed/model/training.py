@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from railshed.functions.columns import ColumnOrName
 from railshed.model.journal import Journal
-from railshed.model.network import CACHED_ROWS, Network, Positions, spelled_out
+from railshed.model.network import CACHED_ROWS, Network, Positions, spelled_out, unbuffered
 from railshed.model.shards import MAX_SHARD_VALUES, Shard, Shards, network_inputs
 from railshed.operators.splits import SEED
 
@@ -116,9 +116,10 @@ class _Assignment(NamedTuple):
         random = np.random.default_rng([settings.seed, self.round_no, shard.number])
         for _ in range(settings.passes_per_round if len(train) else 0):
             order = random.permutation(train)
-            for features, labels, positions in _batches(shard, order, settings.batch_size, network.widths[0]):
-                _, gradient = network.gradient(features, labels, settings.dropout, random, positions)
-                network.adam_step(gradient, self.rate)
+            with unbuffered(settings.batch_size):
+                for features, labels, positions in _batches(shard, order, settings.batch_size, network.widths[0]):
+                    _, gradient = network.gradient(features, labels, settings.dropout, random, positions)
+                    network.adam_step(gradient, self.rate)
         return np.concatenate([measures, network.state * len(train)])
 
 

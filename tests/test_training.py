@@ -334,3 +334,27 @@ def test_batches_that_are_looked_up_together_hold_every_row_once_and_in_order(in
     assert list(map(len, labels)) == sizes and (np.concatenate(labels) == order).all()
     logits = np.concatenate(list(map(network.logits, features, positions)))
     np.testing.assert_allclose(logits, network.logits(shard.features, shard.positions)[order])
+
+
+def test_a_batchs_errors_reuse_the_memory_of_its_hidden_values():
+    random, rows = np.random.default_rng(20), 4096
+    network, features = Network.initial((30, 32, 16), random), random.random((rows, 30))
+    labels = random.integers(0, 2, rows)
+    tracemalloc.start()
+    try:
+        network.gradient(features, labels, 0.1, random)
+        assert tracemalloc.get_traced_memory()[1] < 3.5 * rows * (32 + 16) * 8
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("inputs", [9, 200])
+def test_a_gradient_holds_nothing_of_an_earlier_batch(inputs):
+    random = np.random.default_rng(21)
+    network, labels = Network.initial((inputs, 5, 4), random), random.integers(0, 2, 40)
+    first, other = ((random.normal(size=(40, 4)), random.integers(3, inputs, 40)) for _ in range(2))
+    gradients = [
+        network.gradient(features, labels, 0.1, np.random.default_rng(0), positions)[1]
+        for features, positions in (first, other, first)
+    ]
+    assert (gradients[0] == gradients[2]).all() and (gradients[0] != gradients[1]).any()
