@@ -51,7 +51,8 @@ def scan_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     scan = json_records.scan_json_lines(spark, f"{data_dir}/{BULK_EXPORTS}")
     records = scan.set_aside(f"{output_folder(spark, output_dir)}/rejected/{BULK_EXPORTS}")
     export_date = F.regexp_extract("file_id", _EXPORT_DATE, 1).try_cast("date").alias("export_date")
-    return records.select(export_date, "record_no", *json_records.HOURLY_FIELDS)
+    dates = broadcast_if_small(records.select("file_id").distinct().select("file_id", export_date))
+    return lookup(records, dates, "file_id").select("export_date", "record_no", *json_records.HOURLY_FIELDS)
 
 
 def scan_acs_replies(

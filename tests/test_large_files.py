@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from railshed.plans import deliveries
 from railshed.schemas import FEED_READY, TEXT, struct_of
+from railshed.session import shared_dir
 from railshed.sources import csv_records, json_records, text_files
 from railshed.sources.csv_files import read_records, scan_csv, scan_stops
 from railshed.sources.csv_records import PlainFiles, StitchedFiles, open_csv
+from railshed.sources.folders import stored_bytes
 from railshed.sources.stored import StoredTable
 from tests.helpers import assert_rows, final_plan, settings
 from tests.test_deliveries import read_csv
@@ -184,3 +186,24 @@ def test_the_bulk_export_job_dates_records_by_their_path_and_stores_its_rejectio
     )
     rejected = StoredTable(spark, tmp_path / "rejected" / deliveries.BULK_EXPORTS).read()
     assert_rows(by_name(rejected).select("file_id", "corrupt_record"), [("2024-10-09.jsonl", "<html>")])
+
+
+def test_several_tasks_parse_one_gzip_export_and_store_it_compactly(spark, tmp_path):
+    def stored():
+        return stored_bytes(spark, shared_dir(spark))
+
+    text = "".join(json.dumps({"a": str(n), "b": "x" * 100}) + "\n" for n in range(1, 60_001))
+    files = {"bulk.json.gz": gzip.compress(text.encode()), "cut.gz": gzip.compress(b"{}\n{"), "plain": '{"a": 1}'}
+    before = stored()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows, rejected = json_records.scan_json_lines(spark, save(tmp_path, files), ["a", "b"])
+    counts = rows_per_task(rows, F.when(F.col("a") == F.col("record_no"), 1))
+    assert sum(counts) == rows.count() == 60_001 and max(counts) < 60_000
+    assert_rows(by_name(rejected).select("file_id", "corrupt_record"), [("cut.gz", "{")])
+    assert stored() - before < len(text) / 5
+
+
+def test_numbers_stay_as_written_after_any_spacing_and_fields_keep_their_case(spark, tmp_path):
+    lines = ['{"a":"08:00","A":"x"}', '{"a" \t:\t -1e2}', '{"A":"\\":","a":1.50}']
+    rows = json_records.scan_json_lines(spark, save(tmp_path, {"f": "\n".join(lines)}), ["a", "A"]).rows
+    assert_rows(rows.drop("file_id"), [(1, "08:00", "x"), (2, "-1e2", None), (3, "1.50", '":')])
