@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,9 @@ from railshed.operators.columns import tag_source
 from railshed.operators.hourly import AGENCY, COMPLEX_KEY, accepted_rows, add_totals, load_totals
 from railshed.operators.stops import COORDINATES
 from railshed.schemas import BOARDINGS
+from railshed.sources.folders import exists
 from railshed.sources.stored import StoredTable
+from railshed.streaming.repeats import append_new_records
 from railshed.streaming.runner import start, start_into_table
 
 
@@ -61,7 +65,12 @@ def start_hourly_ridership(
 def start_drop_repeats(
     feed: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each published version of a record to ``<output_dir>/records`` once, however late."""
-    distinct = feed.dropDuplicates(["record_id", "published_at"])
-    writer = distinct.writeStream.format("parquet").option("path", f"{output_dir}/records")
+    """Append each published version of a record to ``<output_dir>/records`` once, however late.
+
+    What has been passed on is remembered as :mod:`railshed.streaming.repeats` describes.
+    """
+    # Readers of a folder with such a log see only the files that it lists.
+    if exists(feed.sparkSession, f"{output_dir}/records/_spark_metadata"):
+        raise ValueError(f"{output_dir}/records was written by Spark's file sink; use a new output folder")
+    writer = feed.writeStream.foreachBatch(partial(append_new_records, output_dir))
     return start(feed.sparkSession, writer, output_dir, every)

@@ -1,6 +1,7 @@
 """Streaming jobs: late rows, restarts, and batches that Spark has to repeat."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from railshed.model.classifier import StationClassifier, score
 from railshed.plans import census_sql
 from railshed.schemas import TABLES
 from railshed.sources.tables import read_table
-from railshed.streaming import census, hourly, scoring
+from railshed.streaming import census, hourly, repeats, scoring
 from railshed.streaming.runner import read_stream, result_table
 from tests.helpers import (
     arrow_table,
@@ -122,3 +123,55 @@ def test_a_stations_score_does_not_depend_on_its_batch(spark, small_dir, tmp_pat
     feed.deliver(stations[1:])
     at_training = score(classifier.network, prepared).select(feed.result().columns)
     assert_rows(feed.result(), at_training.collect(), tolerance=1e-12)
+
+
+def test_repeats_are_dropped_without_state_per_record_also_for_null_keys(spark, tmp_path):
+    def start(stream, output_dir):
+        queries.append(hourly.start_drop_repeats(stream, output_dir))
+        return queries[-1]
+
+    queries, contents = [], entry("xx", "1")[1:-1]
+    rows = [(record, *contents, moment) for record in (None, 0, 7) for moment in (None, datetime(2024, 10, 6, 2, 30))]
+    feed = Deliveries(spark, tmp_path, "feed_hourly", start)
+    feed.deliver(rows[:2] + rows[5:], [])
+    feed.deliver(rows * 2)
+    assert_rows(spark.read.parquet(f"{feed.out}/records"), rows)
+    assert not queries[-1].lastProgress["stateOperators"]
+
+
+@pytest.mark.parametrize("step", ["publish_json", "rename"])
+@pytest.mark.parametrize("step_is_done", [False, True])
+def test_a_stop_inside_a_batch_neither_loses_nor_doubles_records(spark, tmp_path, step, step_is_done):
+    do_step = getattr(repeats, step)
+
+    def stop(*arguments):
+        if step_is_done:
+            do_step(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    rows = [entry("xx", "1", record=number, published=1 + number % 2) for number in range(6)]
+    feed = Deliveries(spark, tmp_path, "feed_hourly", hourly.start_drop_repeats)
+    with mock.patch.object(repeats, step, stop), pytest.raises(StreamingQueryException):
+        feed.deliver(rows[:4])
+    feed.deliver(rows[2:])
+    assert_rows(spark.read.parquet(f"{feed.out}/records"), rows)
+
+
+def test_records_of_other_days_or_ids_are_not_read_again(spark, tmp_path):
+    rows = [entry("xx", "1"), entry("xx", "1", record=2), entry("xx", "2", published=9)]
+    feed = Deliveries(spark, tmp_path, "feed_hourly", hourly.start_drop_repeats)
+    feed.deliver(rows[:1])
+    (file,) = (feed.out / "records").glob("part-*")
+    contents = file.read_bytes()
+    # The damage is made up for the test: opening the file would fail.
+    file.write_bytes(bytes(len(contents)))
+    feed.deliver(rows[1:])
+    file.write_bytes(contents)
+    assert_rows(spark.read.parquet(f"{feed.out}/records"), rows)
+
+
+def test_records_are_not_added_where_a_sinks_log_would_hide_them(spark, tmp_path):
+    feed = Deliveries(spark, tmp_path, "feed_hourly", hourly.start_drop_repeats)
+    (feed.out / "records/_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new output folder"):
+        feed.deliver([entry("xx", "1")])
