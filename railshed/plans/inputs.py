@@ -15,6 +15,8 @@ from railshed.sources.deliveries import Scan
 from railshed.sources.feature_pages import parse_feature_pages
 from railshed.sources.tables import read_table, table_format
 
+MODEL_COLUMNS = ["station_id", *REQUIRED_COLUMNS["station_table"]]
+
 
 def stop_list(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
     """Read the stops of one feed, or of all; fail if names or coordinates are not columns.
@@ -42,7 +44,7 @@ def identified_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the station table's model columns, for jobs that pass over them many times."""
     stations = identified_stations(spark, data_dir)
-    scan = stations.selectExpr("station_id", *REQUIRED_COLUMNS["station_table"])
+    scan = stations.selectExpr(*MODEL_COLUMNS)
     dealt = spread(scan, min_task_rows=20_000)
     return scan if dealt is scan else materialize(dealt)
 

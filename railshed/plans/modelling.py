@@ -15,10 +15,10 @@ from railshed.operators.features import fit_features, prepare_features
 from railshed.operators.metrics import evaluation_report
 from railshed.operators.splits import with_station_id
 from railshed.plans.census import tract_profile
-from railshed.plans.inputs import station_indicators
+from railshed.plans.inputs import MODEL_COLUMNS, station_indicators
 from railshed.plans.stations import TABLE_FOLDER, build_station_table, station_neighbourhoods
 from railshed.schemas import INDICATORS
-from railshed.session import materialize, output_folder
+from railshed.session import materialize, materialize_compressed, output_folder
 from railshed.sources.station_table import is_published, read_station_table
 
 
@@ -51,7 +51,8 @@ def feeds_to_model_report(
         stations = read_station_table(spark, f"{folder}/{TABLE_FOLDER}")
     else:
         stations = build_station_table(spark, data_dir, folder)
-    examples = materialize(with_station_id(stations))
+    # Preparation makes about a dozen passes, most of them over a few columns, so these are stored by column.
+    examples = materialize_compressed(with_station_id(stations).select(*MODEL_COLUMNS))
     return _train_and_report(prepare_features(examples), f"{folder}/progress")
 
 
